@@ -1,0 +1,14 @@
+"""The bullet points in which a posting describes the work and what it takes."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Word stems by which a heading announces benefits, in English, German, French and Czech.
+BENEFIT_HEADINGS = ("offer", "benefit", "perks", "bieten", "vorteile", "avantages", "offrons", "nabízíme", "výhody")
+
+_BENEFITS = rf"(?imud)^(?!- )[^\n]{{0,60}}(?:{'|'.join(BENEFIT_HEADINGS)})[^\n]{{0,40}}(?:\n++- [^\n]*+)++"
+
+
+def work_bullets(text: Column | str) -> Column:
+    """The bullets of a cleaned text, without their hyphens and without the lists of benefits."""
+    return F.regexp_extract_all(F.regexp_replace(text, _BENEFITS, ""), F.lit(r"(?md)^- ([^\n]+)"), 1)
