@@ -61,11 +61,14 @@ def _candidates(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     skill_slots = slots.where("known >= 3 AND known * 5 >= all").select("slot", F.lit(True).alias("in_slot"))
 
     judged = salted_join(phrases.where(F.isnull("is_known")), skill_slots, ["slot"], spread_by="line")
-    proposed = materialize(judged.fillna(False).where("in_slot OR is_product_name").select("line", "term", "in_slot"))
-    tagged = tag_skills(proposed.select("term", F.col("term").alias("content_text")).distinct(), catalog, ["term"])
+    # The "DB" of a catalogued "Acme DB" is spelled like a product without being one.
     known_words = known.select(F.explode(F.split("term", " ")).alias("term"))
-    novel = tagged.where(F.size("skill_ids") == 0).join(known_words, "term", "left_anti")
-    return proposed.join(novel, "term", "left_semi")
+    product_names = judged.where("in_slot IS NULL AND is_product_name").join(known_words, "term", "left_anti")
+    found = judged.where("in_slot").unionByName(product_names)
+    proposed = materialize(found.select("line", "term", F.isnotnull("in_slot").alias("in_slot")))
+
+    tagged = tag_skills(proposed.select("term", F.col("term").alias("content_text")).distinct(), catalog, ["term"])
+    return proposed.join(tagged.where(F.size("skill_ids") == 0), "term", "left_semi")
 
 
 def _phrases(lines: DataFrame) -> DataFrame:

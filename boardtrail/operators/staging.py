@@ -88,18 +88,13 @@ def with_content_hash(jobs: DataFrame) -> DataFrame:
 
 
 def stage_bodies(jobs: DataFrame) -> DataFrame:
-    """One row per content hash of ``explode_jobs`` rows: its first date, smallest raw body and name lists.
+    """One row per content hash of ``explode_jobs`` rows: its first date, smallest raw body and name lists."""
+    return _bodies(jobs, F.min("content"))
 
-    Most sightings repeat another byte for byte. A hash aggregation folds those first, so the costly
-    normalising runs once per spelling and not once per sighting.
-    """
-    spellings = jobs.groupBy(*HASHED_FIELDS).agg(F.min("dt").alias("dt"))
-    return spellings.groupBy(content_hash(*HASHED_FIELDS).alias("content_hash")).agg(
-        F.min("dt").alias("first_seen_dt"),
-        F.min("content").alias("content"),
-        _smallest_name_list("departments"),
-        _smallest_name_list("offices"),
-    )
+
+def first_bodies(jobs: DataFrame) -> DataFrame:
+    """Like ``stage_bodies``, but with the raw body as it was sent on that first date."""
+    return _bodies(jobs, F.min(F.struct("dt", "content"))["content"])
 
 
 def with_text(bodies: DataFrame) -> DataFrame:
@@ -113,6 +108,17 @@ def with_text(bodies: DataFrame) -> DataFrame:
     )
 
 
+def _bodies(jobs: DataFrame, content: Column) -> DataFrame:
+    """Most sightings repeat another byte for byte. Folding those first means hashing once per spelling."""
+    spellings = jobs.groupBy(*HASHED_FIELDS).agg(F.min("dt").alias("dt"))
+    return spellings.groupBy(content_hash(*HASHED_FIELDS).alias("content_hash")).agg(
+        F.min("dt").alias("first_seen_dt"),
+        content.alias("content"),
+        _smallest_name_list("departments"),
+        _smallest_name_list("offices"),
+    )
+
+
 def _smallest_name_list(names: str) -> Column:
     """Lists that hash alike can still differ, as ``['a,b']`` and ``['a', 'b']`` do. Null names rank last."""
     ranked = F.transform(names, lambda name: F.struct(name.isNull().alias("is_missing"), name.alias("name")))

@@ -1,38 +1,42 @@
 """The results of the named queries stated a second time, in DuckDB SQL, for the tests to compare with.
 
-A file in ``sql/`` is named for what it computes. It can select from other files by their names, which it
-lists in a first line such as ``-- uses: sightings, lifecycle``.
+A file in ``sql/`` is named for what it computes. It can select from other files, which it lists in a first
+line such as ``-- uses: postings, kept_jobs as raw_jobs``. The second entry there asks for postings as they
+would be with ``kept_jobs`` in the place of ``raw_jobs``.
 """
 
-from collections.abc import Iterator, Mapping
+import re
 from graphlib import TopologicalSorter
 from pathlib import Path
 
-_USES = "-- uses:"
+_USES = "-- uses: "
 
 
-class Statements(Mapping[str, str]):
+class Statements:
     """Self-contained statements by name, from the library's own folder and any ``more_folders``."""
 
     def __init__(self, *more_folders: Path):
         files = [file for folder in (Path(__file__).with_name("sql"), *more_folders) for file in folder.glob("*.sql")]
-        self._texts = {file.stem: file.read_text(encoding="utf-8") for file in sorted(files)}
+        self._texts = {file.stem: file.read_text(encoding="utf-8") for file in files}
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._texts
 
     def __getitem__(self, name: str) -> str:
-        needs, pending = {}, [name]
+        stand_ins = {entry[1]: entry[0] for entry in _uses(self._texts[name]) if len(entry) == 2}
+        texts, needs, pending = {}, {}, [name]
         while pending:
-            current = pending.pop()
-            header = self._texts[current].partition("\n")[0]
-            needs[current] = header.removeprefix(_USES).replace(",", " ").split() if header.startswith(_USES) else []
-            pending += needs[current]
-        parts = [f"{part} AS (\n{self._texts[part]})" for part in TopologicalSorter(needs).static_order()]
+            part = pending.pop()
+            texts[part] = self._texts[part]
+            for usual, stand_in in stand_ins.items():
+                if part != stand_in:
+                    texts[part] = re.sub(rf"\b{usual}\b", stand_in, texts[part])
+            needs[part] = [entry[0] for entry in _uses(texts[part])]
+            pending += needs[part]
+        parts = [f"{part} AS (\n{texts[part]})" for part in TopologicalSorter(needs).static_order()]
         return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
 
-    def __contains__(self, name: object) -> bool:
-        return name in self._texts
-
-    def __iter__(self) -> Iterator[str]:
-        return iter(self._texts)
 
-    def __len__(self) -> int:
-        return len(self._texts)
+def _uses(text: str) -> list[list[str]]:
+    header = text.partition("\n")[0]
+    return [entry.split(" as ") for entry in header.removeprefix(_USES).split(", ")] if header.startswith(_USES) else []

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from boardtrail.functions.documents import exact_field, field, parse_object
 
 
-def read_list_files(spark: SparkSession, path: str) -> DataFrame:
-    """``list_id`` and ``list_json`` of one list file or a folder of them. The id follows from the file's path."""
+def read_lists(spark: SparkSession, path: str) -> DataFrame:
+    """``list_id`` and ``list_json`` from a ``.parquet`` table, or from JSON files, whose paths give the ids."""
+    if path.endswith(".parquet"):
+        return spark.read.parquet(path)
     files = spark.read.text(path, wholetext=True, pathGlobFilter="*.json")
     return files.select(F.xxhash64("_metadata.file_path").alias("list_id"), F.col("value").alias("list_json"))
 

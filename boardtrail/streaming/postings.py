@@ -9,7 +9,7 @@ from boardtrail import schemas
 from boardtrail.functions.postings import normalized_body
 from boardtrail.operators.postings import data_roles
 from boardtrail.operators.relational import first_per_key, union_drifting
-from boardtrail.operators.staging import HASHED_FIELDS, explode_jobs, stage_bodies, stage_log, stage_sightings
+from boardtrail.operators.staging import HASHED_FIELDS, explode_jobs, first_bodies, stage_log, stage_sightings
 from boardtrail.plans.lifecycle_store import LifecycleStore
 from boardtrail.session import checkpoint
 from boardtrail.sources.tables import Table, distinct_dates
@@ -37,7 +37,7 @@ class SightingStream(StreamJob):
 
 
 class BodyStream(StreamJob):
-    """Stores each content hash with the body of the first batch that has it."""
+    """Stores each content hash with the body of its earliest sighting in the first batch that has it."""
 
     @cached_property
     def bodies(self) -> Table:
@@ -47,7 +47,7 @@ class BodyStream(StreamJob):
         return explode_jobs(snapshots, HASHED_FIELDS).select("dt", *HASHED_FIELDS)
 
     def apply(self, batch: DataFrame) -> None:
-        self.bodies.append_new_keys(stage_bodies(batch), ["content_hash"])
+        self.bodies.append_new_keys(first_bodies(batch), ["content_hash"])
 
     def result(self) -> DataFrame:
         """The bodies, each with ``normalized_md5``: a checksum that is the same whichever spelling came first."""
