@@ -82,7 +82,7 @@ def _daily(spark: SparkSession, args: Namespace) -> bool:
 
 def _backfill(spark: SparkSession, args: Namespace) -> bool:
     """Reload the dates for which files arrived late."""
-    report = backfill(Archive(spark, args.archive).batch().snapshots, Warehouse(spark, args.warehouse))
+    report = backfill(Archive(spark, args.archive).snapshots(), Warehouse(spark, args.warehouse))
     report.where("reloaded").orderBy("dt").show()
     return True
 

@@ -1,16 +1,15 @@
 """From entity-escaped HTML to prose that keeps its paragraphs and bullets."""
 
-from collections.abc import Callable
+import json
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from boardtrail.functions.binding import let
-from boardtrail.functions.strings import WHITE_SPACE, replace_each, trim_spaces
+from boardtrail.functions.strings import WHITE_SPACE, replace_each, run_other_than_one_space, trim_spaces
 
-# The entities that are decoded; any other stays as written. The ampersand comes last, so that a
-# pass never reads its own output.
+# The entities that are decoded. Any other stays as written.
 ENTITIES = {
     "&lt;": "<",
     "&gt;": ">",
@@ -35,12 +34,10 @@ ENTITIES = {
     "&deg;": "°",
     "&amp;": "&",
 }
-_ESCAPING = {entity: ENTITIES[entity] for entity in ("&lt;", "&gt;", "&quot;", "&amp;")}
-_TYPOGRAPHY = {entity: character for entity, character in ENTITIES.items() if entity not in _ESCAPING}
 
 # Elements that are dropped with everything inside them, and elements that end a paragraph.
 HIDDEN_ELEMENTS = ("script", "style", "iframe", "noscript", "video", "audio")
-BLOCK_ELEMENTS = ("p", "div", "h[1-6]", "tr", "ul", "ol", "table", "section", "article", "header", "footer", "blockquote")
+BLOCK_ELEMENTS = "p|div|h[1-6]|tr|ul|ol|table|section|article|header|footer|blockquote"
 
 NO_BREAK_SPACES = "\u00a0\u2007\u202f"
 ZERO_WIDTH_CHARACTERS = "\u200b\u200c\u200d\ufeff"
@@ -48,9 +45,15 @@ ZERO_WIDTH_CHARACTERS = "\u200b\u200c\u200d\ufeff"
 
 def decode_entities(text: Column | str, layers: int = 1) -> Column:
     """Remove exactly ``layers`` layers of escaping: one layer turns ``&amp;lt;`` into ``&lt;``."""
+    # Escaped markup accounts for nearly all entities, and plain replacement is quickest for so many.
+    markup = {
+        name.replace("&", "&" + "amp;" * depth): ENTITIES[name]
+        for depth in reversed(range(layers))
+        for name in ("&lt;", "&gt;")
+    }
+    text = replace_each(text, markup)
     for _ in range(layers):
-        text = _if_it_has(text, "&", [entity[1:] for entity in _TYPOGRAPHY], _decode_typography)
-        text = replace_each(text, _ESCAPING)
+        text = _decode_one_layer(text)
     return text
 
 
@@ -62,29 +65,52 @@ def html_to_text(html: str) -> Column:
     not taken for markup. Line breaks at the edges of the text are kept.
     """
     markup = decode_entities(trim_spaces(html), layers=2)
-    markup = _if_it_has(markup, "<", ["!--", *HIDDEN_ELEMENTS], _drop_hidden)
-    markup = _mark_bullets(markup)
-    markup = _if_it_has(markup, "<", ["br", "hr", "/td", "/th"], _mark_lines_and_cells)
-    markup = F.regexp_replace(markup, _closer(*BLOCK_ELEMENTS), "\n\n")
-    return _tidy(decode_entities(_drop_tags(markup)))
+    outlined = F.regexp_replace(let(markup, _mark_lines), _closer(BLOCK_ELEMENTS), "\n\n")
+    return _tidy(_decode_one_layer(_drop_tags(outlined)))
 
 
-def _if_it_has(text: Column | str, sign: str, names: list[str], step: Callable[[Column], Column]) -> Column:
-    """Run ``step`` only on texts with one of ``names`` after ``sign``. One search saves most texts many passes."""
-    probe = f"{sign}(?iu:{'|'.join(names)})"
-    return let(text, lambda page: F.when(page.rlike(probe), step(page)).otherwise(page))
+def _decode_one_layer(text: Column) -> Column:
+    """Cut the text at each ampersand and look up what follows it, so that no output is read again."""
+    characters = F.from_json(F.lit(json.dumps(ENTITIES)), "map<string, string>")
 
+    def decode(piece: Column, place: Column) -> Column:
+        end = F.instr(piece, ";")
+        character = F.try_element_at(characters, F.concat(F.lit("&"), F.left(piece, end)))
+        decoded = F.coalesce(F.concat(character, F.substr(piece, end + 1)), F.concat(F.lit("&"), piece))
+        return F.when(place == 0, piece).otherwise(decoded)
 
-def _decode_typography(text: Column) -> Column:
-    return replace_each(text, _TYPOGRAPHY)
+    return F.array_join(F.transform(F.split(text, "&"), decode), "")
+
+
+def _mark_lines(markup: Column) -> Column:
+    """Drop hidden elements, and turn list items, breaks, rules and cells into text.
+
+    One search spares most pages eleven of the twelve passes. Without the rarer tags and without a ``<``
+    inside another tag, list items are all there is to mark, and their closers go with the other tags.
+    """
+    rare = "|".join(["!--", *HIDDEN_ELEMENTS, "br", "hr", "/td", "/th"])
+    is_intricate = markup.rlike(f"<(?:(?iu:{rare})|[^<>]*+<)")
+
+    intricate = _replace_spans(markup, "!--", "-->", " ")
+    for element in HIDDEN_ELEMENTS:
+        intricate = _replace_spans(intricate, _opener(element), _closer(element), " ")
+    intricate = F.regexp_replace(_mark_bullets(intricate), _closer("li"), "")
+    intricate = F.regexp_replace(intricate, f"<(?iu:br){WHITE_SPACE}*/?>", "\n")
+    intricate = _replace_spans(intricate, _opener("hr"), ">", "\n")
+    intricate = F.regexp_replace(intricate, _closer("td|th"), " ")
+    return F.when(is_intricate, intricate).otherwise(_mark_bullets(markup))
+
+
+def _mark_bullets(markup: Column) -> Column:
+    return _replace_spans(markup, _opener("li"), ">", "\n- ")
 
 
 def _opener(name: str) -> str:
     return rf"(?iu:{name})(?!\w)"
 
 
-def _closer(*names: str) -> str:
-    return f"</(?iu:{'|'.join(names)}){WHITE_SPACE}*>"
+def _closer(names: str) -> str:
+    return f"</(?iu:{names}){WHITE_SPACE}*>"
 
 
 def _replace_spans(markup: Column, opener: str, through: str, replacement: str) -> Column:
@@ -97,30 +123,14 @@ def _replace_spans(markup: Column, opener: str, through: str, replacement: str)
     return F.regexp_replace(markup, rf"(?s)\G{before}<{opener}.*?{through}", f"$1{replacement}")
 
 
-def _drop_hidden(markup: Column) -> Column:
-    markup = _replace_spans(markup, "!--", "-->", " ")
-    for element in HIDDEN_ELEMENTS:
-        markup = _replace_spans(markup, _opener(element), _closer(element), " ")
-    return markup
-
-
-def _mark_bullets(markup: Column) -> Column:
-    return F.regexp_replace(_replace_spans(markup, _opener("li"), ">", "\n- "), _closer("li"), "")
-
-
-def _mark_lines_and_cells(markup: Column) -> Column:
-    markup = F.regexp_replace(markup, f"<(?iu:br){WHITE_SPACE}*/?>", "\n")
-    markup = _replace_spans(markup, _opener("hr"), ">", "\n")
-    return F.regexp_replace(markup, _closer("td", "th"), " ")
-
-
 def _drop_tags(markup: Column) -> Column:
     """Delete from each ``<`` through the next ``>``. An unclosed rest is matched once and put back."""
     return F.regexp_replace(markup, "<(?:[^>]*+>|(?<=(<))([^>]*+))", "$1$2")
 
 
 def _tidy(text: Column) -> Column:
+    blank = rf"[ \t\r\f\x0B{NO_BREAK_SPACES}]"
     text = F.regexp_replace(text, f"[{ZERO_WIDTH_CHARACTERS}]", "")
-    text = F.regexp_replace(text, rf"[ \t\r\f\x0B{NO_BREAK_SPACES}]+", " ")
+    text = F.regexp_replace(text, run_other_than_one_space(blank), " ")
     text = replace_each(text, {" \n": "\n", "\n ": "\n"})
     return let(F.regexp_replace(text, "\n\n\n+", "\n\n"), trim_spaces)

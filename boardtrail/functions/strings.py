@@ -2,6 +2,8 @@
 
 import string
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,7 +28,7 @@ def trim_spaces(text: Column | str) -> Column:
     Trimming the end makes Spark index every character, so it is done only where the last one calls for it.
     """
     spaces = F.lit(SPACE_SEPARATORS)
-    ends_in_space = F.contains(spaces, F.right(text, F.lit(1)))
+    ends_in_space = reduce(or_, (F.endswith(text, F.lit(space)) for space in SPACE_SEPARATORS))
     return F.when(ends_in_space, F.btrim(text, spaces)).otherwise(F.ltrim(text, spaces))
 
 
@@ -37,9 +39,20 @@ def replace_each(text: Column | str, replacements: Mapping[str, str]) -> Column:
     return text
 
 
+def run_other_than_one_space(blank: str) -> str:
+    """The pattern of a run of the character class ``blank``. It passes over single spaces, which need no change."""
+    return f"{blank}(?:{blank}+|(?<! ))"
+
+
 def collapse_white_space(text: Column | str) -> Column:
-    """Make each run of white space, line breaks included, one space."""
-    return F.regexp_replace(text, f"{WHITE_SPACE}+", " ")
+    """Make each run of white space, line breaks included, one space.
+
+    This runs over every archived body. Most have nothing but lone line breaks to change, and are spared
+    the regular expression.
+    """
+    one_line = replace_each(text, {"\n": " "})
+    has_more = reduce(or_, (one_line.contains(blank) for blank in ("  ", "\t", "\f", "\r")))
+    return F.when(has_more, F.regexp_replace(one_line, run_other_than_one_space(WHITE_SPACE), " ")).otherwise(one_line)
 
 
 def ascii_lower(text: Column | str) -> Column:

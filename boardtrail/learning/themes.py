@@ -13,6 +13,8 @@ from boardtrail.operators.relational import salted_join
 from boardtrail.reports.texts import ENTITY
 from boardtrail.session import materialize, small_frame
 
+_STEPS = 20
+_MIN_BATCH = 5_000
 _THEMES = "week_start date, theme_id int, top_terms string, postings bigint, weight double"
 _TERM = r"\p{L}[\p{L}\p{Nd}+#]+"
 
@@ -27,10 +29,10 @@ def theme_weights(postings: DataFrame, themes: int = 6, terms_shown: int = 8, se
     if not terms:
         return small_frame(postings.sparkSession, [], _THEMES)
 
-    # Online LDA learns from a fresh sample in each step; a few thousand postings per step are enough.
+    # Online LDA learns in mini-batches. These steps amount to at least two passes over all postings.
     counted = vectorizer(terms).transform(documents)
-    sample = min(1.0, 5_000 / documents.count())
-    model = LDA(k=themes, maxIter=20, learningOffset=2.0, subsamplingRate=sample, seed=seed).fit(counted)
+    batch_share = min(1.0, max(2 / _STEPS, _MIN_BATCH / documents.count()))
+    model = LDA(k=themes, maxIter=_STEPS, learningOffset=2.0, subsamplingRate=batch_share, seed=seed).fit(counted)
     described = model.describeTopics(terms_shown).orderBy("topic").collect()
     labels = F.lit([", ".join(terms[index] for index in topic.termIndices) for topic in described])
 

@@ -41,6 +41,11 @@ class Check(ABC):
         """The ``column_names`` of each line that this check adds to the report."""
         return [",".join(self.columns)]
 
+    @property
+    def reads(self) -> Sequence[str]:
+        """The tables that the check needs."""
+        return [self.table]
+
     @abstractmethod
     def offenders(self, tables: Tables) -> DataFrame:
         """The rows at fault, labelled; ``violating_rows`` says how many table rows each stands for."""
@@ -111,6 +116,10 @@ class Relationship(Check):
     name = "relationships"
     parent: str
 
+    @property
+    def reads(self) -> Sequence[str]:
+        return [self.table, self.parent]
+
     def offenders(self, tables: Tables) -> DataFrame:
         return self._labelled(self._orphans(tables[self.table], tables))
 
@@ -120,7 +129,8 @@ class Relationship(Check):
 
     def _orphans(self, rows: DataFrame, tables: Tables) -> DataFrame:
         keys = list(self.columns)
-        return rows.dropna(subset=keys).join(tables[self.parent].select(keys), keys, "left_anti")
+        keyed = rows.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+        return keyed.join(tables[self.parent].select(keys), keys, "left_anti")
 
 
 def run_checks(checks: Sequence[Check], tables: Tables) -> list[CheckResult]:

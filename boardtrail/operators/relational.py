@@ -70,3 +70,12 @@ def join_nearest_day(
 def overall(frame: DataFrame, aggregate: Column) -> Column:
     """One aggregate of a whole frame, usable as a value in any other frame."""
     return frame.select(aggregate).scalar()
+
+
+def where_once(frame: DataFrame, condition: Column) -> DataFrame:
+    """``frame.where(condition)`` for a condition on costly columns, such as parsed JSON or cleaned text.
+
+    Spark moves a plain filter below the projection that computes them, which then computes them again for
+    the rows that pass. It leaves an explode where it is.
+    """
+    return frame.withColumn("_passed", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_passed")

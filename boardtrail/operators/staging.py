@@ -110,7 +110,8 @@ def with_text(bodies: DataFrame) -> DataFrame:
 
 def _bodies(jobs: DataFrame, content: Column) -> DataFrame:
     """Most sightings repeat another byte for byte. Folding those first means hashing once per spelling."""
-    spellings = jobs.groupBy(*HASHED_FIELDS).agg(F.min("dt").alias("dt"))
+    # The filter drops nothing. Without it Spark finds the first aggregation redundant and hashes every row.
+    spellings = jobs.groupBy(*HASHED_FIELDS).agg(F.min("dt").alias("dt"), F.count("*").alias("seen")).where("seen > 0")
     return spellings.groupBy(content_hash(*HASHED_FIELDS).alias("content_hash")).agg(
         F.min("dt").alias("first_seen_dt"),
         content.alias("content"),

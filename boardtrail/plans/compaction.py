@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from boardtrail.functions.documents import field
 from boardtrail.session import concurrently, materialize
 from boardtrail.sources.files import FileSet
-from boardtrail.sources.raw_files import snapshot_documents
+from boardtrail.sources.raw_files import SNAPSHOT_FILE, snapshot_documents
 from boardtrail.sources.tables import Table
 
 
@@ -16,7 +16,7 @@ def compact(files: FileSet, target: str) -> DataFrame:
     Dates are replaced whole, so compacting again changes nothing. The original files stay as they are.
     Returns, per date, what the two tables hold afterwards.
     """
-    documents = snapshot_documents(files)
+    documents = snapshot_documents(files.contents(SNAPSHOT_FILE))
     spark = documents.sparkSession
     snapshots = Table(spark, f"{target}/snapshots", "path string, dt date, json string, sightings int", by_date="dt")
     damaged = Table(spark, f"{target}/damaged", "path string, dt date")

@@ -101,17 +101,15 @@ def extract(
 
 def logged_fetches(archive: Archive) -> DataFrame:
     """The archived log, each line with the list that its run was made for."""
-    lines = archive.log_lines().where("NOT is_damaged")
-    joined = lines.join(archive.manifests().select("run_id", "list_id"), "run_id", "left")
+    joined = archive.raw_log().join(archive.manifests().select("run_id", "list_id"), "run_id", "left")
     return joined.select("list_id", "slug", "run_id", "status", "job_count", "error")
 
 
 def audit_runs(archive: Archive) -> DataFrame:
     """Each run's manifest beside what the archive really holds for it: ``snapshots`` and ``log_rows``."""
-    batch = archive.batch()
-    snapshots = batch.snapshots.groupBy("run_id").agg(F.count("*").alias("snapshots"))
-    log_rows = batch.raw_log.groupBy("run_id").agg(F.count("*").alias("log_rows"))
-    runs = archive.manifests().where("NOT is_damaged").join(snapshots, "run_id", "left").join(log_rows, "run_id", "left")
+    snapshots = archive.snapshots().groupBy("run_id").agg(F.count("*").alias("snapshots"))
+    log_rows = archive.raw_log().groupBy("run_id").agg(F.count("*").alias("log_rows"))
+    runs = archive.manifests().join(snapshots, "run_id", "left").join(log_rows, "run_id", "left")
     return runs.fillna(0, ["snapshots", "log_rows"]).select(
         "list_id",
         "attempt",

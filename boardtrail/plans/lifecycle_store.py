@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from boardtrail import schemas
 from boardtrail.functions.instants import week_start
 from boardtrail.operators.lifecycle import flag_closed, last_reads, observation_spans
-from boardtrail.session import checkpoint, concurrently, materialize
+from boardtrail.session import checkpoint, materialized
 from boardtrail.sources.tables import Table
 
 _VALUES = ("company_slug", "first_seen", "last_seen", "is_closed")
@@ -23,9 +23,8 @@ class LifecycleStore:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
         self._postings = Table(spark, f"{root}/postings", f"{schemas.LIFECYCLE}, cohort date", by_date="cohort")
-        self._boards = Table(spark, f"{root}/boards", "company_slug string, last_read date, cohort date", by_date="cohort")
+        self._boards = Table(spark, f"{root}/boards", "company_slug string, last_read date, cohort date", "cohort")
 
     def read(self) -> DataFrame:
         """One row per job id with its board, first and last day and ``is_closed``."""
@@ -36,12 +35,11 @@ class LifecycleStore:
 
         Returns ``job_id`` and ``merge_action`` (``inserted`` or ``updated``) of each posting that changed.
         """
-        spans, _ = concurrently(
-            self.spark, lambda: materialize(observation_spans(sightings)), lambda: self._merge_reads(run_log)
-        )
-        merged = flag_closed(self._widen(spans), self._boards.read().drop("cohort"))
-        action = F.when(F.isnull("stored"), "inserted").when(F.col("stored") != F.struct(*_VALUES), "updated")
-        changes = checkpoint(merged.withColumn("merge_action", action).where("merge_action IS NOT NULL").drop("stored"))
+        self._merge_reads(run_log)
+        with materialized(observation_spans(sightings)) as spans:
+            merged = flag_closed(self._widen(spans), self._boards.read().drop("cohort"))
+            action = F.when(F.isnull("stored"), "inserted").when(F.col("stored") != F.struct(*_VALUES), "updated")
+            changes = checkpoint(merged.withColumn("merge_action", action).where("merge_action IS NOT NULL"))
         self._postings.upsert(changes, ["job_id"])
         return changes.select("job_id", "merge_action")
 

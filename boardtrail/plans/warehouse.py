@@ -17,6 +17,7 @@ import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -94,6 +95,10 @@ class Build:
         """How many of a table's checks found violations."""
         return sum(check.table_name == table and not check.passed for check in self.checks)
 
+    def allows(self, table: str) -> bool:
+        """Whether all the tables that ``table`` is built on have passed."""
+        return all(self.state(need) == "passed" for need in NEEDS[table])
+
     def state(self, table: str) -> str:
         """``skipped``, ``failed`` or ``passed``."""
         if table not in self.written:
@@ -145,36 +150,35 @@ class Warehouse:
         """
         marks = None if full else self.marks()
         batch = source.batch(since=marks.bodies if marks else None)
-        if batch.damaged is not None:
-            self.damaged_inputs.replace(batch.damaged)
-        return self.build(explode_jobs(batch.snapshots), batch.raw_log, marks, gated)
+        build, _ = concurrently(
+            self.spark,
+            lambda: self.build(explode_jobs(batch.snapshots), batch.raw_log, marks, gated),
+            lambda: self._list_damage(batch.damaged),
+        )
+        return build
 
     def build(self, jobs: DataFrame, raw_log: DataFrame, marks: Marks | None = None, gated: bool = False) -> Build:
         """Write the six tables and the check report from flat jobs and a raw log; in full without ``marks``."""
-        loads = self._loads(jobs, raw_log, marks)
-        build = Build(written=[], checks=[])
+        stored = cache(lambda table: self.models[table].read())
+        loads = self._loads(jobs, raw_log, marks, stored)
+        build, unchecked = Build(written=[], checks=[]), []
         for step in BUILD_STEPS:
-            ready = [table for table in step if all(build.state(need) == "passed" for need in NEEDS[table])]
-            concurrently(self.spark, *(loads[table] for table in ready))
-            build = Build([*build.written, *ready], [*build.checks, *self.check(ready if gated else [])])
-        if not gated:
-            build = Build(build.written, self.check(build.written))
+            ready = [table for table in step if not gated or build.allows(table)]
+            # Checks that gate nothing run beside the next step instead of holding it up.
+            results, *_ = concurrently(self.spark, partial(_check, unchecked, stored), *map(loads.get, ready))
+            gates, unchecked = (ready, []) if gated else ([], ready)
+            build = Build([*build.written, *ready], [*build.checks, *results, *_check(gates, stored)])
+        build = Build(build.written, [*build.checks, *_check(unchecked, stored)])
 
         self.check_report.replace(small_frame(self.spark, build.checks, CHECK_REPORT).coalesce(1))
-        if not build.succeeded:
-            failed = sum(not check.passed for check in build.checks)
-            logger.warning("The build failed %d of %d checks; see %s", failed, len(build.checks), self.check_report.path)
+        if failed := sum(not check.passed for check in build.checks):
+            logger.warning("The build failed %d checks; see %s", failed, self.check_report.path)
         return build
 
-    def check(self, tables: Collection[str] = tuple(NEEDS)) -> list[CheckResult]:
-        """Run the checks of stored tables."""
-        checks = [check for check in CHECKS if check.table in tables]
-        involved = {check.table for check in checks} | {check.parent for check in checks if isinstance(check, Relationship)}
-        return run_checks(checks, {name: self.models[name].read() for name in involved})
-
     def row_counts(self, tables: Collection[str] = tuple(NEEDS)) -> dict[str, int]:
         """The number of rows stored in each of ``tables``."""
-        return dict(zip(tables, concurrently(self.spark, *(self.models[name].read().count for name in tables)), strict=True))
+        counts = concurrently(self.spark, *(self.models[name].read().count for name in tables))
+        return dict(zip(tables, counts, strict=True))
 
     def summary(self, build: Build) -> DataFrame:
         """Per table its state after ``build`` and, unless it was skipped, its row count and failed checks."""
@@ -190,29 +194,25 @@ class Warehouse:
         """Append the bodies seen from ``since`` on whose hash is not stored. The first stored spelling stays."""
         self.bodies.append_new_keys(stage_bodies(from_date(jobs, since)), ["content_hash"])
 
-    def _loads(self, jobs: DataFrame, raw_log: DataFrame, marks: Marks | None) -> dict[str, Callable[[], None]]:
-        def sightings() -> None:
-            if marks:
-                self.load_sightings(jobs, marks.sightings)
-            else:
-                self.sightings.replace(stage_sightings(jobs))
-
-        def bodies() -> None:
-            if marks:
-                self.load_bodies(jobs, marks.bodies)
-            else:
-                self.bodies.replace(stage_bodies(jobs))
-
-        return {
-            BODIES: bodies,
-            SIGHTINGS: sightings,
+    def _loads(
+        self, jobs: DataFrame, raw_log: DataFrame, marks: Marks | None, stored: Callable[[str], DataFrame]
+    ) -> dict[str, Callable[[], None]]:
+        loads = {
+            BODIES: lambda: self.bodies.replace(stage_bodies(jobs)),
+            SIGHTINGS: lambda: self.sightings.replace(stage_sightings(jobs)),
             RUN_LOG: lambda: self.run_log.replace(stage_log(raw_log)),
-            TEXTS: lambda: self.texts.replace(with_text(self.bodies.read())),
-            LIFECYCLE: lambda: self.lifecycle.replace(build_lifecycle(self.sightings.read(), self.run_log.read())),
-            POSTINGS: lambda: self.postings.replace(
-                build_postings(self.sightings.read(), self.lifecycle.read(), self.texts.read())
-            ),
+            TEXTS: lambda: self.texts.replace(with_text(stored(BODIES))),
+            LIFECYCLE: lambda: self.lifecycle.replace(build_lifecycle(stored(SIGHTINGS), stored(RUN_LOG))),
+            POSTINGS: lambda: self.postings.replace(build_postings(*map(stored, (SIGHTINGS, LIFECYCLE, TEXTS)))),
         }
+        if marks:
+            loads[BODIES] = lambda: self.load_bodies(jobs, marks.bodies)
+            loads[SIGHTINGS] = lambda: self.load_sightings(jobs, marks.sightings)
+        return loads
+
+    def _list_damage(self, damaged: DataFrame | None) -> None:
+        if damaged is not None:
+            self.damaged_inputs.replace(damaged)
 
 
 def refresh_warehouse(
@@ -220,3 +220,8 @@ def refresh_warehouse(
 ) -> Build:
     """First build, daily refresh or forced rebuild of the warehouse at one path from the archive at another."""
     return Warehouse(spark, warehouse_root).refresh(Archive(spark, archive_root), full, gated)
+
+
+def _check(tables: Collection[str], stored: Callable[[str], DataFrame]) -> list[CheckResult]:
+    checks = [check for check in CHECKS if check.table in tables]
+    return run_checks(checks, {table: stored(table) for check in checks for table in check.reads})

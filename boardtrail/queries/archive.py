@@ -8,7 +8,7 @@ from boardtrail.plans.sync import Replica, audit_replica, file_manifest, plan_sy
 from boardtrail.reports import archive
 from boardtrail.session import work_folder
 from boardtrail.sources.archive import Archive
-from boardtrail.sources.raw_files import snapshot_documents
+from boardtrail.sources.raw_files import SNAPSHOT_FILE, snapshot_documents
 
 
 def sync_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which job fields the spooled snapshots have on each day, and in which JSON types."""
-    return archive.schema_drift(snapshot_documents(Dataset(spark, data_dir).spool))
+    return archive.schema_drift(snapshot_documents(Dataset(spark, data_dir).spool.contents(SNAPSHOT_FILE)))
 
 
 def late_snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:

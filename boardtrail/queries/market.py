@@ -40,8 +40,7 @@ def regional_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salary_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The salary range of each posting whose text states one."""
-    salaries = market.with_salary(Dataset(spark, data_dir).postings("content_text"))
-    return salaries.where("currency IS NOT NULL").drop("content_text")
+    return market.salary_ranges(Dataset(spark, data_dir).postings("content_text"))
 
 
 def experience_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from boardtrail.functions import html
 from boardtrail.operators.staging import with_text
 from boardtrail.plans.dataset import Dataset
 from boardtrail.reports import texts
+from boardtrail.sources.exports import read_export_spread
 
 
 def decode_entities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +18,7 @@ def decode_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def html_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prose of each web page, by the same rules as for posting bodies."""
-    return Dataset(spark, data_dir).table("pages").select("page_id", html.html_to_text("html").alias("text"))
+    return read_export_spread(spark, data_dir, "pages").select("page_id", html.html_to_text("html").alias("text"))
 
 
 def leftover_entities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from boardtrail.operators.checks import CHECK_REPORT, list_violations, run_checks
+from boardtrail.operators.postings import latest_sightings
 from boardtrail.operators.staging import JOB_FIELDS, with_text
 from boardtrail.plans.dataset import Dataset
 from boardtrail.plans.quarantine import build_with_quarantine
 from boardtrail.plans.warehouse import BODIES, CHECKS, POSTINGS, RUN_LOG, SIGHTINGS, Warehouse, refresh_warehouse
 from boardtrail.queries.outputs import stored
-from boardtrail.session import small_frame, work_folder
+from boardtrail.session import materialize, small_frame, work_folder
 from boardtrail.sources.archive import Archive
 from boardtrail.sources.tables import Table
 
@@ -83,4 +84,6 @@ def _written(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def _checked_views(data: Dataset) -> dict[str, DataFrame]:
-    return {RUN_LOG: data.run_log, SIGHTINGS: data.sightings("content_hash"), BODIES: data.bodies, POSTINGS: data.postings()}
+    """Several checks read the sightings, so those are hashed once and stored."""
+    sightings = materialize(data.sightings("content_hash").drop("title", "absolute_url"))
+    return {RUN_LOG: data.run_log, SIGHTINGS: sightings, BODIES: data.bodies, POSTINGS: latest_sightings(sightings)}

@@ -27,11 +27,8 @@ def missed_snapshots(snapshots: DataFrame) -> DataFrame:
         job_count().alias("sightings"),
         F.array_distinct(F.array_compact("data.jobs.id")).alias("job_ids"),
     )
-    # One pair per calendar day, so the array is small enough to hand to every task.
-    first_landings = arrivals.where("sightings > 0").groupBy("dt").agg(F.min("landed_on").alias("landed_on"))
-    calendar = overall(first_landings, F.collect_list(F.struct("dt", "landed_on")))
-    overtaken = F.exists("calendar", lambda other: (other["dt"] > F.col("dt")) & (other["landed_on"] < F.col("landed_on")))
-    judged = arrivals.withColumn("calendar", calendar).withColumn("is_missed", overtaken).drop("calendar")
+    deadlines = F.broadcast(_load_deadlines(arrivals))
+    judged = arrivals.join(deadlines, "dt", "left").selectExpr("*", "(landed_on > deadline) IS TRUE AS is_missed")
 
     lost = (
         judged.select(F.explode("job_ids").alias("job_id"), "is_missed")
@@ -97,3 +94,11 @@ def storage_savings(jobs: DataFrame) -> DataFrame:
         F.sum("stored_bytes").alias("stored_bytes"),
     )
     return boards.withColumn("savings_factor", F.try_divide("raw_bytes", "stored_bytes"))
+
+
+def _load_deadlines(arrivals: DataFrame) -> DataFrame:
+    """Per date, the first day on which sightings of a later date landed. The calendar bounds its size."""
+    dates = arrivals.groupBy("dt").agg(F.min(F.when(F.col("sightings") > 0, F.col("landed_on"))).alias("landed_on"))
+    calendar = dates.agg(F.collect_list(F.struct("dt", "landed_on")).alias("dates"))
+    later = F.filter("dates", lambda other: other["dt"] > F.col("dt"))
+    return calendar.select("*", F.inline("dates")).select("dt", F.array_min(later["landed_on"]).alias("deadline"))

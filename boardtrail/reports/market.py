@@ -74,8 +74,7 @@ def office_mismatch(postings: DataFrame) -> DataFrame:
 
 def with_salary(postings: DataFrame) -> DataFrame:
     """Add ``currency``, ``salary_min`` and ``salary_max`` of the leftmost range in the text; nulls without one."""
-    # Exploding keeps a later filter from being pushed into the text cleaning, which would then run twice.
-    stated = postings.withColumn("range", F.explode(F.array(F.regexp_extract("content_text", SALARY_RANGE, 0))))
+    stated = postings.withColumn("range", F.regexp_extract("content_text", SALARY_RANGE, 0))
     sign, first, second = (F.regexp_extract("range", SALARY_RANGE, group) for group in (1, 2, 3))
     amounts = stated.withColumns({"first": _whole_units(first), "second": _whole_units(second)})
     found = F.isnotnull("first") & F.isnotnull("second")
@@ -88,6 +87,11 @@ def with_salary(postings: DataFrame) -> DataFrame:
     )
 
 
+def salary_ranges(postings: DataFrame) -> DataFrame:
+    """The postings whose text states a salary range, with the range in place of the text."""
+    return where_once(with_salary(postings).drop("content_text"), F.isnotnull("currency"))
+
+
 def experience_demand(postings: DataFrame) -> DataFrame:
     """Per data role, the postings by the least years of experience they first ask for; null where they name none."""
     min_years = F.regexp_extract("content_text", EXPERIENCE, 1).try_cast("int").alias("min_years")

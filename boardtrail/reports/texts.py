@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from boardtrail.functions.html import decode_entities
 from boardtrail.functions.strings import WORD, WORD_END, WORD_START, ascii_lower
+from boardtrail.operators.relational import where_once
 from boardtrail.session import checkpoint
 
 ENTITY = "&(?:[A-Za-z][A-Za-z0-9]*|#[0-9]+|#[xX][0-9A-Fa-f]+);"
@@ -39,14 +40,10 @@ def leftover_entities(texts: DataFrame) -> DataFrame:
 
 def stubs(postings: DataFrame, min_words: int = 30) -> DataFrame:
     """Postings whose text is ``missing``, ``blank`` or ``short`` of ``min_words``, with that as the ``reason``."""
-    reason = (
-        F.when(F.isnull("content_text"), "missing")
-        .when(F.col("content_word_count") >= min_words, None)
-        .when(F.col("content_text").rlike("[^ \n]"), "short")
-        .otherwise("blank")
-    )
-    # A filter on the text would be pushed into its cleaning and run that twice; an explode is not.
-    return postings.withColumn("reason", F.explode(F.array_compact(F.array(reason)))).drop("content_text")
+    found = where_once(postings, F.zeroifnull("content_word_count") < min_words)
+    has_words = F.col("content_text").rlike("[^ \n]")
+    reason = F.when(F.isnull("content_text"), "missing").when(has_words, "short").otherwise("blank")
+    return found.withColumn("reason", reason).drop("content_text")
 
 
 def search(postings: DataFrame, terms: Sequence[str], hits: int = 50) -> DataFrame:

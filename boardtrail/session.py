@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from boardtrail.sources.folders import staging_folder
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 DEFAULTS = {
@@ -34,6 +37,7 @@ def build_session(name: str = "boardtrail", settings: dict[str, str] | None = No
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     return with_defaults(SparkSession.builder.appName(name).config(map=startup | (settings or {})).getOrCreate())
 
@@ -74,10 +78,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: readers can skip columns, and joins are planned on its true size."""
-    spark = frame.sparkSession
-    path = work_folder(spark, "materialized")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _through_parquet(frame, work_folder(frame.sparkSession, "materialized"))
+
+
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a ``with`` block, so that a long-running stream leaves nothing behind."""
+    with staging_folder(frame.sparkSession, shared_folder(frame.sparkSession)) as folder:
+        yield _through_parquet(frame, f"{folder}/rows")
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -96,3 +104,8 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def _through_parquet(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

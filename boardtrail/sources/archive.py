@@ -17,27 +17,31 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from boardtrail import schemas
 from boardtrail.functions.documents import parse_object
+from boardtrail.operators.relational import union_drifting, where_once
 from boardtrail.session import materialize, small_frame, with_defaults
 from boardtrail.sources import folders, raw_files
-from boardtrail.sources.files import Folder
+from boardtrail.sources.files import Folder, path_matches
+
+# A gzip file is read by one task, so Spark starts a new one after this many snapshots.
+SNAPSHOTS_PER_FILE = 20_000
 
 _SNAPSHOT_COLUMNS = ("run_id", "company", "extracted_at", "data", "dt")
-_PACKED_SCHEMA = f"{schemas.SNAPSHOT}, misfit string, dt date"
+_LOG_COLUMNS = ("run_id", "extracted_at", "logged_at", "slug", "status", "job_count", "error")
+_PACKED_SCHEMA = f"{schemas.SNAPSHOT}, misfit string"
 _PACKED_OPTIONS = {"pathGlobFilter": "*.json.gz", "columnNameOfCorruptRecord": "misfit"}
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LOG_OPTIONS = {"pathGlobFilter": "*.jsonl", "recursiveFileLookup": "true", "lineSep": "\n"}
 
-# A gzip file is read by one task, so its size is capped by its number of snapshots.
-SNAPSHOTS_PER_FILE = 20_000
-
 
 @dataclass(frozen=True)
 class ArchiveBatch:
-    """What an archive held at one moment: sound snapshots, sound log lines, and the damaged rest."""
+    """What an archive held at one moment: sound snapshots, sound log lines, and any damaged files and lines."""
 
     snapshots: DataFrame
     raw_log: DataFrame
@@ -68,7 +72,7 @@ def from_date(rows: DataFrame, since: date | None) -> DataFrame:
 
 
 class Archive:
-    """Reads and extends the archive at ``root``."""
+    """Reads and extends the archive at ``root``. Date folders before a given ``since`` are not even listed."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = with_defaults(spark)
@@ -81,7 +85,7 @@ class Archive:
         return Folder(self.spark, self.root, self._branches)
 
     def batch(self, since: date | None = None) -> ArchiveBatch:
-        """The whole log and the snapshots dated ``since`` or later. Earlier folders are not even listed.
+        """The whole log and the snapshots dated ``since`` or later, fixed for reading more than once.
 
         The log is listed first. Runs write snapshots before log lines, so every line in the batch has its
         snapshot in it too, and a run in progress cannot make a board look emptied.
@@ -89,33 +93,55 @@ class Archive:
         lines = self.log_lines()
         snapshots = self._packed_snapshots(since)
         damaged = lines.where("is_damaged").select("path", "line")
-        if days := self._days("extracted", since):
-            documents = raw_files.snapshot_documents(Folder(self.spark, self.root, lambda: days))
-            loose = materialize(raw_files.typed_snapshots(documents))
-            snapshots = snapshots.union(loose.where("NOT is_damaged").select(*_SNAPSHOT_COLUMNS))
-            damaged = damaged.unionByName(loose.where("is_damaged").select("path"), allowMissingColumns=True)
-        return ArchiveBatch(snapshots, _sound(lines), damaged)
+        if self._days("extracted", since):
+            singles = materialize(self.snapshot_files(since))
+            snapshots = snapshots.union(_sound(singles, *_SNAPSHOT_COLUMNS))
+            damaged = union_drifting(damaged, singles.where("is_damaged").select("path"))
+        return ArchiveBatch(snapshots, _sound(lines, *_LOG_COLUMNS), damaged)
+
+    def snapshots(self, since: date | None = None) -> DataFrame:
+        """The sound snapshots of both layouts."""
+        return self.batch(since).snapshots
+
+    def snapshot_files(self, since: date | None = None) -> DataFrame:
+        """Every single-snapshot file, damaged ones flagged."""
+        days = Folder(self.spark, self.root, lambda: self._days("extracted", since))
+        return raw_files.typed_snapshots(raw_files.snapshot_documents(days.contents(raw_files.SNAPSHOT_FILE)))
+
+    def raw_log(self) -> DataFrame:
+        """The sound lines of the run logs."""
+        return _sound(self.log_lines(), *_LOG_COLUMNS)
 
     def log_lines(self) -> DataFrame:
         """Every non-blank line of the run logs, torn ones flagged."""
-        if not folders.exists(self.spark, self._runs):
-            return raw_files.parse_log_lines(small_frame(self.spark, [], "path string, line string"))
-        return self._parse_logs(self.spark.read.options(**_LOG_OPTIONS).text(self._runs))
+        return raw_files.parse_log_lines(self._run_texts(raw_files.LOG_FILE, "line", _LOG_OPTIONS))
 
     def manifests(self) -> DataFrame:
-        """Every manifest, damaged ones flagged."""
-        return raw_files.parse_manifests(Folder(self.spark, self.root, lambda: ["runs"]))
+        """The sound manifests."""
+        options = {"pathGlobFilter": "*.meta.json", "recursiveFileLookup": "true", "wholetext": "true"}
+        return _sound(raw_files.parse_manifests(self._run_texts(raw_files.MANIFEST_FILE, "content", options)), "*")
+
+    def manifest_files(self) -> DataFrame:
+        """Every manifest file, damaged and empty ones flagged."""
+        runs = Folder(self.spark, self.root, lambda: ["runs"])
+        return raw_files.parse_manifests(runs.contents(raw_files.MANIFEST_FILE))
 
     def stream_snapshots(self, files_per_batch: int | None = None) -> DataFrame:
-        """Packed snapshots as they arrive, for any date. ``landed_at`` is the time their file was written."""
-        reader = self.spark.readStream.schema(_PACKED_SCHEMA).options(**_PACKED_OPTIONS, **_pace(files_per_batch))
+        """Sound snapshots of any date as their files arrive. ``landed_at`` is when a file was written."""
         landed_at = F.col("_metadata.file_modification_time").alias("landed_at")
-        return _mend(reader.json(self._packed)).select(*_SNAPSHOT_COLUMNS, landed_at)
+        reader = self._stream(files_per_batch).schema(_PACKED_SCHEMA).options(**_PACKED_OPTIONS)
+        dt = F.regexp_extract("_metadata.file_path", "/dt=([^/]*)/[^/]*$", 1).try_cast("date")
+        packed = _mend(reader.json(f"{self._packed}/dt=*").withColumn("dt", dt)).select(*_SNAPSHOT_COLUMNS, landed_at)
+
+        reader = self._stream(files_per_batch).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+        files = reader.load(f"{self.root}/extracted/dt=*", pathGlobFilter="*.json.gz")
+        documents = raw_files.snapshot_documents(files.select(self._relative_path(), "content", landed_at))
+        return packed.union(_sound(raw_files.typed_snapshots(documents), *packed.columns))
 
     def stream_log(self, files_per_batch: int | None = None) -> DataFrame:
-        """Sound log lines as their files arrive."""
-        reader = self.spark.readStream.options(**_LOG_OPTIONS, **_pace(files_per_batch))
-        return _sound(self._parse_logs(reader.text(self._runs)))
+        """Sound log lines as their files arrive. A file is read once, so it must be complete when it appears."""
+        lines = self._stream(files_per_batch).text(f"{self.root}/{{runs}}", **_LOG_OPTIONS)
+        return _sound(raw_files.parse_log_lines(self._named(lines, raw_files.LOG_FILE, "line")), *_LOG_COLUMNS)
 
     def add_snapshots(self, snapshots: DataFrame) -> None:
         """Archive snapshots beside those of other runs. None is visible until Spark commits its whole file."""
@@ -124,17 +150,12 @@ class Archive:
 
     def add_log(self, lines: DataFrame) -> None:
         """Add log lines. Call this only after their snapshots are archived: a line vouches for its snapshot."""
-        lines = lines.select("run_id", "extracted_at", "logged_at", "slug", "status", "job_count", "error")
         with folders.staging_folder(self.spark, self.root) as staging:
-            lines.write.json(staging, compression="none", ignoreNullFields=False)
+            lines.select(*_LOG_COLUMNS).write.json(staging, compression="none", ignoreNullFields=False)
             for name in folders.children(self.spark, staging):
-                if name.endswith(".json"):
-                    folders.move(self.spark, f"{staging}/{name}", f"{self._runs}/{name.removesuffix('.json')}.jsonl")
-
-    def restore(self, tables: ArchiveTables) -> None:
-        """Write tables of snapshots and log lines out as archive files, few per date."""
-        self.add_snapshots(tables.snapshots.hint("rebalance", "dt"))
-        self.add_log(tables.raw_log)
+                stem, _, extension = name.rpartition(".")
+                if extension == "json":
+                    folders.move(self.spark, f"{staging}/{name}", f"{self._runs}/{stem}.jsonl")
 
     def put_manifests(self, manifests: DataFrame) -> None:
         """Write each row as its run's manifest, replacing an earlier one in a single step."""
@@ -142,10 +163,15 @@ class Archive:
         path = F.format_string("runs/%s.meta.json", "run_id")
         self.files().write(manifests.select(path.alias("path"), document.cast("binary").alias("content")))
 
+    def restore(self, tables: ArchiveTables) -> None:
+        """Write tables of snapshots and log lines out as archive files, few per date."""
+        self.add_snapshots(tables.snapshots.hint("rebalance", "dt"))
+        self.add_log(tables.raw_log)
+
     def _branches(self) -> list[str]:
-        loose = [f"extracted/{name}" for name in folders.children(self.spark, f"{self.root}/extracted") if name != "packed"]
-        packed = [f"extracted/packed/{name}" for name in folders.children(self.spark, self._packed)]
-        return ["runs", *loose, *packed]
+        singles = [name for name in folders.children(self.spark, f"{self.root}/extracted") if name != "packed"]
+        packed = [f"packed/{name}" for name in folders.children(self.spark, self._packed) if name.startswith("dt=")]
+        return ["runs", *(f"extracted/{name}" for name in singles + packed)]
 
     def _days(self, parent: str, since: date | None) -> list[str]:
         dates = folders.partition_dates(self.spark, f"{self.root}/{parent}", "dt")
@@ -155,15 +181,27 @@ class Archive:
         paths = [f"{self.root}/{day}" for day in self._days("extracted/packed", since)]
         if not paths:
             return small_frame(self.spark, [], f"{schemas.SNAPSHOT}, dt date")
-        reader = self.spark.read.schema(_PACKED_SCHEMA).options(basePath=self._packed, **_PACKED_OPTIONS)
+        reader = self.spark.read.schema(f"{_PACKED_SCHEMA}, dt date").options(basePath=self._packed, **_PACKED_OPTIONS)
         return _mend(reader.json(paths)).select(*_SNAPSHOT_COLUMNS)
 
-    def _parse_logs(self, lines: DataFrame) -> DataFrame:
-        depth = folders.qualified(self.spark, self._runs).count("/") + 1
-        directly_in_runs = F.regexp_count("_metadata.file_path", F.lit("/")) == depth
-        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        named = lines.where(directly_in_runs).select(F.concat(F.lit("runs/"), name).alias("path"), F.col("value").alias("line"))
-        return raw_files.parse_log_lines(named)
+    def _run_texts(self, pattern: str, column: str, options: dict[str, str]) -> DataFrame:
+        if not folders.exists(self.spark, self._runs):
+            return small_frame(self.spark, [], f"path string, {column} string")
+        return self._named(self.spark.read.text(self._runs, **options), pattern, column)
+
+    def _named(self, texts: DataFrame, pattern: str, column: str) -> DataFrame:
+        return texts.select(self._relative_path(), F.col("value").alias(column)).where(path_matches(pattern))
+
+    def _relative_path(self) -> Column:
+        """A scanned file's path below the root. Spark reports it as a URI, in which a plus sign is itself."""
+        root = folders.qualified(self.spark, self.root).partition(":")[2].lstrip("/")
+        address = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        return F.substr(F.regexp_replace(address, "^[^:]*:/+", ""), F.lit(len(root) + 2)).alias("path")
+
+    def _stream(self, files_per_batch: int | None) -> DataStreamReader:
+        """Its folders are given as patterns, so that they need not exist when the stream starts."""
+        reader = self.spark.readStream.option("recursiveFileLookup", "true")
+        return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def _mend(packed: DataFrame) -> DataFrame:
@@ -172,9 +210,5 @@ def _mend(packed: DataFrame) -> DataFrame:
     return packed.withColumn("data", F.when(F.col("misfit").isNull(), F.col("data")).otherwise(reread))
 
 
-def _sound(lines: DataFrame) -> DataFrame:
-    return lines.where("NOT is_damaged").drop("path", "line", "is_damaged")
-
-
-def _pace(files_per_batch: int | None) -> dict[str, int]:
-    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+def _sound(records: DataFrame, *columns: str) -> DataFrame:
+    return where_once(records, ~F.col("is_damaged")).select(*columns)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardtrail.functions.documents import exact_field, field, parse_object
+from boardtrail.operators.relational import where_once
 
 
 def read_lists(spark: SparkSession, path: str) -> DataFrame:
@@ -27,7 +28,7 @@ def parse_lists(lists: DataFrame) -> DataFrame:
         ),
     )
     parsed = lists.select("list_id", F.filter(entries, lambda entry: entry["slug"].isNotNull()).alias("entries"))
-    return parsed.where(F.col("entries").isNotNull())
+    return where_once(parsed, F.isnotnull("entries"))
 
 
 def verified_boards(lists: DataFrame) -> DataFrame:

@@ -22,6 +22,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """The stored size of a file, or of everything in a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder of few entries, such as one per date. Empty if it is missing."""
     file_system, location = _resolve(spark, folder)

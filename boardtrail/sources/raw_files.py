@@ -12,7 +12,7 @@ from boardtrail import schemas
 from boardtrail.functions.documents import JSON_WHITE_SPACE, exact_field, field, parse_object
 from boardtrail.functions.instants import parse_instant
 from boardtrail.functions.runs import is_whole
-from boardtrail.sources.files import FileSet
+from boardtrail.sources.files import path_matches
 
 # Paths relative to the archive's root. Anything else, such as a ``.tmp`` leftover, is not part of it.
 SNAPSHOT_FILE = r"extracted/dt=(\d{4}-\d\d-\d\d)/[^/]*\.json\.gz"
@@ -21,28 +21,29 @@ MANIFEST_FILE = r"runs/[^/]*\.meta\.json"
 ARCHIVE_FILE = rf"extracted/.*\.json\.gz|{LOG_FILE}|{MANIFEST_FILE}"
 
 
-def snapshot_documents(files: FileSet) -> DataFrame:
-    """Per snapshot file its ``path``, ``dt``, decompressed ``json`` and parsed ``document``.
+def snapshot_documents(contents: DataFrame) -> DataFrame:
+    """Per snapshot file among ``path`` and ``content``: its ``dt``, decompressed ``json`` and parsed ``document``.
 
     The document is null for a damaged file: one that is not complete gzip of exactly one JSON object.
     """
-    dated = files.contents(SNAPSHOT_FILE).withColumn("dt", F.regexp_extract("path", SNAPSHOT_FILE, 1).try_cast("date"))
-    texts = dated.where(F.col("dt").isNotNull()).select("path", "dt", _gunzip("content").alias("json"))
+    dt = F.regexp_extract("path", SNAPSHOT_FILE, 1).try_cast("date")
+    snapshots = contents.where(path_matches(SNAPSHOT_FILE) & dt.isNotNull())
+    texts = snapshots.withColumns({"dt": dt, "json": _gunzip("content")}).drop("content")
     return texts.withColumn("document", parse_object("json"))
 
 
 def typed_snapshots(documents: DataFrame) -> DataFrame:
-    """``snapshot_documents`` in the snapshot schema, with ``path``, ``dt`` and ``is_damaged``."""
-    envelope = [field("document", f"$.{name}", "string").alias(name) for name in ("run_id", "company", "extracted_at")]
-    return documents.select(
-        "path", "dt", F.col("document").isNull().alias("is_damaged"), *envelope, typed_answer("document").alias("data")
-    )
+    """``snapshot_documents`` with ``is_damaged`` and the snapshot schema's columns in place of text and document."""
+    envelope = {name: field("document", f"$.{name}", "string") for name in ("run_id", "company", "extracted_at")}
+    typed = documents.withColumns({"is_damaged": F.isnull("document"), **envelope, "data": typed_answer("document")})
+    return typed.drop("json", "document")
 
 
 def typed_answer(document: Column | str) -> Column:
     """A snapshot's ``data`` in the declared shape. A field of the wrong type is null and costs no other field."""
     jobs = field(document, "$.data.jobs", f"array<struct<id variant, {schemas.JOB_ATTRIBUTES}>>")
-    return F.struct(F.transform(jobs, lambda job: job.withField("id", exact_field(job["id"], "$", "bigint"))).alias("jobs"))
+    identified = F.transform(jobs, lambda job: job.withField("id", exact_field(job["id"], "$", "bigint")))
+    return F.struct(identified.alias("jobs"))
 
 
 def snapshot_inventory(snapshots: DataFrame) -> DataFrame:
@@ -64,13 +65,14 @@ def snapshot_inventory(snapshots: DataFrame) -> DataFrame:
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
-    """Each non-blank ``line`` of a log ``path`` in the log schema. A torn line has only ``is_damaged`` set."""
-    return _parse_records(lines.where(F.col("line").rlike(f"[^{JSON_WHITE_SPACE}]")), "line", schemas.LOG_LINE)
+    """Each non-blank ``line`` of a log ``path`` in the log schema. Only a torn line keeps its text."""
+    parsed = _parse_records(lines.where(F.col("line").rlike(f"[^{JSON_WHITE_SPACE}]")), "line", schemas.LOG_LINE)
+    return parsed.withColumn("line", F.when(F.col("is_damaged"), F.col("line")))
 
 
-def parse_manifests(files: FileSet) -> DataFrame:
-    """Each manifest file in the manifest schema, with the run's list and attempt where it names them."""
-    texts = files.contents(MANIFEST_FILE).select("path", F.col("content").cast("string").alias("json"))
+def parse_manifests(contents: DataFrame) -> DataFrame:
+    """The ``content`` of each manifest ``path`` in its schema, with the run's list and attempt where it names them."""
+    texts = contents.select("path", F.col("content").cast("string").alias("json"))
     return _parse_records(texts, "json", f"{schemas.MANIFEST}, list_id bigint, attempt int").drop("json")
 
 

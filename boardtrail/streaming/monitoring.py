@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from boardtrail.functions.instants import parse_instant, utc_date, utc_hour
 from boardtrail.functions.runs import has_failed, passes_gate, was_read
 from boardtrail.operators.relational import union_drifting
-from boardtrail.session import checkpoint, materialize
+from boardtrail.session import materialized
 from boardtrail.sources.tables import Table, distinct_dates
 from boardtrail.streaming.job import StreamJob
 
 DELIVERY_MINUTES = 30
 
+_FETCH = ["run_id", "company_slug"]
+_TIMES = ("logged_at", "landed_at")
+
 
 def hourly_health(fetches: DataFrame) -> DataFrame:
     """Fetch outcomes per ``hour_start``. The alarm goes off when more than half of an hour's fetches failed."""
@@ -47,9 +50,9 @@ class FetchHealth(StreamJob):
         return lines.withColumn("day", utc_date("hour_start"))
 
     def apply(self, batch: DataFrame) -> None:
-        lines = checkpoint(batch.where("day IS NOT NULL").distinct())
-        days = distinct_dates(lines, "day")
-        self.lines.append_new_keys(lines, ["digest"], days)
+        with materialized(batch.where("day IS NOT NULL").distinct()) as lines:
+            days = distinct_dates(lines, "day")
+            self.lines.append_new_keys(lines, ["digest"], days)
         self.hours.replace_dates(hourly_health(self.lines.read(days)).withColumn("day", utc_date("hour_start")))
 
     def result(self) -> DataFrame:
@@ -59,38 +62,37 @@ class FetchHealth(StreamJob):
 class SnapshotDelivery(StreamJob):
     """Pairs each successful fetch in the log with its snapshot, whichever of the two comes first."""
 
-    _KEYS = ["run_id", "company_slug"]
-
     @cached_property
     def deliveries(self) -> Table:
         """Every fetch heard of from either side, kept in the partition of the day it was first ``noted_on``."""
-        schema = "run_id string, company_slug string, logged_at timestamp, landed_at timestamp, state string, noted_on date"
-        return self.table("deliveries", schema, by_date="noted_on")
+        fetch = "run_id string, company_slug string, logged_at timestamp, landed_at timestamp"
+        return self.table("deliveries", f"{fetch}, state string, noted_on date", by_date="noted_on")
 
     def events(self, snapshots: DataFrame, raw_log: DataFrame) -> DataFrame:
-        claims = raw_log.where(was_read() & F.col("slug").isNotNull())
+        claims = raw_log.where(was_read() & F.isnotnull("slug")).withColumn("logged_at", parse_instant("logged_at"))
         return union_drifting(
-            claims.select("run_id", F.col("slug").alias("company_slug"), parse_instant("logged_at").alias("logged_at")),
-            snapshots.select("run_id", F.col("company").alias("company_slug"), "landed_at"),
+            claims.selectExpr("run_id", "slug AS company_slug", "logged_at"),
+            snapshots.selectExpr("run_id", "company AS company_slug", "landed_at"),
         )
 
     def apply(self, batch: DataFrame) -> None:
-        times = ("logged_at", "landed_at")
-        news = materialize(batch.groupBy(self._KEYS).agg(*(F.min(name).alias(name) for name in times)))
-        known = self.deliveries.read().join(news, self._KEYS, "left_semi")
-        stored = known.select(*self._KEYS, "noted_on", F.struct(*times).alias("stored"))
-        merged = news.join(stored, self._KEYS, "left").withColumns({name: F.least(name, f"stored.{name}") for name in times})
+        earliest = batch.groupBy(_FETCH).agg(*(F.min(name).alias(name) for name in _TIMES))
+        with materialized(earliest) as news, materialized(self._changes(news)) as changes:
+            self.deliveries.upsert(changes, _FETCH)
+
+    def result(self) -> DataFrame:
+        """The findings: successful fetches whose snapshot is ``missing`` or came ``late``."""
+        return self.deliveries.read().where(F.col("state").isin("missing", "late")).drop("noted_on")
+
+    def _changes(self, news: DataFrame) -> DataFrame:
+        known = self.deliveries.read().join(news, _FETCH, "left_semi")
+        paired = news.join(known.select(*_FETCH, "noted_on", F.struct(*_TIMES).alias("stored")), _FETCH, "left")
+        merged = paired.withColumns({name: F.least(name, f"stored.{name}") for name in _TIMES})
         state = (
             F.when(F.isnull("logged_at"), "unclaimed")
             .when(F.isnull("landed_at"), "missing")
             .when(F.unix_micros("landed_at") - F.unix_micros("logged_at") > DELIVERY_MINUTES * 60_000_000, "late")
             .otherwise("on_time")
         )
-        changes = merged.where(~F.equal_null("stored", F.struct(*times))).withColumns(
-            {"state": state, "noted_on": F.coalesce("noted_on", utc_date(F.least(*times)))}
-        )
-        self.deliveries.upsert(checkpoint(changes.where("noted_on IS NOT NULL")), self._KEYS)
-
-    def result(self) -> DataFrame:
-        """The findings: successful fetches whose snapshot is ``missing`` or came ``late``."""
-        return self.deliveries.read().where(F.col("state").isin("missing", "late")).drop("noted_on")
+        noted = merged.withColumns({"state": state, "noted_on": F.coalesce("noted_on", utc_date(F.least(*_TIMES)))})
+        return noted.where(F.isnotnull("noted_on") & ~F.equal_null("stored", F.struct(*_TIMES)))

@@ -11,7 +11,7 @@ from boardtrail.operators.postings import data_roles
 from boardtrail.operators.relational import first_per_key, union_drifting
 from boardtrail.operators.staging import HASHED_FIELDS, explode_jobs, first_bodies, stage_log, stage_sightings
 from boardtrail.plans.lifecycle_store import LifecycleStore
-from boardtrail.session import checkpoint
+from boardtrail.session import materialized
 from boardtrail.sources.tables import Table, distinct_dates
 from boardtrail.streaming.job import StreamJob
 
@@ -29,8 +29,8 @@ class SightingStream(StreamJob):
     def apply(self, batch: DataFrame) -> None:
         # A batch may hold only part of a date, so dates are added to and not replaced. Copies of a snapshot
         # share its date, so only the batch's own dates are searched for them.
-        rows = checkpoint(batch.distinct())
-        self.sightings.append_new_keys(rows, ["run_id", "company_slug", "job_index"], distinct_dates(rows, "dt"))
+        with materialized(batch.distinct()) as rows:
+            self.sightings.append_new_keys(rows, ["run_id", "company_slug", "job_index"], distinct_dates(rows, "dt"))
 
     def result(self) -> DataFrame:
         return self.sightings.read()
@@ -67,8 +67,8 @@ class LifecycleStream(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         # Sightings have no status and log lines no job id, so each half of the merge picks its own rows.
-        events = checkpoint(batch)
-        self.store.merge(sightings=events, run_log=events)
+        with materialized(batch) as events:
+            self.store.merge(sightings=events, run_log=events)
 
     def result(self) -> DataFrame:
         return self.store.read()

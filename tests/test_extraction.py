@@ -76,7 +76,7 @@ def test_the_whole_answer_is_archived_under_the_date_of_the_start(spark, tmp_pat
     assert file.parent.name == f"dt={day(1)}" and envelope["extracted_at"].startswith(str(day(2)))
     assert (envelope["company"], envelope["data"]) == ("a", ANSWER)
     assert json.loads((tmp_path / f"runs/{envelope['run_id']}.meta.json").read_text())["status"] == "completed"
-    assert tuples(archive.batch().snapshots.select("data.jobs.id")) == [([1, 2],)]
+    assert tuples(archive.snapshots().select("data.jobs.id")) == [([1, 2],)]
     assert sorted(entry.name for entry in tmp_path.iterdir()) == ["extracted", "reports", "runs"]
 
 
@@ -109,7 +109,7 @@ def test_each_board_is_requested_once_and_fails_alone(spark, tmp_path):
     extract(lists(spark, ["a/b", "a/b", "gone", "slow"]), HttpBoards("https://x.example/{slug}", get=get), archive, NO_RETRY)
     requested = sorted((tmp_path / "calls").read_text().splitlines())
     assert requested == [f"https://x.example/{slug} 10.0" for slug in ("a%2Fb", "gone", "slow")]
-    assert tuples(archive.batch().raw_log, "slug", "status") == [("a/b", "ok_empty"), ("gone", "failed"), ("slow", "failed")]
+    assert tuples(archive.raw_log(), "slug", "status") == [("a/b", "ok_empty"), ("gone", "failed"), ("slow", "failed")]
     errors = dict(tuples(failed_boards(archive).read(), "slug", "error"))
     assert errors["gone"] == "HTTP 404" and errors["slow"].startswith("TimeoutError")
 

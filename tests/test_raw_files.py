@@ -22,7 +22,7 @@ def archive(spark, data_dir, tmp_path_factory):
 
 
 def test_snapshot_files(archive, data_dir):
-    inventory = raw_files.snapshot_inventory(raw_files.typed_snapshots(raw_files.snapshot_documents(archive.files())))
+    inventory = raw_files.snapshot_inventory(archive.snapshot_files())
     assert_same_rows(records(inventory), spool.snapshot_rows(data_dir))
 
 
@@ -31,7 +31,7 @@ def test_log_files(archive, data_dir):
 
 
 def test_manifest_files(archive, data_dir):
-    assert_same_rows(records(raw_files.manifest_inventory(archive.manifests())), spool.manifest_rows(data_dir))
+    assert_same_rows(records(raw_files.manifest_inventory(archive.manifest_files())), spool.manifest_rows(data_dir))
 
 
 def test_compaction_keeps_every_text_unchanged_however_often_it_runs(spark, archive, data_dir, tmp_path):

@@ -11,7 +11,20 @@ from boardtrail.sources.exports import EXPORTS
 from boardtrail.streaming.monitoring import FetchHealth, SnapshotDelivery
 from boardtrail.streaming.postings import BodyStream, DataRoleAlerts, LifecycleStream, SightingStream
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, at, frame, job, log_line, records, snapshot, stated, tuples
+from tests.support import (
+    assert_same_rows,
+    at,
+    day,
+    frame,
+    job,
+    log_line,
+    records,
+    snapshot,
+    snapshot_file,
+    stated,
+    tuples,
+    write_files,
+)
 
 SNAPSHOTS, LOG = "board_snapshots", "run_log"
 
@@ -98,10 +111,18 @@ def test_a_snapshot_replaces_the_finding_that_it_is_missing(spark, tmp_path):
     assert tuples(delivery.result(), "company_slug", "state") == [("first", "late"), ("lost", "missing"), ("slow", "late")]
 
 
-def test_an_archive_streams_its_late_files_too(spark, tmp_path):
-    archive, lifecycle = Archive(spark, str(tmp_path / "archive")), LifecycleStream(spark, str(tmp_path / "job"))
-    for number, job_id in ((5, 1), (1, 2)):
-        snapshots, log = [snapshot(number, "acme", [job(job_id)])], [log_line(number, "acme")]
-        archive.restore(ArchiveTables(frame(spark, SNAPSHOTS, snapshots), frame(spark, LOG, log)))
+def test_an_archive_streams_late_files_of_both_layouts(spark, tmp_path):
+    archive, lifecycle = Archive(spark, str(tmp_path / "the archive")), LifecycleStream(spark, str(tmp_path / "job"))
+
+    def states():
         lifecycle.catch_up(archive.stream_snapshots(), archive.stream_log())
-    assert tuples(lifecycle.result(), "job_id", "is_closed") == [(1, False), (2, True)]
+        return tuples(lifecycle.result(), "job_id", "last_seen", "is_closed")
+
+    assert states() == []
+    packed, log = [snapshot(5, "acme", [job(1)])], [log_line(5, "acme")]
+    archive.restore(ArchiveTables(frame(spark, SNAPSHOTS, packed), frame(spark, LOG, log)))
+    assert states() == [(1, day(5), False)]
+
+    folder, single = f"extracted/dt={day(1)}", snapshot_file(snapshot(1, "acme", [job(2)]))
+    write_files(tmp_path / "the archive", {f"{folder}/a b.json.gz": single, f"{folder}/cut.json.gz": single[:30]})
+    assert states() == [(1, day(5), False), (2, day(1), True)]

@@ -80,9 +80,9 @@ def test_a_late_file_waits_for_a_backfill(spark, archive, warehouse, tmp_path):
     warehouse.refresh(archive)
     assert tuples(warehouse.postings.read(), "job_id") == [(1,), (2,)]
 
-    report = backfill(archive.batch().snapshots, warehouse)
+    report = backfill(archive.snapshots(), warehouse)
     assert tuples(report) == [(day(1), 1, 2, True, 1), (day(2), 2, 2, False, 0)]
-    assert backfill(archive.batch().snapshots, warehouse).where("reloaded").isEmpty()
+    assert backfill(archive.snapshots(), warehouse).where("reloaded").isEmpty()
 
     warehouse.refresh(archive)
     repaired = contents(warehouse)
@@ -121,7 +121,7 @@ def test_a_failed_check_stops_only_what_is_built_on_it(archive, warehouse):
 
 def test_a_file_that_lands_during_a_stopped_refresh_gets_its_body(archive, warehouse):
     add(archive, snapshot(4, "acme", [job(4)]))
-    warehouse.load_bodies(explode_jobs(archive.batch().snapshots), warehouse.marks().bodies)
+    warehouse.load_bodies(explode_jobs(archive.snapshots()), warehouse.marks().bodies)
     add(archive, snapshot(3, "acme", [job(3)]))
 
     assert warehouse.refresh(archive).succeeded
