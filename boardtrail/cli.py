@@ -56,7 +56,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _extract(spark: SparkSession, args: Namespace) -> bool:
     """Fetch every verified board and archive the answers."""
-    return extract(read_lists(spark, args.lists), _boards(spark, args), Archive(spark, args.archive), _retry(args)).succeeded
+    archive = Archive(spark, args.archive)
+    return extract(read_lists(spark, args.lists), _boards(spark, args), archive, _retry(args)).succeeded
 
 
 def _sync(spark: SparkSession, args: Namespace) -> bool:
@@ -112,7 +113,9 @@ def _query(spark: SparkSession, args: Namespace) -> bool:
 
 
 def _boards(spark: SparkSession, args: Namespace) -> BoardSource:
-    return RecordedBoards(spark.read.parquet(args.recorded)) if args.recorded else HttpBoards(args.url, tasks=args.tasks)
+    if args.recorded:
+        return RecordedBoards(spark.read.parquet(args.recorded))
+    return HttpBoards(args.url, tasks=args.tasks)
 
 
 def _retry(args: Namespace) -> RetryPolicy:

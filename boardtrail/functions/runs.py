@@ -1,4 +1,4 @@
-"""The rules that judge one fetch and one extraction run."""
+"""When a fetch and an extraction run count as good."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

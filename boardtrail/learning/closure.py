@@ -18,7 +18,7 @@ _FIELDS = ("title", "departments", "location", "employment", "language", "first_
 
 
 def closure_labels(lifecycle: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """For postings seen from their start, whether they closed within the horizon; null where it is too early to tell."""
+    """For postings seen from their start, whether they closed within the horizon; null if that is not known yet."""
     watched = days_between("first_seen", overall(snapshots, F.max("dt")))
     outlasted = days_between("first_seen", "last_seen") + 1 > HORIZON_DAYS
     label = F.when(watched < HORIZON_DAYS, None).when(outlasted, False).when(F.col("is_closed"), True)

@@ -35,16 +35,21 @@ def words(field: str, text: Column | str) -> Column:
     return items(field, F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}[\p{L}\p{Nd}]*"), 0))
 
 
-def vocabulary(documents: DataFrame, min_documents: int, max_documents: float | None = None) -> list[str]:
-    """The most widespread ``tokens`` within the given document counts, ``VOCABULARY_SIZE`` at most."""
+def emphasized(tokens: Column, times: int) -> Column:
+    """Tokens that count several times, so that regularisation holds their weights back less."""
+    return F.flatten(F.array_repeat(tokens, times))
+
+
+def vocabulary(documents: DataFrame, min_documents: int) -> list[str]:
+    """The most widespread ``tokens`` of those in ``min_documents`` documents, ``VOCABULARY_SIZE`` at most."""
     counts = documents.select(F.explode(F.array_distinct("tokens")).alias("token")).groupBy("token").count()
-    eligible = counts.where(F.col("count").between(min_documents, max_documents or float("inf")))
-    return [row.token for row in eligible.orderBy(F.desc("count"), "token").limit(VOCABULARY_SIZE).collect()]
+    eligible = counts.where(F.col("count") >= min_documents).orderBy(F.desc("count"), "token")
+    return [row.token for row in eligible.take(VOCABULARY_SIZE)]
 
 
-def vectorizer(tokens: list[str], binary: bool = True) -> CountVectorizerModel:
-    """Maps ``tokens`` to ``features``. Without any vocabulary the one feature is always zero."""
-    return CountVectorizerModel.from_vocabulary(tokens or [""], inputCol="tokens", outputCol="features", binary=binary)
+def vectorizer(tokens: list[str]) -> CountVectorizerModel:
+    """Counts ``tokens`` into ``features``. Without any vocabulary the one feature is always zero."""
+    return CountVectorizerModel.from_vocabulary(tokens or [""], inputCol="tokens", outputCol="features")
 
 
 @dataclass(frozen=True)
@@ -57,11 +62,12 @@ class Examples:
     @classmethod
     def of(cls, postings: DataFrame, target: str, *tokens: Column) -> Examples:
         """Store each posting's target and tokens once, since fitting reads them several times."""
-        rows = materialize(postings.select("job_id", target, is_holdout().alias("is_holdout"), F.concat(*tokens).alias("tokens")))
+        described = postings.withColumns({"is_holdout": is_holdout(), "tokens": F.concat(*tokens)})
+        rows = materialize(described.select("job_id", target, "is_holdout", "tokens"))
         return cls(rows, rows.where(F.isnotnull(target) & ~F.col("is_holdout")))
 
     def predict(self, estimator: Estimator, target: Column, min_examples: int = 2) -> DataFrame:
-        """Fit ``estimator`` to ``target`` on tokens seen in ``min_examples`` training rows, and apply it to all rows."""
+        """Fit ``estimator`` to ``target`` on tokens seen in ``min_examples`` training rows, and score all rows."""
         features = vectorizer(vocabulary(self.training, min_examples))
         model = estimator.setLabelCol("target").fit(features.transform(self.training).withColumn("target", target))
         return model.transform(features.transform(self.rows))

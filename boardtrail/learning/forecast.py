@@ -30,9 +30,11 @@ def forecast_last_week(demand: DataFrame) -> DataFrame:
         .where("oldest > 0")
     )
 
-    candidates = series.withColumn("weights", F.explode(F.lit([list(pair) for pair in product(LEVEL_WEIGHTS, TREND_WEIGHTS)])))
+    grid = [list(pair) for pair in product(LEVEL_WEIGHTS, TREND_WEIGHTS)]
+    candidates = series.withColumn("weights", F.explode(F.lit(grid)))
     fitted = candidates.withColumn("fit", _smooth(F.transform("ages", _share_at), F.col("weights")))
-    scored = fitted.withColumn("role_error", F.round(F.sum("fit.error").over(Window.partitionBy("job_role", "weights")), 9))
+    role_error = F.sum("fit.error").over(Window.partitionBy("job_role", "weights"))
+    scored = fitted.withColumn("role_error", F.round(role_error, 9))
     simplest_first = [F.col("weights")[1].asc(), F.col("weights")[0].desc()]
     best = first_per_key(scored, ["job_role", "skill_id"], [F.asc("role_error"), *simplest_first])
     return best.select(

@@ -16,7 +16,7 @@ from boardtrail.session import materialize
 MAX_WORDS = 3
 
 _TOKEN = r"\.?[\p{L}\p{Nd}](?:[\p{L}\p{Nd}.-]*[\p{L}\p{Nd}])?[+#]*|[,:;()]"
-_PRODUCT_NAME = r"\A\p{L}\S*\p{Lu}\S*\z"
+_PRODUCT_NAME = r"\A\p{L}[\p{Ll}\p{Nd}]*\p{Lu}[\p{L}\p{Nd}]*\z"
 
 
 def propose_terms(postings: DataFrame, catalog: DataFrame, recent_days: int = 14, min_companies: int = 2) -> DataFrame:
@@ -35,7 +35,8 @@ def propose_terms(postings: DataFrame, catalog: DataFrame, recent_days: int = 14
     recent, earlier = postings.agg(F.count_if(is_recent), F.count_if(~is_recent)).first()
 
     mentions = salted_join(uses, candidates, ["line"], spread_by="job_id", how="inner")
-    per_posting = mentions.groupBy("term", "job_id", "company_slug", "first_seen").agg(F.bool_or("in_slot").alias("in_slot"))
+    in_slot = F.bool_or("in_slot").alias("in_slot")
+    per_posting = mentions.groupBy("term", "job_id", "company_slug", "first_seen").agg(in_slot)
     terms = per_posting.groupBy("term").agg(
         F.when(F.bool_or("in_slot"), "used like a skill").otherwise("spelled like a product").alias("evidence"),
         F.count("*").alias("postings"),
@@ -47,7 +48,8 @@ def propose_terms(postings: DataFrame, catalog: DataFrame, recent_days: int = 14
     pooled = F.col("postings") / max(recent + earlier, 1)
     noise = F.sqrt(pooled * (1 - pooled) * (1 / max(recent, 1) + 1 / max(earlier, 1)))
     scored = terms.withColumn("growth_score", F.try_divide(F.col("recent_share") - F.col("earlier_share"), noise))
-    return scored.where(F.col("companies") >= min_companies).withColumn("is_emerging", F.zeroifnull("growth_score") >= 2)
+    widespread = scored.where(F.col("companies") >= min_companies)
+    return widespread.withColumn("is_emerging", F.zeroifnull("growth_score") >= 2)
 
 
 def _candidates(lines: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -87,4 +89,5 @@ def _phrases(lines: DataFrame) -> DataFrame:
         F.lower(F.concat_ws(" _ ", tokens(start - 2, 2), tokens(start + length, 1))).alias("slot"),
         tokens(start, length).rlike(_PRODUCT_NAME).alias("is_product_name"),
     )
-    return phrases.where(F.col("term").rlike(r"\A\.?\p{L}[^,:;()]*\z") & ~F.col("term").rlike(r"(?:\A| )(?:and|or)(?: |\z)"))
+    is_one_name = F.col("term").rlike(r"\A\.?\p{L}[^,:;()]*\z") & ~F.col("term").rlike(r"(?:\A| )(?:and|or)(?: |\z)")
+    return phrases.where(is_one_name)

@@ -5,7 +5,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boardtrail.learning.features import Examples, items, words
+from boardtrail.learning.features import Examples, emphasized, items, words
 from boardtrail.operators.relational import salted_join
 
 MAX_FAMILIES = 1_000
@@ -23,17 +23,18 @@ def classify_roles(postings: DataFrame, labels: DataFrame) -> DataFrame:
     Beside the title it reads departments and text, which carry the postings with vague or foreign titles.
     """
     labelled = salted_join(postings, agreed_labels(labels), ["absolute_url"], spread_by="job_id", copies=1)
-    tokens = words("title", "title"), items("department", "departments"), words("text", "content_text")
-    examples = Examples.of(labelled, "label", *tokens)
+    headline = emphasized(F.concat(words("title", "title"), items("department", "departments")), times=3)
+    examples = Examples.of(labelled, "label", headline, words("text", "content_text"))
     families = sorted(row.label for row in examples.training.select("label").distinct().take(MAX_FAMILIES + 1))
     if len(families) > MAX_FAMILIES:
         raise ValueError(f"The labels name more than {MAX_FAMILIES} role families")
 
     if len(families) > 1:
         names = F.lit(families)
-        model = LogisticRegression(family="multinomial", regParam=0.03, maxIter=25, standardization=False)
+        model = LogisticRegression(family="multinomial", regParam=0.01, maxIter=25, standardization=False)
         scored = examples.predict(model, F.array_position(names, F.col("label")) - 1)
-        family, confidence = F.get(names, F.col("prediction").cast("int")), F.array_max(vector_to_array(F.col("probability")))
+        family = F.get(names, F.col("prediction").cast("int"))
+        confidence = F.array_max(vector_to_array(F.col("probability")))
     else:
         scored = examples.rows
         family, confidence = (F.lit(families[0]), F.lit(1.0)) if families else (F.lit(None), F.lit(None))

@@ -1,30 +1,43 @@
-"""Recurring themes in the duties and requirements of postings, by latent Dirichlet allocation."""
+"""Recurring themes in the duties and requirements of data-role postings.
+
+Most words in a posting are the wording of job advertisements in general, and would drown any theme or
+make each language one. The other postings serve as a background: only words that data roles use clearly
+more often are kept. Neighbouring kept words form phrases, and latent Dirichlet allocation groups those.
+"""
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardtrail.functions.instants import week_start
+from boardtrail.functions.postings import job_role
 from boardtrail.learning.bullets import work_bullets
-from boardtrail.learning.features import vectorizer, vocabulary
-from boardtrail.operators.relational import salted_join
-from boardtrail.reports.texts import ENTITY
+from boardtrail.learning.features import VOCABULARY_SIZE, vectorizer, vocabulary
 from boardtrail.session import materialize, small_frame
 
+# How many times as common among data roles as among other postings a word has to be.
+MIN_LIFT = 1.5
+
 _STEPS = 20
 _MIN_BATCH = 5_000
 _THEMES = "week_start date, theme_id int, top_terms string, postings bigint, weight double"
-_TERM = r"\p{L}[\p{L}\p{Nd}+#]+"
+_WORD = r"\p{L}[\p{L}\p{Nd}+#-]*"
+_BREAK = "|"
 
 
 def theme_weights(postings: DataFrame, themes: int = 6, terms_shown: int = 8, seed: int = 7) -> DataFrame:
-    """Per week and theme: its ``top_terms``, the listed postings that it dominates, and its mean ``weight`` in all.
+    """Per week and theme: its ``top_terms``, the listed data roles that it dominates, and its mean ``weight``.
 
     A week's weights add up to 1. A posting counts in every week from its first sighting to its last.
     """
-    documents = materialize(_topical_terms(postings))
+    text = F.lower(F.concat_ws(_BREAK, work_bullets("content_text")))
+    words = F.regexp_extract_all(text, F.lit(rf"{_WORD}|\S"), 0).alias("words")
+    is_data_role = job_role("title").isNotNull().alias("is_data_role")
+    texts = materialize(postings.select("first_seen", "last_seen", is_data_role, words))
+
+    phrased = texts.where("is_data_role").withColumn("tokens", _phrases(_distinctive_words(texts)))
+    documents = materialize(phrased.drop("words")).where(F.size("tokens") > 0)
     terms = vocabulary(documents, min_documents=2)
     if not terms:
         return small_frame(postings.sparkSession, [], _THEMES)
@@ -37,32 +50,30 @@ def theme_weights(postings: DataFrame, themes: int = 6, terms_shown: int = 8, se
     labels = F.lit([", ".join(terms[index] for index in topic.termIndices) for topic in described])
 
     weeks = F.sequence(week_start("first_seen"), week_start("last_seen"), F.expr("INTERVAL 7 DAYS"))
-    mixes = model.transform(counted).select(vector_to_array(F.col("topicDistribution")).alias("mix"), weeks.alias("weeks"))
     return (
-        mixes.select("mix", F.explode_outer("weeks").alias("week_start"))
+        model.transform(counted)
+        .select(vector_to_array(F.col("topicDistribution")).alias("mix"), weeks.alias("weeks"))
+        .select("mix", F.explode_outer("weeks").alias("week_start"))
         .select("*", F.posexplode_outer("mix").alias("theme_id", "weight"))
         .groupBy("week_start", "theme_id", F.get(labels, F.col("theme_id")).alias("top_terms"))
         .agg(F.count_if(F.col("weight") == F.array_max("mix")).alias("postings"), F.avg("weight").alias("weight"))
     )
 
 
-def _topical_terms(postings: DataFrame, max_share: float = 0.4) -> DataFrame:
-    """Each posting's distinct terms as ``tokens``, less the wording that is common in its language.
-
-    Phrases such as "solid experience with" would otherwise make every language a theme of its own. A term
-    is such wording if it is in more than ``max_share`` of the postings of a language with at least five.
-    """
-    text = F.regexp_replace(F.lower(F.concat_ws(" ", work_bullets("content_text"))), ENTITY, "")
-    found = F.array_except(F.regexp_extract_all(text, F.lit(_TERM), 0), F.split(F.lit(" ".join(_stop_words())), " "))
-    bags = materialize(postings.select("job_id", "language", "first_seen", "last_seen", found.alias("terms")))
+def _distinctive_words(texts: DataFrame) -> list[str]:
+    """The words that data roles use significantly more, and at least ``MIN_LIFT`` times as much, as other postings."""
+    counts = F.count_if("is_data_role").alias("in_roles"), F.count_if(~F.col("is_data_role")).alias("in_others")
+    roles, others = (max(count, 1) for count in texts.agg(*counts).first())
+    uses = texts.select("is_data_role", F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(*counts)
 
-    uses = bags.withColumn("term", F.explode("terms"))
-    sizes = bags.groupBy("language").agg(F.count("*").alias("size")).where("size >= 5")
-    spread = uses.groupBy("language", "term").count().join(sizes, "language")
-    wording = spread.where(F.col("count") > max_share * F.col("size")).select("term", F.lit(True).alias("is_wording")).distinct()
-    topical = salted_join(uses, wording, ["term"], spread_by="job_id").where(F.isnull("is_wording"))
-    return topical.groupBy("job_id", "first_seen", "last_seen").agg(F.collect_list("term").alias("tokens"))
+    role_share, other_share = F.col("in_roles") / roles, F.col("in_others") / others
+    noise = F.sqrt(role_share / roles + other_share / others)
+    stands_out = (role_share >= MIN_LIFT * other_share) & (role_share - other_share >= 2 * noise)
+    kept = uses.where(stands_out & F.col("word").rlike(_WORD)).orderBy(F.desc("in_roles"), "word")
+    return [row.word for row in kept.take(VOCABULARY_SIZE)]
 
 
-def _stop_words() -> list[str]:
-    return [word for language in ("english", "german", "french") for word in StopWordsRemover.loadDefaultStopWords(language)]
+def _phrases(kept: list[str]) -> Column:
+    """The distinct runs of ``kept`` words in the column ``words``."""
+    masked = F.transform("words", lambda word: F.when(word.isin(kept), word).otherwise(_BREAK))
+    return F.array_distinct(F.regexp_extract_all(F.array_join(masked, " "), F.lit(f"{_WORD}(?: {_WORD})*+"), 0))

@@ -146,5 +146,6 @@ def run_checks(checks: Sequence[Check], tables: Tables) -> list[CheckResult]:
 def list_violations(checks: Sequence[Check], tables: Tables, keys: Sequence[str]) -> DataFrame:
     """Per check and value of ``keys``, the number of rows at fault. A key that a table lacks is null."""
     offenders = [check.offenders(tables) for check in checks]
-    keyed = [rows.select(*_LABEL, "violating_rows", *(key for key in keys if key in rows.columns)) for rows in offenders]
+    wanted = (*_LABEL, "violating_rows", *keys)
+    keyed = [rows.select(*(name for name in rows.columns if name in wanted)) for rows in offenders]
     return union_drifting(*keyed).groupBy(*_LABEL, *keys).agg(F.sum("violating_rows").alias("violating_rows"))

@@ -39,7 +39,7 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
 
 
 def ancestry(parents: DataFrame) -> DataFrame:
-    """Each ``node`` of a hierarchy with itself and every ``ancestor`` that its ``parent`` links reach. Cycles are harmless."""
+    """Each ``node`` with itself and every ``ancestor`` that its ``parent`` links reach. Cycles are harmless."""
     direct = parents.select("node", F.explode(F.array_compact(F.array("node", "parent"))).alias("ancestor"))
     pairs, known = checkpoint(direct.distinct()), 0
     while (found := pairs.count()) > known:

@@ -11,6 +11,7 @@ from boardtrail.functions.instants import days_between
 from boardtrail.operators.lifecycle import successful_reads
 from boardtrail.operators.postings import newest_first
 from boardtrail.operators.relational import first_per_key
+from boardtrail.operators.staging import job_count
 
 # History follows a job id separately on each board that lists it.
 LISTING = ("company_slug", "job_id")
@@ -41,7 +42,8 @@ def build_versions(sightings: DataFrame) -> DataFrame:
         F.min_by("title", "dt").alias("title"),
     )
     valid_to = F.lead("valid_from").over(along("version_number")).alias("valid_to")
-    return versions.select(*LISTING, "version_number", "content_hash", "valid_from", valid_to, "last_seen", "days_seen", "title")
+    validity = ("valid_from", valid_to, "last_seen", "days_seen")
+    return versions.select(*LISTING, "version_number", "content_hash", *validity, "title")
 
 
 def edited_versions(versions: DataFrame) -> DataFrame:
@@ -52,14 +54,18 @@ def edited_versions(versions: DataFrame) -> DataFrame:
 def item_changes(versions: DataFrame, items: str) -> DataFrame:
     """One row per ``item`` of the array ``items`` that a version ``added`` or ``removed``, named in ``change``."""
     paired = versions.withColumn("earlier", F.lag(items).over(along("version_number"))).where("version_number > 1")
-    sides = F.create_map(F.lit("added"), F.array_except(items, "earlier"), F.lit("removed"), F.array_except("earlier", items))
+    added, removed = F.array_except(items, "earlier"), F.array_except("earlier", items)
+    sides = F.create_map(F.lit("added"), added, F.lit("removed"), removed)
     kept = [name for name in versions.columns if name != items]
-    return paired.select(*kept, F.explode(sides).alias("change", "items")).select(*kept, "change", F.explode("items").alias("item"))
+    changes = paired.select(*kept, F.explode(sides).alias("change", "items"))
+    return changes.select(*kept, "change", F.explode("items").alias("item"))
 
 
 def known_days(snapshots: DataFrame, run_log: DataFrame) -> DataFrame:
     """The days on which each board's state is known, from a snapshot with data or a successful log line."""
-    archived = snapshots.where("data IS NOT NULL").select(F.col("company").alias("company_slug"), "dt")
+    # The count is never negative. It names one nested field, without which the null test would read them all.
+    has_data = F.isnotnull("data") & (job_count() >= 0)
+    archived = snapshots.where(has_data).select(F.col("company").alias("company_slug"), "dt")
     return archived.union(successful_reads(run_log).select("company_slug", "read_on").dropna()).distinct()
 
 
@@ -67,7 +73,8 @@ def listing_events(sightings: DataFrame, board_days: DataFrame) -> DataFrame:
     """Each listing's ``opened``, ``closed`` and ``reopened`` events, judged on its board's ``known_days`` only."""
     board_order = Window.partitionBy("company_slug").orderBy("dt")
     calendar = board_days.withColumn("next_known", F.lead("dt").over(board_order))
-    present = sightings.where("job_id IS NOT NULL").select(*LISTING, "dt").distinct().join(calendar, ["company_slug", "dt"])
+    seen = sightings.where("job_id IS NOT NULL").select(*LISTING, "dt").distinct()
+    present = seen.join(calendar, ["company_slug", "dt"])
 
     arrival = F.when(F.lag("dt").over(along("dt")).isNull(), "opened").when(
         F.lag("next_known").over(along("dt")) < F.col("dt"), "reopened"

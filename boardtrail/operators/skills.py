@@ -20,11 +20,13 @@ def skill_terms(catalog: DataFrame) -> DataFrame:
     """One row per skill and non-empty lower-case ``term``, with its ``anchor``: its longest word, or empty."""
     terms = catalog.select("skill_id", F.explode("terms").alias("term")).withColumn("term", F.lower("term"))
     words = F.regexp_extract_all("term", F.lit(WORD), 0)
-    longest = F.aggregate(words, F.lit(""), lambda best, word: F.when(F.length(word) > F.length(best), word).otherwise(best))
+    longest = F.aggregate(words, F.lit(""), lambda a, b: F.when(F.length(b) > F.length(a), b).otherwise(a))
     return terms.where("term != ''").withColumn("anchor", longest)
 
 
-def tag_skills(texts: DataFrame, catalog: DataFrame, keys: Sequence[str], broadcast_terms: int = BROADCAST_TERMS) -> DataFrame:
+def tag_skills(
+    texts: DataFrame, catalog: DataFrame, keys: Sequence[str], broadcast_terms: int = BROADCAST_TERMS
+) -> DataFrame:
     """Per distinct ``keys`` of ``texts``, the sorted ``skill_ids`` that its ``content_text`` mentions, possibly none.
 
     A catalogue of up to ``broadcast_terms`` terms is broadcast, so that no text is shuffled.

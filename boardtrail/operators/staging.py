@@ -76,8 +76,8 @@ def stage_sightings(jobs: DataFrame) -> DataFrame:
     The location is split, times become instants, and ``content_hash`` replaces the body and the name lists.
     """
     conversions = {"location": split_locations, "updated_at": parse_instant, "first_published": parse_instant}
-    present = jobs.columns
-    return with_content_hash(jobs).withColumns({name: convert(name) for name, convert in conversions.items() if name in present})
+    converted = {name: convert(name) for name, convert in conversions.items() if name in jobs.columns}
+    return with_content_hash(jobs).withColumns(converted)
 
 
 def with_content_hash(jobs: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def compact(files: FileSet, target: str) -> DataFrame:
 
     sightings = F.coalesce(F.array_size(field("document", "$.data.jobs", "array<variant>")), F.lit(0))
     is_sound = F.col("document").isNotNull()
-    opened = materialize(documents.select("path", "dt", "json", sightings.alias("sightings"), is_sound.alias("is_sound")))
+    opened = materialize(documents.withColumns({"sightings": sightings, "is_sound": is_sound}).drop("document"))
     concurrently(
         spark,
         lambda: snapshots.replace_dates(opened.where("is_sound")),

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -87,7 +86,8 @@ def extract(
         if attempt > first_attempt:
             time.sleep(retry.pause_seconds)
         summary = _run(plan_runs(pending, attempt, started_at or datetime.now(UTC)), source, archive)
-        runs, boards, not_passed = summary.agg(F.count("*"), F.sum("failed_companies"), F.count_if(~F.col("passed"))).first()
+        totals = summary.agg(F.count("*"), F.sum("failed_companies"), F.count_if(~F.col("passed")))
+        runs, boards, not_passed = totals.first()
         logger.info("Attempt %d: %d runs, %d failed boards, %d failed runs", attempt, runs, boards or 0, not_passed)
         if not_passed == 0:
             return Extraction(attempt - first_attempt + 1, 0)
@@ -155,7 +155,8 @@ def _snapshots(outcomes: DataFrame) -> DataFrame:
 
 
 def _log_lines(outcomes: DataFrame) -> DataFrame:
-    return outcomes.withColumns({"extracted_at": format_instant("started_at"), "logged_at": format_instant("fetched_at")})
+    times = {"extracted_at": format_instant("started_at"), "logged_at": format_instant("fetched_at")}
+    return outcomes.withColumns(times)
 
 
 def _manifests(runs: DataFrame, status: str) -> DataFrame:

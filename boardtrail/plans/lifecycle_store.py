@@ -57,7 +57,8 @@ class LifecycleStore:
     def _widen(self, spans: DataFrame) -> DataFrame:
         """The merged span and ``stored`` values of each posting that is in the batch or could be closed by it."""
         marked = self._postings.read().join(spans.select("job_id", F.lit(True).alias("in_batch")), "job_id", "left")
-        affected = marked.where("in_batch OR NOT is_closed").select("job_id", "cohort", F.struct(*_VALUES).alias("stored"))
+        stored = F.struct(*_VALUES).alias("stored")
+        affected = marked.where("in_batch OR NOT is_closed").select("job_id", "cohort", stored)
         return spans.join(affected, "job_id", "full").select(
             "job_id",
             F.least("company_slug", "stored.company_slug").alias("company_slug"),

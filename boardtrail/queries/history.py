@@ -27,9 +27,8 @@ def postings_as_of(spark: SparkSession, data_dir: str, day: date = date(2025, 3,
     """The postings as they stood on a past day."""
     data = Dataset(spark, data_dir)
     state = closures.state_as_of(data.jobs("title", "absolute_url", "location"), data.run_log, day)
-    return state.selectExpr(
-        "job_id", "company_slug", "first_seen", "last_seen", "is_closed", "title", "absolute_url", "location AS location_name"
-    )
+    lifecycle = ("job_id", "company_slug", "first_seen", "last_seen", "is_closed")
+    return state.selectExpr(*lifecycle, "title", "absolute_url", "location AS location_name")
 
 
 def posting_versions(spark: SparkSession, data_dir: str) -> DataFrame:

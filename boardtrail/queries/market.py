@@ -10,7 +10,8 @@ from boardtrail.reports import market, places
 def data_role_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data engineering and analytics engineering postings, with their state."""
     described = ("title", "location", "first_seen", "last_seen", "is_closed")
-    return data_roles(Dataset(spark, data_dir).postings(*described)).select("job_id", "job_role", "company_slug", *described)
+    roles = data_roles(Dataset(spark, data_dir).postings(*described))
+    return roles.select("job_id", "job_role", "company_slug", *described)
 
 
 def hiring_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from boardtrail.learning.new_terms import propose_terms
 from boardtrail.learning.roles import classify_roles
 from boardtrail.learning.salaries import estimate_salaries
 from boardtrail.learning.themes import theme_weights
-from boardtrail.operators.postings import data_roles
 from boardtrail.plans.dataset import Dataset
 from boardtrail.queries.outputs import stored
 from boardtrail.queries.skills import skill_demand_weekly
@@ -17,7 +16,8 @@ from boardtrail.reports import sketches
 
 def approx_distinct_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct postings per day, per week and overall, from one stored sketch per day."""
-    return sketches.distinct_postings(stored(sketches.daily_sketches(Dataset(spark, data_dir).jobs()), "daily_sketches"))
+    daily = sketches.daily_sketches(Dataset(spark, data_dir).jobs())
+    return sketches.distinct_postings(stored(daily, "daily_sketches"))
 
 
 def approx_posting_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,8 @@ def approx_frequent_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def role_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A role family for every posting, learnt from the hand labels."""
     data = Dataset(spark, data_dir)
-    return classify_roles(data.postings("absolute_url", "title", "departments", "content_text"), data.table("role_labels"))
+    postings = data.postings("absolute_url", "title", "departments", "content_text")
+    return classify_roles(postings, data.table("role_labels"))
 
 
 def early_closure_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,8 @@ def early_closure_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salary_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated pay in euros for every posting, learnt from those that state it."""
-    return estimate_salaries(Dataset(spark, data_dir).postings("title", "departments", "location", "employment", "content_text"))
+    data = Dataset(spark, data_dir)
+    return estimate_salaries(data.postings("title", "departments", "location", "employment", "content_text"))
 
 
 def skill_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +56,7 @@ def skill_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def requirement_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Themes in the duties and requirements of data-role postings, and their weight week by week."""
-    return theme_weights(data_roles(Dataset(spark, data_dir).postings("title", "language", "first_seen", "last_seen", "content_text")))
+    return theme_weights(Dataset(spark, data_dir).postings("title", "first_seen", "last_seen", "content_text"))
 
 
 def emerging_skill_terms(spark: SparkSession, data_dir: str) -> DataFrame:

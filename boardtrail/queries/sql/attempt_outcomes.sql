@@ -1,6 +1,7 @@
 -- uses: fetch_outcomes
 -- How each of the three attempts would go for each usable list.
-SELECT list_id, attempt, count(slug) AS boards, count(*) FILTER (status = 'failed') AS failed, failed * 2 <= boards AS passed
+SELECT list_id, attempt, count(slug) AS boards, count(*) FILTER (status = 'failed') AS failed,
+    failed * 2 <= boards AS passed
 FROM (
     SELECT list_id, unnest([1, 2, 3]) AS attempt
     FROM company_lists

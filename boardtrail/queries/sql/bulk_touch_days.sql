@@ -1,5 +1,6 @@
 -- uses: daily_jobs
-SELECT company_slug, dt, count(*) AS compared, count(*) FILTER (same_hash AND moved) AS touched, count(*) FILTER (NOT same_hash) AS edited
+SELECT company_slug, dt, count(*) AS compared, count(*) FILTER (same_hash AND moved) AS touched,
+    count(*) FILTER (NOT same_hash) AS edited
 FROM (
     SELECT company_slug, dt, content_hash = lag(content_hash) OVER listing AS same_hash,
         try_cast(updated_at AS TIMESTAMPTZ) <> try_cast(lag(updated_at) OVER listing AS TIMESTAMPTZ) AS moved

@@ -5,7 +5,8 @@ SELECT place, count(*) AS postings, count(*) FILTER (NOT is_closed) AS open_post
 FROM (
     SELECT *, unnest(if(len(places) > 0, places, ['(none)'])) AS place
     FROM (
-        SELECT company_slug, is_closed, job_role, list_distinct([lower(item) FOR item IN location IF item <> '']) AS places
+        SELECT company_slug, is_closed, job_role,
+            list_distinct([lower(item) FOR item IN location IF item <> '']) AS places
         FROM postings LEFT JOIN titles USING (title)
     )
 )

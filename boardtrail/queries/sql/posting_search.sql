@@ -1,7 +1,8 @@
 -- uses: postings
 WITH documents AS (
     SELECT job_id, company_slug, title, regexp_extract_all(
-        translate(concat(title, ' ', content_text), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[\pL\p{Nd}]+'
+        translate(concat(title, ' ', content_text), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[\pL\p{Nd}]+'
     ) AS tokens
     FROM postings
     WHERE NOT is_closed

@@ -7,7 +7,8 @@ WITH followed AS (
 SELECT *, product(1 - closed / at_risk) OVER (PARTITION BY job_role ORDER BY days_observed) AS survival
 FROM (
     SELECT job_role, days_observed,
-        (SELECT count(*) FROM followed WHERE job_role = this.job_role AND days_observed >= this.days_observed) AS at_risk,
+        (SELECT count(*) FROM followed WHERE job_role = this.job_role
+            AND days_observed >= this.days_observed) AS at_risk,
         count(*) FILTER (is_closed) AS closed, count(*) FILTER (NOT is_closed) AS censored
     FROM followed AS this
     GROUP BY job_role, days_observed

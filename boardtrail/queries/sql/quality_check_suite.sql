@@ -23,7 +23,8 @@ WITH checks AS (
     SELECT 'stage_job_content', 'not_null', name, value::INTEGER
     FROM (UNPIVOT (SELECT COLUMNS(*) IS NULL FROM stage_job_content) ON COLUMNS(*))
     UNION ALL
-    SELECT 'stage_job_content', 'unique', 'content_hash', 1 FROM stage_job_content GROUP BY content_hash HAVING count(*) > 1
+    SELECT 'stage_job_content', 'unique', 'content_hash', 1 FROM stage_job_content
+        GROUP BY content_hash HAVING count(*) > 1
     UNION ALL
     SELECT 'job_postings_mart', 'unique', 'job_id', 1 FROM postings GROUP BY job_id HAVING count(*) > 1
 )

@@ -10,4 +10,5 @@ SELECT
         ELSE 'same'
     END AS state
 FROM spool_files FULL JOIN bucket_objects AS stored USING (path)
-WHERE path LIKE 'extracted/%.json.gz' OR (path LIKE 'runs/%.jsonl' OR path LIKE 'runs/%.meta.json') AND path NOT LIKE '%/%/%'
+WHERE path LIKE 'extracted/%.json.gz' OR (path LIKE 'runs/%.jsonl' OR path LIKE 'runs/%.meta.json')
+    AND path NOT LIKE '%/%/%'

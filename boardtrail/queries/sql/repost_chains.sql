@@ -13,4 +13,5 @@ WITH RECURSIVE vacancies AS (
     UNION ALL
     SELECT linked.job_id, root_id, reposts + 1, began FROM chains JOIN linked ON predecessor_id = chains.job_id
 )
-SELECT job_id, predecessor_id, root_id, reposts, last_seen - began + 1 AS chain_days FROM linked JOIN chains USING (job_id)
+SELECT job_id, predecessor_id, root_id, reposts, last_seen - began + 1 AS chain_days FROM linked JOIN chains
+    USING (job_id)

@@ -7,7 +7,8 @@ WITH RECURSIVE bundles AS (
     WHERE len(ids) = 0 OR skill_id > ids[-1]
     QUALIFY count(*) OVER (PARTITION BY grown) * 50 >= greatest(100, baskets)
 )
-SELECT array_to_string(ids, ',') AS skill_ids, len(ids)::INTEGER AS bundle_size, count(*) AS postings, count(*) / baskets AS support
+SELECT array_to_string(ids, ',') AS skill_ids, len(ids)::INTEGER AS bundle_size, count(*) AS postings,
+    count(*) / baskets AS support
 FROM bundles
 WHERE len(ids) >= 2
 GROUP BY ids, baskets

@@ -5,7 +5,8 @@ SELECT flatten([
     entities,
     entities,
     [['(?s)<!--.*?-->', ' ']],
-    [[format('(?is)<{0}\b.*?</{0}\s*>', name), ' '] FOR name IN ['script', 'style', 'iframe', 'noscript', 'video', 'audio']],
+    [[format('(?is)<{0}\b.*?</{0}\s*>', name), ' ']
+        FOR name IN ['script', 'style', 'iframe', 'noscript', 'video', 'audio']],
     [
         ['(?i)<li\b[^>]*>', e'\n- '], ['(?i)</li\s*>', ''], ['(?i)<br\s*/?>', e'\n'], ['(?i)<hr\b[^>]*>', e'\n'],
         ['(?i)</(td|th)\s*>', ' '],

@@ -9,8 +9,10 @@ WITH models (table_name, row_count, needs) AS (
     FROM job_lifecycle
 ), judged AS (
     SELECT *,
-        EXISTS (FROM quality_check_suite AS line WHERE NOT passed AND list_contains(needs, line.table_name)) AS is_skipped,
-        (SELECT count(*) FROM quality_check_suite AS line WHERE NOT passed AND line.table_name = models.table_name) AS failures
+        EXISTS (FROM quality_check_suite AS line
+            WHERE NOT passed AND list_contains(needs, line.table_name)) AS is_skipped,
+        (SELECT count(*) FROM quality_check_suite AS line
+            WHERE NOT passed AND line.table_name = models.table_name) AS failures
     FROM models
 )
 SELECT

@@ -46,7 +46,8 @@ def missed_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def log_disagreements(snapshots: DataFrame, run_log: DataFrame) -> DataFrame:
     """Each fetch whose snapshot is missing, was never logged as read, or has another job count than was logged."""
-    archived = snapshots.groupBy("run_id", F.col("company").alias("company_slug")).agg(F.max(job_count()).alias("archived_jobs"))
+    files = snapshots.withColumnRenamed("company", "company_slug")
+    archived = files.groupBy(_SNAPSHOT_KEY).agg(F.max(job_count()).alias("archived_jobs"))
     logged = (
         run_log.where(was_read() & F.col("company_slug").isNotNull())
         .groupBy(_SNAPSHOT_KEY)
@@ -58,7 +59,8 @@ def log_disagreements(snapshots: DataFrame, run_log: DataFrame) -> DataFrame:
         .when(~F.equal_null("archived_jobs", "logged_jobs"), "count_mismatch")
     )
     pairs = archived.join(logged, _SNAPSHOT_KEY, "full")
-    return pairs.select(*_SNAPSHOT_KEY, finding.alias("finding"), "archived_jobs", "logged_jobs").where("finding IS NOT NULL")
+    findings = pairs.select(*_SNAPSHOT_KEY, finding.alias("finding"), "archived_jobs", "logged_jobs")
+    return findings.where("finding IS NOT NULL")
 
 
 def schema_drift(documents: DataFrame) -> DataFrame:
@@ -67,10 +69,10 @@ def schema_drift(documents: DataFrame) -> DataFrame:
     jobs = documents.select("dt", "path", F.explode(objects).alias("job")).where("job IS NOT NULL")
     # A null entry beside each job's fields counts the jobs themselves in the same pass over the files.
     fields = jobs.select("dt", "path", F.explode(F.array_append(F.map_entries("job"), None)).alias("entry"))
-    per_file = fields.groupBy("dt", "path", F.col("entry.key").alias("field_name"), json_type("entry.value").alias("json_type"))
-    counts = checkpoint(
-        per_file.count().groupBy("dt", "field_name", "json_type").agg(F.sum("count").alias("jobs"), F.count("*").alias("files"))
-    )
+    typed = fields.withColumns({"field_name": F.col("entry.key"), "json_type": json_type("entry.value")})
+    shape = ["dt", "field_name", "json_type"]
+    per_file = typed.groupBy(*shape, "path").count()
+    counts = checkpoint(per_file.groupBy(shape).agg(F.sum("count").alias("jobs"), F.count("*").alias("files")))
 
     totals = counts.where("field_name IS NULL").select("dt", F.col("jobs").alias("all_jobs"))
     debut = F.min("dt").over(Window.partitionBy("field_name"))

@@ -65,8 +65,10 @@ def alias_groups(snapshots: DataFrame) -> DataFrame:
     edges = salted_join(pairs, owners.where("boards > 1"), ["job_id"], spread_by="node", how="inner")
 
     weights = union_drifting(pairs.select("node"), owners.selectExpr("neighbour AS node", "job_id AS owned"))
-    boards = weights.groupBy("node").agg(F.count("owned").alias("owned")).join(connected_components(edges), "node", "left")
+    owned = weights.groupBy("node").agg(F.count("owned").alias("owned"))
+    boards = owned.join(connected_components(edges), "node", "left")
     members = checkpoint(boards.selectExpr("node AS company_slug", "coalesce(component, node) AS group_slug", "owned"))
-    groups = members.groupBy("group_slug").agg(F.count("*").alias("group_boards"), F.sum("owned").alias("group_postings"))
+    sizes = F.count("*").alias("group_boards"), F.sum("owned").alias("group_postings")
+    groups = members.groupBy("group_slug").agg(*sizes)
     joined = salted_join(members, groups, ["group_slug"], spread_by="company_slug", how="inner")
     return joined.select("company_slug", "group_slug", "group_boards", "group_postings")

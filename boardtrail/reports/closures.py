@@ -45,11 +45,13 @@ def closure_evidence(spans: DataFrame, snapshots: DataFrame, run_log: DataFrame,
 
 
 def stale_postings(lifecycle: DataFrame, snapshots: DataFrame, run_log: DataFrame, min_days: int = 3) -> DataFrame:
-    """Open postings unseen for ``min_days`` before the archive's last date, and whether their board fails or is not tried."""
+    """Open postings unseen for ``min_days`` by the archive's last date, and whether their board is failing."""
     unseen = lifecycle.withColumn("days_unseen", days_between("last_seen", overall(snapshots, F.max("dt"))))
-    stale = checkpoint(unseen.where(~F.col("is_closed") & (F.col("days_unseen") >= min_days)).drop("first_seen", "is_closed"))
+    is_stale = ~F.col("is_closed") & (F.col("days_unseen") >= min_days)
+    stale = checkpoint(unseen.where(is_stale).drop("first_seen", "is_closed"))
 
-    failures = run_log.where(has_failed()).select("company_slug", utc_date("run_started_at").alias("failed_on")).distinct()
+    failed_on = utc_date("run_started_at").alias("failed_on")
+    failures = run_log.where(has_failed()).select("company_slug", failed_on).distinct()
     from_here_on = Window.partitionBy("company_slug").orderBy(F.desc("failed_on"))
     counted = failures.withColumn("failed_days", F.count("*").over(from_here_on))
     joined = join_nearest_day(stale, counted, ["company_slug"], "last_seen", "failed_on", after=True)
@@ -93,7 +95,8 @@ def survival_curves(postings: DataFrame) -> DataFrame:
     by_role = Window.partitionBy("job_role")
     at_risk = F.sum(F.col("closed") + F.col("censored")).over(by_role.orderBy(F.desc("days_observed")))
     table = endings.select("job_role", "days_observed", at_risk.alias("at_risk"), "closed", "censored")
-    return table.withColumn("survival", F.product(1 - F.col("closed") / F.col("at_risk")).over(by_role.orderBy("days_observed")))
+    stays_open = 1 - F.col("closed") / F.col("at_risk")
+    return table.withColumn("survival", F.product(stays_open).over(by_role.orderBy("days_observed")))
 
 
 def repost_chains(postings: DataFrame, max_gap_days: int = 14) -> DataFrame:
@@ -107,9 +110,11 @@ def repost_chains(postings: DataFrame, max_gap_days: int = 14) -> DataFrame:
     postings = materialize(titled.select("job_id", *vacancy, "first_seen", "last_seen", "is_closed"))
 
     named = postings.where("title != ''")
-    endings = named.where("is_closed").groupBy(*vacancy, F.col("last_seen").alias("ended")).agg(F.max("job_id").alias("parent"))
+    closed = named.where("is_closed").withColumnRenamed("last_seen", "ended")
+    endings = closed.groupBy(*vacancy, "ended").agg(F.max("job_id").alias("parent"))
     followers = join_nearest_day(named, endings, vacancy, "first_seen", "ended", after=False)
-    links = checkpoint(followers.where(days_between("ended", "first_seen") <= max_gap_days).selectExpr("job_id AS node", "parent"))
+    soon_enough = days_between("ended", "first_seen") <= max_gap_days
+    links = checkpoint(followers.where(soon_enough).selectExpr("job_id AS node", "parent"))
 
     starts = postings.selectExpr("job_id AS root", "first_seen AS chain_start")
     chains = follow_to_roots(links).join(links, "node").join(starts, "root").withColumnRenamed("node", "job_id")

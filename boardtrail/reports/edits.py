@@ -16,10 +16,9 @@ def field_changes(jobs: DataFrame) -> DataFrame:
     texts = {name: F.concat_ws(";", F.sort_array(lists[name]) if name in lists else name) for name in TRACKED_FIELDS}
     days = daily_sightings(jobs).withColumns(texts)
     paired = days.withColumn("earlier", F.lag(F.struct(*TRACKED_FIELDS)).over(along("dt")))
-    comparisons = [
-        F.struct(F.lit(name).alias("field_name"), F.col(f"earlier.{name}").alias("old_value"), F.col(name).alias("new_value"))
-        for name in TRACKED_FIELDS
-    ]
+    comparisons = ", ".join(f"'{name}', earlier.{name}, {name}" for name in TRACKED_FIELDS)
+    fields = f"stack({len(TRACKED_FIELDS)}, {comparisons}) AS (field_name, old_value, new_value)"
+    return paired.selectExpr(*LISTING, "dt", fields).where("old_value != new_value")
     return paired.select(*LISTING, "dt", F.inline(F.array(*comparisons))).where("old_value != new_value")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from boardtrail.functions.postings import distinct_names, job_role, or_unnamed
 from boardtrail.operators.postings import data_roles
-from boardtrail.operators.relational import union_drifting
+from boardtrail.operators.relational import union_drifting, where_once
 
 CURRENCIES = {"€": "EUR", "£": "GBP", "$": "USD"}
 
@@ -25,7 +25,8 @@ def hiring_rollup(postings: DataFrame) -> DataFrame:
         return F.struct(F.lit(grain).alias("grain"), company.alias("company_slug"), department.alias("department"))
 
     company, blank = F.col("company_slug"), F.lit(None).cast("string")
-    departments = F.transform(or_unnamed(distinct_names("departments")), lambda name: group("department", company, name))
+    names = or_unnamed(distinct_names("departments"))
+    departments = F.transform(names, lambda name: group("department", company, name))
     groups = F.concat(departments, F.array(group("company", company, blank), group("all", blank, blank)))
     members = postings.select(F.inline(groups), "is_closed", "days_observed")
     # This row counts as no posting. It keeps the overall line in the report when there are none.

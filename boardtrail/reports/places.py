@@ -29,14 +29,17 @@ def place_mentions(postings: DataFrame) -> DataFrame:
     locations, offices = distinct_names("location"), distinct_names("offices")
     mentions = postings.withColumn("spelling", F.explode(F.array_union(locations, offices)))
     sources = {"advertised": locations, "office": offices}
-    flagged = mentions.withColumns({name: F.array_contains(names, F.col("spelling")) for name, names in sources.items()})
-    return flagged.where(F.col("spelling").rlike(r"[\p{L}\p{Nd}]")).drop("location", "offices")
+    spelling = F.col("spelling")
+    flagged = mentions.withColumns({source: F.array_contains(names, spelling) for source, names in sources.items()})
+    return flagged.where(spelling.rlike(r"[\p{L}\p{Nd}]")).drop("location", "offices")
 
 
 def resolve_places(mentions: DataFrame) -> DataFrame:
-    """One row per spelling: the ``place`` it stands for, of which ``kind``, in which country, and how often it is used."""
+    """One row per spelling: the ``place`` it stands for, its ``kind`` and country, and how often it is used."""
     usage = mentions.groupBy("spelling").agg(
-        F.count("*").alias("postings"), F.count_if("advertised").alias("as_location"), F.count_if("office").alias("as_office")
+        F.count("*").alias("postings"),
+        F.count_if("advertised").alias("as_location"),
+        F.count_if("office").alias("as_office"),
     )
     spellings = materialize(_parse(usage))
     names = materialize(_learn_names(spellings))
@@ -49,10 +52,13 @@ def resolve_places(mentions: DataFrame) -> DataFrame:
 
     is_remote = F.col("work_mode") == "remote"
     is_region = is_remote & F.isnull("country_key")
-    kind = F.when(is_remote, "remote").when(is_country, "country").when(F.isnotnull("name"), "city").otherwise("unknown")
+    kind = (
+        F.when(is_remote, "remote").when(is_country, "country").when(F.isnotnull("name"), "city").otherwise("unknown")
+    )
     city = F.when(~is_country & ~is_region, F.col("name"))
     remote_region = F.when(is_remote, F.coalesce("country_name", "name", F.lit("Anywhere")))
-    place = F.coalesce(F.concat(F.lit("Remote, "), remote_region), F.nullif(F.concat_ws(", ", city, "country_name"), F.lit("")))
+    address = F.nullif(F.concat_ws(", ", city, "country_name"), F.lit(""))
+    place = F.coalesce(F.concat(F.lit("Remote, "), remote_region), address)
     return located.select(
         "spelling",
         place.alias("place"),
@@ -73,7 +79,8 @@ def regional_demand(postings: DataFrame) -> DataFrame:
         "spelling", F.coalesce("country", "remote_region", F.lit("(unknown)")).alias("region"), "work_mode"
     )
     advertised = salted_join(mentions.where("advertised"), places, ["spelling"], spread_by="job_id", how="inner")
-    per_posting = advertised.groupBy("region", "job_id", "company_slug", "is_closed", job_role("title").alias("job_role")).agg(
+    posting = ["job_id", "company_slug", "is_closed", job_role("title").alias("job_role")]
+    per_posting = advertised.groupBy("region", *posting).agg(
         F.bool_or(F.col("work_mode") == "remote").alias("is_remote")
     )
     return per_posting.groupBy("region").agg(
@@ -99,7 +106,8 @@ def _parse(spellings: DataFrame) -> DataFrame:
 def _learn_names(spellings: DataFrame) -> DataFrame:
     """Per folded name: its best spelling, its votes as a city and as a country, and the country it usually lies in."""
     uses = spellings.selectExpr(
-        "postings", "stack(2, head_key, head, tail_key, false, tail_key, tail, null, true) AS (key, name, lies_in, is_tail)"
+        "postings",
+        "stack(2, head_key, head, tail_key, false, tail_key, tail, null, true) AS (key, name, lies_in, is_tail)",
     ).where("key IS NOT NULL")
 
     def most_used(column: str, *preferences: Column) -> DataFrame:

@@ -66,7 +66,8 @@ def board_health(raw_log: DataFrame) -> DataFrame:
 
 def board_outages(raw_log: DataFrame) -> DataFrame:
     """Each stretch of days on which a board was tried but never read. Days without attempts do not end it."""
-    days = _dated(raw_log.where("slug IS NOT NULL")).groupBy("slug", "run_date").agg(F.bool_or(was_read()).alias("is_up"))
+    attempts = _dated(raw_log.where("slug IS NOT NULL"))
+    days = attempts.groupBy("slug", "run_date").agg(F.bool_or(was_read()).alias("is_up"))
     # The down days of one outage are exactly those that share their next up day.
     from_the_end = Window.partitionBy("slug").orderBy(F.desc("run_date"))
     marked = days.withColumn("recovered_on", F.min(F.when(F.col("is_up"), F.col("run_date"))).over(from_the_end))
@@ -79,14 +80,18 @@ def board_outages(raw_log: DataFrame) -> DataFrame:
 
 
 def failure_causes(raw_log: DataFrame) -> DataFrame:
-    """Failed fetches by day and error text without its URLs, and how many of the boards were read that day after all."""
+    """Failed fetches by day and error text without URLs, and how many of the boards were read that day after all."""
     cause = F.coalesce(F.regexp_replace("error", URL, "<url>"), F.lit("unknown")).alias("cause")
     failures = _dated(raw_log.where(has_failed()).distinct()).groupBy("run_date", cause, "slug").count()
     reads = _dated(raw_log.where(was_read())).select("run_date", "slug", F.lit(True).alias("recovered")).distinct()
     return (
         failures.join(reads, ["run_date", "slug"], "left")
         .groupBy("run_date", "cause")
-        .agg(F.sum("count").alias("failures"), F.count("slug").alias("boards"), F.count("recovered").alias("recovered_boards"))
+        .agg(
+            F.sum("count").alias("failures"),
+            F.count("slug").alias("boards"),
+            F.count("recovered").alias("recovered_boards"),
+        )
     )
 
 
@@ -104,7 +109,8 @@ def list_findings(lists: DataFrame, raw_log: DataFrame, dead_after_days: int = 7
     )
     log = _dated(raw_log)
     reads = log.where(was_read()).groupBy("slug").agg(F.max("run_date").alias("last_success"))
-    silent = F.isnull("last_success") | (days_between("last_success", overall(log, F.max("run_date"))) >= dead_after_days)
+    silence = days_between("last_success", overall(log, F.max("run_date")))
+    silent = F.isnull("last_success") | (silence >= dead_after_days)
     joined = salted_join(slugs, reads, ["slug"], spread_by="list_id")
     return joined.select(*slugs.columns, "last_success", (F.col("is_verified") & silent).alias("is_dead"))
 

@@ -29,11 +29,13 @@ _MATCH = "profile array<bigint>, job_id bigint, company_slug string, similarity
 
 
 def similar_postings(baskets: DataFrame, top: int = 5, orders: int = 8, block_size: int = BLOCK_SETS) -> DataFrame:
-    """Up to ``top`` ranked matches, with their exact similarity, for each ``job_id``, ``company_slug`` and ``skill_ids``."""
+    """Up to ``top`` ranked matches, with exact similarity, per ``job_id``, ``company_slug`` and ``skill_ids``."""
     baskets = materialize(baskets.select("job_id", "company_slug", "skill_ids").where(F.size("skill_ids") > 0))
-    profiles = materialize(_shortlists(baskets.withColumnRenamed("skill_ids", "profile"), "profile", F.asc("job_id"), top))
+    members = baskets.withColumnRenamed("skill_ids", "profile")
+    profiles = materialize(_shortlists(members, "profile", F.asc("job_id"), top))
 
-    candidates = _among_neighbours(profiles, top, orders, block_size).unionByName(_sharing_a_skill(profiles, baskets, top))
+    neighbours = _among_neighbours(profiles, top, orders, block_size)
+    candidates = neighbours.unionByName(_sharing_a_skill(profiles, baskets, top))
     gathered = candidates.repartition("profile").distinct()
     shortlists = _shortlists(gathered, "profile", F.desc("similarity"), top).withColumnRenamed("profile", "skill_ids")
 
@@ -57,13 +59,16 @@ def _among_neighbours(profiles: DataFrame, top: int, orders: int, block_size: in
     signature = F.sort_array(F.transform("profile", lambda skill: F.hash("seed", skill)))
     copies = profiles.withColumn("seed", F.explode(F.lit(list(range(orders))))).withColumn("signature", signature)
     ordered = copies.repartitionByRange("seed", "signature").sortWithinPartitions("seed", "signature")
-    return ordered.select("seed", "profile", "offers").mapInArrow(partial(_search_blocks, top=top, size=block_size), _MATCH)
+    search = partial(_search_blocks, top=top, size=block_size)
+    return ordered.select("seed", "profile", "offers").mapInArrow(search, _MATCH)
 
 
 def _sharing_a_skill(profiles: DataFrame, baskets: DataFrame, top: int) -> DataFrame:
-    by_skill = _shortlists(baskets.withColumn("skill_id", F.explode("skill_ids")), "skill_id", F.size("skill_ids").asc(), top)
+    mentions = baskets.withColumn("skill_id", F.explode("skill_ids"))
+    by_skill = _shortlists(mentions, "skill_id", F.size("skill_ids").asc(), top)
     asking = profiles.select("profile", F.explode("profile").alias("skill_id"))
-    met = salted_join(asking, by_skill, ["skill_id"], spread_by="profile", how="inner").select("profile", F.inline("offers"))
+    joined = salted_join(asking, by_skill, ["skill_id"], spread_by="profile", how="inner")
+    met = joined.select("profile", F.inline("offers"))
     similarity = F.size(F.array_intersect("profile", "skill_ids")) / F.size(F.array_union("profile", "skill_ids"))
     return met.select("profile", "job_id", "company_slug", similarity.alias("similarity"))
 

@@ -12,7 +12,8 @@ SKETCH_PRECISION = 14
 
 def daily_sketches(sightings: DataFrame) -> DataFrame:
     """One HyperLogLog ``sketch`` of the job ids of each day."""
-    return sightings.where("job_id IS NOT NULL").groupBy("dt").agg(F.hll_sketch_agg("job_id", SKETCH_PRECISION).alias("sketch"))
+    sketch = F.hll_sketch_agg("job_id", SKETCH_PRECISION).alias("sketch")
+    return sightings.where("job_id IS NOT NULL").groupBy("dt").agg(sketch)
 
 
 def distinct_postings(sketches: DataFrame) -> DataFrame:
@@ -21,14 +22,18 @@ def distinct_postings(sketches: DataFrame) -> DataFrame:
     merged = (
         sketches.select("dt", "sketch", F.explode(periods).alias("grain", "period"))
         .groupBy("grain", "period")
-        .agg(F.min("dt").alias("first_day"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("postings_estimate"))
+        .agg(
+            F.min("dt").alias("first_day"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("postings_estimate"),
+        )
     )
     return merged.select("grain", F.coalesce("period", "first_day").alias("period_start"), "postings_estimate")
 
 
 def age_percentiles(sightings: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Per day, the median, 90th and 99th percentile of days since publication, to within ``1 / accuracy`` in rank."""
-    published = sightings.where("job_id IS NOT NULL").groupBy("dt", "job_id").agg(F.min("first_published").alias("published"))
+    identified = sightings.where("job_id IS NOT NULL")
+    published = identified.groupBy("dt", "job_id").agg(F.min("first_published").alias("published"))
     age = days_between(utc_date("published"), "dt")
     days = (
         published.where("published IS NOT NULL")
@@ -45,7 +50,8 @@ def frequent_titles(sightings: DataFrame, share: float = 0.01) -> DataFrame:
     that under an eighth of ``share``, and the cut lies midway between the two limits.
     """
     spellings = sightings.where("job_id IS NOT NULL").select("job_id", "dt", "title")
-    posting_days = spellings.withColumn("title", normalized_title("title")).distinct().select(F.nullif("title", F.lit("")).alias("title"))
+    posting_days = spellings.withColumn("title", F.nullif(normalized_title("title"), F.lit(""))).distinct()
     top = F.expr(f"approx_top_k(title, {int(2 / share) + 1}, {int(30 / share)}) FILTER (WHERE title IS NOT NULL)")
     counted = posting_days.agg(top.alias("top"), F.count("title").alias("total")).select("total", F.inline("top"))
-    return counted.where(F.col("count") >= 0.75 * share * F.col("total")).selectExpr("item AS title", "count AS posting_days_estimate")
+    frequent = counted.where(F.col("count") >= 0.75 * share * F.col("total"))
+    return frequent.selectExpr("item AS title", "count AS posting_days_estimate")

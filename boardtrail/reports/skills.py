@@ -56,7 +56,7 @@ def rising_skills(demand: DataFrame, top: int = 10) -> DataFrame:
     numerator = F.expr("last_postings * first.role_postings - first_postings * last.role_postings")
     gainers = skills.withColumn("numerator", numerator).where("numerator > 0")
     ranked = top_per_key(gainers, ["job_role"], [F.desc("numerator"), F.asc("skill_id")], top, "gain_rank")
-    shares = [(F.col(f"{end}_postings") / F.col(f"{end}.role_postings")).alias(f"{end}_share") for end in ("first", "last")]
+    shares = [F.expr(f"{end}_postings / {end}.role_postings AS {end}_share") for end in ("first", "last")]
     table = ranked.select("job_role", "gain_rank", "skill_id", "skill_name", *shares)
     return table.withColumn("gain", F.col("last_share") - F.col("first_share"))
 
@@ -74,7 +74,7 @@ def skill_pairs(baskets: DataFrame, min_together: int = 2) -> DataFrame:
     counts = co_occurrences(sets, "skill_ids").toDF("skill_a", "skill_b", "together")
     # A skill's own count is that of its pair with itself, which no other pair of it can exceed.
     margins = {f"postings_{side}": F.max("together").over(Window.partitionBy(f"skill_{side}")) for side in "ab"}
-    pairs = counts.withColumns(margins).where((F.col("skill_a") < F.col("skill_b")) & (F.col("together") >= min_together))
+    pairs = counts.withColumns(margins).where("skill_a < skill_b").where(F.col("together") >= min_together)
     together, a, b = (F.col(name).cast("double") for name in ("together", "postings_a", "postings_b"))
     return pairs.withColumns({"lift": together * sets.count() / (a * b), "jaccard": together / (a + b - together)})
 
@@ -84,7 +84,7 @@ def skill_bundles(baskets: DataFrame, min_percent: int = 2, min_postings: int =
     sets = checkpoint(baskets.select("skill_ids"))
     total = max(sets.count(), 1)
     needed = max(min_postings, -(-total * min_percent // 100))
-    # FP-growth takes a fraction and rounds it up to a count. Half a basket less keeps that exact.
+    # FP-growth turns a fraction into a count by taking its ceiling. Half a basket less keeps that exact.
     frequent = FPGrowth(itemsCol="skill_ids", minSupport=min((needed - 0.5) / total, 1.0)).fit(sets).freqItemsets
     return frequent.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(
         F.concat_ws(",", F.sort_array("items").cast("array<string>")).alias("skill_ids"),
@@ -102,14 +102,18 @@ def tree_rollup(baskets: DataFrame, catalog: DataFrame) -> DataFrame:
         lambda: checkpoint(baskets.select("job_id", "skill_ids")),
     )
     lineages = lineage.groupBy("node").agg(F.collect_list("ancestor").alias("ancestors"))
-    mentions = salted_join(sets.select("job_id", F.explode("skill_ids").alias("node")), lineages, ["node"], "job_id", "inner")
+    skills = sets.select("job_id", F.explode("skill_ids").alias("node"))
+    mentions = salted_join(skills, lineages, ["node"], spread_by="job_id", how="inner")
     demand = (
         mentions.withColumn("skill_id", F.explode("ancestors"))
         .groupBy("skill_id")
-        .agg(F.count_if(F.col("node") == F.col("skill_id")).alias("direct_postings"), F.count_distinct("job_id").alias("total_postings"))
+        .agg(
+            F.count_if(F.col("node") == F.col("skill_id")).alias("direct_postings"),
+            F.count_distinct("job_id").alias("total_postings"),
+        )
     )
     families = lineage.groupBy(F.col("ancestor").alias("skill_id")).agg(F.count("*").alias("family_size"))
-    return catalog.select("skill_id", "skill_name").join(families, "skill_id").join(demand, "skill_id", "left").fillna(0)
+    return with_skill_names(families.join(demand, "skill_id", "left").fillna(0), catalog)
 
 
 def _shares(baskets: DataFrame, group: Sequence[str], weight: Column) -> DataFrame:

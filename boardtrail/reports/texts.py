@@ -57,20 +57,24 @@ def search(postings: DataFrame, terms: Sequence[str], hits: int = 50) -> DataFra
 
     any_term = f"{WORD_START}(?i:{'|'.join(terms)}){WORD_END}"
     documents = postings.where("NOT is_closed").withColumn("document", F.concat_ws(" ", "title", "content_text"))
-    matched = documents.withColumn("found", F.transform(F.regexp_extract_all("document", F.lit(any_term), 0), ascii_lower))
+    found = F.regexp_extract_all("document", F.lit(any_term), 0)
+    matched = documents.withColumn("found", F.transform(found, ascii_lower))
     counts = F.array(*(F.size("found") - F.size(F.array_remove("found", term)) for term in terms))
     length = F.regexp_count("document", F.lit(WORD))
-    measured = checkpoint(matched.select("job_id", "company_slug", "title", length.alias("length"), counts.alias("counts")))
+    measures = length.alias("length"), counts.alias("counts")
+    measured = checkpoint(matched.select("job_id", "company_slug", "title", *measures))
 
     frequencies = [F.col("counts")[place] for place in range(len(terms))]
-    total, mean_length, *holders = measured.agg(F.count("*"), F.avg("length"), *(F.count_if(f > 0) for f in frequencies)).first()
+    corpus = measured.agg(F.count("*"), F.avg("length"), *(F.count_if(f > 0) for f in frequencies))
+    total, mean_length, *holders = corpus.first()
     score = sum(_bm25(f, n, total, mean_length) for f, n in zip(frequencies, holders, strict=True))
     scored = measured.where(F.array_max("counts") > 0).select("job_id", "company_slug", "title", score.alias("score"))
 
     # Scores are compared at nine decimals so that the order of a sum cannot decide a tie.
     ordered = scored.select(F.struct((-F.round("score", 9)).alias("order"), "*").alias("hit"))
     best = ordered.orderBy("hit").limit(hits).agg(F.sort_array(F.collect_list("hit")).alias("hits"))
-    return best.select(F.posexplode("hits").alias("place", "hit")).selectExpr("place + 1 AS hit_rank", "hit.*").drop("order")
+    ranked = best.select(F.posexplode("hits").alias("place", "hit"))
+    return ranked.selectExpr("place + 1 AS hit_rank", "hit.*").drop("order")
 
 
 def _bm25(frequency: Column, holders: int, total: int, mean_length: float | None) -> Column:

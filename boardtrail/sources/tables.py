@@ -43,7 +43,8 @@ class Table:
             paths = [f"{self.path}/{self.by_date}={day}" for day in self.dates() if day in dates]
         if not paths:
             return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths).selectExpr(*self.columns)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*paths).selectExpr(*self.columns)
 
     def dates(self) -> list[date]:
         """The stored date partitions, ascending."""

@@ -11,37 +11,25 @@ import json
 from datetime import timedelta, timezone
 from random import Random
 
-from tests.support import at, job, log_line, snapshot, snapshot_file
+from tests.support import at, day, job, log_line, snapshot, snapshot_file
 
-DAYS = range(1, 37)
+LAST_DAY = 36
 BOARDS = ["acme", "Acme", "acme-labs", "börd", "zeta", "old name", "new/name", "quiet", "\U00010400", "Ａ"]
 
-TITLES = [
-    "Data Engineer",
-    "data  engineer ",
-    "Senior DATA\tENGINEER",
-    "Data Engineer / Analytics Engineer",
-    "Analytics\nEngineering Lead",
-    "Data Engineer",
-    "Data\vEngineer",
-    "Účetní",
-    "účetní",
-    " ",
-    "",
-    None,
-]
-LOCATIONS = ["Oslo | Riga", "Riga;Oslo", " Oslo; ;oslo|", "Porto, Portugal", "Remote - Portugal", "\tÅs\n", ";", "", None]
-NAME_LISTS = [["a,b"], ["a", "b"], ["b", None, "a"], ["Oslo", "Riga"], ["Data", "Data"], ["(none)"], [""], [None], [], None]
-TIMES = ["2025-02-01T23:30:00-05:00", "2025-02-02T04:30:00Z", "2025-05-01T00:00:00.5+02:00", "2025-02-30T00:00:00Z", "n/a", "", None]
-FRAGMENTS = [
-    *("<p>", "</p>", "</P\n>", "<ul><li>", "<LI class=x>", "</li >", "</ul>", "<lié>", "<link>", "<br>", "<br />", "<br a>"),
-    *("<hr x>", "</td>", "</h2>", "<!--", "-->", "<script>", "</SCRIPT >", "<style x>", "</style>", "<videos>", "<", ">"),
-    *("&amp;", "&lt;", "&nbsp;", "&rsquo;", "&euro;", "&#8217;", "&#x1F;", "&AMP;", "​", " ", " ", "\v"),
-    *(" ", " ", " ", "  ", "\n", "\r\n", "\t", " SQL ", "NoSQL", "sql, ", "\U00010428sql", " Q++", " Q+++", " .VEX", "x.vex"),
-    *(" ++ ", " Star Schema", "star schemas ", " Prospéra ", " PROSPÉRA", " prospera ", " Y ", "streams senior data "),
-    *("€50,000 - €60,000", "£ 70k to 65K", "$1.200.000–900 000", "€5000-6000", "€40k", "3-5 Years of Experience"),
-    *("10+ years of experience", "123 years of experience", "😀", " one two three four five six seven eight nine ten"),
-]
+TITLES = ["Data Engineer", "data  engineer ", "Senior DATA\tENGINEER", "Data Engineer / Analytics Engineer"]
+TITLES += ["Analytics\nEngineering Lead", "Data\xa0Engineer", "Data\vEngineer", "Účetní", "účetní", " ", "", None]
+LOCATIONS = ["Oslo | Riga", "Riga;Oslo", "\xa0Oslo; ;oslo|", "Porto, Portugal", "Remote", "\tÅs\n", ";", "", None]
+NAME_LISTS = [["a,b"], ["a", "b"], ["b", None, "a"], ["Oslo", "Riga"], ["BI", "BI"], ["(none)"], [""], [None], [], None]
+TIMES = ["2025-02-01T23:30:00-05:00", "2025-02-02T04:30:00Z", "2025-05-01T00:00:00.5+02:00"]
+TIMES += ["2025-02-30T00:00:00Z", "n/a", "", None]
+FRAGMENTS = (
+    "<p>|</p>|</P\n>|<ul><li>|<LI class=x>|</li >|</ul>|<lié>|<link>|<br>|<br />|<br a>|<hr x>|</td>|</h2>|<!--|-->|"
+    "<script>|</SCRIPT >|<style x>|</style>|<videos>|<|>|<b</li>r>|&amp;|&lt;|&nbsp;|&rsquo;|&euro;|&#8217;|&#x1F;|"
+    "&AMP;|\N{ZERO WIDTH SPACE}|\xa0|\N{EM SPACE}|\v| | | |  |\n|\r\n|\t| SQL |NoSQL|sql, |\U00010428sql| Q++| Q+++|"
+    " .VEX|x.vex| ++ | Star Schema|star schemas | Prospéra | PROSPÉRA| prospera | Y |streams senior data |"
+    "€50,000 - €60,000|£ 70k to 65K|$1.200.000–900 000|€5000-6000|€40k|3-5 Years of Experience|"
+    "10+ years of experience|123 years of experience|😀| one two three four five six seven eight nine ten"
+).split("|")
 CATALOG = [
     (1, "All", None, None),
     (2, "Languages", 1, []),
@@ -54,150 +42,167 @@ CATALOG = [
     (10, "Streams", 7, ["streams", "two three four"]),
     (11, "Itself", 11, ["\\E"]),
 ]
-BODIES = ["{}", '{"jobs": null}', '{"jobs": []}', '{"jobs": 7}', '{"jobs": {}}', '{"jobs": "[1]"}', "[]", "null", "", None]
-BROKEN_JSON = ['{"jobs": [', '{"jobs": []} x', '{"jobs": []}{}', '{},{}', "{'jobs': []}", "<html>"]
-
-
-def markup(random: Random) -> str | None:
-    """A jumble of tags, entities and prose, escaped up to three times."""
-    text = "".join(random.choices(FRAGMENTS, k=random.choice([0, 1, 8, 25, 40])))
-    for _ in range(random.randrange(4)):
-        text = html.escape(text)
-    return None if random.random() < 0.05 else text
+ODD_ANSWERS = ["{}", '{"jobs": null}', '{"jobs": []}', '{"jobs": 7}', '{"jobs": {}}', '{"jobs": "[1]"}', "[]", "", None]
+BROKEN_JSON = ['{"jobs": [', '{"jobs": []} x', '{"jobs": []}{}', "{},{}", "{'jobs': []}", "<html>"]
+STRAY_FILES = [
+    "extracted/dt=2025-02-30/a.json.gz",
+    "extracted/loose.json.gz",
+    "extracted/dt=2025-04-09/deep/a.json.gz",
+    "extracted/dt=2025-04-09/a.json.gz.tmp",
+    "runs/old/a.jsonl",
+    "runs/k=v/a.jsonl",
+    "runs/a.JSONL",
+    "runs/a.meta.json\n",
+    "a.json.gz",
+]
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
-    random = Random(seed)
-    snapshots, log, manifests = _history(random)
-    lists, responses = _lists_and_answers(random)
-    spool, bucket = _files(random)
+    maker = _Maker(seed)
+    maker.make_history()
+    spool = maker.spool()
     return {
-        "board_snapshots": _with_copies(random, snapshots),
-        "run_log": _with_copies(random, log),
-        "run_manifests": _with_copies(random, manifests),
-        "company_lists": lists,
-        "board_responses": responses,
-        "spool_files": spool,
-        "bucket_objects": bucket,
-        "role_labels": [
-            {"absolute_url": f"https://boards.example/{random.randrange(90)}", "role_family": random.choice(["data", "sales", None])}
-            for _ in range(70)
-        ],
-        "skill_catalog": [dict(zip(("skill_id", "skill_name", "parent_id", "terms"), row, strict=True)) for row in CATALOG],
-        "pages": [{"page_id": page, "html": markup(random)} for page in range(600)],
+        "board_snapshots": maker.with_copies(maker.snapshots),
+        "run_log": maker.with_copies(maker.log),
+        "run_manifests": maker.with_copies(maker.manifests),
+        "company_lists": [{"list_id": number, "list_json": text} for number, text in enumerate(maker.lists())],
+        "board_responses": maker.responses(),
+        "spool_files": [{"path": path, "modified_at": at(38), "content": content} for path, content in spool.items()],
+        "bucket_objects": [maker.listing(*file) for file in maker.some(spool.items(), 0.6) + [("runs/0.jsonl", b"")]],
+        "role_labels": [maker.label() for _ in range(70)],
+        "skill_catalog": [dict(zip(("skill_id", "skill_name", "parent_id", "terms"), row)) for row in CATALOG],
+        "pages": [{"page_id": page, "html": maker.markup()} for page in range(600)],
     }
 
 
-def _posting(random: Random, job_id: int | None) -> dict:
-    lists = random.choices(NAME_LISTS, k=2)
-    times = {"updated_at": random.choice(TIMES), "first_published": random.choice(TIMES)}
-    posting = job(job_id, random.choice(TITLES), random.choice(LOCATIONS), *lists, content=markup(random), **times)
-    if random.random() < 0.2:
-        # Without a URL, different postings share hashes while their name lists differ.
-        return posting | {"absolute_url": None, "title": "Data Engineer", "content": "SQL\nY", "location": None, "offices": []}
-    return posting | {"employment": random.choice(["Full time", "", None])}
-
-
-def _drifted(random: Random, posting: dict) -> dict:
-    name = random.choice(["title", "content", "content", "location", "departments", "updated_at", "first_published"])
-    if random.random() < 0.3:
-        return posting | {"content": posting["content"] and " " + posting["content"].replace("\n", " ")}
-    return posting | {name: _posting(random, None)[name]}
-
-
-def _history(random: Random) -> tuple[list[dict], list[dict], list[dict]]:
-    postings = {job_id: _posting(random, job_id) for job_id in range(-5, 110)}
-    starts = {job_id: random.randrange(-5, 36) for job_id in postings}
-    listed = {job_id: range(start, start + random.choice([1, 3, 6, 30])) for job_id, start in starts.items()}
-    homes = {job_id: random.sample(BOARDS, 2 if random.random() < 0.05 else 1) for job_id in postings}
-    snapshots, log, manifests = [], [], []
-    for number in DAYS:
-        for run in (f"run-{random.random():.6f}" for _ in range(random.choice([0, 1, 1, 1, 2]))):
-            for job_id in random.sample(sorted(postings), 12):
-                postings[job_id] = _drifted(random, postings[job_id])
-            started = at(number, random.choice([0.5, 6, 23.9])).astimezone(timezone(timedelta(hours=random.choice([-5, 0, 9]))))
-            boards = [board for board in BOARDS if random.random() < 0.9 and not (board == "old name" and number > 20)]
-            for board in boards:
-                jobs = [postings[key] for key in postings if number in listed[key] and board in homes[key] and random.random() < 0.9]
-                jobs += random.choice([[], [], [], [None], [_posting(random, None)], [_drifted(random, one) for one in jobs[:1]]])
-                if number % 9 == 0:
-                    jobs = [one and one | {"updated_at": at(number).isoformat()} for one in jobs]
-                status = "failed" if board == "quiet" and number > 25 else random.choice(["ok"] * 9 + ["ok_empty", "failed", "OK", None])
-                if status != "failed" and random.random() < 0.95:
-                    data = random.choice([{"jobs": jobs}] * 15 + [{"jobs": None}, {"jobs": []}, None])
-                    landed_at = at(number, 7) + timedelta(minutes=random.choice([0, 0, 0, 30, 31, 1500, 9000]))
-                    snapshots.append(snapshot(number, board, None, run, random.choice([6, 7]), data=data, landed_at=landed_at))
-                for slug in [board] + random.choice([[]] * 8 + [[board], [None]]):
-                    error = random.choice(["HTTP 404 from https://a.example/x\ty", "see http://", "HTTPS://kept", None])
-                    times = {"extracted_at": started.isoformat(), "logged_at": at(number, random.choice([7, 7, 6.99])).isoformat()}
-                    log.append(log_line(number, slug, status, run, job_count=random.choice([len(jobs)] * 5 + [None]), error=error, **times))
-                    status = random.choice(["ok", "failed"]) if board != "quiet" else "failed"
-            for state in random.sample(["running", "completed", "aborted"], random.randrange(3)):
-                counts = {"expected_companies": len(boards), "logged_companies": random.choice([len(boards), len(boards), 0, None])}
-                manifests.append({"run_id": run, "extracted_at": started.isoformat(), "status": state} | counts)
-    return snapshots, log, manifests
-
-
-def _lists_and_answers(random: Random) -> tuple[list[dict], list[dict]]:
-    def entry():
-        listed = {"slug": random.choice([*BOARDS, "", 7, None]), "verified": random.choice([True] * 6 + [False, "true", 1, None])}
-        return random.choice([listed] * 10 + [{"slug": "zeta"}, {"verified": True}, "acme", None])
-
-    documents = [json.dumps({"companies": [entry() for _ in range(size)]}) for size in (0, 1, 2, 4, 4, 9, 20)]
-    documents += ["{}", '{"companies": {}}', '[{"companies": []}]', documents[-1] + "}", *BROKEN_JSON]
-    responses = [
-        {
-            "list_id": list_id,
-            "slug": slug,
-            "attempt": attempt,
-            "status_code": random.choice([200] * 12 + [204, 503, None]),
-            "elapsed_ms": random.choice([5] * 8 + [10_000, 10_001]),
-            "body": random.choice([json.dumps({"jobs": _drifting_jobs(random)}, indent=1)] * 20 + BODIES + BROKEN_JSON),
-        }
-        for list_id in range(8)
-        for slug in BOARDS
-        for attempt in (1, 2, 3)
-        if random.random() < 0.95
-    ]
-    return [{"list_id": list_id, "list_json": text} for list_id, text in enumerate(documents)], responses
-
-
-def _drifting_jobs(random: Random) -> list:
-    drift = [{}, {}, {"departments": ["Data"]}, {"location": "Oslo"}, {"Title": 1.5, "a.b": [None], "pay": {"max": 1e30}}]
-    jobs = [_posting(random, random.randrange(130)) | random.choice(drift) for _ in range(3)]
-    return random.choice([[], [], [7], [None]]) + jobs
-
-
-def _files(random: Random) -> tuple[list[dict], list[dict]]:
-    files = {}
-    for index in range(40):
-        number, board = random.choice([20, 36, 37, 38]), random.choice(BOARDS)
-        jobs = _drifting_jobs(random) + [job(random.choice(["12", 12.5, True, 2**70]))]
-        sound = snapshot_file(snapshot(number, board, random.choice([jobs] * 6 + [[], None]), f"spool-{index}"))
-        damaged = [None, b"", sound[:-6], sound + b"junk", b"{}", gzip.compress(b'{"a": "\xff"}'), gzip.compress(b"[]")]
-        name = random.choice(["a b", "_x", ".y", "ü%20+", "[z]*", "c:d", "part-00000"])
-        path = f"extracted/dt={at(number).date()}/{name}__{index}.json.gz"
-        files[path] = random.choice([sound] * 20 + damaged + [gzip.compress(text.encode()) for text in BROKEN_JSON])
-    for index in range(8):
-        lines = [json.dumps(log_line(38, random.choice(BOARDS), random.choice(["ok", "failed"]), job_count=2)) for _ in range(3)]
-        text = "\n".join(random.sample([*lines, lines[0] + "\r", "", " \t", "{}", "[]", *BROKEN_JSON], 7))
-        files[f"runs/run {index}%+.jsonl"] = random.choice([text.encode()] * 6 + [None, b""])
-        counts = {"expected_companies": 2, "logged_companies": random.choice([2, 2, 1, None])}
-        manifest = json.dumps({"run_id": str(index), "status": random.choice(["completed", "running"]), "extracted_at": random.choice(TIMES)} | counts, indent=4)
-        files[f"runs/{index}.meta.json"] = random.choice([manifest.encode()] * 5 + [manifest[:-2].encode(), None, b""])
-    strays = ["extracted/dt=2025-02-30/a.json.gz", "extracted/loose.json.gz", "extracted/dt=2025-04-09/deep/a.json.gz"]
-    strays += ["extracted/dt=2025-04-09/a.json.gz.tmp", "runs/old/a.jsonl", "runs/k=v/a.jsonl", "runs/a.JSONL", "runs/a.meta.json\n", "a.json.gz"]
-    files |= dict.fromkeys(strays, snapshot_file(snapshot(38, "stray", [job(999)])))
-
-    def listing(path: str, content: bytes | None) -> dict:
-        held = random.choice([content or b""] * 3 + [b"other"])
-        md5 = random.choice([base64.b64encode(hashlib.md5(held).digest()).decode()] * 4 + [None])
-        return {"path": path, "md5": md5, "size_bytes": len(held), "uploaded_at": at(38)}
+class _Maker(Random):
+    def __init__(self, seed: int):
+        super().__init__(seed)
+        self.snapshots, self.log, self.manifests = [], [], []
+
+    def mostly(self, usual, *odd, share=0.75):
+        return usual if self.random() < share else self.choice(odd)
+
+    def some(self, items, share: float) -> list:
+        return [item for item in items if self.random() < share]
 
-    spool = [{"path": path, "modified_at": at(38), "content": content} for path, content in files.items()]
-    return spool, [listing(*file) for file in files.items() if random.random() < 0.6] + [listing("runs/gone.jsonl", b"")]
+    def with_copies(self, rows: list[dict]) -> list[dict]:
+        rows = rows + self.choices(rows, k=len(rows) // 8)
+        return self.sample(rows, len(rows))
 
+    def markup(self) -> str | None:
+        """A jumble of tags, entities and prose, escaped up to three times."""
+        text = "".join(self.choices(FRAGMENTS, k=self.choice([0, 1, 4, 8, 25, 40])))
+        for _ in range(self.randrange(4)):
+            text = html.escape(text)
+        return self.mostly(text, None, share=0.95)
+
+    def posting(self, job_id: int | None) -> dict:
+        times = {"updated_at": self.choice(TIMES), "first_published": self.choice(TIMES)}
+        posting = job(job_id, self.choice(TITLES), self.choice(LOCATIONS), *self.choices(NAME_LISTS, k=2), **times)
+        # Without a URL, different postings share hashes while their name lists differ.
+        twin = {"absolute_url": None, "title": "Data Engineer", "content": "SQL\nY", "location": None, "offices": []}
+        return posting | self.mostly({"content": self.markup(), "employment": self.choice(["Intern", "", None])}, twin)
+
+    def edited(self, posting: dict) -> dict:
+        name = self.choice(["title", "content", "content", "location", "departments", "updated_at", "first_published"])
+        reflowed = {"content": posting["content"] and " " + posting["content"].replace("\n", " ")}
+        return posting | self.mostly({name: self.posting(None)[name]}, reflowed)
+
+    def make_history(self) -> None:
+        postings = {job_id: self.posting(job_id) for job_id in range(-5, 130)}
+        lifetimes = {}
+        for job_id in postings:
+            start = self.randrange(-5, LAST_DAY)
+            for board in self.sample(BOARDS, self.mostly(1, 2, share=0.96)):
+                lifetimes[job_id, board] = range(start, start + self.choice([1, 3, 6, 30]))
+        for number in range(1, LAST_DAY + 1):
+            for _ in range(self.mostly(1, 0, 2, share=0.6)):
+                postings |= {job_id: self.edited(postings[job_id]) for job_id in self.some(postings, 0.1)}
+                boards = self.some((board for board in BOARDS if board != "old name" or number < 20), 0.9)
+                live = [key for key in self.some(lifetimes, 0.9) if number in lifetimes[key]]
+                self.make_run(number, {name: [postings[key] for key, home in live if home == name] for name in boards})
+
+    def make_run(self, number: int, boards: dict[str, list]) -> None:
+        run, zone = f"run-{self.random():.6f}", timezone(timedelta(hours=self.choice([-5, 0, 9])))
+        started = at(number, self.choice([0.5, 6, 23.9])).astimezone(zone).isoformat()
+        for board, jobs in boards.items():
+            jobs += self.mostly([], [None], [self.posting(None)], [self.edited(first) for first in jobs[:1]], share=0.5)
+            if number % 9 == 0:
+                jobs = [listed and listed | {"updated_at": at(number).isoformat()} for listed in jobs]
+            is_down = board == "quiet" and number > 25
+            statuses = ["failed" if is_down else self.mostly("ok", "ok_empty", "failed", "OK", None) for _ in range(2)]
+            if statuses[0] != "failed" and self.random() < 0.95:
+                data = self.mostly({"jobs": jobs}, {"jobs": None}, {"jobs": []}, None, share=0.85)
+                fields = {"data": data, "landed_at": at(number, 7 + self.mostly(0, 0.5, 0.51, 25, 150, share=0.5))}
+                self.snapshots.append(snapshot(number, board, None, run, self.choice([6, 7]), **fields))
+            for slug, status in zip([board, *self.mostly([], [board], [None])], statuses):
+                error = self.choice(["HTTP 404 from https://a.example/x\ty", "see http://", "HTTPS://kept", None])
+                fields = {"extracted_at": started, "logged_at": at(number, self.mostly(7, 6.99)).isoformat()}
+                fields |= {"job_count": self.mostly(len(jobs), None), "error": error}
+                self.log.append(log_line(number, slug, status, run, **fields))
+        for status in self.sample(["running", "completed", "aborted"], self.randrange(3)):
+            counts = {"expected_companies": len(boards), "logged_companies": self.mostly(len(boards), 0, None)}
+            self.manifests.append({"run_id": run, "extracted_at": started, "status": status} | counts)
+
+    def lists(self) -> list[str]:
+        def entry():
+            listed = {"slug": self.mostly(self.choice(BOARDS), "", 7, None, share=0.85)}
+            listed["verified"] = self.mostly(True, False, "true", 1, None)
+            return self.mostly(listed, {"slug": "zeta"}, {"verified": True}, "acme", None)
+
+        sound = [json.dumps({"companies": [entry() for _ in range(size)]}) for size in (0, 1, 2, 4, 4, 9, 20)]
+        return [*sound, "{}", '{"companies": {}}', '[{"companies": []}]', sound[-1] + "}", *BROKEN_JSON]
+
+    def responses(self) -> list[dict]:
+        requests = [(number, slug, attempt) for number in range(8) for slug in BOARDS for attempt in (1, 2, 3)]
+        return [
+            {
+                "list_id": number,
+                "slug": slug,
+                "attempt": attempt,
+                "status_code": self.mostly(200, 204, 503, None, share=0.85),
+                "elapsed_ms": self.mostly(5, 10_000, 10_001),
+                "body": self.mostly(json.dumps({"jobs": self.drifting_jobs()}, indent=1), *ODD_ANSWERS, *BROKEN_JSON),
+            }
+            for number, slug, attempt in self.some(requests, 0.95)
+        ]
+
+    def drifting_jobs(self) -> list:
+        drift = [{"departments": ["Data"]}, {"location": "Oslo"}, {"Title": 1.5, "a.b": [None], "pay": {"max": 1e30}}]
+        jobs = [self.posting(self.randrange(150)) | self.mostly({}, *drift, share=0.4) for _ in range(3)]
+        return self.mostly([], [7], [None], share=0.5) + jobs
+
+    def spool(self) -> dict[str, bytes | None]:
+        files = dict.fromkeys(STRAY_FILES, snapshot_file(snapshot(38, "stray", [job(999)])))
+        for index in range(40):
+            number, name = self.choice([20, 36, 37, 38]), self.choice(["a b", "_x", ".y", "ü%20+", "[z]*", "c:d"])
+            files[f"extracted/dt={day(number)}/{name}__{index}.json.gz"] = self.snapshot_bytes(number, f"spool-{index}")
+        for index in range(8):
+            files[f"runs/run {index}%+.jsonl"] = self.mostly(self.log_text().encode(), None, b"")
+            manifest = self.manifest_text(str(index)).encode()
+            files[f"runs/{index}.meta.json"] = self.mostly(manifest, manifest[:-2], None, b"", share=0.6)
+        return files
+
+    def snapshot_bytes(self, number: int, run: str) -> bytes | None:
+        jobs = self.mostly([*self.drifting_jobs(), job(self.choice(["12", 12.5, True, 2**70]))], [], None)
+        sound = snapshot_file(snapshot(number, self.choice(BOARDS), jobs, run))
+        not_one_object = [b'{"a": "\xff"}', b"[]", *map(str.encode, BROKEN_JSON)]
+        return self.mostly(sound, None, b"", sound[:-6], sound + b"x", *map(gzip.compress, not_one_object), share=0.6)
+
+    def log_text(self) -> str:
+        lines = [json.dumps(log_line(38, board, self.mostly("ok", "failed"))) for board in self.sample(BOARDS, 3)]
+        return "\n".join(self.sample([*lines, lines[0] + "\r", "", " \t", "{}", "[]", *BROKEN_JSON], 7))
+
+    def manifest_text(self, run: str) -> str:
+        manifest = {"run_id": run, "status": self.mostly("completed", "running"), "extracted_at": self.choice(TIMES)}
+        return json.dumps(manifest | {"expected_companies": 2, "logged_companies": self.mostly(2, 1, None)}, indent=4)
+
+    def listing(self, path: str, content: bytes | None) -> dict:
+        held = self.mostly(content or b"", b"other")
+        md5 = self.mostly(base64.b64encode(hashlib.md5(held).digest()).decode(), None)
+        return {"path": path, "md5": md5, "size_bytes": len(held), "uploaded_at": at(38)}
 
-def _with_copies(random: Random, rows: list[dict]) -> list[dict]:
-    rows = rows + random.choices(rows, k=len(rows) // 8)
-    return random.sample(rows, len(rows))
+    def label(self) -> dict:
+        url = job(self.randrange(90))["absolute_url"]
+        return {"absolute_url": url, "role_family": self.choice(["data", "sales", None])}

@@ -1,10 +1,13 @@
 """Fixtures shared by all tests."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
 
+from boardtrail.queries.catalog import QUERIES
 from boardtrail.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import write_tables
@@ -12,11 +15,11 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session far from UTC, so that any dependence on its time zone shows."""
+    """A session far from UTC, so that any dependence on its time zone shows. It retries a failed task once."""
     return build_session(
         "boardtrail-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m",
             "spark.log.level": "ERROR",
@@ -56,3 +59,21 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(scope="session", params=["sample_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, request):
+    """Gives a named query's result as an Arrow table.
+
+    Small queries mostly wait, so all those that the module's selected tests ``name`` run side by side.
+    """
+    selected = [item for item in request.session.items if item.module is request.module and "name" in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    pool = ThreadPoolExecutor(4)
+
+    @cache
+    def start_all(folder):
+        return {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
+
+    yield lambda name, folder: start_all(folder)[name].result()
+    pool.shutdown(cancel_futures=True)

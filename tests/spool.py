@@ -25,7 +25,8 @@ def snapshots(data_dir: str) -> list[dict]:
         document = _json_object(text)
         with suppress(ValueError):
             jobs = member(document, "data", "jobs") or []
-            found.append({"path": path, "dt": date.fromisoformat(path[13:23]), "text": text, "document": document, "jobs": jobs})
+            dt = date.fromisoformat(path.split("/")[1].removeprefix("dt="))
+            found.append({"path": path, "dt": dt, "text": text, "document": document, "jobs": jobs})
     return found
 
 
@@ -58,10 +59,10 @@ def log_rows(data_dir: str) -> list[dict]:
 def manifest_rows(data_dir: str) -> list[dict]:
     fields = ("run_id", "status", "expected_companies", "logged_companies", "failed_companies")
     rows = [_record(*file, fields, "completed_at") for file in files(data_dir, r"runs/[^/]*\.meta\.json").items()]
-    return [
-        row | {"is_whole": row["status"] == "completed" and row["expected_companies"] == row["logged_companies"] is not None}
-        for row in rows
-    ]
+    for row in rows:
+        logged = row["logged_companies"]
+        row["is_whole"] = row["status"] == "completed" and logged is not None and logged == row["expected_companies"]
+    return rows
 
 
 def member(value, *names):

@@ -82,11 +82,13 @@ def snapshot(number: int, company: str, jobs, run: str | None = None, hour: floa
 
 def log_line(number: int, slug: str | None, status: str | None = "ok", run: str | None = None, **fields) -> dict:
     started = at(number).isoformat()
-    return {"run_id": run or f"run-{number}", "extracted_at": started, "logged_at": started, "slug": slug, "status": status} | fields
+    times = {"extracted_at": started, "logged_at": started}
+    return {"run_id": run or f"run-{number}", **times, "slug": slug, "status": status} | fields
 
 
 def snapshot_file(record: dict) -> bytes:
-    return gzip.compress(json.dumps({key: record[key] for key in ("run_id", "company", "extracted_at", "data")}).encode())
+    envelope = {key: record[key] for key in ("run_id", "company", "extracted_at", "data")}
+    return gzip.compress(json.dumps(envelope).encode())
 
 
 def frame(spark, table: str, records) -> DataFrame:
@@ -151,7 +153,7 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """Equal as multisets, with floats compared to ten significant digits."""
     found, wanted = (Counter(map(_comparable, rows)) for rows in (actual, expected))
     surplus, missing = found - wanted, wanted - found
-    assert not surplus and not missing, f"{len(surplus)} surplus: {sorted(surplus)[:2]}; {len(missing)} missing: {sorted(missing)[:2]}"
+    assert not surplus and not missing, f"surplus: {sorted(surplus)[:2]}; missing: {sorted(missing)[:2]}"
 
 
 def assert_matches(result: DataFrame, expected: pa.Table) -> None:

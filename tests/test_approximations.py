@@ -83,10 +83,10 @@ def test_similar_open_roles(spark, data_dir):
 
 def test_similar_postings_with_small_blocks_a_hot_company_and_many_copies(spark):
     random, weights = Random(3), [1 / rank for rank in range(1, 61)]
-    baskets = {
-        job_id: (random.choice(["hot", f"c{job_id % 90}", f"c{job_id % 70}"]), set(random.choices(range(60), weights, k=job_id % 9)))
-        for job_id in range(3_000)
-    }
+    baskets = {}
+    for job_id in range(3_000):
+        company = random.choice(["hot", f"c{job_id % 90}", f"c{job_id % 70}"])
+        baskets[job_id] = company, set(random.choices(range(60), weights, k=job_id % 9))
     baskets |= {job_id: ("copier", {0, 1, 59}) for job_id in range(3_000, 4_500)} | {9_999: ("alone", {77})}
     rows = [(job_id, company, sorted(items)) for job_id, (company, items) in baskets.items()]
     frame = spark.createDataFrame(rows, "job_id bigint, company_slug string, skill_ids array<bigint>")

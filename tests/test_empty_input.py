@@ -8,5 +8,5 @@ FIXED_ROWS = {"hiring_rollup": 1, "quality_check_suite": 22, "warehouse_gated_bu
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_accepts_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+def test_query_accepts_empty_tables(result_of, empty_dir, name):
+    assert result_of(name, empty_dir).num_rows == FIXED_ROWS.get(name, 0)

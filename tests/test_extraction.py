@@ -5,6 +5,7 @@ import json
 from functools import partial
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from boardtrail.plans.extraction import NO_RETRY, RetryPolicy, audit_runs, extract, failed_boards, failed_lists
@@ -45,12 +46,12 @@ def test_the_failure_report_lists_exactly_the_failed_boards(spark, awkward_dir):
 
 
 def test_lists_are_retried_until_they_pass(spark, data_dir):
-    possible = stated(data_dir, "attempt_outcomes")
-    passes = [(row["list_id"], row["attempt"]) for row in possible if row["passed"]]
+    possible = [tuple(row.values()) for row in stated(data_dir, "attempt_outcomes")]
+    passes = [(list_id, attempt) for list_id, attempt, *_, passed in possible if passed]
     expected = [
-        (row["list_id"], row["attempt"], row["boards"], row["boards"], row["failed"], row["boards"] - row["failed"], row["passed"])
-        for row in possible
-        if not any((row["list_id"], earlier) in passes for earlier in range(row["attempt"]))
+        (list_id, attempt, boards, boards, failed, boards - failed, passed)
+        for list_id, attempt, boards, failed, passed in possible
+        if not any((list_id, earlier) in passes for earlier in range(attempt))
     ]
     attempts = collection.extract_with_retries(spark, data_dir)
     assert sorted(tuples(attempts.drop("run_id"))) == sorted(expected)
@@ -106,7 +107,8 @@ def test_each_board_is_requested_once_and_fails_alone(spark, tmp_path):
         return (404, None) if url.endswith("gone") else (200, '{"jobs": []}')
 
     archive = Archive(spark, str(tmp_path / "archive"))
-    extract(lists(spark, ["a/b", "a/b", "gone", "slow"]), HttpBoards("https://x.example/{slug}", get=get), archive, NO_RETRY)
+    network = HttpBoards("https://x.example/{slug}", get=get)
+    extract(lists(spark, ["a/b", "a/b", "gone", "slow"]), network, archive, NO_RETRY)
     requested = sorted((tmp_path / "calls").read_text().splitlines())
     assert requested == [f"https://x.example/{slug} 10.0" for slug in ("a%2Fb", "gone", "slow")]
     assert tuples(archive.raw_log(), "slug", "status") == [("a/b", "ok_empty"), ("gone", "failed"), ("slow", "failed")]
@@ -114,7 +116,19 @@ def test_each_board_is_requested_once_and_fails_alone(spark, tmp_path):
     assert errors["gone"] == "HTTP 404" and errors["slow"].startswith("TimeoutError")
 
 
+def test_a_lost_task_is_run_again_without_doubling_any_record(spark, tmp_path):
+    def get(url, timeout_seconds):
+        if url.endswith("c") and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("The executor is lost")
+        return 200, "{}"
+
+    archive = Archive(spark, str(tmp_path))
+    extract(lists(spark, "abcde"), HttpBoards("https://x.example/{slug}", tasks=2, get=get), archive, NO_RETRY)
+    assert tuples(audit_runs(archive), "snapshots", "log_rows", "failed_companies", "is_whole") == [(5, 5, 0, True)]
+
+
 def test_only_the_json_true_verifies_a_board(spark, tmp_path):
-    entries = [{"slug": repr(flag), "verified": flag} for flag in (True, True, False, "true", 1, None)] + [{"slug": "x"}]
+    entries = [{"slug": repr(flag), "verified": flag} for flag in (True, True, False, "true", 1, None)]
+    entries.append({"slug": "unflagged"})
     (tmp_path / "companies.json").write_text(json.dumps({"companies": entries}, indent=2))
     assert tuples(verified_boards(read_lists(spark, str(tmp_path / "companies.json"))), "slugs") == [(["True"],)]

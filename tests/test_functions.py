@@ -41,8 +41,8 @@ def test_html_becomes_prose(spark):
         "1 &amp;amp;lt; 2": "1 < 2",
         "<b>1</b> < 2 < 3": "1 < 2 < 3",
         "&euro;5 &#8217; &AMP;": "&euro;5 &#8217; &AMP;",
-        "a​b \vc": "ab c",
-        " a　": "a",
+        "a\u200bb\u00a0\vc": "ab c",
+        "\u2003a\u3000": "a",
         "a<lié>b": "a\n- b",
         "$1 \\ <li>$2": "$1 \\\n- $2",
         "": "",
@@ -60,7 +60,8 @@ def test_unclosed_tags_take_linear_time(spark):
 
 
 def test_one_pass_removes_one_layer(spark):
-    assert_maps(spark, decode_entities("value"), {"&amp;lt;": "&lt;", "&amp;nbsp;&nbsp;&deg;": "&nbsp; °", "&LT;": "&LT;"})
+    cases = {"&amp;lt;": "&lt;", "&amp;nbsp;&nbsp;&deg;": "&nbsp; °", "&LT;": "&LT;", "lt;&&;&": "lt;&&;&"}
+    assert_maps(spark, decode_entities("value"), cases)
 
 
 @settings(max_examples=5, deadline=None, database=None)
@@ -71,12 +72,13 @@ def test_decoding_undoes_escaping(spark, texts):
 
 
 def test_words_include_empty_edge_pieces(spark):
-    assert_maps(spark, count_words("value"), {"Hello world\n\n": 3, "\n- SQL\n- Go\n\n": 6, "a\vb": 1, "": 1, None: None})
+    cases = {"Hello world\n\n": 3, "\n- SQL\n- Go\n\n": 6, "a\vb": 1, "": 1, None: None}
+    assert_maps(spark, count_words("value"), cases)
 
 
 def test_locations_split_at_pipes_and_semicolons(spark):
     cases = {
-        " Oslo | Riga ;Bern ": ["Oslo", "Riga", "Bern"],
+        " Oslo | Riga ;Bern\u00a0": ["Oslo", "Riga", "Bern"],
         "Porto, Portugal": ["Porto, Portugal"],
         "Oslo; ;Oslo|": ["Oslo", "", "Oslo", ""],
         "": [""],
@@ -90,7 +92,7 @@ def test_titles_are_compared_in_ascii_lower_case(spark):
     roles = {
         "Big DATA\n Engineering": "data_engineering",
         "Data Engineer / Analytics Engineer": "analytics_engineering",
-        "Data Engineer": None,
+        "Data\u00a0Engineer": None,
     }
     assert_maps(spark, job_role("value"), roles)
 
@@ -110,7 +112,7 @@ def test_hash_ignores_noise(spark):
         {"location": "Riga|Oslo"},
         {"departments": ("BI", None, "Data")},
         {"offices": None},
-        {"content": "  a\n\t b "},
+        {"content": "\u00a0 a\n\t b "},
         {"id": 2, "updated_at": "2025-03-04T00:00:00Z", "company_name": "x", "employment": "y", "language": "z"},
     ]
     expected = hashlib.md5(b"Data Engineer||a b||Oslo,Riga||BI,Data||||https://boards.example/1").hexdigest()

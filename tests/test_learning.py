@@ -44,7 +44,8 @@ def test_role_accuracy(spark, sample_dir):
     for label in sql(sample_dir, "FROM role_labels WHERE role_family IS NOT NULL").to_pylist():
         families[label["absolute_url"]].add(label["role_family"])
     given = {row["job_id"]: families[row["absolute_url"]] for row in stated(sample_dir, "postings")}
-    assert {row["job_id"]: row["label"] for row in rows} == {k: min(v) if len(v) == 1 else None for k, v in given.items()}
+    agreed = {job_id: min(names) if len(names) == 1 else None for job_id, names in given.items()}
+    assert {row["job_id"]: row["label"] for row in rows} == agreed
     assert all(0 <= row["confidence"] <= 1 for row in rows)
     assert np.mean([row["predicted_family"] == row["label"] for row in held_out(rows, "label")]) >= 0.75
 
@@ -54,18 +55,22 @@ def test_role_accuracy(spark, sample_dir):
     [
         ({5: "secret"}, [None] * 6),
         ({1: "data", 2: "data", 5: "secret"}, ["data"] * 6),
-        ({1: "data", 2: "data", 3: "sales", 4: "sales", 5: "secret", 6: "data"}, ["data", "data", *["sales"] * 3, "data"]),
+        (
+            {1: "data", 2: "data", 3: "sales", 4: "sales", 5: "secret", 6: "data"},
+            ["data", "data", "sales", "sales", "sales", "data"],
+        ),
     ],
 )
 def test_roles_come_from_training_labels_only(spark, labels, expected):
     rows = [(1, "SQL", "a"), (2, "SQL", "a"), (3, "Deals", "b"), (4, "Deals", "b"), (5, "Deals", "b"), (6, None, None)]
-    given = frame(spark, "role_labels", [{"absolute_url": str(key), "role_family": name} for key, name in labels.items()])
+    given = frame(spark, "role_labels", [{"absolute_url": str(key), "role_family": labels[key]} for key in labels])
     result = classify_roles(postings(spark, rows), given)
     assert [family for _, family in tuples(result, "job_id", "predicted_family")] == expected
 
 
 def test_early_closure_labels(spark, awkward_dir):
-    starts = sql(awkward_dir, "SELECT company, min(dt) AS first, max(dt) AS last FROM board_snapshots GROUP BY 1").to_pylist()
+    spans = "SELECT company, min(dt) AS first, max(dt) AS last FROM board_snapshots GROUP BY company"
+    starts = sql(awkward_dir, spans).to_pylist()
     watched_since, today = {row["company"]: row["first"] for row in starts}, max(row["last"] for row in starts)
 
     def label(row):
@@ -73,7 +78,8 @@ def test_early_closure_labels(spark, awkward_dir):
             return None
         return False if row["days_observed"] > 14 else row["is_closed"] or None
 
-    followed = [row for row in stated(awkward_dir, "postings") if row["first_seen"] > watched_since[row["company_slug"]]]
+    all_postings = stated(awkward_dir, "postings")
+    followed = [row for row in all_postings if row["first_seen"] > watched_since[row["company_slug"]]]
     rows = records(predictions.early_closure_model(spark, awkward_dir))
     assert {row["job_id"]: row["label"] for row in rows} == {row["job_id"]: label(row) for row in followed}
     assert all(0 <= row["probability"] <= 1 and row["is_holdout"] == (row["job_id"] % 5 == 0) for row in rows)
@@ -81,7 +87,8 @@ def test_early_closure_labels(spark, awkward_dir):
 
 def test_early_closure_ranks_held_out_postings(spark, large_dir):
     rows = held_out(records(predictions.early_closure_model(spark, large_dir)), "label")
-    closed, stayed = (np.array([row["probability"] for row in rows if row["label"] == label]) for label in (True, False))
+    closed = np.array([row["probability"] for row in rows if row["label"]])
+    stayed = np.array([row["probability"] for row in rows if not row["label"]])
     assert np.mean(np.sign(closed[:, None] - stayed)) / 2 + 0.5 >= 0.65
 
 
@@ -98,7 +105,8 @@ def test_early_closure_does_not_see_later_sightings(spark):
 def test_salary_error(spark, large_dir):
     rows = records(predictions.salary_estimate(spark, large_dir))
     mean = np.mean([row["stated_eur"] for row in rows if row["stated_eur"] and not row["is_holdout"]])
-    stated_pay, estimates = np.array([(row["stated_eur"], row["estimated_eur"]) for row in held_out(rows, "stated_eur")]).T
+    tested = held_out(rows, "stated_eur")
+    stated_pay, estimates = np.array([(row["stated_eur"], row["estimated_eur"]) for row in tested]).T
     assert all(0 < row["estimated_eur"] < np.inf for row in rows)
     assert np.abs(stated_pay - estimates).mean() <= 0.7 * np.abs(stated_pay - mean).mean()
 
@@ -111,21 +119,24 @@ def test_held_out_salaries_do_not_enter_the_estimate(spark, text, estimate):
 
 
 def test_forecast_rows(spark, awkward_dir):
-    shares = {(r["job_role"], r["skill_id"], r["week_start"]): r["share"] for r in stated(awkward_dir, "skill_demand_weekly")}
+    demand = stated(awkward_dir, "skill_demand_weekly")
+    shares = {(row["job_role"], row["skill_id"], row["week_start"]): row["share"] for row in demand}
     last = max(week for *_, week in shares)
     expected = {
         (role, skill, shares.get((role, skill, last - timedelta(7)), 0), shares.get((role, skill, last), 0))
         for role, skill, week in shares
         if week < last
     }
-    assert sorted(tuples(predictions.skill_demand_forecast(spark, awkward_dir).drop("forecast_share"))) == sorted(expected)
+    forecast = predictions.skill_demand_forecast(spark, awkward_dir)
+    assert sorted(tuples(forecast.drop("forecast_share"))) == sorted(expected)
 
 
 def test_forecast_error(spark, large_dir):
     rows = records(predictions.skill_demand_forecast(spark, large_dir))
-    errors = {name: sum(abs(row[f"{name}_share"] - row["actual_share"]) for row in rows) for name in ("forecast", "previous")}
+    forecast_error = sum(abs(row["forecast_share"] - row["actual_share"]) for row in rows)
+    naive_error = sum(abs(row["previous_share"] - row["actual_share"]) for row in rows)
     assert all(0 <= row["forecast_share"] <= 1 for row in rows)
-    assert errors["forecast"] <= 1.25 * errors["previous"]
+    assert forecast_error <= 1.25 * naive_error
 
 
 def test_a_forecast_follows_the_trend_and_ignores_the_held_out_week(spark):
@@ -138,15 +149,19 @@ def test_a_forecast_follows_the_trend_and_ignores_the_held_out_week(spark):
 
 
 def test_planted_themes_are_found_and_followed(spark):
-    topics = [set("kafka flink topics brokers".split()), set("charts metrics slides reports".split())]
-    topics += [set("ledgers invoices audits taxes".split())]
+    topics = [
+        {"kafka", "flink", "event streams", "brokers"},
+        {"charts", "metrics", "slides", "reports"},
+        {"ledgers", "invoices", "audits", "taxes"},
+    ]
     random, rows = Random(4), []
-    for job_id in range(180):
-        topic, week = job_id % 3, day(8 if job_id % 3 == 0 else 1)
-        text = f"Tasks\n\n- Work with {' and '.join(random.sample(sorted(topics[topic]), 3))}\n\nWe offer\n\n- snacks{topic}"
-        rows.append((job_id, "en", week, week, text))
-    rows += [(900, None, day(1), day(9), None), (901, None, day(1), day(9), "No bullets")]
-    schema = "job_id bigint, language string, first_seen date, last_seen date, content_text string"
+    for number in range(180):
+        topic, week = number % 3, day(8 if number % 3 == 0 else 1)
+        duty = " and ".join(random.sample(sorted(topics[topic]), 3))
+        rows.append(("Data Engineer", week, week, f"Tasks\n\n- Work with {duty}\n\nWe offer\n\n- snacks{topic}"))
+        rows.append(("Gardener", week, week, "- Work with roses and hedges"))
+    rows += [("Data Engineer", day(1), day(9), None), (None, day(1), day(9), "No bullets")]
+    schema = "title string, first_seen date, last_seen date, content_text string"
     weights = records(theme_weights(spark.createDataFrame(rows, schema), themes=3, terms_shown=4))
     assert {frozenset(row["top_terms"].split(", ")) for row in weights} == set(map(frozenset, topics))
     streaming = {row["week_start"]: row["weight"] for row in weights if "kafka" in row["top_terms"]}
@@ -161,7 +176,8 @@ def test_theme_weights_add_up_each_week(spark, sample_dir):
 def test_skills_held_out_of_the_catalogue_are_proposed(spark, sample_dir):
     data = Dataset(spark, sample_dir)
     mentions = [row["skill_id"] for row in stated(sample_dir, "posting_skills")]
-    hidden = [row for row in records(data.catalog) if mentions.count(row["skill_id"]) >= 20 and " " not in row["skill_name"]][::5]
+    common = [row for row in records(data.catalog) if mentions.count(row["skill_id"]) >= 20]
+    hidden = [row for row in common if " " not in row["skill_name"]][::5]
     catalog = data.catalog.where(~F.col("skill_id").isin([row["skill_id"] for row in hidden]))
     proposals = records(propose_terms(data.postings("first_seen", "content_text"), catalog))
 
@@ -174,7 +190,8 @@ def test_skills_held_out_of_the_catalogue_are_proposed(spark, sample_dir):
 def test_only_a_spreading_term_is_emerging(spark):
     old = [(day(1), tool) for tool in ("Alpha", "Beta", "Gamma", "Steady") * 10]
     new = [(day(30), tool) for tool in ("Alpha", "Fresh Tool", "Fresh Tool", "Steady") * 10]
-    rows = [(n, str(n), seen, f"- Experience with {tool}\n\nBenefits\n\n- GymPass") for n, (seen, tool) in enumerate(old + new)]
+    text = "- Experience with {}\n\nBenefits\n\n- GymPass"
+    rows = [(number, str(number), seen, text.format(tool)) for number, (seen, tool) in enumerate(old + new)]
     texts = spark.createDataFrame(rows, "job_id bigint, company_slug string, first_seen date, content_text string")
     catalog = frame(spark, "skill_catalog", [{"skill_id": 1, "terms": ["alpha", "beta", "gamma"]}])
     assert tuples(propose_terms(texts, catalog), "term", "is_emerging") == [("fresh tool", True), ("steady", False)]

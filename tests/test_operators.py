@@ -45,8 +45,9 @@ def test_nearest_day_is_strict_and_per_key(spark, after):
         found = [known for other, known in calendar if other == key and (known > asked if after else known < asked)]
         return (min if after else max)(found, default=None)
 
-    frames = spark.createDataFrame(facts, "row int, key string, asked date"), spark.createDataFrame(calendar, ["key", "known"])
-    joined = join_nearest_day(*frames, ["key"], "asked", "known", after)
+    asked = spark.createDataFrame(facts, "row int, key string, asked date")
+    known_days = spark.createDataFrame(calendar, ["key", "known"])
+    joined = join_nearest_day(asked, known_days, ["key"], "asked", "known", after)
     assert sorted(tuples(joined, "row", "known")) == [(row, nearest(key, asked)) for row, key, asked in facts]
 
 

@@ -4,11 +4,13 @@ from boardtrail.queries.market import regional_demand, unify_locations
 from boardtrail.reports import places
 from tests.support import records, stated, tuples
 
-POSTING = "job_id int, company_slug string, title string, is_closed boolean, location array<string>, offices array<string>"
+POSTING = (
+    "job_id int, company_slug string, title string, is_closed boolean, location array<string>, offices array<string>"
+)
 
 RESOLVED = {
     "Zürich, Switzerland": ("Zürich, Switzerland", "city", "on_site"),
-    "\tzurich ": ("Zürich, Switzerland", "city", "on_site"),
+    "\tzurich\u00a0": ("Zürich, Switzerland", "city", "on_site"),
     "ZÜRICH (Hybrid)": ("Zürich, Switzerland", "city", "hybrid"),
     "Baden, Aargau, Switzerland": ("Baden, Switzerland", "city", "on_site"),
     "baden, switzerland": ("Baden, Switzerland", "city", "on_site"),
@@ -45,7 +47,8 @@ def test_a_posting_counts_once_per_region(spark):
 
 def test_every_spelling_of_the_sample_is_resolved_into_fewer_places(spark, sample_dir):
     rows = records(unify_locations(spark, sample_dir))
-    written = {name for row in stated(sample_dir, "postings") for name in (row["location"] or []) + (row["offices"] or [])}
+    postings = stated(sample_dir, "postings")
+    written = {name for row in postings for name in (row["location"] or []) + (row["offices"] or [])}
     assert sorted(row["spelling"] for row in rows) == sorted(name for name in written if name and name.strip())
     assert all(row["place"] for row in rows) and len({row["place"] for row in rows}) < len(rows) / 2
     advertised = {row["country"] for row in rows if row["country"] and row["as_location"]}

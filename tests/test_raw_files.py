@@ -36,7 +36,8 @@ def test_manifest_files(archive, data_dir):
 
 def test_compaction_keeps_every_text_unchanged_however_often_it_runs(spark, archive, data_dir, tmp_path):
     assert tuples(compact(archive.files(), str(tmp_path))) == tuples(compact(archive.files(), str(tmp_path)))
-    sound = [(file["path"], file["text"].decode()) for file in spool.snapshots(data_dir) if file["document"] is not None]
+    files = spool.snapshots(data_dir)
+    sound = [(file["path"], file["text"].decode()) for file in files if file["document"] is not None]
     assert sorted(tuples(spark.read.parquet(f"{tmp_path}/snapshots"), "path", "json")) == sorted(sound)
 
 

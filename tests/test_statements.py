@@ -4,14 +4,14 @@ import pytest
 
 from boardtrail.queries.catalog import QUERIES
 from boardtrail.queries.warehouse import job_postings_mart
-from tests.support import STATEMENTS, assert_matches, sql
+from tests.support import STATEMENTS, assert_matches, assert_same_rows, sql
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in STATEMENTS])
-def test_query_matches_its_statement(spark, data_dir, name):
-    expected = sql(data_dir, STATEMENTS[name])
-    assert expected.num_rows > 0
-    assert_matches(QUERIES[name](spark, data_dir), expected)
+def test_query_matches_its_statement(result_of, data_dir, name):
+    result, expected = result_of(name, data_dir), sql(data_dir, STATEMENTS[name])
+    assert expected.num_rows > 0 and result.column_names == expected.column_names
+    assert_same_rows(result.to_pylist(), expected.to_pylist())
 
 
 def test_warehouse_built_from_archive_files_matches_its_statement(spark, data_dir):

@@ -60,7 +60,8 @@ def replay_awkwardly(stream_job, *names):
 def test_each_snapshot_is_staged_once(spark, tmp_path, awkward_dir):
     columns = ("run_id", "company_slug", "job_index", "dt", "job_id", "title", "content_hash")
     expected = {tuple(row[name] for name in columns) for row in stated(awkward_dir, "hashed_jobs")}
-    assert tuples(replay_awkwardly(SightingStream(spark, str(tmp_path)), SNAPSHOTS), *columns) == sorted(expected, key=repr)
+    sightings = replay_awkwardly(SightingStream(spark, str(tmp_path)), SNAPSHOTS)
+    assert tuples(sightings, *columns) == sorted(expected, key=repr)
 
 
 def test_each_body_is_stored_once(spark, tmp_path, awkward_dir):
@@ -70,7 +71,7 @@ def test_each_body_is_stored_once(spark, tmp_path, awkward_dir):
     seen = {(row["content_hash"], row["dt"], row["content"]) for row in sightings}
     for body in bodies:
         assert (body["content_hash"], body["first_seen_dt"], body["content"]) in seen
-        normalized = re.sub("[ \t\n\f\r]+", " ", (body["content"] or "").strip("   "))
+        normalized = re.sub("[ \t\n\f\r]+", " ", (body["content"] or "").strip(" \u00a0\u2003"))
         assert body["normalized_md5"] == hashlib.md5(normalized.encode()).hexdigest()
 
 
@@ -108,7 +109,8 @@ def test_a_snapshot_replaces_the_finding_that_it_is_missing(spark, tmp_path):
 
     later = [snapshot(1, "punctual", [], hour=6.5), snapshot(1, "slow", [], landed_at=at(30))]
     deliver(delivery, board_snapshots=later, run_log=[log_line(1, "first"), log_line(1, "down", "failed")])
-    assert tuples(delivery.result(), "company_slug", "state") == [("first", "late"), ("lost", "missing"), ("slow", "late")]
+    findings = tuples(delivery.result(), "company_slug", "state")
+    assert findings == [("first", "late"), ("lost", "missing"), ("slow", "late")]
 
 
 def test_an_archive_streams_late_files_of_both_layouts(spark, tmp_path):

@@ -46,7 +46,12 @@ def test_only_missing_files_and_changed_manifests_are_sent(tmp_path, source, rep
     write_files(tmp_path / "source", {"runs/1.jsonl": b"grown", "runs/1.meta.json": b"completed"})
     assert tuples(sync(source, replica).files.where("outcome = 'uploaded'"), "path") == [("runs/1.meta.json",)]
     states = dict(tuples(audit_replica(source, replica.folder.digests(ARCHIVE_FILE)), "path", "state"))
-    assert states == {SNAPSHOT: "same", "runs/0.jsonl": "remote_only", "runs/1.jsonl": "differs", "runs/1.meta.json": "same"}
+    assert states == {
+        SNAPSHOT: "same",
+        "runs/0.jsonl": "remote_only",
+        "runs/1.jsonl": "differs",
+        "runs/1.meta.json": "same",
+    }
 
 
 def test_a_failed_file_fails_the_sync_but_no_other_file(tmp_path, source, replica):

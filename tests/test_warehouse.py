@@ -10,7 +10,7 @@ from boardtrail.plans.backfill import backfill
 from boardtrail.plans.dataset import Dataset
 from boardtrail.plans.quarantine import build_with_quarantine, triage_jobs, triage_log
 from boardtrail.plans.warehouse import BODIES, Warehouse
-from boardtrail.sources.archive import Archive, ArchiveTables
+from boardtrail.sources.archive import Archive
 from tests.support import (
     assert_same_rows,
     day,
@@ -27,7 +27,8 @@ from tests.support import (
 
 def add(archive, *snapshots):
     log = [log_line(row["dt"].day - 2, row["company"], run=row["run_id"]) for row in snapshots]
-    archive.restore(ArchiveTables(frame(archive.spark, "board_snapshots", snapshots), frame(archive.spark, "run_log", log)))
+    archive.add_snapshots(frame(archive.spark, "board_snapshots", snapshots))
+    archive.add_log(frame(archive.spark, "run_log", log))
 
 
 @pytest.fixture(scope="module")
@@ -94,7 +95,8 @@ def test_drifting_files_load_and_damaged_ones_are_listed(archive, warehouse, tmp
     drifting = snapshot_file(snapshot(3, "acme", [{"id": 5, "title": "New", "departments": ["x"], "surprise": 1}]))
     folder, line = f"extracted/dt={day(3)}", json.dumps(log_line(3, "acme"))
     files = {f"{folder}/a.json.gz": drifting, f"{folder}/b.json.gz.tmp": drifting, f"{folder}/c.json.gz": drifting[:20]}
-    write_files(tmp_path / "the archive", files | {f"{folder}/d.json.gz": b"", "runs/3.jsonl": f"{line}\n{line[:5]}".encode()})
+    files |= {f"{folder}/d.json.gz": b"", "runs/3.jsonl": f"{line}\n{line[:5]}".encode()}
+    write_files(tmp_path / "the archive", files)
 
     warehouse.refresh(archive)
     assert tuples(warehouse.postings.read(), "job_id", "is_closed") == [(1, True), (2, True), (5, False)]
