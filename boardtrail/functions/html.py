@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from boardtrail.functions.binding import let
-from boardtrail.functions.strings import WHITE_SPACE, replace_each, run_other_than_one_space, trim_spaces
+from boardtrail.functions.strings import WHITE_SPACE, collapse_runs, replace_each, trim_spaces
 
 # The entities that are decoded. Any other stays as written.
 ENTITIES = {
@@ -129,8 +129,7 @@ def _drop_tags(markup: Column) -> Column:
 
 
 def _tidy(text: Column) -> Column:
-    blank = rf"[ \t\r\f\x0B{NO_BREAK_SPACES}]"
     text = F.regexp_replace(text, f"[{ZERO_WIDTH_CHARACTERS}]", "")
-    text = F.regexp_replace(text, run_other_than_one_space(blank), " ")
+    text = collapse_runs(text, rf"[ \t\r\f\x0B{NO_BREAK_SPACES}]")
     text = replace_each(text, {" \n": "\n", "\n ": "\n"})
     return let(F.regexp_replace(text, "\n\n\n+", "\n\n"), trim_spaces)

@@ -39,20 +39,14 @@ def replace_each(text: Column | str, replacements: Mapping[str, str]) -> Column:
     return text
 
 
-def run_other_than_one_space(blank: str) -> str:
-    """The pattern of a run of the character class ``blank``. It passes over single spaces, which need no change."""
-    return f"{blank}(?:{blank}+|(?<! ))"
+def collapse_runs(text: Column | str, blank: str) -> Column:
+    """Make each run of the character class ``blank`` one space. Single spaces, by far the most, are not matched."""
+    return F.regexp_replace(text, f"{blank}(?:{blank}+|(?<! ))", " ")
 
 
 def collapse_white_space(text: Column | str) -> Column:
-    """Make each run of white space, line breaks included, one space.
-
-    This runs over every archived body. Most have nothing but lone line breaks to change, and are spared
-    the regular expression.
-    """
-    one_line = replace_each(text, {"\n": " "})
-    has_more = reduce(or_, (one_line.contains(blank) for blank in ("  ", "\t", "\f", "\r")))
-    return F.when(has_more, F.regexp_replace(one_line, run_other_than_one_space(WHITE_SPACE), " ")).otherwise(one_line)
+    """Make each run of white space, line breaks included, one space."""
+    return collapse_runs(text, WHITE_SPACE)
 
 
 def ascii_lower(text: Column | str) -> Column:

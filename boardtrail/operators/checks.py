@@ -54,6 +54,9 @@ class Check(ABC):
         """Labelled rows whose ``violating_rows`` add up to the number of violations in the report."""
         return self.offenders(tables)
 
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        return rows.where(" AND ".join(f"`{column}` IS NOT NULL" for column in self.columns))
+
     def _labelled(self, rows: DataFrame, weight: Column | None = None, subject: Column | None = None) -> DataFrame:
         return rows.select(
             "*",
@@ -88,7 +91,7 @@ class Unique(Check):
 
     def offenders(self, tables: Tables) -> DataFrame:
         keys = tables[self.table].select(*self.columns)
-        counted = (keys.dropna() if len(self.columns) == 1 else keys).groupBy(*self.columns).count()
+        counted = (self._keyed(keys) if len(self.columns) == 1 else keys).groupBy(*self.columns).count()
         return self._labelled(counted.where("count > 1"), weight=F.col("count"))
 
     def violations(self, tables: Tables) -> DataFrame:
@@ -129,8 +132,7 @@ class Relationship(Check):
 
     def _orphans(self, rows: DataFrame, tables: Tables) -> DataFrame:
         keys = list(self.columns)
-        keyed = rows.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
-        return keyed.join(tables[self.parent].select(keys), keys, "left_anti")
+        return self._keyed(rows).join(tables[self.parent].select(keys), keys, "left_anti")
 
 
 def run_checks(checks: Sequence[Check], tables: Tables) -> list[CheckResult]:

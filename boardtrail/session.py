@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from boardtrail.sources.folders import staging_folder
+from boardtrail.sources.folders import qualified, staging_folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -38,6 +38,8 @@ def build_session(name: str = "boardtrail", settings: dict[str, str] | None = No
         "spark.sql.session.timeZone": "UTC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     return with_defaults(SparkSession.builder.appName(name).config(map=startup | (settings or {})).getOrCreate())
 
@@ -57,11 +59,13 @@ def shared_folder(spark: SparkSession) -> str:
     would differ from machine to machine, so there the setting is required.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_DIR, None)
-        if folder is None and context.master.partition("[")[0] != "local":
+    named, current = spark.conf.get(CHECKPOINT_DIR, None), context.getCheckpointDir() or ""
+    if named and not current.startswith(qualified(spark, named)):
+        context.setCheckpointDir(named)
+    elif not current:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="boardtrail-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="boardtrail-"))
     return context.getCheckpointDir()
 
 

@@ -26,6 +26,13 @@ def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(EXPORTS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def stream_export(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """One of ``EXPORTS`` as a stream of the files that arrive in its folder."""
+    reader = spark.readStream.schema(EXPORTS[name])
+    paced = reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return paced.parquet(f"{folder}/{name}.parquet")
+
+
 def read_export_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Like ``read_export``, for costly work on each row.
 

@@ -9,24 +9,22 @@ from boardtrail.session import CHECKPOINT_DIR, concurrently, materialize, materi
 from tests.support import configured
 
 
-def cluster(**settings):
-    spark = Mock(conf=settings)
-    spark.sparkContext.master = "yarn"
-    spark.sparkContext.getCheckpointDir.return_value = None
-    return spark
-
-
 def test_intermediate_results_go_to_the_configured_folder(spark):
     [file] = materialize(spark.range(3).coalesce(1)).inputFiles()
     assert spark.conf.get(CHECKPOINT_DIR) in file
 
 
 def test_a_cluster_must_name_a_shared_folder():
+    cluster = Mock(conf={})
+    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
-        shared_folder(cluster())
-    named = cluster(**{CHECKPOINT_DIR: "hdfs:///shared"})
-    shared_folder(named)
-    named.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+        shared_folder(cluster)
+
+
+def test_the_setting_outranks_a_folder_chosen_by_other_code(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    assert spark.conf.get(CHECKPOINT_DIR) in shared_folder(spark)
 
 
 def test_a_scoped_result_is_removed_after_its_block(spark):

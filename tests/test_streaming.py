@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from boardtrail.sources.archive import Archive, ArchiveTables
-from boardtrail.sources.exports import EXPORTS
+from boardtrail.sources.exports import stream_export
 from boardtrail.streaming.monitoring import FetchHealth, SnapshotDelivery
 from boardtrail.streaming.postings import BodyStream, DataRoleAlerts, LifecycleStream, SightingStream
 from tests.awkward import awkward_tables
@@ -31,11 +31,10 @@ SNAPSHOTS, LOG = "board_snapshots", "run_log"
 
 def deliver(stream_job, **tables):
     """Add one file per table to the job's inboxes, start the job and let it catch up."""
-    spark, streams = stream_job.spark, []
+    spark, inbox, streams = stream_job.spark, f"{stream_job.root}/inbox", []
     for name, rows in tables.items():
-        inbox = f"{stream_job.root}/inbox/{name}"
-        frame(spark, name, rows).coalesce(1).write.parquet(inbox, mode="append")
-        streams.append(spark.readStream.schema(EXPORTS[name]).parquet(inbox))
+        frame(spark, name, rows).coalesce(1).write.parquet(f"{inbox}/{name}.parquet", mode="append")
+        streams.append(stream_export(spark, inbox, name))
     stream_job.catch_up(*streams)
 
 
