@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from boardtrail.plans.backfill import backfill
-from boardtrail.plans.compaction import compact
+from boardtrail.plans.compaction import compact, export_archive
 from boardtrail.plans.daily import run_daily
 from boardtrail.plans.extraction import RetryPolicy, extract
 from boardtrail.plans.quarantine import build_with_quarantine
@@ -38,7 +38,7 @@ _LOCATIONS = {
     "replica": "the folder that the archive is copied to",
     "warehouse": "the folder of the warehouse tables",
     "target": "the folder to write to",
-    "data": "a folder of raw Parquet tables",
+    "data": "a folder of raw Parquet tables, a warehouse, or both in one",
 }
 
 
@@ -94,6 +94,12 @@ def _compact(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
+def _export(spark: SparkSession, args: Namespace) -> bool:
+    """Write the archive as the raw tables that named queries read."""
+    export_archive(Archive(spark, args.archive), args.target)
+    return True
+
+
 def _stream(spark: SparkSession, args: Namespace) -> bool:
     """Keep a table current from the archive's new files."""
     job, sources = _STREAMS[args.job]
@@ -148,6 +154,7 @@ def _parser() -> ArgumentParser:
 
     command("backfill", _backfill, "archive", "warehouse")
     command("compact", _compact, "archive", "target")
+    command("export", _export, "archive", "target")
 
     stream = command("stream", _stream, "archive", "target")
     stream.add_argument("job", choices=_STREAMS)

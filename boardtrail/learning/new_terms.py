@@ -27,14 +27,15 @@ def propose_terms(postings: DataFrame, catalog: DataFrame, recent_days: int = 14
     """
     bullets = F.array_distinct(work_bullets("content_text")).alias("bullets")
     postings = materialize(postings.select("job_id", "company_slug", "first_seen", bullets))
-    uses = postings.select("job_id", "company_slug", "first_seen", F.explode("bullets").alias("line"))
-    candidates = _candidates(uses.select("line").distinct(), catalog)
+    lines = postings.select("job_id", "company_slug", "first_seen", F.explode("bullets").alias("line"))
+    uses = lines.withColumn("line_id", F.md5("line"))
+    candidates = _candidates(uses.select("line_id", "line").distinct(), catalog)
 
     last_day = postings.agg(F.max("first_seen")).first()[0]
     is_recent = F.datediff(F.lit(last_day), "first_seen") < recent_days
     recent, earlier = postings.agg(F.count_if(is_recent), F.count_if(~is_recent)).first()
 
-    mentions = salted_join(uses, candidates, ["line"], spread_by="job_id", how="inner")
+    mentions = salted_join(uses.drop("line"), candidates, ["line_id"], spread_by="job_id", how="inner")
     in_slot = F.bool_or("in_slot").alias("in_slot")
     per_posting = mentions.groupBy("term", "job_id", "company_slug", "first_seen").agg(in_slot)
     terms = per_posting.groupBy("term").agg(
@@ -53,21 +54,21 @@ def propose_terms(postings: DataFrame, catalog: DataFrame, recent_days: int = 14
 
 
 def _candidates(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """``line``, ``term`` and ``in_slot`` of the candidate phrases that neither are nor contain a catalogued term."""
+    """``line_id``, ``term`` and ``in_slot`` of the candidate phrases that neither are nor contain a catalogued term."""
     known = skill_terms(catalog).select("term", F.lit(True).alias("is_known")).distinct()
-    phrases = materialize(salted_join(_phrases(lines), known, ["term"], spread_by="line"))
+    phrases = materialize(salted_join(_phrases(lines), known, ["term"], spread_by="line_id"))
 
     # A slot is a skill's if several catalogued terms, and at least a fifth of its one-word fillers, stand in it.
     fillers = phrases.where(~F.col("term").contains(" ")).select("slot", "term", "is_known").distinct()
     slots = fillers.groupBy("slot").agg(F.count("is_known").alias("known"), F.count("*").alias("all"))
     skill_slots = slots.where("known >= 3 AND known * 5 >= all").select("slot", F.lit(True).alias("in_slot"))
 
-    judged = salted_join(phrases.where(F.isnull("is_known")), skill_slots, ["slot"], spread_by="line")
+    placed = salted_join(phrases.where(F.isnull("is_known")), skill_slots, ["slot"], spread_by="line_id")
     # The "DB" of a catalogued "Acme DB" is spelled like a product without being one.
     known_words = known.select(F.explode(F.split("term", " ")).alias("term"))
-    product_names = judged.where("in_slot IS NULL AND is_product_name").join(known_words, "term", "left_anti")
-    found = judged.where("in_slot").unionByName(product_names)
-    proposed = materialize(found.select("line", "term", F.isnotnull("in_slot").alias("in_slot")))
+    product_names = placed.where("in_slot IS NULL AND is_product_name").join(known_words, "term", "left_anti")
+    found = placed.where("in_slot").unionByName(product_names)
+    proposed = materialize(found.select("line_id", "term", F.isnotnull("in_slot").alias("in_slot")))
 
     tagged = tag_skills(proposed.select("term", F.col("term").alias("content_text")).distinct(), catalog, ["term"])
     return proposed.join(tagged.where(F.size("skill_ids") == 0), "term", "left_semi")
@@ -84,7 +85,7 @@ def _phrases(lines: DataFrame) -> DataFrame:
 
     start, length = F.col("start"), F.col("length")
     phrases = spans.where(start + length <= F.size("tokens")).select(
-        "line",
+        "line_id",
         F.lower(tokens(start, length)).alias("term"),
         F.lower(F.concat_ws(" _ ", tokens(start - 2, 2), tokens(start + length, 1))).alias("slot"),
         tokens(start, length).rlike(_PRODUCT_NAME).alias("is_product_name"),

@@ -1,10 +1,12 @@
-"""Compacting many small snapshot files into a date-partitioned table that keeps every field of every answer."""
+"""Turning the archive's many JSON files into Parquet tables: losslessly, or typed for queries."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardtrail.functions.documents import field
 from boardtrail.session import concurrently, materialize
+from boardtrail.sources.archive import Archive
+from boardtrail.sources.exports import EXPORTS
 from boardtrail.sources.files import FileSet
 from boardtrail.sources.raw_files import SNAPSHOT_FILE, snapshot_documents
 from boardtrail.sources.tables import Table
@@ -41,3 +43,15 @@ def compact(files: FileSet, target: str) -> DataFrame:
     )
     left_out = damaged.read().groupBy("dt").agg(F.count("*").alias("damaged_files"))
     return kept.join(left_out, "dt", "full").fillna(0)
+
+
+def export_archive(archive: Archive, folder: str) -> None:
+    """Write the archive's sound snapshots, log lines and manifests as the raw tables that named queries read."""
+
+    def write(name: str, rows: DataFrame, by_date: str | None = None) -> None:
+        Table(archive.spark, f"{folder}/{name}.parquet", EXPORTS[name], by_date).replace(rows)
+
+    batch = archive.batch()
+    write("board_snapshots", batch.snapshots, by_date="dt")
+    write("run_log", batch.raw_log)
+    write("run_manifests", archive.manifests())

@@ -1,4 +1,6 @@
-"""The warehouse's models as lazy views over a folder of raw Parquet tables."""
+"""What the named queries read: a folder of raw Parquet tables, and the warehouse in it if there is one."""
+
+from __future__ import annotations
 
 from functools import cached_property
 
@@ -15,6 +17,7 @@ from boardtrail.operators.staging import (
     stage_sightings,
     with_text,
 )
+from boardtrail.plans.warehouse import Warehouse
 from boardtrail.session import with_defaults
 from boardtrail.sources.archive import ArchiveTables
 from boardtrail.sources.exports import read_export
@@ -24,6 +27,12 @@ _LIFECYCLE_COLUMNS = {"first_seen", "last_seen", "is_closed", "days_observed"}
 _BODY_COLUMNS = {"departments", "offices", "content_text", "content_word_count"}
 
 
+def open_dataset(spark: SparkSession, folder: str) -> Dataset:
+    """The data in ``folder``, taken from its warehouse tables as far as they have been built there."""
+    warehouse = Warehouse(spark, folder)
+    return BuiltDataset(warehouse) if warehouse.postings.exists() else Dataset(spark, folder)
+
+
 class Dataset:
     """Answers a question straight from raw tables, for when no warehouse has been built.
 
@@ -74,6 +83,11 @@ class Dataset:
         """One raw body per content hash."""
         return stage_bodies(self.jobs(*HASHED_FIELDS))
 
+    @property
+    def texts(self) -> DataFrame:
+        """One plain text per content hash."""
+        return with_text(self.bodies)
+
     @property
     def spans(self) -> DataFrame:
         """Board, first day and last day per posting."""
@@ -117,3 +131,40 @@ class Dataset:
     def with_text(self, rows: DataFrame) -> DataFrame:
         """Add the name lists and plain text of each row's ``content_hash``. Only those bodies are cleaned."""
         return with_text(attach_content(rows, self.bodies))
+
+
+class BuiltDataset(Dataset):
+    """The same views read from a warehouse, so that no query hashes or cleans a body again."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.spark, warehouse.root)
+        self._warehouse = warehouse
+
+    @property
+    def run_log(self) -> DataFrame:
+        return self._warehouse.run_log.read()
+
+    @property
+    def texts(self) -> DataFrame:
+        return self._warehouse.texts.read()
+
+    @property
+    def spans(self) -> DataFrame:
+        return self.lifecycle.drop("is_closed")
+
+    @property
+    def lifecycle(self) -> DataFrame:
+        return self._warehouse.lifecycle.read()
+
+    def jobs(self, *fields: str) -> DataFrame:
+        """Stored sightings serve wherever no field is wanted that staging changes or drops."""
+        return self.sightings() if {"title", "content_hash"}.issuperset(fields) else super().jobs(*fields)
+
+    def sightings(self, *columns: str) -> DataFrame:
+        return self._warehouse.sightings.read()
+
+    def postings(self, *columns: str) -> DataFrame:
+        return self._warehouse.postings.read().select("job_id", "company_slug", *columns)
+
+    def with_text(self, rows: DataFrame) -> DataFrame:
+        return attach_content(rows, self.texts)

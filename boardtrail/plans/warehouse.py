@@ -18,6 +18,7 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import cache, partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,6 +72,9 @@ CHECKS = (
     Unique(POSTINGS, ["job_id"]),
 )
 
+_Loads = dict[str, Callable[[], None]]
+_Reader = Callable[[str], DataFrame]
+
 
 @dataclass(frozen=True)
 class Marks:
@@ -153,7 +157,7 @@ class Warehouse:
         build, _ = concurrently(
             self.spark,
             lambda: self.build(explode_jobs(batch.snapshots), batch.raw_log, marks, gated),
-            lambda: self._list_damage(batch.damaged),
+            lambda: self._list_damage(batch.damaged, full),
         )
         return build
 
@@ -161,14 +165,7 @@ class Warehouse:
         """Write the six tables and the check report from flat jobs and a raw log; in full without ``marks``."""
         stored = cache(lambda table: self.models[table].read())
         loads = self._loads(jobs, raw_log, marks, stored)
-        build, unchecked = Build(written=[], checks=[]), []
-        for step in BUILD_STEPS:
-            ready = [table for table in step if not gated or build.allows(table)]
-            # Checks that gate nothing run beside the next step instead of holding it up.
-            results, *_ = concurrently(self.spark, partial(_check, unchecked, stored), *map(loads.get, ready))
-            gates, unchecked = (ready, []) if gated else ([], ready)
-            build = Build([*build.written, *ready], [*build.checks, *results, *_check(gates, stored)])
-        build = Build(build.written, [*build.checks, *_check(unchecked, stored)])
+        build = self._run_gated(loads, stored) if gated else self._run_ungated(loads, stored)
 
         self.check_report.replace(small_frame(self.spark, build.checks, CHECK_REPORT).coalesce(1))
         if failed := sum(not check.passed for check in build.checks):
@@ -194,9 +191,23 @@ class Warehouse:
         """Append the bodies seen from ``since`` on whose hash is not stored. The first stored spelling stays."""
         self.bodies.append_new_keys(stage_bodies(from_date(jobs, since)), ["content_hash"])
 
-    def _loads(
-        self, jobs: DataFrame, raw_log: DataFrame, marks: Marks | None, stored: Callable[[str], DataFrame]
-    ) -> dict[str, Callable[[], None]]:
+    def _run_gated(self, loads: _Loads, stored: _Reader) -> Build:
+        build = Build(written=[], checks=[])
+        for step in BUILD_STEPS:
+            allowed = [table for table in step if build.allows(table)]
+            concurrently(self.spark, *(loads[table] for table in allowed))
+            build = Build([*build.written, *allowed], [*build.checks, *_check(allowed, stored)])
+        return build
+
+    def _run_ungated(self, loads: _Loads, stored: _Reader) -> Build:
+        """Checks that gate nothing run beside the next step instead of holding it up."""
+        results = []
+        for finished, step in pairwise([(), *BUILD_STEPS, ()]):
+            checked, *_ = concurrently(self.spark, partial(_check, finished, stored), *(loads[table] for table in step))
+            results += checked
+        return Build(list(NEEDS), results)
+
+    def _loads(self, jobs: DataFrame, raw_log: DataFrame, marks: Marks | None, stored: _Reader) -> _Loads:
         loads = {
             BODIES: lambda: self.bodies.replace(stage_bodies(jobs)),
             SIGHTINGS: lambda: self.sightings.replace(stage_sightings(jobs)),
@@ -210,9 +221,14 @@ class Warehouse:
             loads[SIGHTINGS] = lambda: self.load_sightings(jobs, marks.sightings)
         return loads
 
-    def _list_damage(self, damaged: DataFrame | None) -> None:
-        if damaged is not None:
+    def _list_damage(self, damaged: DataFrame | None, full: bool) -> None:
+        """A refresh sees only recent files, so it adds to the list. A rebuild starts it afresh."""
+        if damaged is None:
+            return
+        if full:
             self.damaged_inputs.replace(damaged)
+        else:
+            self.damaged_inputs.append_new_keys(damaged, ["path", "line"])
 
 
 def refresh_warehouse(
@@ -222,6 +238,6 @@ def refresh_warehouse(
     return Warehouse(spark, warehouse_root).refresh(Archive(spark, archive_root), full, gated)
 
 
-def _check(tables: Collection[str], stored: Callable[[str], DataFrame]) -> list[CheckResult]:
+def _check(tables: Collection[str], stored: _Reader) -> list[CheckResult]:
     checks = [check for check in CHECKS if check.table in tables]
     return run_checks(checks, {table: stored(table) for check in checks for table in check.reads})

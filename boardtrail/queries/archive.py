@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boardtrail.operators.staging import HASHED_FIELDS
 from boardtrail.plans.compaction import compact
 from boardtrail.plans.dataset import Dataset
 from boardtrail.plans.sync import Replica, audit_replica, file_manifest, plan_sync, sync
@@ -53,4 +54,4 @@ def archive_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def body_storage_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per board, the storage saved by keeping each body once."""
-    return archive.storage_savings(Dataset(spark, data_dir).jobs("content_hash"))
+    return archive.storage_savings(Dataset(spark, data_dir).jobs(*HASHED_FIELDS))

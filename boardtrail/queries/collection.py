@@ -4,12 +4,14 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boardtrail.operators.fetches import plan_requests, plan_runs
 from boardtrail.plans.dataset import Dataset
 from boardtrail.plans.extraction import NO_RETRY, RetryPolicy, audit_runs, extract, failed_boards, logged_fetches
 from boardtrail.reports import runs
 from boardtrail.session import work_folder
 from boardtrail.sources.archive import Archive
 from boardtrail.sources.boards import RecordedBoards
+from boardtrail.sources.company_lists import verified_boards
 
 # When the recorded answers were given. They carry no time of their own.
 RECORDED_AT = datetime(2025, 4, 16, 5, tzinfo=UTC)
@@ -18,6 +20,12 @@ RECORDED_AT = datetime(2025, 4, 16, 5, tzinfo=UTC)
 IMMEDIATE_RETRY = RetryPolicy(pause_seconds=0)
 
 
+def extract_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boards that an extraction would request for each company list. Nothing is fetched."""
+    planned = plan_runs(verified_boards(Dataset(spark, data_dir).table("company_lists")), 1, datetime.now(UTC))
+    return plan_requests(planned).select("list_id", "slug")
+
+
 def extract_boards(spark: SparkSession, data_dir: str, started_at: datetime = RECORDED_AT) -> DataFrame:
     """Extract every company list once, and return the log that the runs wrote."""
     return logged_fetches(_replay(Dataset(spark, data_dir), NO_RETRY, started_at))

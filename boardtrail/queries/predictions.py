@@ -8,7 +8,7 @@ from boardtrail.learning.new_terms import propose_terms
 from boardtrail.learning.roles import classify_roles
 from boardtrail.learning.salaries import estimate_salaries
 from boardtrail.learning.themes import theme_weights
-from boardtrail.plans.dataset import Dataset
+from boardtrail.plans.dataset import open_dataset
 from boardtrail.queries.outputs import stored
 from boardtrail.queries.skills import skill_demand_weekly
 from boardtrail.reports import sketches
@@ -16,36 +16,36 @@ from boardtrail.reports import sketches
 
 def approx_distinct_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct postings per day, per week and overall, from one stored sketch per day."""
-    daily = sketches.daily_sketches(Dataset(spark, data_dir).jobs())
+    daily = sketches.daily_sketches(open_dataset(spark, data_dir).jobs())
     return sketches.distinct_postings(stored(daily, "daily_sketches"))
 
 
 def approx_posting_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate daily percentiles of how long ago the listed postings were published."""
-    return sketches.age_percentiles(Dataset(spark, data_dir).sightings("first_published"))
+    return sketches.age_percentiles(open_dataset(spark, data_dir).sightings("first_published"))
 
 
 def approx_frequent_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles that fill the boards most, with approximate counts of posting-days."""
-    return sketches.frequent_titles(Dataset(spark, data_dir).jobs("title"))
+    return sketches.frequent_titles(open_dataset(spark, data_dir).jobs("title"))
 
 
 def role_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A role family for every posting, learnt from the hand labels."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     postings = data.postings("absolute_url", "title", "departments", "content_text")
     return classify_roles(postings, data.table("role_labels"))
 
 
 def early_closure_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each posting is gone within two weeks, judged from its first sighting."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return predict_early_closure(data.lifecycle, data.snapshots)
 
 
 def salary_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated pay in euros for every posting, learnt from those that state it."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return estimate_salaries(data.postings("title", "departments", "location", "employment", "content_text"))
 
 
@@ -56,10 +56,10 @@ def skill_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def requirement_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Themes in the duties and requirements of data-role postings, and their weight week by week."""
-    return theme_weights(Dataset(spark, data_dir).postings("title", "first_seen", "last_seen", "content_text"))
+    return theme_weights(open_dataset(spark, data_dir).postings("title", "first_seen", "last_seen", "content_text"))
 
 
 def emerging_skill_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terms that postings use like skills and the catalogue lacks, with how fast each is spreading."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return propose_terms(data.postings("first_seen", "content_text"), data.catalog)

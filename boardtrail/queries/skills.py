@@ -5,19 +5,19 @@ from pyspark.sql import functions as F
 
 from boardtrail.operators.postings import data_roles
 from boardtrail.operators.skills import tag_skills, with_skill_names
-from boardtrail.plans.dataset import Dataset
+from boardtrail.plans.dataset import Dataset, open_dataset
 from boardtrail.reports import edits, similarity, skills
 
 
 def posting_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting with each catalogued skill that its text mentions."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return with_skill_names(_baskets(data).select("job_id", F.explode("skill_ids").alias("skill_id")), data.catalog)
 
 
 def skill_demand_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week, the share of each data role's postings that mention each skill."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     uses = skills.weekly_uses(data.jobs("content_hash"))
     return skills.weekly_demand(data.with_text(uses), data.catalog)
 
@@ -29,36 +29,36 @@ def rising_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skill_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which skills are asked for together, and how much more often than by chance."""
-    return skills.skill_pairs(_baskets(Dataset(spark, data_dir)))
+    return skills.skill_pairs(_baskets(open_dataset(spark, data_dir)))
 
 
 def skill_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of skills that data-role postings often ask for together."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return skills.skill_bundles(_baskets(data, data_roles(data.postings("title", "content_text"))))
 
 
 def skill_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each skill is added to a live posting or struck out."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return edits.skill_changes(data.edits, data.catalog)
 
 
 def skill_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand rolled up the catalogue's tree, counting a posting once per group."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return skills.tree_rollup(_baskets(data), data.catalog)
 
 
 def company_stacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five skills that each company asks for most."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return skills.company_stacks(_baskets(data), data.catalog)
 
 
 def similar_open_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each open data role, five at other companies that ask for similar skills."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     open_roles = data_roles(data.postings("title", "is_closed", "content_text")).where("NOT is_closed")
     return similarity.similar_postings(_baskets(data, open_roles))
 

@@ -44,6 +44,26 @@ def closure_evidence(spans: DataFrame, snapshots: DataFrame, run_log: DataFrame,
     return joined.where("closed_on IS NOT NULL").select(*postings.columns, *evidence.columns[1:])
 
 
+def reopen_rates(events: DataFrame) -> DataFrame:
+    """Per board of some ``listing_events``, how many closures were taken back, and after how many days.
+
+    A board with a high rate drops postings from its answers by accident, so its recent closures deserve doubt.
+    """
+    is_reopening = F.col("event") == "reopened"
+    gap = F.when(is_reopening, F.col("days_since_previous"))
+    boards = (
+        events.where("event != 'opened'")
+        .groupBy("company_slug")
+        .agg(
+            F.count_if(~is_reopening).alias("closures"),
+            F.count_if(is_reopening).alias("reopened"),
+            F.median(gap).alias("median_gap_days"),
+            F.max(gap).alias("max_gap_days"),
+        )
+    )
+    return boards.withColumn("reopen_rate", F.col("reopened") / F.col("closures"))
+
+
 def stale_postings(lifecycle: DataFrame, snapshots: DataFrame, run_log: DataFrame, min_days: int = 3) -> DataFrame:
     """Open postings unseen for ``min_days`` by the archive's last date, and whether their board is failing."""
     unseen = lifecycle.withColumn("days_unseen", days_between("last_seen", overall(snapshots, F.max("dt"))))

@@ -20,6 +20,7 @@ BOARD_ANSWER = f"struct<jobs array<struct<id bigint, {JOB_ATTRIBUTES}>>>"
 
 # Records as they are archived.
 SNAPSHOT = f"run_id string, company string, extracted_at string, data {BOARD_ANSWER}"
+LANDED_SNAPSHOT = f"{SNAPSHOT}, dt date, landed_at timestamp"
 LOG_LINE = (
     "run_id string, extracted_at string, logged_at string, slug string, status string, job_count bigint, error string"
 )

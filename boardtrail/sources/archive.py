@@ -23,7 +23,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from boardtrail import schemas
 from boardtrail.functions.documents import parse_object
-from boardtrail.operators.relational import union_drifting, where_once
+from boardtrail.operators.relational import where_once
 from boardtrail.session import materialize, small_frame, with_defaults
 from boardtrail.sources import folders, raw_files
 from boardtrail.sources.files import Folder, path_matches
@@ -31,7 +31,7 @@ from boardtrail.sources.files import Folder, path_matches
 # A gzip file is read by one task, so Spark starts a new one after this many snapshots.
 SNAPSHOTS_PER_FILE = 20_000
 
-_SNAPSHOT_COLUMNS = ("run_id", "company", "extracted_at", "data", "dt")
+_SNAPSHOT_COLUMNS = ("run_id", "company", "extracted_at", "data", "dt", "landed_at")
 _LOG_COLUMNS = ("run_id", "extracted_at", "logged_at", "slug", "status", "job_count", "error")
 _PACKED_SCHEMA = f"{schemas.SNAPSHOT}, misfit string"
 _PACKED_OPTIONS = {"pathGlobFilter": "*.json.gz", "columnNameOfCorruptRecord": "misfit"}
@@ -41,7 +41,7 @@ _LOG_OPTIONS = {"pathGlobFilter": "*.jsonl", "recursiveFileLookup": "true", "lin
 
 @dataclass(frozen=True)
 class ArchiveBatch:
-    """What an archive held at one moment: sound snapshots, sound log lines, and any damaged files and lines."""
+    """What an archive held at one moment. ``damaged`` lists ``path`` and ``line``, which is empty for a whole file."""
 
     snapshots: DataFrame
     raw_log: DataFrame
@@ -96,17 +96,17 @@ class Archive:
         if self._days("extracted", since):
             singles = materialize(self.snapshot_files(since))
             snapshots = snapshots.union(_sound(singles, *_SNAPSHOT_COLUMNS))
-            damaged = union_drifting(damaged, singles.where("is_damaged").select("path"))
+            damaged = damaged.union(singles.where("is_damaged").select("path", F.lit("")))
         return ArchiveBatch(snapshots, _sound(lines, *_LOG_COLUMNS), damaged)
 
     def snapshots(self, since: date | None = None) -> DataFrame:
-        """The sound snapshots of both layouts."""
+        """The sound snapshots of both layouts. ``landed_at`` is when their file was written."""
         return self.batch(since).snapshots
 
     def snapshot_files(self, since: date | None = None) -> DataFrame:
         """Every single-snapshot file, damaged ones flagged."""
         days = Folder(self.spark, self.root, lambda: self._days("extracted", since))
-        return raw_files.typed_snapshots(raw_files.snapshot_documents(days.contents(raw_files.SNAPSHOT_FILE)))
+        return _singles(days.contents(raw_files.SNAPSHOT_FILE))
 
     def raw_log(self) -> DataFrame:
         """The sound lines of the run logs."""
@@ -127,16 +127,15 @@ class Archive:
         return raw_files.parse_manifests(runs.contents(raw_files.MANIFEST_FILE))
 
     def stream_snapshots(self, files_per_batch: int | None = None) -> DataFrame:
-        """Sound snapshots of any date as their files arrive. ``landed_at`` is when a file was written."""
-        landed_at = F.col("_metadata.file_modification_time").alias("landed_at")
+        """Sound snapshots of any date as their files arrive."""
         reader = self._stream(files_per_batch).schema(_PACKED_SCHEMA).options(**_PACKED_OPTIONS)
         dt = F.regexp_extract("_metadata.file_path", "/dt=([^/]*)/[^/]*$", 1).try_cast("date")
-        packed = _mend(reader.json(f"{self._packed}/dt=*").withColumn("dt", dt)).select(*_SNAPSHOT_COLUMNS, landed_at)
+        packed = _unpacked(reader.json(f"{self._packed}/dt=*").withColumn("dt", dt))
 
         reader = self._stream(files_per_batch).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
         files = reader.load(f"{self.root}/extracted/dt=*", pathGlobFilter="*.json.gz")
-        documents = raw_files.snapshot_documents(files.select(self._relative_path(), "content", landed_at))
-        return packed.union(_sound(raw_files.typed_snapshots(documents), *packed.columns))
+        contents = files.select(self._relative_path(), "content", F.col("modificationTime").alias("modified_at"))
+        return packed.union(_sound(_singles(contents), *_SNAPSHOT_COLUMNS))
 
     def stream_log(self, files_per_batch: int | None = None) -> DataFrame:
         """Sound log lines as their files arrive. A file is read once, so it must be complete when it appears."""
@@ -145,7 +144,7 @@ class Archive:
 
     def add_snapshots(self, snapshots: DataFrame) -> None:
         """Archive snapshots beside those of other runs. None is visible until Spark commits its whole file."""
-        writer = snapshots.select(*_SNAPSHOT_COLUMNS).write.partitionBy("dt")
+        writer = snapshots.select("run_id", "company", "extracted_at", "data", "dt").write.partitionBy("dt")
         writer.option("maxRecordsPerFile", SNAPSHOTS_PER_FILE).json(self._packed, mode="append", compression="gzip")
 
     def add_log(self, lines: DataFrame) -> None:
@@ -180,9 +179,9 @@ class Archive:
     def _packed_snapshots(self, since: date | None) -> DataFrame:
         paths = [f"{self.root}/{day}" for day in self._days("extracted/packed", since)]
         if not paths:
-            return small_frame(self.spark, [], f"{schemas.SNAPSHOT}, dt date")
+            return small_frame(self.spark, [], schemas.LANDED_SNAPSHOT)
         reader = self.spark.read.schema(f"{_PACKED_SCHEMA}, dt date").options(basePath=self._packed, **_PACKED_OPTIONS)
-        return _mend(reader.json(paths)).select(*_SNAPSHOT_COLUMNS)
+        return _unpacked(reader.json(paths))
 
     def _run_texts(self, pattern: str, column: str, options: dict[str, str]) -> DataFrame:
         if not folders.exists(self.spark, self._runs):
@@ -204,10 +203,16 @@ class Archive:
         return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def _mend(packed: DataFrame) -> DataFrame:
-    """Read again, field by field, the few records in which the fast reader met a value of the wrong type."""
-    reread = raw_files.typed_answer(parse_object("misfit"))
-    return packed.withColumn("data", F.when(F.col("misfit").isNull(), F.col("data")).otherwise(reread))
+def _unpacked(packed: DataFrame) -> DataFrame:
+    """The few records in which the fast reader met a value of the wrong type are read again, field by field."""
+    data = F.when(F.isnull("misfit"), F.col("data")).otherwise(raw_files.typed_answer(parse_object("misfit")))
+    landed_at = F.col("_metadata.file_modification_time")
+    return packed.withColumns({"data": data, "landed_at": landed_at}).select(*_SNAPSHOT_COLUMNS)
+
+
+def _singles(contents: DataFrame) -> DataFrame:
+    documents = raw_files.snapshot_documents(contents.withColumnRenamed("modified_at", "landed_at"))
+    return raw_files.typed_snapshots(documents)
 
 
 def _sound(records: DataFrame, *columns: str) -> DataFrame:

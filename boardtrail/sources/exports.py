@@ -8,7 +8,7 @@ from boardtrail.sources import folders
 ROW_GROUP_BYTES = 128 << 20
 
 EXPORTS = {
-    "board_snapshots": f"{schemas.SNAPSHOT}, dt date, landed_at timestamp",
+    "board_snapshots": schemas.LANDED_SNAPSHOT,
     "run_log": schemas.LOG_LINE,
     "run_manifests": schemas.MANIFEST,
     "company_lists": "list_id bigint, list_json string",

@@ -12,6 +12,7 @@ import posixpath
 import shutil
 import uuid
 from collections.abc import Iterator
+from datetime import datetime
 from typing import BinaryIO, NamedTuple
 
 from pyarrow import fs
@@ -48,13 +49,13 @@ class Store:
             for entry in self._files.get_file_info(fs.FileSelector(top.path, recursive=True)):
                 yield path + entry.path.removeprefix(top.path)
 
-    def read(self, path: str) -> bytes | None:
-        """A file's bytes, or None if it cannot be read."""
+    def read(self, path: str) -> tuple[bytes | None, datetime | None]:
+        """A file's bytes and when it was written, or None for both if it cannot be read."""
         try:
             with self._open(path) as stream:
-                return stream.read()
+                return stream.read(), self._files.get_file_info(self._locate(path)).mtime
         except OSError:
-            return None
+            return None, None
 
     def digest(self, path: str) -> Digest:
         """Checksum a file of any size."""

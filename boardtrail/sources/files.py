@@ -31,7 +31,7 @@ class FileSet(Protocol):
         """``path`` of each matching file. No content is read."""
 
     def contents(self, pattern: str) -> DataFrame:
-        """``path`` and ``content`` of each matching file; the content is null if it cannot be read."""
+        """``path``, ``content`` and ``modified_at`` of each matching file; no content if it cannot be read."""
 
     def digests(self, pattern: str) -> DataFrame:
         """``path``, ``md5`` and ``size_bytes`` of each matching file; null if it cannot be read."""
@@ -55,7 +55,8 @@ class Folder:
 
     def contents(self, pattern: str) -> DataFrame:
         paths = _spread(self.paths(pattern))
-        return self._visit(paths, "path string, content binary", lambda store, path: [(path, store.read(path))])
+        schema = "path string, content binary, modified_at timestamp"
+        return self._visit(paths, schema, lambda store, path: [(path, *store.read(path))])
 
     def digests(self, pattern: str) -> DataFrame:
         paths = _spread(self.paths(pattern))
@@ -90,7 +91,7 @@ class Folder:
 
 @dataclass(frozen=True)
 class FileTable:
-    """Files held as rows of a unique ``path`` and its ``content``, null for a file that cannot be read."""
+    """Files held as rows of a unique ``path``, ``modified_at`` and ``content``, null if it cannot be read."""
 
     rows: DataFrame
 
@@ -98,7 +99,7 @@ class FileTable:
         return self.contents(pattern).select("path")
 
     def contents(self, pattern: str) -> DataFrame:
-        return self.rows.where(path_matches(pattern)).select("path", "content")
+        return self.rows.where(path_matches(pattern)).select("path", "content", "modified_at")
 
     def digests(self, pattern: str) -> DataFrame:
         return self.contents(pattern).select(

@@ -100,7 +100,9 @@ def test_drifting_files_load_and_damaged_ones_are_listed(archive, warehouse, tmp
 
     warehouse.refresh(archive)
     assert tuples(warehouse.postings.read(), "job_id", "is_closed") == [(1, True), (2, True), (5, False)]
-    damaged = [(f"{folder}/c.json.gz", None), (f"{folder}/d.json.gz", None), ("runs/3.jsonl", line[:5])]
+    damaged = [(f"{folder}/c.json.gz", ""), (f"{folder}/d.json.gz", ""), ("runs/3.jsonl", line[:5])]
+    assert tuples(warehouse.damaged_inputs.read()) == damaged
+    warehouse.refresh(archive)
     assert tuples(warehouse.damaged_inputs.read()) == damaged
 
 
