@@ -62,7 +62,7 @@ def _extract(spark: SparkSession, args: Namespace) -> bool:
 
 def _sync(spark: SparkSession, args: Namespace) -> bool:
     """Copy new files and changed manifests to the replica."""
-    return sync(Archive(spark, args.archive).files(), _replica(spark, args)).succeeded
+    return sync(Archive(spark, args.archive).existing().files(), _replica(spark, args)).succeeded
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> bool:
@@ -90,7 +90,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> bool:
 
 def _compact(spark: SparkSession, args: Namespace) -> bool:
     """Compact single-snapshot files into a table by date."""
-    compact(Archive(spark, args.archive).files(), args.target).orderBy("dt").show()
+    compact(Archive(spark, args.archive).existing().files(), args.target).orderBy("dt").show()
     return True
 
 

@@ -27,6 +27,7 @@ from boardtrail.operators.relational import where_once
 from boardtrail.session import materialize, small_frame, with_defaults
 from boardtrail.sources import folders, raw_files
 from boardtrail.sources.files import Folder, path_matches
+from boardtrail.sources.tables import own_attempt
 
 # A gzip file is read by one task, so Spark starts a new one after this many snapshots.
 SNAPSHOTS_PER_FILE = 20_000
@@ -80,6 +81,12 @@ class Archive:
         self._packed = f"{root}/extracted/packed"
         self._runs = f"{root}/runs"
 
+    def existing(self) -> Archive:
+        """This archive, if its folder is there. A mistyped path must not pass for an archive without files."""
+        if not folders.exists(self.spark, self.root):
+            raise FileNotFoundError(f"There is no archive at {self.root}")
+        return self
+
     def files(self) -> Folder:
         """All of the archive's files, listed by one task per date."""
         return Folder(self.spark, self.root, self._branches)
@@ -90,7 +97,7 @@ class Archive:
         The log is listed first. Runs write snapshots before log lines, so every line in the batch has its
         snapshot in it too, and a run in progress cannot make a board look emptied.
         """
-        lines = self.log_lines()
+        lines = self.existing().log_lines()
         snapshots = self._packed_snapshots(since)
         damaged = lines.where("is_damaged").select("path", "line")
         if self._days("extracted", since):
@@ -145,7 +152,8 @@ class Archive:
     def add_snapshots(self, snapshots: DataFrame) -> None:
         """Archive snapshots beside those of other runs. None is visible until Spark commits its whole file."""
         writer = snapshots.select("run_id", "company", "extracted_at", "data", "dt").write.partitionBy("dt")
-        writer.option("maxRecordsPerFile", SNAPSHOTS_PER_FILE).json(self._packed, mode="append", compression="gzip")
+        writer = writer.options(maxRecordsPerFile=SNAPSHOTS_PER_FILE, **own_attempt())
+        writer.json(self._packed, mode="append", compression="gzip")
 
     def add_log(self, lines: DataFrame) -> None:
         """Add log lines. Call this only after their snapshots are archived: a line vouches for its snapshot."""

@@ -5,6 +5,7 @@ Parquet has no transactions, so a table must have one writer at a time.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -66,7 +67,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` in new files."""
-        self._write(rows, "append")
+        self._write(rows, "append", **own_attempt())
 
     def unseen(self, rows: DataFrame, keys: Sequence[str], dates: Sequence[date] | None = None) -> DataFrame:
         """The ``rows`` whose non-null key is not stored. ``dates`` limits where such keys are looked for."""
@@ -93,6 +94,14 @@ class Table:
         rows.write.options(**options).parquet(self.path, mode=mode, partitionBy=self.by_date)
 
 
+def own_attempt() -> dict[str, str]:
+    """Write options for an append that must not pick up what a killed one left behind.
+
+    Hadoop's committer publishes all finished tasks in the folder of its attempt number, by default always 0.
+    """
+    return {"mapreduce.job.application.attempt.id": str(secrets.randbits(30) + 1)}
+
+
 def distinct_dates(rows: DataFrame, column: str) -> list[date]:
     """The dates that occur in a column, as local values. The calendar bounds their number."""
     return rows.agg(F.sort_array(F.collect_set(column))).first()[0]

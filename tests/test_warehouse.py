@@ -146,3 +146,10 @@ def test_a_quarantine_lets_a_gated_build_of_dirty_data_pass(spark, archive, ware
     assert tuples(warehouse.postings.read().where("job_id = 3"), "title") == [("Last",)]
     reasons = tuples(spark.read.parquet(f"{warehouse.root}/quarantine/sightings"), "reason")
     assert reasons == [("missing content",), ("missing job_id",), ("repeated",)]
+
+
+def test_a_mistyped_archive_path_leaves_the_warehouse_alone(spark, warehouse, tmp_path):
+    before = warehouse.row_counts()
+    with pytest.raises(FileNotFoundError):
+        warehouse.refresh(Archive(spark, str(tmp_path / "mistyped")))
+    assert warehouse.row_counts() == before
