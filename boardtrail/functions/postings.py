@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from boardtrail.functions.binding import let
-from boardtrail.functions.strings import WHITE_SPACE, ascii_lower, collapse_white_space, trim_spaces
+from boardtrail.functions.strings import WHITE_SPACE, ascii_lower, collapse_white_space, replace_each, trim_spaces
 
 # Title phrases that mark a data role. The first one that a title contains decides.
 DATA_ROLES = {"analytics engineer": "analytics_engineering", "data engineer": "data_engineering"}
@@ -20,8 +20,17 @@ def split_locations(packed: Column | str) -> Column:
 
 
 def normalized_body(content: Column | str) -> Column:
-    """A raw body as it enters the hash: trimmed, on one line, and empty if it is null."""
-    return F.coalesce(collapse_white_space(trim_spaces(content)), F.lit(""))
+    """A raw body as it enters the hash: trimmed, each run of white space one space, and empty if it is null.
+
+    This runs over every byte of the archive. Most bodies have nothing but lone line breaks to change, and are
+    spared the regular expression.
+    """
+
+    def collapsed(line: Column) -> Column:
+        is_untidy = line.contains("  ") | line.contains("\t") | line.contains("\r") | line.contains("\f")
+        return F.when(is_untidy, collapse_white_space(line)).otherwise(line)
+
+    return F.coalesce(let(replace_each(trim_spaces(content), {"\n": " "}), collapsed), F.lit(""))
 
 
 @cache

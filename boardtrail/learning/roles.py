@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardtrail.learning.features import Examples, emphasized, items, words
-from boardtrail.operators.relational import salted_join
+from boardtrail.operators.relational import splittable_join
 
 MAX_FAMILIES = 1_000
 
@@ -22,7 +22,7 @@ def classify_roles(postings: DataFrame, labels: DataFrame) -> DataFrame:
 
     Beside the title it reads departments and text, which carry the postings with vague or foreign titles.
     """
-    labelled = salted_join(postings, agreed_labels(labels), ["absolute_url"], spread_by="job_id", copies=1)
+    labelled = splittable_join(postings, agreed_labels(labels), ["absolute_url"])
     headline = emphasized(F.concat(words("title", "title"), items("department", "departments")), times=3)
     examples = Examples.of(labelled, "label", headline, words("text", "content_text"))
     families = sorted(row.label for row in examples.training.select("label").distinct().take(MAX_FAMILIES + 1))

@@ -10,7 +10,7 @@ from typing import ClassVar, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boardtrail.operators.relational import union_drifting
+from boardtrail.operators.relational import splittable_join, union_drifting
 
 Tables = Mapping[str, DataFrame]
 
@@ -131,8 +131,7 @@ class Relationship(Check):
         return self._labelled(self._orphans(counted, tables), weight=F.col("count"))
 
     def _orphans(self, rows: DataFrame, tables: Tables) -> DataFrame:
-        keys = list(self.columns)
-        return self._keyed(rows).join(tables[self.parent].select(keys), keys, "left_anti")
+        return splittable_join(self._keyed(rows), tables[self.parent].select(*self.columns), self.columns, "left_anti")
 
 
 def run_checks(checks: Sequence[Check], tables: Tables) -> list[CheckResult]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from boardtrail.functions.instants import days_between
 from boardtrail.functions.postings import job_role
-from boardtrail.operators.relational import first_per_key, salted_join
+from boardtrail.operators.relational import first_per_key, splittable_join
 
 
 def newest_first() -> list[Column]:
@@ -30,7 +30,7 @@ def attach_content(rows: DataFrame, contents: DataFrame) -> DataFrame:
 
     Bodies are far larger than their files suggest, so they are never broadcast or replicated.
     """
-    return salted_join(rows, contents.hint("merge"), ["content_hash"], spread_by="content_hash", copies=1)
+    return splittable_join(rows, contents.hint("merge"), ["content_hash"])
 
 
 def build_postings(sightings: DataFrame, lifecycle: DataFrame, texts: DataFrame) -> DataFrame:

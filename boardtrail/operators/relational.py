@@ -29,18 +29,25 @@ def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Column]
 def salted_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "left", copies: int = 8
 ) -> DataFrame:
-    """Inner or left join of many ``facts`` to a ``lookup``, dealing each key's facts out to ``copies`` tasks.
+    """Join many ``facts`` to a narrow ``lookup``, dealing each key's facts out to ``copies`` tasks.
 
-    The salt comes from the column ``spread_by``, so a retried task deals the same way. It also gives both
-    sides a shuffle of their own. Adaptive execution needs that to split a partition that is still too
-    large, which it cannot do when a side comes straight from an aggregation on the join key; a lookup
-    too heavy to replicate gets this benefit alone with ``copies=1``.
+    The salt comes from the column ``spread_by``, so a retried task deals the same way. Right and full joins
+    would repeat the lookup's rows and are not supported.
     """
     dealt = facts.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(copies)))
     replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
     return dealt.join(replicated, [*on, "_salt"], how).drop("_salt")
 
 
+def splittable_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join to a ``lookup`` too heavy to replicate, in a shape whose hot keys adaptive execution can split.
+
+    It cannot split a join that has a side straight from an aggregation on the join key. A salt of a single
+    value makes the key another one, and so gives both sides a shuffle of their own.
+    """
+    return salted_join(facts, lookup, on, spread_by=on[0], how=how, copies=1)
+
+
 def join_nearest_day(
     facts: DataFrame, calendar: DataFrame, keys: Sequence[str], day: str, calendar_day: str, after: bool
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from boardtrail.functions.documents import field, json_type
 from boardtrail.functions.instants import days_between, utc_date
 from boardtrail.functions.postings import content_hash
 from boardtrail.functions.runs import was_read
-from boardtrail.operators.relational import overall
+from boardtrail.operators.relational import overall, salted_join
 from boardtrail.operators.staging import HASHED_FIELDS, job_count
 from boardtrail.session import checkpoint
 
@@ -38,7 +38,7 @@ def missed_snapshots(snapshots: DataFrame) -> DataFrame:
     )
     missed = judged.where("is_missed").distinct().withColumn("job_id", F.explode_outer("job_ids"))
     return (
-        missed.join(lost, "job_id", "left")
+        salted_join(missed, lost, ["job_id"], spread_by="run_id")
         .groupBy(*_SNAPSHOT_KEY, "dt", days_between("dt", "landed_on").alias("days_late"), "sightings")
         .agg(F.count("is_lost").alias("lost_postings"))
     )

@@ -11,7 +11,7 @@ from boardtrail.functions.runs import has_failed, is_whole
 from boardtrail.operators.graphs import follow_to_roots
 from boardtrail.operators.lifecycle import build_lifecycle, successful_reads
 from boardtrail.operators.postings import attach_lifecycle, latest_sightings
-from boardtrail.operators.relational import join_nearest_day, overall
+from boardtrail.operators.relational import join_nearest_day, overall, splittable_join
 from boardtrail.session import checkpoint, materialize
 
 
@@ -23,11 +23,9 @@ def closure_evidence(spans: DataFrame, snapshots: DataFrame, run_log: DataFrame,
     """
     archived = snapshots.selectExpr("run_id", "company AS company_slug", "1 AS archived").distinct()
     whole = manifests.where(is_whole()).selectExpr("run_id", "1 AS whole").distinct()
+    reads = successful_reads(run_log).distinct().join(archived, ["run_id", "company_slug"], "left")
     read_days = (
-        successful_reads(run_log)
-        .distinct()
-        .join(archived, ["run_id", "company_slug"], "left")
-        .join(whole, "run_id", "left")
+        splittable_join(reads, whole, ["run_id"])
         .groupBy("company_slug", "read_on")
         .agg(F.max("archived").alias("archived"), F.max("whole").alias("whole"))
     )

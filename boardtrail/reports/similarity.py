@@ -21,26 +21,28 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boardtrail.operators.relational import salted_join, top_per_key
+from boardtrail.operators.relational import salted_join, splittable_join, top_per_key
 from boardtrail.operators.sets import BLOCK_SETS, blocks, incidence_matrix
 from boardtrail.session import materialize
 
-_MATCH = "profile array<bigint>, job_id bigint, company_slug string, similarity double"
+_MATCH = "profile_id bigint, job_id bigint, company_slug string, similarity double"
 
 
 def similar_postings(baskets: DataFrame, top: int = 5, orders: int = 8, block_size: int = BLOCK_SETS) -> DataFrame:
     """Up to ``top`` ranked matches, with exact similarity, per ``job_id``, ``company_slug`` and ``skill_ids``."""
     baskets = materialize(baskets.select("job_id", "company_slug", "skill_ids").where(F.size("skill_ids") > 0))
     members = baskets.withColumnRenamed("skill_ids", "profile")
-    profiles = materialize(_shortlists(members, "profile", F.asc("job_id"), top))
+    # A profile goes by its smallest job id, which sorts and shuffles far more cheaply than its skills.
+    smallest_id = F.col("offers")[0]["job_id"]
+    profiles = materialize(_shortlists(members, "profile", F.asc("job_id"), top).withColumn("profile_id", smallest_id))
 
     neighbours = _among_neighbours(profiles, top, orders, block_size)
     candidates = neighbours.unionByName(_sharing_a_skill(profiles, baskets, top))
-    gathered = candidates.repartition("profile").distinct()
-    shortlists = _shortlists(gathered, "profile", F.desc("similarity"), top).withColumnRenamed("profile", "skill_ids")
+    found = _shortlists(candidates.repartition("profile_id").distinct(), "profile_id", F.desc("similarity"), top)
+    shortlists = found.join(profiles.selectExpr("profile_id", "profile AS skill_ids"), "profile_id")
 
     elsewhere = F.filter("offers", lambda offer: offer["company_slug"] != F.col("company_slug"))
-    asked = salted_join(baskets, shortlists, ["skill_ids"], spread_by="job_id", how="inner", copies=1)
+    asked = splittable_join(baskets, shortlists, ["skill_ids"], "inner")
     return asked.select("job_id", F.posexplode(F.slice(elsewhere, 1, top)).alias("place", "offer")).selectExpr(
         "job_id", "place + 1 AS match_rank", "offer.job_id AS similar_job_id", "offer.similarity"
     )
@@ -60,17 +62,17 @@ def _among_neighbours(profiles: DataFrame, top: int, orders: int, block_size: in
     copies = profiles.withColumn("seed", F.explode(F.lit(list(range(orders))))).withColumn("signature", signature)
     ordered = copies.repartitionByRange("seed", "signature").sortWithinPartitions("seed", "signature")
     search = partial(_search_blocks, top=top, size=block_size)
-    return ordered.select("seed", "profile", "offers").mapInArrow(search, _MATCH)
+    return ordered.select("seed", "profile_id", "profile", "offers").mapInArrow(search, _MATCH)
 
 
 def _sharing_a_skill(profiles: DataFrame, baskets: DataFrame, top: int) -> DataFrame:
     mentions = baskets.withColumn("skill_id", F.explode("skill_ids"))
     by_skill = _shortlists(mentions, "skill_id", F.size("skill_ids").asc(), top)
-    asking = profiles.select("profile", F.explode("profile").alias("skill_id"))
-    joined = salted_join(asking, by_skill, ["skill_id"], spread_by="profile", how="inner")
-    met = joined.select("profile", F.inline("offers"))
+    asking = profiles.select("profile_id", "profile", F.explode("profile").alias("skill_id"))
+    joined = salted_join(asking, by_skill, ["skill_id"], spread_by="profile_id", how="inner")
+    met = joined.select("profile_id", "profile", F.inline("offers"))
     similarity = F.size(F.array_intersect("profile", "skill_ids")) / F.size(F.array_union("profile", "skill_ids"))
-    return met.select("profile", "job_id", "company_slug", similarity.alias("similarity"))
+    return met.select("profile_id", "job_id", "company_slug", similarity.alias("similarity"))
 
 
 def _search_blocks(batches: Iterator[pa.RecordBatch], top: int, size: int) -> Iterator[pa.RecordBatch]:
@@ -95,13 +97,14 @@ def _best_offers(block: pa.RecordBatch, top: int) -> pa.RecordBatch:
     dominant = np.sort(companies[best], axis=1)[:, best.shape[1] // 2]
     best_of_others = _largest(np.where(companies == dominant[:, None], 0, similarity), top)
 
-    chosen = np.hstack([best, best_of_others])
-    rows, places = np.nonzero(np.take_along_axis(similarity, chosen, axis=1))
+    chosen = np.sort(np.hstack([best, best_of_others]), axis=1)
+    is_distinct = np.diff(chosen, axis=1, prepend=-1) > 0
+    rows, places = np.nonzero(is_distinct & (np.take_along_axis(similarity, chosen, axis=1) > 0))
     columns = chosen[rows, places]
     matches = offers.take(columns)
     return pa.record_batch(
         {
-            "profile": block["profile"].take(rows),
+            "profile_id": block["profile_id"].take(rows),
             "job_id": matches.field("job_id"),
             "company_slug": matches.field("company_slug"),
             "similarity": similarity[rows, columns],

@@ -112,6 +112,7 @@ def test_hash_ignores_noise(spark):
         {"location": "Riga|Oslo"},
         {"departments": ("BI", None, "Data")},
         {"offices": None},
+        *({"content": f"a{blank}b"} for blank in ("\n", "\t", "\r", "\f", "  ", "\n\n")),
         {"content": "\u00a0 a\n\t b "},
         {"id": 2, "updated_at": "2025-03-04T00:00:00Z", "company_name": "x", "employment": "y", "language": "z"},
     ]
@@ -124,6 +125,7 @@ def test_hash_sees_every_real_edit(spark):
         {},
         {"title": "Data Engineer "},
         {"content": "a B"},
+        {"content": "a\vb"},
         {"content": "a b\n"},
         {"location": "Oslo; Riga; Oslo"},
         {"offices": ("Oslo",)},
