@@ -9,14 +9,14 @@ from boardtrail.sources.archive import Archive
 from boardtrail.sources.exports import EXPORTS
 from boardtrail.sources.files import FileSet
 from boardtrail.sources.raw_files import SNAPSHOT_FILE, snapshot_documents
-from boardtrail.sources.tables import Table
+from boardtrail.sources.tables import Table, distinct_dates
 
 
 def compact(files: FileSet, target: str) -> DataFrame:
     """Store each sound snapshot file's JSON text in ``target/snapshots`` and list the rest in ``target/damaged``.
 
-    Dates are replaced whole, so compacting again changes nothing. The original files stay as they are.
-    Returns, per date, what the two tables hold afterwards.
+    Only paths that are not stored yet are added. Compacting again therefore changes nothing, and loses nothing
+    if the originals, which this job leaves alone, have been expired since. Returns what each date now holds.
     """
     documents = snapshot_documents(files.contents(SNAPSHOT_FILE))
     spark = documents.sparkSession
@@ -28,7 +28,7 @@ def compact(files: FileSet, target: str) -> DataFrame:
     opened = materialize(documents.withColumns({"sightings": sightings, "is_sound": is_sound}).drop("document"))
     concurrently(
         spark,
-        lambda: snapshots.replace_dates(opened.where("is_sound")),
+        lambda: snapshots.append_new_keys(opened.where("is_sound"), ["path"], distinct_dates(opened, "dt")),
         lambda: damaged.replace(opened.where("NOT is_sound")),
     )
 

@@ -11,6 +11,7 @@ import pytest
 from boardtrail.queries import predictions
 from boardtrail.queries.skills import similar_open_roles
 from boardtrail.reports.similarity import similar_postings
+from boardtrail.reports.sketches import daily_sketches, distinct_postings, frequent_titles
 from tests.support import records, stated, tuples
 
 
@@ -54,6 +55,15 @@ def test_frequent_titles(spark, data_dir):
         assert exact[title] >= 0.005 * total and abs(estimate - exact[title]) <= 0.0025 * total
 
 
+def test_sketches_hold_their_bounds_far_beyond_their_capacity(spark):
+    # Of 400,000 postings, 1 percent share one title and 0.4 percent another. All other titles are unique.
+    title = "CASE WHEN id % 100 = 0 THEN 'Common' WHEN id % 250 = 1 THEN 'Rare' ELSE string(id) END AS title"
+    sightings = spark.range(400_000).selectExpr("id AS job_id", "DATE '2025-03-03' + int(id % 2) AS dt", title)
+    assert tuples(frequent_titles(sightings)) == [("common", pytest.approx(4_000, abs=1_000))]
+    estimates = dict(tuples(distinct_postings(daily_sketches(sightings)), "grain", "postings_estimate"))
+    assert estimates == pytest.approx({"day": 200_000, "week": 400_000, "all": 400_000}, rel=0.05)
+
+
 def share_of_best(matches, baskets: dict[int, tuple[str, set]]) -> float:
     """Check each match, and return the found share of the similarity that comparing all pairs would give."""
     ids, skills = list(baskets), sorted(set().union(*(items for _, items in baskets.values())))

@@ -8,8 +8,9 @@ from boardtrail.plans.compaction import compact
 from boardtrail.queries.archive import compact_archive, schema_drift_report
 from boardtrail.sources import raw_files
 from boardtrail.sources.archive import Archive
+from boardtrail.sources.files import FileTable
 from tests import spool
-from tests.support import assert_same_rows, records, tuples, write_files
+from tests.support import assert_same_rows, day, frame, records, snapshot, snapshot_file, tuples, write_files
 
 JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", dict: "object", list: "array"}
 
@@ -41,6 +42,13 @@ def test_compaction_keeps_every_text_unchanged_however_often_it_runs(spark, arch
     assert sorted(tuples(spark.read.parquet(f"{tmp_path}/snapshots"), "path", "json")) == sorted(sound)
 
 
+def test_a_late_file_does_not_displace_those_compacted_before(spark, tmp_path):
+    for name in ("early", "late"):
+        file = {"path": f"extracted/dt={day(1)}/{name}.json.gz", "content": snapshot_file(snapshot(1, name, []))}
+        report = compact(FileTable(frame(spark, "spool_files", [file])), str(tmp_path))
+    assert tuples(report, "dt", "snapshots") == [(day(1), 2)]
+
+
 def test_compaction_report(spark, data_dir):
     days = defaultdict(lambda: Counter(snapshots=0, json_bytes=0, sightings=0, damaged_files=0))
     for file in spool.snapshots(data_dir):
