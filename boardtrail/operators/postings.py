@@ -16,7 +16,7 @@ def newest_first() -> list[Column]:
 def latest_sightings(sightings: DataFrame) -> DataFrame:
     """Per job id, its latest row under the smallest board that ever listed it. Takes raw or staged rows."""
     identified = sightings.where(F.col("job_id").isNotNull())
-    return first_per_key(identified, ["job_id"], [F.asc("company_slug"), *newest_first()])
+    return first_per_key(identified, ["job_id"], [F.asc_nulls_last("company_slug"), *newest_first()])
 
 
 def attach_lifecycle(latest: DataFrame, lifecycle: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Named queries over a folder of raw Parquet tables. Each is a function of ``(spark, data_dir)``.
 
-If a warehouse has been built in that folder, the reports read its tables instead of deriving them again.
-Those that write tables or files put them in a new folder under ``spark.checkpoint.dir`` and return what
-they read back. To choose the location, call the job behind the query.
+If a warehouse has been built in that folder, reports read its tables instead of deriving them again.
+
+A query that writes tables or files puts them in a new folder under ``spark.checkpoint.dir`` and returns what
+it reads back. To choose the location, call the job behind the query.
 """

@@ -1,8 +1,8 @@
 -- uses: list_entries
 -- What each of the three attempts would log for each verified board.
 WITH answers AS (
-    SELECT list_id, slug, attempt, if(status_code = 200 AND elapsed_ms <= 10000 AND json_valid(body), body,
-        NULL) AS answer
+    SELECT list_id, slug, attempt,
+        if(status_code = 200 AND elapsed_ms <= 10000 AND json_valid(body), body, NULL) AS answer
     FROM (SELECT DISTINCT list_id, slug, unnest([1, 2, 3]) AS attempt FROM list_entries WHERE flag = 'true')
     LEFT JOIN board_responses USING (list_id, slug, attempt)
 ), counted AS (

@@ -1,7 +1,8 @@
 -- uses: raw_jobs, dated_log
 SELECT job_id, company_slug, first_seen, last_seen,
-    EXISTS (FROM dated_log WHERE slug = company_slug AND was_read AND run_date > last_seen
-        AND run_date <= '2025-03-23') AS is_closed,
+    EXISTS (
+        FROM dated_log WHERE slug = company_slug AND was_read AND run_date > last_seen AND run_date <= '2025-03-23'
+    ) AS is_closed,
     title, absolute_url, location_name
 FROM (
     SELECT DISTINCT ON (job_id) *, min(dt) OVER (PARTITION BY job_id) AS first_seen,

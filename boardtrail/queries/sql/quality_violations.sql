@@ -11,8 +11,8 @@ WITH faults AS (
     FROM stage_run_log
     UNION ALL
     SELECT 'stage_job_snapshots', run_id, company_slug, job_id, [
-        if(count(*) OVER (PARTITION BY run_id, company_slug, job_id) > 1, ['unique', 'run_id,company_slug,job_id'],
-            NULL),
+        if(count(*) OVER (PARTITION BY run_id, company_slug, job_id) > 1,
+            ['unique', 'run_id,company_slug,job_id'], NULL),
         if(run_id IS NULL, ['not_null', 'run_id'], NULL),
         if(company_slug IS NULL, ['not_null', 'company_slug'], NULL),
         if(dt IS NULL, ['not_null', 'dt'], NULL),

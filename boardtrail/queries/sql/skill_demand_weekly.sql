@@ -7,8 +7,9 @@ WITH weekly AS (
 )
 SELECT week_start, job_role, skill_id, skill_name, count(*) AS postings, role_postings,
     count(*) / role_postings AS share
-FROM (SELECT *, count(*) OVER (PARTITION BY week_start, job_role) AS role_postings FROM weekly JOIN titles
-    USING (title))
+FROM (
+    SELECT *, count(*) OVER (PARTITION BY week_start, job_role) AS role_postings FROM weekly JOIN titles USING (title)
+)
 JOIN text_skills USING (content_hash)
 WHERE job_role IS NOT NULL
 GROUP BY week_start, job_role, skill_id, skill_name, role_postings

@@ -3,8 +3,8 @@
 -- Whatever is no letter or digit is put in brackets, so a term is delimited where it lies between two of them.
 SELECT DISTINCT content_hash, content_text, skill_id, skill_name
 FROM (
-    SELECT *, chr(2) || regexp_replace(lower(content_text), '[^\pL\p{Nd}]', chr(1) || '\0' || chr(2),
-        'g') || chr(1) AS marked
+    SELECT *,
+        chr(2) || regexp_replace(lower(content_text), '[^\pL\p{Nd}]', chr(1) || '\0' || chr(2), 'g') || chr(1) AS marked
     FROM job_content_text
 ) AS text
 JOIN (

@@ -25,6 +25,8 @@ DEFAULTS = {
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # One snapshot row can hold hundreds of bodies.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # A key written twice is valid JSON, and hand-edited lists do it. The last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
