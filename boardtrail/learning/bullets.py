@@ -1,14 +1,48 @@
-"""The bullet points in which a posting describes the work and what it takes."""
+"""The bullet points in which a posting describes the work, and the phrases in them that mark data roles."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boardtrail.learning.features import VOCABULARY_SIZE
+
+# How many times as common among data roles as among other postings a distinctive word has to be.
+MIN_LIFT = 1.5
+# Hundreds of words are tested at once, and several would pass the usual score of 2 by chance.
+MIN_Z_SCORE = 3.5
+
 # Word stems by which a heading announces benefits, in English, German, French and Czech.
 BENEFIT_HEADINGS = ("offer", "benefit", "perks", "bieten", "vorteile", "avantages", "offrons", "nabízíme", "výhody")
 
 _BENEFITS = rf"(?imud)^(?!- )[^\n]{{0,60}}(?:{'|'.join(BENEFIT_HEADINGS)})[^\n]{{0,40}}(?:\n++- [^\n]*+)++"
+_WORD = r"\p{L}[\p{L}\p{Nd}+#-]*"
+_BREAK = "|"
 
 
 def work_bullets(text: Column | str) -> Column:
     """The bullets of a cleaned text, without their hyphens and without the lists of benefits."""
     return F.regexp_extract_all(F.regexp_replace(text, _BENEFITS, ""), F.lit(r"(?md)^- ([^\n]+)"), 1)
+
+
+def bullet_words(bullets: Column | str) -> Column:
+    """The lower-case words of one or more bullets in order. Any other sign stays too, and so ends a phrase."""
+    return F.regexp_extract_all(F.lower(F.concat_ws(_BREAK, bullets)), F.lit(rf"{_WORD}|\S"), 0)
+
+
+def distinctive_words(texts: DataFrame) -> list[str]:
+    """The ``words`` that are significantly, and at least ``MIN_LIFT`` times, more common where ``is_data_role``."""
+    counts = F.count_if("is_data_role").alias("in_roles"), F.count_if(~F.col("is_data_role")).alias("in_others")
+    roles, others = (max(count, 1) for count in texts.agg(*counts).first())
+    uses = texts.select("is_data_role", F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(*counts)
+
+    role_share, other_share = F.col("in_roles") / roles, F.col("in_others") / others
+    pooled = (F.col("in_roles") + F.col("in_others")) / (roles + others)
+    noise = F.sqrt(pooled * (1 - pooled) * (1 / roles + 1 / others))
+    stands_out = (role_share >= MIN_LIFT * other_share) & (role_share - other_share >= MIN_Z_SCORE * noise)
+    kept = uses.where(stands_out & F.col("word").rlike(_WORD)).orderBy(F.desc("in_roles"), "word")
+    return [row.word for row in kept.take(VOCABULARY_SIZE)]
+
+
+def phrases_of(words: Column | str, kept: list[str]) -> Column:
+    """The distinct runs of ``kept`` words among ``words``."""
+    masked = F.transform(words, lambda word: F.when(word.isin(kept), word).otherwise(_BREAK))
+    return F.array_distinct(F.regexp_extract_all(F.array_join(masked, " "), F.lit(f"{_WORD}(?: {_WORD})*+"), 0))

@@ -1,19 +1,24 @@
 """Proposing tools and skills that postings ask for and the catalogue lacks.
 
-The catalogue teaches where skills stand in a sentence: between "experience with" and the end of the line,
-say. Any other phrase in such a slot is a candidate, in whichever language. So is a word with capitals
-inside it, as product names have.
+There are three kinds of evidence, strongest first:
+
+- The catalogue teaches where skills stand in a sentence: between "experience with" and the end of the line,
+  say. Any other phrase in such a slot is *used like a skill*, in whichever language.
+- A word with capitals inside it is *spelled like a product*.
+- A phrase whose words are far more common in data roles than elsewhere is *typical of data roles*.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boardtrail.learning.bullets import work_bullets
+from boardtrail.functions.postings import job_role
+from boardtrail.learning.bullets import bullet_words, distinctive_words, phrases_of, work_bullets
 from boardtrail.operators.relational import salted_join
 from boardtrail.operators.skills import skill_terms, tag_skills
 from boardtrail.session import materialize
 
 MAX_WORDS = 3
+EVIDENCE = ["used like a skill", "spelled like a product", "typical of data roles"]
 
 _TOKEN = r"\.?[\p{L}\p{Nd}](?:[\p{L}\p{Nd}.-]*[\p{L}\p{Nd}])?[+#]*|[,:;()]"
 _PRODUCT_NAME = r"\A\p{L}[\p{Ll}\p{Nd}]*\p{Lu}[\p{L}\p{Nd}]*\z"
@@ -26,20 +31,21 @@ def propose_terms(postings: DataFrame, catalog: DataFrame, recent_days: int = 14
     z-score of their difference, and a term ``is_emerging`` from a score of 2.
     """
     bullets = F.array_distinct(work_bullets("content_text")).alias("bullets")
-    postings = materialize(postings.select("job_id", "company_slug", "first_seen", bullets))
-    lines = postings.select("job_id", "company_slug", "first_seen", F.explode("bullets").alias("line"))
-    uses = lines.withColumn("line_id", F.md5("line"))
-    candidates = _candidates(uses.select("line_id", "line").distinct(), catalog)
+    is_data_role = job_role("title").isNotNull().alias("is_data_role")
+    postings = materialize(postings.select("job_id", "company_slug", "first_seen", is_data_role, bullets))
+    jargon = distinctive_words(postings.withColumn("words", bullet_words("bullets")))
+    uses = postings.withColumn("line", F.explode("bullets")).withColumn("line_id", F.md5("line"))
+    lines = uses.groupBy("line_id", "line").agg(F.bool_or("is_data_role").alias("is_data_role"))
+    candidates = _candidates(lines, catalog, jargon)
 
     last_day = postings.agg(F.max("first_seen")).first()[0]
     is_recent = F.datediff(F.lit(last_day), "first_seen") < recent_days
     recent, earlier = postings.agg(F.count_if(is_recent), F.count_if(~is_recent)).first()
 
     mentions = salted_join(uses.drop("line"), candidates, ["line_id"], spread_by="job_id", how="inner")
-    in_slot = F.bool_or("in_slot").alias("in_slot")
-    per_posting = mentions.groupBy("term", "job_id", "company_slug", "first_seen").agg(in_slot)
+    per_posting = mentions.groupBy("term", "job_id", "company_slug", "first_seen").agg(F.min("kind").alias("kind"))
     terms = per_posting.groupBy("term").agg(
-        F.when(F.bool_or("in_slot"), "used like a skill").otherwise("spelled like a product").alias("evidence"),
+        F.get(F.lit(EVIDENCE), F.min("kind")).alias("evidence"),
         F.count("*").alias("postings"),
         F.count_distinct("company_slug").alias("companies"),
         F.min("first_seen").alias("first_seen"),
@@ -53,8 +59,8 @@ def propose_terms(postings: DataFrame, catalog: DataFrame, recent_days: int = 14
     return widespread.withColumn("is_emerging", F.zeroifnull("growth_score") >= 2)
 
 
-def _candidates(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """``line_id``, ``term`` and ``in_slot`` of the candidate phrases that neither are nor contain a catalogued term."""
+def _candidates(lines: DataFrame, catalog: DataFrame, jargon: list[str]) -> DataFrame:
+    """``line_id``, ``term`` and ``kind`` of evidence of each candidate that contains no catalogued term."""
     known = skill_terms(catalog).select("term", F.lit(True).alias("is_known")).distinct()
     phrases = materialize(salted_join(_phrases(lines), known, ["term"], spread_by="line_id"))
 
@@ -64,11 +70,13 @@ def _candidates(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     skill_slots = slots.where("known >= 3 AND known * 5 >= all").select("slot", F.lit(True).alias("in_slot"))
 
     placed = salted_join(phrases.where(F.isnull("is_known")), skill_slots, ["slot"], spread_by="line_id")
-    # The "DB" of a catalogued "Acme DB" is spelled like a product without being one.
-    known_words = known.select(F.explode(F.split("term", " ")).alias("term"))
-    product_names = placed.where("in_slot IS NULL AND is_product_name").join(known_words, "term", "left_anti")
-    found = placed.where("in_slot").unionByName(product_names)
-    proposed = materialize(found.select("line_id", "term", F.isnotnull("in_slot").alias("in_slot")))
+    by_slot = placed.where("in_slot").selectExpr("line_id", "term", "0 AS kind")
+    by_spelling = placed.where("is_product_name").selectExpr("line_id", "term", "1 AS kind")
+    role_phrases = phrases_of(bullet_words("line"), jargon)
+    by_role = lines.where("is_data_role").select("line_id", F.explode(role_phrases), F.lit(2))
+    # The "DB" of a catalogued "Acme DB" is no new term, unless it stands in a skill's slot by itself.
+    known_words = known.select(F.explode(F.split("term", "[ .]")).alias("term"))
+    proposed = materialize(by_slot.unionByName(by_spelling.union(by_role).join(known_words, "term", "left_anti")))
 
     tagged = tag_skills(proposed.select("term", F.col("term").alias("content_text")).distinct(), catalog, ["term"])
     return proposed.join(tagged.where(F.size("skill_ids") == 0), "term", "left_semi")

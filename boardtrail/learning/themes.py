@@ -7,23 +7,18 @@ more often are kept. Neighbouring kept words form phrases, and latent Dirichlet
 
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardtrail.functions.instants import week_start
 from boardtrail.functions.postings import job_role
-from boardtrail.learning.bullets import work_bullets
-from boardtrail.learning.features import VOCABULARY_SIZE, vectorizer, vocabulary
+from boardtrail.learning.bullets import bullet_words, distinctive_words, phrases_of, work_bullets
+from boardtrail.learning.features import vectorizer, vocabulary
 from boardtrail.session import materialize, small_frame
 
-# How many times as common among data roles as among other postings a word has to be.
-MIN_LIFT = 1.5
-
 _STEPS = 20
 _MIN_BATCH = 5_000
 _THEMES = "week_start date, theme_id int, top_terms string, postings bigint, weight double"
-_WORD = r"\p{L}[\p{L}\p{Nd}+#-]*"
-_BREAK = "|"
 
 
 def theme_weights(postings: DataFrame, themes: int = 6, terms_shown: int = 8, seed: int = 7) -> DataFrame:
@@ -31,12 +26,11 @@ def theme_weights(postings: DataFrame, themes: int = 6, terms_shown: int = 8, se
 
     A week's weights add up to 1. A posting counts in every week from its first sighting to its last.
     """
-    text = F.lower(F.concat_ws(_BREAK, work_bullets("content_text")))
-    words = F.regexp_extract_all(text, F.lit(rf"{_WORD}|\S"), 0).alias("words")
+    words = bullet_words(work_bullets("content_text")).alias("words")
     is_data_role = job_role("title").isNotNull().alias("is_data_role")
     texts = materialize(postings.select("first_seen", "last_seen", is_data_role, words))
 
-    phrased = texts.where("is_data_role").withColumn("tokens", _phrases(_distinctive_words(texts)))
+    phrased = texts.where("is_data_role").withColumn("tokens", phrases_of("words", distinctive_words(texts)))
     documents = materialize(phrased.drop("words")).where(F.size("tokens") > 0)
     terms = vocabulary(documents, min_documents=2)
     if not terms:
@@ -58,22 +52,3 @@ def theme_weights(postings: DataFrame, themes: int = 6, terms_shown: int = 8, se
         .groupBy("week_start", "theme_id", F.get(labels, F.col("theme_id")).alias("top_terms"))
         .agg(F.count_if(F.col("weight") == F.array_max("mix")).alias("postings"), F.avg("weight").alias("weight"))
     )
-
-
-def _distinctive_words(texts: DataFrame) -> list[str]:
-    """The words that data roles use significantly more, and at least ``MIN_LIFT`` times as much, as other postings."""
-    counts = F.count_if("is_data_role").alias("in_roles"), F.count_if(~F.col("is_data_role")).alias("in_others")
-    roles, others = (max(count, 1) for count in texts.agg(*counts).first())
-    uses = texts.select("is_data_role", F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(*counts)
-
-    role_share, other_share = F.col("in_roles") / roles, F.col("in_others") / others
-    noise = F.sqrt(role_share / roles + other_share / others)
-    stands_out = (role_share >= MIN_LIFT * other_share) & (role_share - other_share >= 2 * noise)
-    kept = uses.where(stands_out & F.col("word").rlike(_WORD)).orderBy(F.desc("in_roles"), "word")
-    return [row.word for row in kept.take(VOCABULARY_SIZE)]
-
-
-def _phrases(kept: list[str]) -> Column:
-    """The distinct runs of ``kept`` words in the column ``words``."""
-    masked = F.transform("words", lambda word: F.when(word.isin(kept), word).otherwise(_BREAK))
-    return F.array_distinct(F.regexp_extract_all(F.array_join(masked, " "), F.lit(f"{_WORD}(?: {_WORD})*+"), 0))

@@ -62,4 +62,4 @@ def requirement_themes(spark: SparkSession, data_dir: str) -> DataFrame:
 def emerging_skill_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terms that postings use like skills and the catalogue lacks, with how fast each is spreading."""
     data = open_dataset(spark, data_dir)
-    return propose_terms(data.postings("first_seen", "content_text"), data.catalog)
+    return propose_terms(data.postings("title", "first_seen", "content_text"), data.catalog)

@@ -179,7 +179,7 @@ def test_skills_held_out_of_the_catalogue_are_proposed(spark, sample_dir):
     common = [row for row in records(data.catalog) if mentions.count(row["skill_id"]) >= 20]
     hidden = [row for row in common if " " not in row["skill_name"]][::5]
     catalog = data.catalog.where(~F.col("skill_id").isin([row["skill_id"] for row in hidden]))
-    proposals = records(propose_terms(data.postings("first_seen", "content_text"), catalog))
+    proposals = records(propose_terms(data.postings("title", "first_seen", "content_text"), catalog))
 
     proposed = {row["term"] for row in proposals if row["evidence"] == "used like a skill"}
     spellings = [{term.lower() for term in row["terms"]} for row in hidden]
@@ -194,4 +194,14 @@ def test_only_a_spreading_term_is_emerging(spark):
     rows = [(number, str(number), seen, text.format(tool)) for number, (seen, tool) in enumerate(old + new)]
     texts = spark.createDataFrame(rows, "job_id bigint, company_slug string, first_seen date, content_text string")
     catalog = frame(spark, "skill_catalog", [{"skill_id": 1, "terms": ["alpha", "beta", "gamma"]}])
-    assert tuples(propose_terms(texts, catalog), "term", "is_emerging") == [("fresh tool", True), ("steady", False)]
+    proposals = propose_terms(texts.withColumn("title", F.lit("Clerk")), catalog)
+    assert tuples(proposals, "term", "is_emerging") == [("fresh tool", True), ("steady", False)]
+
+
+def test_a_duty_that_only_data_roles_have_is_proposed(spark):
+    texts = {"Data Engineer": "- Look after event streams, Acme DB", "Clerk": "- Look after the post", None: None}
+    rows = [(number, str(number), day(1), *posting) for number, posting in enumerate([*texts.items()] * 8)]
+    schema = "job_id bigint, company_slug string, first_seen date, title string, content_text string"
+    catalog = frame(spark, "skill_catalog", [{"skill_id": 1, "terms": ["Acme DB"]}])
+    proposals = tuples(propose_terms(spark.createDataFrame(rows, schema), catalog), "term", "evidence", "postings")
+    assert proposals == [("event streams", "typical of data roles", 8)]
