@@ -27,6 +27,9 @@ DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # One snapshot row can hold hundreds of bodies.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # Jobs store their steps as tables, so the shuffle files behind a step need not wait for a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A key written twice is valid JSON, and hand-edited lists do it. The last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

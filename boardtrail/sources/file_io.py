@@ -1,6 +1,6 @@
 """Byte-level file access from inside tasks, on any store that Arrow can reach.
 
-Failures are returned as values, so that one bad file does not stop the others of its task.
+Most failures are returned as values, so that one bad file does not stop the others of its task.
 """
 
 from __future__ import annotations
@@ -57,6 +57,16 @@ class Store:
         except OSError:
             return None, None
 
+    def read_range(self, path: str, offset: int = 0, length: int | None = None) -> bytes:
+        """``length`` bytes of a file from ``offset`` on, or all the rest. Unlike ``read``, this raises on failure."""
+        with self._files.open_input_file(self._locate(path)) as file:
+            file.seek(offset)
+            return file.read(length)
+
+    def write(self, path: str, content: bytes) -> None:
+        """Write ``content``. Unlike ``put``, this raises on failure."""
+        self._publish(self._locate(path), io.BytesIO(content))
+
     def digest(self, path: str) -> Digest:
         """Checksum a file of any size."""
         md5, size = hashlib.md5(usedforsecurity=False), 0
