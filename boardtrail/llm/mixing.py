@@ -186,8 +186,7 @@ def _draw_slots(
     epochs, rest = np.divmod(targets, np.maximum(sizes, 1))
     blocks, full_blocks = -(-sizes // block_words), sizes // block_words
     quotas = (epochs * blocks - (-rest // block_words)).tolist()
-    stripes = math.ceil(sum(quotas) / (_SHARDS_PER_STRIPE * shard_blocks))
-    shards = math.ceil(sum(quotas) / (max(stripes, 1) * shard_blocks))
+    stripe_slots = _SHARDS_PER_STRIPE * shard_blocks
 
     def blocks_for(source: np.ndarray, turn: np.ndarray) -> Columns:
         epoch, index = np.divmod(turn, blocks[source])
@@ -197,17 +196,26 @@ def _draw_slots(
         return {"source_index": source, "epoch": epoch, "block": index, "block_size": np.minimum(left, block_words)}
 
     def draw(batches: Batches) -> Iterator[Columns]:
-        for stripe in (stripe for batch in batches for stripe in batch["id"].to_pylist()):
-            random = np.random.default_rng([seed, stripe])
-            used, due = (np.array([quota * edge // stripes for quota in quotas]) for edge in (stripe, stripe + 1))
-            for number in range(shards):
-                slots = (due - used).sum() // (shards - number)
+        for begin in (begin for batch in batches for begin in batch["id"].to_pylist()):
+            random, end = np.random.default_rng([seed, begin]), min(begin + stripe_slots, sum(quotas))
+            used, due = _apportion(begin, quotas), _apportion(end, quotas)
+            for first in range(begin, end, shard_blocks):
+                slots = min(shard_blocks, end - first)
                 counts = _draw_counts(random, slots, due - used)
-                places = {"shard": np.full(slots, stripe * shards + number), "slot": random.permutation(slots)}
+                places = {"shard": np.full(slots, first // shard_blocks), "slot": random.permutation(slots)}
                 yield places | blocks_for(owners(counts), ranges(used, counts))
                 used += counts
 
-    return map_batches(spark.range(stripes), draw, _SLOTS)
+    return map_batches(spark.range(0, sum(quotas), stripe_slots), draw, _SLOTS)
+
+
+def _apportion(slots: int, quotas: list[int]) -> np.ndarray:
+    """Each source's part of the mix's first ``slots`` slots. The parts add up, and none shrinks as ``slots`` grows."""
+    parts, total = [], sum(quotas)
+    for quota in quotas:
+        parts.append(slots * quota // max(total, 1))
+        slots, total = slots - parts[-1], total - quota
+    return np.array(parts)
 
 
 def _draw_counts(random: np.random.Generator, slots: int, owed: np.ndarray) -> np.ndarray:
