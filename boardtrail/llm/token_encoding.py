@@ -19,6 +19,8 @@ _SPACE, _NEWLINE, _UNSURE, _OTHER, _ALPHANUMERIC, _MARK = range(6)
 _MARKS = b".,;:!?"
 # The first bytes of the white space characters beyond ASCII.
 _SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+# White space before an added token ends a stretch of text, and is split differently from that before a word.
+_ADDED_TOKEN_LEAD = b"<"
 _REMEMBERED_FRAGMENTS = 650_000
 _REMEMBERED_BYTES = 32
 _FRAGMENTS_PER_CALL = 32
@@ -27,7 +29,7 @@ _FRAGMENTS_PER_CALL = 32
 def _kind(byte: int) -> int:
     if byte in b" \n":
         return _SPACE if byte == ord(" ") else _NEWLINE
-    if byte < ord(" ") or byte in _SPACE_LEADS:
+    if byte < ord(" ") or byte in _SPACE_LEADS + _ADDED_TOKEN_LEAD:
         return _UNSURE
     return _MARK if byte in _MARKS else _ALPHANUMERIC if bytes([byte]).isalnum() else _OTHER
 
@@ -132,5 +134,7 @@ def _is_plain_byte_level(definition: dict) -> bool:
 
 
 def _is_never_cut(token: dict) -> bool:
-    is_plain = all(byte < 128 and _kind(byte) in (_OTHER, _ALPHANUMERIC) for byte in token["content"].encode())
-    return is_plain and not (token["lstrip"] or token["rstrip"] or token["single_word"])
+    content = token["content"].encode()
+    is_plain = content.isascii() and all(_kind(byte) in (_OTHER, _ALPHANUMERIC) for byte in content[1:])
+    looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
+    return content.startswith(_ADDED_TOKEN_LEAD) and is_plain and not looks_around
