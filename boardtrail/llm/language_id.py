@@ -146,7 +146,10 @@ def _distinct(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _features(words: Words, chosen: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the ``chosen`` words each feature is from, and its key. N-grams see a space on both sides of a word."""
+    """Which of the ``chosen`` words each feature is from, and its key.
+
+    N-grams see a space on both sides of a word, but that space alone is no feature.
+    """
     starts, ends = words.starts[chosen], words.ends[chosen]
     if order == _WORD_ORDER:
         return np.arange(len(chosen)), hash_spans(words.data, starts, ends)
@@ -154,7 +157,7 @@ def _features(words: Words, chosen: np.ndarray, order: int) -> tuple[np.ndarray,
     padded, bounds = words.data[ranges(starts - 1, lengths)], bounds_of(lengths)
     padded[bounds[:-1]] = padded[bounds[1:] - 1] = ord(" ")
     characters = np.append(np.flatnonzero(padded & 0xC0 != 0x80), len(padded))
-    firsts = np.searchsorted(characters, bounds)
-    grams = np.maximum(np.diff(firsts) - order + 1, 0)
-    places = ranges(firsts[:-1], grams)
+    firsts, skipped = np.searchsorted(characters, bounds), int(order == 1)
+    grams = np.maximum(np.diff(firsts) - 2 * skipped - order + 1, 0)
+    places = ranges(firsts[:-1] + skipped, grams)
     return owners(grams), hash_spans(padded, characters[places], characters[places + order]) + np.uint64(order)
