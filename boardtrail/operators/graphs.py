@@ -28,7 +28,7 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
     paths = checkpoint(parents.selectExpr("node", "parent AS root", "1L AS steps", "true AS moved"))
     while not paths.where("moved").isEmpty():
         onward = paths.selectExpr("node AS root", "root AS further", "steps AS further_steps")
-        doubled = paths.join(onward, "root", "left").selectExpr(
+        doubled = salted_join(paths, onward, ["root"], spread_by="node").selectExpr(
             "node",
             "coalesce(further, root) AS root",
             "steps + coalesce(further_steps, 0) AS steps",

@@ -27,11 +27,11 @@ def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Column]
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "left", copies: int = 8
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Column | str, how: str = "left", copies: int = 8
 ) -> DataFrame:
     """Join many ``facts`` to a narrow ``lookup``, dealing each key's facts out to ``copies`` tasks.
 
-    The salt comes from the column ``spread_by``, so a retried task deals the same way. Right and full joins
+    The salt comes from ``spread_by``, so a retried task deals the same way. Right and full joins
     would repeat the lookup's rows and are not supported.
     """
     dealt = facts.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(copies)))
@@ -71,7 +71,7 @@ def join_nearest_day(
         .where(~is_answer & F.col("_nearest").isNotNull())
         .select(*keys, day, "_nearest.*")
     )
-    return facts.join(nearest, [*keys, day], "left")
+    return salted_join(facts, nearest, [*keys, day], spread_by=F.struct(*facts.columns))
 
 
 def overall(frame: DataFrame, aggregate: Column) -> Column:

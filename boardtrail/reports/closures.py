@@ -11,7 +11,7 @@ from boardtrail.functions.runs import has_failed, is_whole
 from boardtrail.operators.graphs import follow_to_roots
 from boardtrail.operators.lifecycle import build_lifecycle, successful_reads
 from boardtrail.operators.postings import attach_lifecycle, latest_sightings
-from boardtrail.operators.relational import join_nearest_day, overall, splittable_join
+from boardtrail.operators.relational import join_nearest_day, overall, salted_join, splittable_join
 from boardtrail.session import checkpoint, materialize
 
 
@@ -135,7 +135,8 @@ def repost_chains(postings: DataFrame, max_gap_days: int = 14) -> DataFrame:
     links = checkpoint(followers.where(soon_enough).selectExpr("job_id AS node", "parent"))
 
     starts = postings.selectExpr("job_id AS root", "first_seen AS chain_start")
-    chains = follow_to_roots(links).join(links, "node").join(starts, "root").withColumnRenamed("node", "job_id")
+    rooted = follow_to_roots(links).join(links, "node").withColumnRenamed("node", "job_id")
+    chains = salted_join(rooted, starts, ["root"], spread_by="job_id", how="inner")
     return postings.join(chains, "job_id", "left").select(
         "job_id",
         F.col("parent").alias("predecessor_id"),

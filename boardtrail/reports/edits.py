@@ -19,7 +19,6 @@ def field_changes(jobs: DataFrame) -> DataFrame:
     comparisons = ", ".join(f"'{name}', earlier.{name}, {name}" for name in TRACKED_FIELDS)
     fields = f"stack({len(TRACKED_FIELDS)}, {comparisons}) AS (field_name, old_value, new_value)"
     return paired.selectExpr(*LISTING, "dt", fields).where("old_value != new_value")
-    return paired.select(*LISTING, "dt", F.inline(F.array(*comparisons))).where("old_value != new_value")
 
 
 def line_changes(versions: DataFrame) -> DataFrame:
