@@ -1,13 +1,15 @@
 """Resolving free-text locations and office names into cities, countries and remote regions.
 
-There is no gazetteer. The postings themselves teach the geography: a spelling such as ``Porto, Portugal``
-votes for Porto being a city, Portugal a country, and the one lying in the other. Those votes then resolve
-``porto``, ``Porto (Hybrid)`` and ``Remote - Portugal``.
+There is no gazetteer. The postings themselves teach the geography, and a name without evidence stays ``unknown``:
+
+- A *country* follows the comma after several other names, or after one if people also work remotely in it.
+- A *city* is written together with a country, as in ``Porto, Portugal``. That then resolves ``porto (Hybrid)``.
+- A *region* is any other name that people work remotely in.
 """
 
 import unicodedata
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardtrail.functions.postings import distinct_names, job_role
@@ -17,8 +19,8 @@ from boardtrail.session import materialize
 # Words that say how one works and not where, by the work mode they stand for.
 WORK_MODES = {
     "hybrid": "hybrid",
-    "remote": "(?:fully )?remote|anywhere|work from home|home office",
-    "on_site": "on-?site|in office",
+    "remote": "(?:fully |100% )?remote(?:[- ]first)?|anywhere|worldwide|work from home|home[- ](?:office|based)",
+    "on_site": "on-?site|(?:in )?office|hq",
 }
 
 _ACCENTED = [letter for letter in map(chr, range(0xC0, 0x250)) if unicodedata.normalize("NFD", letter)[0].isascii()]
@@ -35,49 +37,52 @@ def place_mentions(postings: DataFrame) -> DataFrame:
 
 
 def resolve_places(mentions: DataFrame) -> DataFrame:
-    """One row per spelling: the ``place`` it stands for, its ``kind`` and country, and how often it is used."""
+    """One row per spelling and ``place`` that it names, with that place's ``kind`` and how often the spelling is used.
+
+    A name of unknown kind still gets its commonest spelling as its ``place``.
+    """
     usage = mentions.groupBy("spelling").agg(
         F.count("*").alias("postings"),
         F.count_if("advertised").alias("as_location"),
         F.count_if("office").alias("as_office"),
     )
-    spellings = materialize(_parse(usage))
-    names = materialize(_learn_names(spellings))
-
-    countries = names.selectExpr("key AS country_key", "name AS country_name")
-    named = spellings.join(names, F.col("head_key") == F.col("key"), "left")
-    is_country = F.isnull("tail_key") & (F.col("country_votes") > F.col("city_votes"))
-    country_key = F.when(is_country, F.col("head_key")).otherwise(F.coalesce("tail_key", "usual_country"))
-    located = named.withColumn("country_key", country_key).join(countries, "country_key", "left")
-
-    is_remote = F.col("work_mode") == "remote"
-    is_region = is_remote & F.isnull("country_key")
-    kind = (
-        F.when(is_remote, "remote").when(is_country, "country").when(F.isnotnull("name"), "city").otherwise("unknown")
-    )
-    city = F.when(~is_country & ~is_region, F.col("name"))
-    remote_region = F.when(is_remote, F.coalesce("country_name", "name", F.lit("Anywhere")))
-    address = F.nullif(F.concat_ws(", ", city, "country_name"), F.lit(""))
-    place = F.coalesce(F.concat(F.lit("Remote, "), remote_region), address)
-    return located.select(
+    parts = materialize(_parse(usage))
+    names = materialize(_learn_names(parts))
+    named = salted_join(parts.drop("name"), names, ["key"], spread_by="spelling")
+    item, is_country = Window.partitionBy("spelling", "item"), F.col("is_country").eqNullSafe(True)
+    stated_country = F.max(F.when(is_country, F.col("name"))).over(item)
+    leads = F.col("part") == F.min(F.when(~is_country, F.col("part"))).over(item)
+    judged = materialize(named.withColumns({"stated_country": stated_country, "leads": leads}))
+
+    homes = _most_used(judged.where("leads"), "stated_country").withColumnRenamed("stated_country", "usual_country")
+    located = salted_join(judged, homes, ["key"], spread_by="spelling")
+    is_city, is_remote = F.isnotnull("usual_country"), F.col("work_mode") == "remote"
+    # Beside a city, its country is no place of its own, and neither is a province between the two.
+    places = located.where(is_city | F.isnull("stated_country") | F.isnull("leads"))
+
+    kind = F.when(is_remote, "remote").when(is_country, "country").when(is_city, "city")
+    country = F.when(is_country, F.col("name")).otherwise(F.coalesce("stated_country", "usual_country"))
+    remote_region = F.when(is_remote, F.coalesce(country, "name", F.lit("Anywhere")))
+    address = F.when(is_city, F.concat_ws(", ", "name", country)).otherwise(F.col("name"))
+    return places.select(
         "spelling",
-        place.alias("place"),
-        kind.alias("kind"),
-        city.alias("city"),
-        F.col("country_name").alias("country"),
+        F.coalesce(F.concat(F.lit("Remote, "), remote_region), address).alias("place"),
+        kind.when(F.col("is_remote_area"), "region").otherwise("unknown").alias("kind"),
+        F.when(is_city, F.col("name")).alias("city"),
+        country.alias("country"),
         remote_region.alias("remote_region"),
         "work_mode",
         "as_location",
         "as_office",
-    )
+    ).distinct()
 
 
 def regional_demand(postings: DataFrame) -> DataFrame:
     """Postings per advertised country or remote region, counting each once however many of its cities it names."""
     mentions = materialize(place_mentions(postings))
-    places = resolve_places(mentions).select(
-        "spelling", F.coalesce("country", "remote_region", F.lit("(unknown)")).alias("region"), "work_mode"
-    )
+    area = F.when(F.col("kind") == "region", F.col("place"))
+    region = F.coalesce("country", "remote_region", area, F.lit("(unknown)"))
+    places = resolve_places(mentions).select("spelling", region.alias("region"), "work_mode")
     advertised = salted_join(mentions.where("advertised"), places, ["spelling"], spread_by="job_id", how="inner")
     posting = ["job_id", "company_slug", "is_closed", job_role("title").alias("job_role")]
     per_posting = advertised.groupBy("region", *posting).agg(
@@ -93,37 +98,45 @@ def regional_demand(postings: DataFrame) -> DataFrame:
 
 
 def _parse(spellings: DataFrame) -> DataFrame:
-    """Split each spelling into its ``work_mode``, its first name (``head``) and, after a comma, its last (``tail``)."""
+    """One row per ``name`` in a spelling, or one without a name if it has none.
+
+    Alternatives such as ``A / B`` are separate items. Commas, brackets and dashes cut an ``item`` into parts.
+    """
     tidy = F.regexp_replace("spelling", r"[\s\p{Zs}]+", " ")
     modes = [F.when(tidy.rlike(rf"(?i)\b(?:{words})\b"), mode) for mode, words in WORK_MODES.items()]
-    geography = F.regexp_replace(tidy, rf"(?i)\b(?:{'|'.join(WORK_MODES.values())})\b(?: in\b)?", "")
-    parts = F.regexp_extract_all(geography, F.lit(r"[\p{L}\p{Nd}](?:[^,()]*[\p{L}\p{Nd}.])?"), 0)
-    names = {"head": F.get(parts, 0), "tail": F.when(F.size(parts) > 1, F.try_element_at(parts, F.lit(-1)))}
-    parsed = spellings.withColumns({"work_mode": F.coalesce(*modes, F.lit("on_site")), **names})
-    return parsed.withColumns({f"{part}_key": _folded(part) for part in names})
-
-
-def _learn_names(spellings: DataFrame) -> DataFrame:
-    """Per folded name: its best spelling, its votes as a city and as a country, and the country it usually lies in."""
-    uses = spellings.selectExpr(
-        "postings",
-        "stack(2, head_key, head, tail_key, false, tail_key, tail, null, true) AS (key, name, lies_in, is_tail)",
-    ).where("key IS NOT NULL")
-
-    def most_used(column: str, *preferences: Column) -> DataFrame:
-        tally = uses.dropna(subset=column).groupBy("key", column).agg(F.sum("postings").alias("votes"))
-        return first_per_key(tally, ["key"], [*preferences, F.desc("votes"), F.asc(column)]).drop("votes")
-
-    votes = uses.groupBy("key").agg(
-        F.sum(F.when(F.isnotnull("lies_in"), F.col("postings")).otherwise(0)).alias("city_votes"),
-        F.sum(F.when(F.col("is_tail"), F.col("postings")).otherwise(0)).alias("country_votes"),
+    geography = F.regexp_replace(tidy, rf"(?i)\b(?:{'|'.join(WORK_MODES.values())})\b(?: (?:with)?in\b)?", "")
+    alternatives = F.filter(F.split(geography, "/| or "), lambda text: text.rlike(r"[\p{L}\p{Nd}]"))
+    work_mode = F.coalesce(*modes, F.lit("on_site")).alias("work_mode")
+    items = spellings.select("*", work_mode, F.posexplode_outer(alternatives).alias("item", "text"))
+    name = r"[\p{L}\p{Nd}](?:[^,()]*[\p{L}\p{Nd}.])?"
+    listed = items.withColumn("names", F.regexp_extract_all(F.regexp_replace("text", r" \p{Pd} ", ","), F.lit(name), 0))
+    parts = listed.select("*", F.posexplode_outer("names").alias("part", "name"))
+    return parts.withColumn("key", _folded("name")).drop("text")
+
+
+def _learn_names(parts: DataFrame) -> DataFrame:
+    """Per folded name: its best spelling, whether it ``is_country``, and whether people work remotely in it.
+
+    The last city of a list also follows other names, but it begins or continues such spellings about as often.
+    """
+    is_inner = F.col("part") < F.size("names") - 1
+    is_tail = (F.col("part") > 0) & ~is_inner
+    votes = parts.groupBy("key").agg(
+        F.count_distinct(F.when(is_tail, _folded(F.get("names", 0)))).alias("heads"),
+        F.sum(F.when(is_tail, F.col("postings")).when(is_inner, -2 * F.col("postings"))).alias("balance"),
+        F.bool_or((F.col("work_mode") == "remote") & (F.size("names") == 1)).alias("is_remote_area"),
     )
-    in_one_case = F.col("name").isin(F.lower("name"), F.upper("name"))
-    usual_country = most_used("lies_in").withColumnRenamed("lies_in", "usual_country")
-    return votes.join(most_used("name", in_one_case), "key").join(usual_country, "key", "left")
+    has_support = F.col("heads") + F.col("is_remote_area").cast("int") >= 2
+    judged = votes.select("key", (has_support & (F.col("balance") > 0)).alias("is_country"), "is_remote_area")
+    return judged.join(_most_used(parts, "name", F.col("name").isin(F.lower("name"), F.upper("name"))), "key")
+
+
+def _most_used(parts: DataFrame, column: str, *preferences: Column) -> DataFrame:
+    tally = parts.dropna(subset=column).groupBy("key", column).agg(F.sum("postings").alias("votes"))
+    return first_per_key(tally, ["key"], [*preferences, F.desc("votes"), F.asc(column)]).drop("votes")
 
 
-def _folded(name: str) -> Column:
+def _folded(name: Column | str) -> Column:
     """A name without case or accents."""
     bare = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
     return F.lower(F.translate(name, "".join(_ACCENTED), bare))

@@ -16,11 +16,14 @@ RESOLVED = {
     "baden, switzerland": ("Baden, Switzerland", "city", "on_site"),
     "Baden, Austria": ("Baden, Austria", "city", "on_site"),
     "Baden": ("Baden, Switzerland", "city", "on_site"),
-    "Saint-Malo": ("Saint-Malo", "city", "on_site"),
+    "Saint-Malo": ("Saint-Malo", "unknown", "on_site"),
     "switzerland": ("Switzerland", "country", "on_site"),
     "Remote - Switzerland": ("Remote, Switzerland", "remote", "remote"),
     "Austria (Remote)": ("Remote, Austria", "remote", "remote"),
     "Remote in EMEA": ("Remote, EMEA", "remote", "remote"),
+    "emea": ("EMEA", "region", "on_site"),
+    "Switzerland - Bern": ("Bern, Switzerland", "city", "on_site"),
+    "Bern Office": ("Bern, Switzerland", "city", "on_site"),
     "remote": ("Remote, Anywhere", "remote", "remote"),
     "Hybrid": (None, "unknown", "hybrid"),
 }
@@ -33,6 +36,18 @@ def test_spellings_resolve_through_each_other(spark):
     assert tuples(resolved.where("spelling = 'Baden'"), "as_location", "as_office") == [(1, 1)]
 
 
+def test_names_without_evidence_are_unknown_and_a_list_loses_none(spark):
+    spellings = ["EMEA", "Portugal", "Berlin, Munich, Hamburg", "Graz or Linz, Austria", "Graz, Austria"]
+    postings = spark.createDataFrame([(1, "a", None, False, spellings, None)], POSTING)
+    assert tuples(places.resolve_places(places.place_mentions(postings)), "spelling", "place", "kind", "country") == [
+        *(("Berlin, Munich, Hamburg", name, "unknown", None) for name in ("Berlin", "Hamburg", "Munich")),
+        ("EMEA", "EMEA", "unknown", None),
+        *(("Graz or Linz, Austria", f"{name}, Austria", "city", "Austria") for name in ("Graz", "Linz")),
+        ("Graz, Austria", "Graz, Austria", "city", "Austria"),
+        ("Portugal", "Portugal", "unknown", None),
+    ]
+
+
 def test_a_posting_counts_once_per_region(spark):
     rows = [
         (1, "a", "Data Engineer", False, ["Porto, Portugal", "porto", "Remote - Portugal", "Remote"], []),
