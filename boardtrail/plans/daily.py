@@ -10,8 +10,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boardtrail.plans.extraction import Extraction, RetryPolicy, extract
-from boardtrail.plans.sync import Replica, Sync, sync
+from boardtrail.plans.extraction import Extraction, extract
+from boardtrail.plans.retry import RetryPolicy
+from boardtrail.plans.sync import Replica, Sync, failed_uploads, sync
 from boardtrail.plans.warehouse import Build, Warehouse
 from boardtrail.session import checkpoint, concurrently
 from boardtrail.sources.archive import Archive
@@ -44,7 +45,11 @@ def run_daily(
     retry: RetryPolicy = RetryPolicy(),
     started_at: datetime | None = None,
 ) -> DailyRun:
-    """Run one day. Lists that never pass and failed checks are reported but stop nothing."""
+    """Run one day. ``retry`` holds for failed lists and for failed uploads alike.
+
+    Lists that never pass, files that cannot be sent and failed checks are reported but stop nothing.
+    """
+    report = failed_uploads(archive.spark, archive.root)
     before, extraction = concurrently(
         archive.spark,
         lambda: checkpoint(warehouse.lifecycle.read().select("job_id", "is_closed")),
@@ -52,7 +57,7 @@ def run_daily(
     )
     copied, refreshed = concurrently(
         archive.spark,
-        lambda: _contained("sync", lambda: sync(archive.files(), replica)),
+        lambda: _contained("sync", lambda: sync(archive.files(), replica, retry, report)),
         lambda: _contained("refresh", lambda: warehouse.refresh(archive)),
     )
     changes = None if isinstance(refreshed, Exception) else lifecycle_changes(before, warehouse.lifecycle.read())

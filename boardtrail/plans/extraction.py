@@ -7,13 +7,14 @@ All lists are extracted together, one run each. The order of the writes is what
 3. the log, whose ``ok`` lines therefore never claim a missing snapshot;
 4. the ``completed`` manifest.
 
-To recover, extract again. The new runs get new ids and overwrite nothing.
+Steps 2 and 3 are taken for each wave of answers as it comes in, so a slow board holds up no other, and a crash
+loses only the latest answers. To recover, extract again. The new runs get new ids and overwrite nothing.
 """
 
 from __future__ import annotations
 
 import logging
-import time
+from contextlib import closing
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 from boardtrail.functions.instants import format_instant, utc_date
 from boardtrail.functions.runs import has_failed, is_whole, passes_gate
 from boardtrail.operators.fetches import classify_fetches, failure_report, plan_requests, plan_runs, summarize_runs
+from boardtrail.operators.relational import union_drifting
+from boardtrail.plans.retry import RetryPolicy
 from boardtrail.schemas import COMPLETED, RUNNING
 from boardtrail.session import checkpoint, concurrently, materialize
 from boardtrail.sources.archive import Archive
@@ -33,17 +36,6 @@ from boardtrail.sources.tables import Table
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class RetryPolicy:
-    """How often a list is tried while more than half of its boards fail, and how long to wait in between."""
-
-    attempts: int = 3
-    pause_seconds: float = 600
-
-
-NO_RETRY = RetryPolicy(attempts=1)
-
-
 @dataclass(frozen=True)
 class Extraction:
     """How an extraction ended: the attempts it made and the number of lists that never passed."""
@@ -82,9 +74,7 @@ def extract(
     a dead job can go on counting attempts from ``first_attempt``.
     """
     pending = verified_boards(lists)
-    for attempt in range(first_attempt, first_attempt + retry.attempts):
-        if attempt > first_attempt:
-            time.sleep(retry.pause_seconds)
+    for attempt in retry.turns(first_attempt):
         summary = _run(plan_runs(pending, attempt, started_at or datetime.now(UTC)), source, archive)
         totals = summary.agg(F.count("*"), F.sum("failed_companies"), F.count_if(~F.col("passed")))
         runs, boards, not_passed = totals.first()
@@ -125,26 +115,42 @@ def audit_runs(archive: Archive) -> DataFrame:
     )
 
 
+def board_progress(lists: DataFrame, archive: Archive) -> DataFrame:
+    """For each archived run of ``lists`` and each of its boards, how far the fetch got before the run ended.
+
+    A board without a log line is ``unfinished``. This tells what a dead run left to do.
+    """
+    fetch = ["run_id", "slug"]
+    boards = verified_boards(lists).select("list_id", F.explode("slugs").alias("slug"))
+    planned = boards.join(archive.manifests().select("list_id", "run_id"), "list_id")
+    archived = archive.snapshots().selectExpr("run_id", "company AS slug", "true AS has_snapshot")
+    logged = planned.join(archive.raw_log().select(*fetch, "status", "job_count"), fetch, "left")
+    found = logged.join(archived, fetch, "left").fillna({"status": "unfinished", "has_snapshot": False})
+    return found.select("run_id", "list_id", "slug", "status", "job_count", "has_snapshot")
+
+
 def _run(planned: DataFrame, source: BoardSource, archive: Archive) -> DataFrame:
     """Carry out planned runs and return their summary."""
     runs = checkpoint(planned)
     archive.put_manifests(_manifests(runs, RUNNING))
 
-    # Everything below reads this one stored result, so no board is fetched twice and all records agree.
-    outcomes = materialize(classify_fetches(source.fetch(plan_requests(runs)), source.timeout_ms))
+    with closing(source.fetch(plan_requests(runs))) as waves:
+        outcomes = [_record(classify_fetches(answers, source.timeout_ms), archive) for answers in waves]
+    summary = checkpoint(summarize_runs(runs, union_drifting(*outcomes)))
+    archive.put_manifests(_manifests(summary, COMPLETED))
+    return summary
+
 
-    def record() -> None:
+def _record(classified: DataFrame, archive: Archive) -> DataFrame:
+    """Archive one wave. Every record is made from one stored result, so that they all agree."""
+    outcomes = materialize(classified)
+
+    def snapshots_then_log() -> None:
         archive.add_snapshots(_snapshots(outcomes))
         archive.add_log(_log_lines(outcomes))
 
-    summary, *_ = concurrently(
-        archive.spark,
-        lambda: checkpoint(summarize_runs(runs, outcomes)),
-        lambda: failed_boards(archive).append(failure_report(outcomes)),
-        record,
-    )
-    archive.put_manifests(_manifests(summary, COMPLETED))
-    return summary
+    concurrently(archive.spark, snapshots_then_log, lambda: failed_boards(archive).append(failure_report(outcomes)))
+    return outcomes
 
 
 def _snapshots(outcomes: DataFrame) -> DataFrame:

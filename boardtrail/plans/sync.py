@@ -10,38 +10,45 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boardtrail.operators.relational import union_drifting
+from boardtrail.plans.retry import RetryPolicy
 from boardtrail.session import checkpoint
 from boardtrail.sources.files import FileSet, Folder, path_matches
 from boardtrail.sources.raw_files import ARCHIVE_FILE, MANIFEST_FILE
+from boardtrail.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
+_FAILURES_LOGGED = 20
+
 
 @dataclass(frozen=True)
 class Replica:
     """A destination folder, and optionally the store's ``inventory`` of objects (``path``, ``md5``) it already has.
 
-    Files in the folder take precedence over the inventory, which may be older.
+    With an inventory the folder is never listed, and no file that the inventory vouches for is opened.
     """
 
     folder: Folder
     inventory: DataFrame | None = None
 
-    def manifest(self, mutable: str) -> DataFrame:
-        """``path`` of everything the replica holds now, with ``md5`` at least for ``mutable`` files."""
-        present = file_manifest(self.folder, ARCHIVE_FILE, mutable)
+    def manifest(self, local: DataFrame, mutable: str) -> DataFrame:
+        """``path`` of what the replica holds of the ``local`` manifest, with ``md5`` at least for ``mutable`` files."""
         if self.inventory is None:
-            return present
+            return file_manifest(self.folder, ARCHIVE_FILE, mutable)
+        # An inventory can be older than the last sync, so the files that it leaves due are looked for once more.
+        doubtful = plan_sync(local, self.inventory, mutable).where("due IS NOT NULL")
+        present = file_manifest(self.folder.only(doubtful), ARCHIVE_FILE, mutable)
         ranked = present.withColumn("rank", F.lit(0)).union(self.inventory.select("path", "md5", F.lit(1)))
         return ranked.groupBy("path").agg(F.min_by("md5", "rank").alias("md5"))
 
 
 @dataclass(frozen=True)
 class Sync:
-    """One pass: the ``outcome``, ``copied_md5`` and ``error`` of each file's ``path``, and the totals."""
+    """The final ``outcome``, ``tries``, ``copied_md5`` and ``error`` of each file's ``path``, and the totals."""
 
     files: DataFrame
     uploaded: int
@@ -67,19 +74,44 @@ def plan_sync(local: DataFrame, remote: DataFrame, mutable: str = MANIFEST_FILE)
     return local.join(held, "path", "left").select("path", reason.alias("due"))
 
 
-def sync(files: FileSet, replica: Replica, pattern: str = ARCHIVE_FILE, mutable: str = MANIFEST_FILE) -> Sync:
-    """Send the files matching ``pattern`` that are due. A file that fails stops no other."""
-    # The plan is stored before the first copy changes the replica, and the results before anyone reads them.
-    plan = checkpoint(plan_sync(file_manifest(files, pattern, mutable), replica.manifest(mutable), mutable))
-    copies = checkpoint(files.copy_to(replica.folder, plan.where(F.col("due").isNotNull())))
+def failed_uploads(spark: SparkSession, root: str) -> Table:
+    """The report, below an archive's ``root``, of every file that a sync gave up on."""
+    return Table(spark, f"{root}/reports/failed_uploads", "path string, tries int, error string, failed_at timestamp")
+
+
+def sync(
+    files: FileSet,
+    replica: Replica,
+    retry: RetryPolicy = RetryPolicy(),
+    report: Table | None = None,
+    pattern: str = ARCHIVE_FILE,
+    mutable: str = MANIFEST_FILE,
+) -> Sync:
+    """Send the files matching ``pattern`` that are due. A file that fails stops no other.
 
-    sent = copies.withColumn("outcome", F.when(F.col("error").isNull(), "uploaded").otherwise("failed"))
-    skipped = plan.where(F.col("due").isNull()).select("path", F.lit("skipped").alias("outcome"))
-    results = sent.unionByName(skipped, allowMissingColumns=True)
+    Further passes try only the files that failed. Those that fail the last one are added to ``report``.
+    """
+    # The plan is stored before the first copy changes the replica, and the results before anyone reads them.
+    local = file_manifest(files, pattern, mutable)
+    plan = checkpoint(plan_sync(local, replica.manifest(local, mutable), mutable))
+    settled = [plan.where("due IS NULL").selectExpr("path", "'skipped' AS outcome", "0 AS tries")]
+    pending = plan.where("due IS NOT NULL")
+    for tries in retry.turns():
+        copies = checkpoint(files.copy_to(replica.folder, pending)).withColumn("tries", F.lit(tries))
+        settled.append(copies.where("error IS NULL").withColumn("outcome", F.lit("uploaded")))
+        pending = copies.where("error IS NOT NULL").withColumn("outcome", F.lit("failed"))
+        if not (examples := pending.orderBy("path").take(_FAILURES_LOGGED)):
+            break
+
+    results = union_drifting(*settled, pending)
     counts = [F.count_if(F.col("outcome") == outcome) for outcome in ("uploaded", "skipped", "failed")]
     totals = results.agg(*counts, F.coalesce(F.sum("size_bytes"), F.lit(0))).first()
-
-    result = Sync(results.select("path", "outcome", F.col("md5").alias("copied_md5"), "error"), *totals)
+    result = Sync(results.select("path", "outcome", "tries", F.col("md5").alias("copied_md5"), "error"), *totals)
+    for example in examples:
+        logger.warning("Could not send %s: %s", example.path, example.error)
+    if report and result.failed:
+        report.append(pending.withColumn("failed_at", F.current_timestamp()))
+        logger.warning("All files that could not be sent are named in %s", report.path)
     level, verdict = (logging.INFO, "succeeded") if result.succeeded else (logging.WARNING, "failed")
     logger.log(level, "Sync %s: %d uploaded, %d skipped, %d failed", verdict, *totals[:3])
     return result

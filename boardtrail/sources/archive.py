@@ -37,6 +37,7 @@ _LOG_COLUMNS = ("run_id", "extracted_at", "logged_at", "slug", "status", "job_co
 _PACKED_SCHEMA = f"{schemas.SNAPSHOT}, misfit string"
 _PACKED_OPTIONS = {"pathGlobFilter": "*.json.gz", "columnNameOfCorruptRecord": "misfit"}
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_HIDDEN = r"(?=.*/[._][^/]*\z)"
 _LOG_OPTIONS = {"pathGlobFilter": "*.jsonl", "recursiveFileLookup": "true", "lineSep": "\n"}
 
 
@@ -73,11 +74,16 @@ def from_date(rows: DataFrame, since: date | None) -> DataFrame:
 
 
 class Archive:
-    """Reads and extends the archive at ``root``. Date folders before a given ``since`` are not even listed."""
+    """Reads and extends the archive at ``root``. Date folders before a given ``since`` are not even listed.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``runs/`` is one flat folder, which a store can only list from end to end. Where it has grown too large for that,
+    pass the store's ``inventory``, a table of ``path``: logs and manifests are then looked up by all tasks instead.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, inventory: DataFrame | None = None):
         self.spark = with_defaults(spark)
         self.root = root
+        self._run_files = Folder(spark, root, (lambda: ["runs"]) if inventory is None else inventory)
         self._packed = f"{root}/extracted/packed"
         self._runs = f"{root}/runs"
 
@@ -94,10 +100,10 @@ class Archive:
     def batch(self, since: date | None = None) -> ArchiveBatch:
         """The whole log and the snapshots dated ``since`` or later, fixed for reading more than once.
 
-        The log is listed first. Runs write snapshots before log lines, so every line in the batch has its
+        The log is read first. Runs write snapshots before log lines, so every line in the batch has its
         snapshot in it too, and a run in progress cannot make a board look emptied.
         """
-        lines = self.existing().log_lines()
+        lines = materialize(self.existing().log_lines())
         snapshots = self._packed_snapshots(since)
         damaged = lines.where("is_damaged").select("path", "line")
         if self._days("extracted", since):
@@ -115,23 +121,27 @@ class Archive:
         days = Folder(self.spark, self.root, lambda: self._days("extracted", since))
         return _singles(days.contents(raw_files.SNAPSHOT_FILE))
 
-    def raw_log(self) -> DataFrame:
-        """The sound lines of the run logs."""
-        return _sound(self.log_lines(), *_LOG_COLUMNS)
+    def raw_log(self, pattern: str = raw_files.LOG_FILE) -> DataFrame:
+        """The sound lines of the run logs whose paths match ``pattern``."""
+        return _sound(self.log_lines(pattern), *_LOG_COLUMNS)
 
-    def log_lines(self) -> DataFrame:
-        """Every non-blank line of the run logs, torn ones flagged."""
-        return raw_files.parse_log_lines(self._run_texts(raw_files.LOG_FILE, "line", _LOG_OPTIONS))
+    def log_lines(self, pattern: str = raw_files.LOG_FILE) -> DataFrame:
+        """Every non-blank line of those logs, torn ones flagged."""
+        return raw_files.parse_log_lines(self._run_files.lines(pattern))
 
     def manifests(self) -> DataFrame:
         """The sound manifests."""
-        options = {"pathGlobFilter": "*.meta.json", "recursiveFileLookup": "true", "wholetext": "true"}
-        return _sound(raw_files.parse_manifests(self._run_texts(raw_files.MANIFEST_FILE, "content", options)), "*")
+        return _sound(self.manifest_files(), "*")
 
     def manifest_files(self) -> DataFrame:
         """Every manifest file, damaged and empty ones flagged."""
-        runs = Folder(self.spark, self.root, lambda: ["runs"])
-        return raw_files.parse_manifests(runs.contents(raw_files.MANIFEST_FILE))
+        return raw_files.parse_manifests(self._run_files.contents(raw_files.MANIFEST_FILE))
+
+    def unstreamed(self) -> ArchiveTables:
+        """The sound content of files named ``_*`` or ``.*``, which Spark's file streams pass over."""
+        days = Folder(self.spark, self.root, lambda: self._days("extracted", None))
+        singles = _singles(days.contents(_HIDDEN + raw_files.SNAPSHOT_FILE))
+        return ArchiveTables(_sound(singles, *_SNAPSHOT_COLUMNS), self.raw_log(_HIDDEN + raw_files.LOG_FILE))
 
     def stream_snapshots(self, files_per_batch: int | None = None) -> DataFrame:
         """Sound snapshots of any date as their files arrive."""
@@ -147,7 +157,8 @@ class Archive:
     def stream_log(self, files_per_batch: int | None = None) -> DataFrame:
         """Sound log lines as their files arrive. A file is read once, so it must be complete when it appears."""
         lines = self._stream(files_per_batch).text(f"{self.root}/{{runs}}", **_LOG_OPTIONS)
-        return _sound(raw_files.parse_log_lines(self._named(lines, raw_files.LOG_FILE, "line")), *_LOG_COLUMNS)
+        named = lines.select(self._relative_path(), F.col("value").alias("line"))
+        return _sound(raw_files.parse_log_lines(named.where(path_matches(raw_files.LOG_FILE))), *_LOG_COLUMNS)
 
     def add_snapshots(self, snapshots: DataFrame) -> None:
         """Archive snapshots beside those of other runs. None is visible until Spark commits its whole file."""
@@ -191,14 +202,6 @@ class Archive:
         reader = self.spark.read.schema(f"{_PACKED_SCHEMA}, dt date").options(basePath=self._packed, **_PACKED_OPTIONS)
         return _unpacked(reader.json(paths))
 
-    def _run_texts(self, pattern: str, column: str, options: dict[str, str]) -> DataFrame:
-        if not folders.exists(self.spark, self._runs):
-            return small_frame(self.spark, [], f"path string, {column} string")
-        return self._named(self.spark.read.text(self._runs, **options), pattern, column)
-
-    def _named(self, texts: DataFrame, pattern: str, column: str) -> DataFrame:
-        return texts.select(self._relative_path(), F.col("value").alias(column)).where(path_matches(pattern))
-
     def _relative_path(self) -> Column:
         """A scanned file's path below the root. Spark reports it as a URI, in which a plus sign is itself."""
         root = folders.qualified(self.spark, self.root).partition(":")[2].lstrip("/")

@@ -7,21 +7,31 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import islice
 from typing import Protocol
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from boardtrail.session import work_folder
+from boardtrail.sources import folders
+from boardtrail.sources.file_io import Store
+
 TIMEOUT_MS = 10_000
 
 _ANSWER = "status_code int, elapsed_ms int, body string, fetched_at timestamp, problem string"
+_REQUEST = ["run_id", "slug"]
+_ANSWERS_PER_FILE = 512
 
 
 class BoardSource(Protocol):
@@ -29,10 +39,11 @@ class BoardSource(Protocol):
 
     timeout_ms: int
 
-    def fetch(self, requests: DataFrame) -> DataFrame:
-        """Each request with ``status_code``, ``elapsed_ms``, ``body``, ``fetched_at`` and ``problem``.
+    def fetch(self, requests: DataFrame) -> Iterator[DataFrame]:
+        """Generate one or more waves of the requests that have finished, until each has been in exactly one.
 
-        A request that gets no answer keeps its row, with a null status and the reason as ``problem``.
+        A request gains ``status_code``, ``elapsed_ms``, ``body``, ``fetched_at`` and ``problem``. One that gets no
+        answer keeps its row, with a null status and the reason as ``problem``.
         """
 
 
@@ -43,9 +54,9 @@ class RecordedBoards:
     responses: DataFrame
     timeout_ms: int = TIMEOUT_MS
 
-    def fetch(self, requests: DataFrame) -> DataFrame:
+    def fetch(self, requests: DataFrame) -> Iterator[DataFrame]:
         waited = F.coalesce("elapsed_ms", F.lit(0))
-        return requests.join(self.responses, ["list_id", "slug", "attempt"], "left").withColumns(
+        yield requests.join(self.responses, ["list_id", "slug", "attempt"], "left").withColumns(
             {
                 "fetched_at": F.timestamp_add("MILLISECOND", waited, "started_at"),
                 "problem": F.when(F.col("status_code").isNull(), "No connection"),
@@ -66,7 +77,8 @@ def http_get(url: str, timeout_seconds: float) -> tuple[int, str | None]:
 class HttpBoards:
     """Fetches each board from ``url_template``, in which ``{slug}`` stands for the board.
 
-    At most ``tasks`` times ``threads`` requests are in flight, however large the cluster is.
+    At most ``tasks`` times ``threads`` requests are in flight, however large the cluster is. Tasks hand their answers
+    over through the shared folder every ``wave_seconds``, without waiting for the requests that are still open.
     """
 
     url_template: str
@@ -74,20 +86,45 @@ class HttpBoards:
     tasks: int = 8
     threads: int = 8
     get: Callable[[str, float], tuple[int, str | None]] = http_get
+    wave_seconds: float = 15
 
-    def fetch(self, requests: DataFrame) -> DataFrame:
-        schema = StructType([*requests.schema, *StructType.fromDDL(_ANSWER)])
-        layout = to_arrow_schema(schema)
-        step = self.threads * 16
+    def fetch(self, requests: DataFrame) -> Iterator[DataFrame]:
+        spark, schema = requests.sparkSession, StructType([*requests.schema, *StructType.fromDDL(_ANSWER)])
+        inbox, layout, taken = work_folder(spark, "answers"), to_arrow_schema(schema), set()
 
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            with ThreadPoolExecutor(self.threads) as pool:
-                for batch in batches:
-                    for start in range(0, batch.num_rows, step):
-                        answers = pool.map(self._answer, batch.slice(start, step).to_pylist())
-                        yield pa.RecordBatch.from_pylist(list(answers), layout)
-
-        return requests.repartition(self.tasks, "run_id", "slug").mapInArrow(task, schema)
+            for answers in self._as_finished(request for batch in batches for request in batch.to_pylist()):
+                pq.write_table(pa.Table.from_pylist(answers, layout), file := pa.BufferOutputStream())
+                Store(inbox).write(f"{uuid.uuid4().hex}.parquet", file.getvalue())
+            yield from ()
+
+        def read(names: set[str]) -> DataFrame:
+            return spark.read.schema(schema).parquet(*(f"{inbox}/{name}" for name in names))
+
+        job = requests.repartition(self.tasks, *_REQUEST).mapInArrow(task, schema)
+        with ThreadPoolExecutor(1) as background:
+            fetching, is_over = background.submit(inheritable_thread_target(spark)(job.collect)), False
+            while not is_over:
+                is_over = bool(wait([fetching], self.wave_seconds).done)
+                arrived = {name for name in folders.children(spark, inbox) if name.endswith(".parquet")} - taken
+                if arrived or is_over:
+                    # A task that is run again hands over some answers a second time.
+                    yield read(arrived).dropDuplicates(_REQUEST).join(read(taken), _REQUEST, "left_anti")
+                taken |= arrived
+            fetching.result()
+
+    def _as_finished(self, requests: Iterator[dict]) -> Iterator[list[dict]]:
+        running, finished, due = set(), [], time.monotonic() + self.wave_seconds
+        with ThreadPoolExecutor(self.threads) as pool:
+            started = (pool.submit(self._answer, request) for request in requests)
+            while running := running.union(islice(started, self.threads - len(running))):
+                done, running = wait(running, self.wave_seconds, FIRST_COMPLETED)
+                finished += [answer.result() for answer in done]
+                if finished and (time.monotonic() >= due or len(finished) >= _ANSWERS_PER_FILE):
+                    yield finished
+                    finished, due = [], time.monotonic() + self.wave_seconds
+        if finished:
+            yield finished
 
     def _answer(self, request: dict) -> dict:
         url = self.url_template.replace("{slug}", urllib.parse.quote(request["slug"], safe=""))

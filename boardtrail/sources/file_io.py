@@ -57,6 +57,19 @@ class Store:
         except OSError:
             return None, None
 
+    def line_blocks(self, path: str) -> Iterator[bytes]:
+        """A file of any size in blocks of whole lines; none if it cannot be opened."""
+        try:
+            stream = self._open(path)
+        except OSError:
+            return
+        with stream:
+            unfinished = b""
+            while chunk := stream.read(_CHUNK_BYTES):
+                lines, _, unfinished = (unfinished + chunk).rpartition(b"\n")
+                yield lines
+            yield unfinished
+
     def read_range(self, path: str, offset: int = 0, length: int | None = None) -> bytes:
         """``length`` bytes of a file from ``offset`` on, or all the rest. Unlike ``read``, this raises on failure."""
         with self._files.open_input_file(self._locate(path)) as file:

@@ -7,8 +7,7 @@ are evidence of a crash. A ``Folder`` is therefore listed, read and copied by ta
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import islice
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 import pyarrow as pa
@@ -22,6 +21,7 @@ from boardtrail.sources import folders
 from boardtrail.sources.file_io import DIGEST, Store
 
 _ROWS_PER_BATCH = 256
+_BYTES_PER_BATCH = 8 << 20
 
 
 class FileSet(Protocol):
@@ -42,14 +42,26 @@ class FileSet(Protocol):
 
 @dataclass(frozen=True)
 class Folder:
-    """The files below ``root``. ``branches`` names the sub-folders to list, each of which one task walks."""
+    """The files below ``root``, reached through a ``store``.
+
+    ``branches`` names the sub-folders to list, each of which one task walks. It can instead be a table of ``path``,
+    such as a store's inventory; then nothing is listed, and all tasks share the looking up of those files.
+    """
 
     spark: SparkSession
     root: str
-    branches: Callable[[], Sequence[str]]
+    branches: Callable[[], Sequence[str]] | DataFrame
+    store: Callable[[str], Store] = Store
+
+    def only(self, paths: DataFrame) -> Folder:
+        """Those of ``paths`` that the folder holds."""
+        return replace(self, branches=paths)
 
     def paths(self, pattern: str) -> DataFrame:
-        branches = small_frame(self.spark, [(branch,) for branch in self.branches()], "path string")
+        if isinstance(self.branches, DataFrame):
+            branches = _spread(self.branches.select("path").where(path_matches(pattern)))
+        else:
+            branches = small_frame(self.spark, [(branch,) for branch in self.branches()], "path string")
         listed = self._visit(branches, "path string", lambda store, branch: ((path,) for path in store.walk(branch)))
         return listed.where(path_matches(pattern))
 
@@ -58,6 +70,12 @@ class Folder:
         schema = "path string, content binary, modified_at timestamp"
         return self._visit(paths, schema, lambda store, path: [(path, *store.read(path))])
 
+    def lines(self, pattern: str) -> DataFrame:
+        """``path`` and ``line`` for every line of each matching file, blank ones included."""
+        paths, schema = _spread(self.paths(pattern)), "path string, block binary"
+        blocks = self._visit(paths, schema, lambda store, path: ((path, block) for block in store.line_blocks(path)))
+        return blocks.select("path", F.explode(F.split(F.col("block").cast("string"), "\n")).alias("line"))
+
     def digests(self, pattern: str) -> DataFrame:
         paths = _spread(self.paths(pattern))
         digests = self._visit(paths, f"path string, {DIGEST}", lambda store, path: [(path, *store.digest(path))])
@@ -126,14 +144,24 @@ def _visit_files(
     rows: DataFrame, places: Sequence[Folder], schema: str, visit: Callable[..., Iterable[tuple]]
 ) -> DataFrame:
     """The rows that ``visit(*stores, *row)`` gives, with the stores of ``places`` opened once per task."""
-    roots = [folders.qualified(place.spark, place.root) for place in places]
+    roots = [(place.store, folders.qualified(place.spark, place.root)) for place in places]
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stores = [Store(root) for root in roots]
+        stores = [store(root) for store, root in roots]
         inputs = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
         results = (result for row in inputs for result in visit(*stores, *row))
-        while chunk := list(islice(results, _ROWS_PER_BATCH)):
+        while chunk := _next_batch(results):
             yield pa.record_batch(list(zip(*chunk, strict=True)), schema=layout)
 
     return rows.mapInArrow(task, schema)
+
+
+def _next_batch(rows: Iterator[tuple]) -> list[tuple]:
+    batch, size = [], 0
+    for row in rows:
+        batch.append(row)
+        size += sum(len(value) for value in row if isinstance(value, bytes))
+        if len(batch) == _ROWS_PER_BATCH or size >= _BYTES_PER_BATCH:
+            break
+    return batch

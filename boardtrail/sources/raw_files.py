@@ -6,7 +6,7 @@ import zlib
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from boardtrail import schemas
 from boardtrail.functions.documents import JSON_WHITE_SPACE, exact_field, field, parse_object
@@ -90,8 +90,16 @@ def manifest_inventory(manifests: DataFrame) -> DataFrame:
 
 
 def _parse_records(texts: DataFrame, column: str, schema: str) -> DataFrame:
-    parsed = texts.withColumn("record", field(parse_object(column), "$", f"struct<{schema}>"))
-    return parsed.select(*texts.columns, F.col("record").isNull().alias("is_damaged"), "record.*")
+    """A count is a JSON integer or else null: neither ``true`` nor ``1.9`` passes for 1."""
+    members = StructType.fromDDL(schema)
+    record = field(parse_object(column), "$", f"struct<{', '.join(f'{name} variant' for name in members.names)}>")
+    values = {
+        member.name: (exact_field if member.dataType == LongType() else field)(
+            f"record.{member.name}", "$", member.dataType.simpleString()
+        )
+        for member in members
+    }
+    return texts.withColumn("record", record).withColumns({"is_damaged": F.isnull("record"), **values}).drop("record")
 
 
 @F.arrow_udf(StringType())

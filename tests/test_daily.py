@@ -6,14 +6,14 @@ import pytest
 
 from boardtrail.cli import main
 from boardtrail.plans import daily
-from boardtrail.plans.extraction import NO_RETRY
-from boardtrail.plans.sync import Replica
+from boardtrail.plans.retry import NO_RETRY, RetryPolicy
+from boardtrail.plans.sync import Replica, failed_uploads
 from boardtrail.plans.warehouse import Warehouse
 from boardtrail.queries.catalog import QUERIES
 from boardtrail.sources.archive import Archive
 from boardtrail.sources.boards import RecordedBoards
 from boardtrail.sources.exports import read_export
-from tests.support import job, tuples, write_tables
+from tests.support import job, tuples, write_files, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +63,20 @@ def test_sync_and_refresh_do_not_block_each_other(spark, inputs, tmp_path, monke
     assert isinstance(getattr(day, broken), OSError) and getattr(day, other).succeeded and not day.succeeded
 
 
+def test_the_day_tries_failed_uploads_again_and_reports_them(spark, inputs, tmp_path):
+    write_files(tmp_path / "replica", {"runs": b"a file where the folder belongs"})
+    day = daily.run_daily(
+        read_export(spark, inputs, "company_lists"),
+        RecordedBoards(read_export(spark, inputs, "board_responses")),
+        Archive(spark, f"{tmp_path}/archive"),
+        Replica(Archive(spark, f"{tmp_path}/replica").files()),
+        Warehouse(spark, f"{tmp_path}/warehouse"),
+        RetryPolicy(attempts=2, pause_seconds=0),
+    )
+    assert (day.sync.uploaded, day.refresh.succeeded, day.succeeded) == (1, True, False)
+    assert tuples(failed_uploads(spark, f"{tmp_path}/archive").read(), "tries") == [(2,), (2,)]
+
+
 def test_changes_name_what_happened_to_each_posting(spark):
     before = spark.createDataFrame([(1, False), (2, True), (3, True)], ["job_id", "is_closed"])
     after = spark.createDataFrame([(1, True), (2, False), (3, True), (4, True)], ["job_id", "is_closed"])

@@ -2,13 +2,15 @@
 
 import gzip
 import json
+import time
 from functools import partial
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from boardtrail.plans.extraction import NO_RETRY, RetryPolicy, audit_runs, extract, failed_boards, failed_lists
+from boardtrail.plans.extraction import audit_runs, board_progress, extract, failed_boards, failed_lists
+from boardtrail.plans.retry import NO_RETRY, RetryPolicy
 from boardtrail.queries import collection
 from boardtrail.sources.archive import Archive
 from boardtrail.sources.boards import HttpBoards, RecordedBoards
@@ -127,6 +129,24 @@ def test_a_lost_task_is_run_again_without_doubling_any_record(spark, tmp_path):
     assert tuples(audit_runs(archive), "snapshots", "log_rows", "failed_companies", "is_whole") == [(5, 5, 0, True)]
 
 
+def test_finished_boards_are_archived_while_another_is_pending_and_outlive_a_crash(spark, tmp_path):
+    def get(url, timeout_seconds):
+        if not url.endswith("slow"):
+            return 200, "{}"
+        deadline = time.monotonic() + 120
+        while not any(file.stat().st_size for file in tmp_path.glob("runs/*.jsonl")) and time.monotonic() < deadline:
+            time.sleep(0.1)
+        time.sleep(0.5)
+        raise RuntimeError("The job is lost")
+
+    archive, boards = Archive(spark, str(tmp_path)), lists(spark, ["slow", "quick"])
+    with pytest.raises(Exception, match="The job is lost"):
+        extract(boards, HttpBoards("https://x.example/{slug}", tasks=1, get=get, wave_seconds=0.1), archive, NO_RETRY)
+    progress = tuples(board_progress(boards, archive), "slug", "status", "has_snapshot")
+    assert progress == [("quick", "ok_empty", True), ("slow", "unfinished", False)]
+    assert tuples(archive.manifests(), "status") == [("running",)]
+
+
 def test_only_the_json_true_verifies_a_board(spark, tmp_path):
     entries = [{"slug": repr(flag), "verified": flag} for flag in (True, True, False, "true", 1, None)]
     entries.append({"slug": "unflagged"})

@@ -73,3 +73,24 @@ def test_schema_drift(spark, data_dir):
         for (dt, name, kind), seen in paths.items()
     ]
     assert_same_rows(records(schema_drift_report(spark, data_dir)), expected)
+
+
+def test_every_log_is_read_whatever_its_name_and_counts_are_not_coerced(spark, tmp_path):
+    counts = {"_x": "7.9", ".x": "true", "x": "7", "y": '"7"'}
+    files = {f"runs/{name}.jsonl": f'{{"job_count": {count}}}'.encode() for name, count in counts.items()}
+    manifest = b'{"status": "completed", "expected_companies": true, "logged_companies": 1.9}'
+    write_files(tmp_path, files | {"runs/_x.meta.json": manifest})
+    archive = Archive(spark, str(tmp_path))
+    lines = tuples(archive.log_lines(), "path", "is_damaged", "job_count")
+    assert lines == [(path, False, 7 if path == "runs/x.jsonl" else None) for path in sorted(files)]
+    assert archive.unstreamed().raw_log.count() == 2
+    manifests = raw_files.manifest_inventory(archive.manifest_files())
+    assert tuples(manifests, "expected_companies", "logged_companies", "is_whole") == [(None, None, False)]
+
+
+def test_a_long_log_is_found_by_an_inventory_and_read_in_blocks(spark, tmp_path):
+    log = "\n".join(f'{{"slug": "{"é" * 40}", "job_count": {number}}}' for number in range(30_000))
+    write_files(tmp_path, {"runs/long.jsonl": log.encode(), "runs/unlisted.jsonl": b"{}"})
+    inventory = frame(spark, "bucket_objects", [{"path": "runs/long.jsonl"}, {"path": "runs/gone.jsonl"}])
+    lines = tuples(Archive(spark, str(tmp_path), inventory).log_lines(), "slug", "job_count")
+    assert sorted(lines) == [("é" * 40, number) for number in range(30_000)]

@@ -1,13 +1,18 @@
 """Copying an archive to its replica."""
 
+from types import SimpleNamespace
+
 import pytest
 
-from boardtrail.plans.sync import Replica, audit_replica, sync
+from boardtrail.cli import main
+from boardtrail.plans import retry
+from boardtrail.plans.retry import NO_RETRY
+from boardtrail.plans.sync import Replica, audit_replica, failed_uploads, sync
 from boardtrail.queries.archive import sync_archive
 from boardtrail.sources.archive import Archive
 from boardtrail.sources.files import FileTable
 from boardtrail.sources.raw_files import ARCHIVE_FILE
-from tests.support import frame, records, stated, tuples, write_files
+from tests.support import frame, records, stated, tuples, write_files, write_tables
 
 SNAPSHOT = "extracted/dt=2025-03-03/a b.json.gz"
 
@@ -57,11 +62,39 @@ def test_only_missing_files_and_changed_manifests_are_sent(tmp_path, source, rep
 def test_a_failed_file_fails_the_sync_but_no_other_file(tmp_path, source, replica):
     write_files(tmp_path / "source", {SNAPSHOT: b"a", "runs/1.jsonl": b"b"})
     write_files(tmp_path / "replica", {"extracted/dt=2025-03-03": b"a file where the folder belongs"})
-    result = sync(source, replica)
+    result = sync(source, replica, NO_RETRY)
     assert (result.uploaded, result.failed, result.succeeded) == (1, 1, False)
 
 
 def test_a_path_cannot_lead_out_of_the_replica(spark, tmp_path, replica):
     files = FileTable(frame(spark, "spool_files", [{"path": "extracted/../../out.json.gz", "content": b"x"}]))
-    assert sync(files, replica).failed == 1
+    assert sync(files, replica, NO_RETRY).failed == 1
     assert held(tmp_path) == {}
+
+
+def test_only_failed_files_are_tried_again_after_a_pause(tmp_path, source, replica, monkeypatch):
+    write_files(tmp_path / "source", {SNAPSHOT: b"a", "runs/1.jsonl": b"b"})
+    write_files(tmp_path / "replica", {"extracted/dt=2025-03-03": b"in the way until the first pause"})
+    pauses = []
+
+    def pause(seconds):
+        pauses.append(seconds)
+        (tmp_path / "replica/extracted/dt=2025-03-03").unlink()
+
+    monkeypatch.setattr(retry, "time", SimpleNamespace(sleep=pause))
+    result = sync(source, replica)
+    assert tuples(result.files, "path", "tries") == [(SNAPSHOT, 2), ("runs/1.jsonl", 1)]
+    assert result.succeeded and pauses == [600]
+
+
+def test_the_command_trusts_an_inventory_and_names_what_failed(spark, tmp_path, caplog):
+    write_files(tmp_path / "source", {SNAPSHOT: b"a", "runs/1.meta.json": b"", "runs/2.meta.json": b"completed"})
+    write_files(tmp_path / "replica", {"extracted": b"a file where the folder belongs"})
+    empty_files = [{"path": f"runs/{run}.meta.json", "md5": "1B2M2Y8AsgTpgAmY7PhCfg=="} for run in (1, 2)]
+    inventory = f"--inventory={write_tables(tmp_path, bucket_objects=empty_files)}/bucket_objects.parquet"
+    places = f"--archive={tmp_path}/source", f"--replica={tmp_path}/replica"
+
+    assert main(["sync", *places, inventory, "--pause=0"], spark) == 1
+    assert sorted(held(tmp_path / "replica")) == ["extracted", "runs/2.meta.json"]
+    assert tuples(failed_uploads(spark, f"{tmp_path}/source").read().dropna(), "path", "tries") == [(SNAPSHOT, 3)]
+    assert f"Could not send {SNAPSHOT}" in caplog.text
