@@ -5,16 +5,21 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
+from inspect import signature
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from boardtrail.plans.backfill import backfill
 from boardtrail.plans.compaction import compact, export_archive
 from boardtrail.plans.daily import run_daily
-from boardtrail.plans.extraction import RetryPolicy, extract
+from boardtrail.plans.dataset import WithWarehouse
+from boardtrail.plans.extraction import extract
+from boardtrail.plans.parity import replica_parity
 from boardtrail.plans.quarantine import build_with_quarantine
-from boardtrail.plans.sync import Replica, sync
-from boardtrail.plans.warehouse import Warehouse, refresh_warehouse
+from boardtrail.plans.retry import RetryPolicy
+from boardtrail.plans.sync import Replica, failed_uploads, sync
+from boardtrail.plans.warehouse import Warehouse
 from boardtrail.queries.catalog import QUERIES
 from boardtrail.session import build_session
 from boardtrail.sources.archive import Archive
@@ -24,12 +29,12 @@ from boardtrail.streaming.monitoring import FetchHealth, SnapshotDelivery
 from boardtrail.streaming.postings import BodyStream, DataRoleAlerts, LifecycleStream, SightingStream
 
 _STREAMS = {
-    "sightings": (SightingStream, [Archive.stream_snapshots]),
-    "bodies": (BodyStream, [Archive.stream_snapshots]),
-    "alerts": (DataRoleAlerts, [Archive.stream_snapshots]),
-    "fetch-health": (FetchHealth, [Archive.stream_log]),
-    "lifecycle": (LifecycleStream, [Archive.stream_snapshots, Archive.stream_log]),
-    "delivery": (SnapshotDelivery, [Archive.stream_snapshots, Archive.stream_log]),
+    "sightings": (SightingStream, ["snapshots"]),
+    "bodies": (BodyStream, ["snapshots"]),
+    "alerts": (DataRoleAlerts, ["snapshots"]),
+    "fetch-health": (FetchHealth, ["log"]),
+    "lifecycle": (LifecycleStream, ["snapshots", "log"]),
+    "delivery": (SnapshotDelivery, ["snapshots", "log"]),
 }
 
 _LOCATIONS = {
@@ -38,7 +43,7 @@ _LOCATIONS = {
     "replica": "the folder that the archive is copied to",
     "warehouse": "the folder of the warehouse tables",
     "target": "the folder to write to",
-    "data": "a folder of raw Parquet tables, a warehouse, or both in one",
+    "data": "a folder of raw Parquet tables",
 }
 
 
@@ -62,14 +67,24 @@ def _extract(spark: SparkSession, args: Namespace) -> bool:
 
 def _sync(spark: SparkSession, args: Namespace) -> bool:
     """Copy new files and changed manifests to the replica."""
-    return sync(Archive(spark, args.archive).existing().files(), _replica(spark, args)).succeeded
+    files = Archive(spark, args.archive).existing().files()
+    return sync(files, _replica(spark, args), _retry(args), failed_uploads(spark, args.archive)).succeeded
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> bool:
     """Build the warehouse or bring it up to date, and check it."""
+    archive, warehouse = Archive(spark, args.archive, _inventory(spark, args)), Warehouse(spark, args.warehouse)
     if args.quarantine:
-        return build_with_quarantine(Archive(spark, args.archive), Warehouse(spark, args.warehouse)).succeeded
-    return refresh_warehouse(spark, args.archive, args.warehouse, args.full, args.gated).succeeded
+        return build_with_quarantine(archive, warehouse).succeeded
+    return warehouse.refresh(archive, args.full, args.gated).succeeded
+
+
+def _parity(spark: SparkSession, args: Namespace) -> bool:
+    """Build a warehouse from the archive and one from its replica, and show the postings that differ."""
+    compared = replica_parity(Archive(spark, args.archive), Archive(spark, args.replica), args.target)
+    differences = compared.where("state != 'same'")
+    differences.orderBy("job_id").show(truncate=False)
+    return differences.isEmpty()
 
 
 def _daily(spark: SparkSession, args: Namespace) -> bool:
@@ -102,15 +117,22 @@ def _export(spark: SparkSession, args: Namespace) -> bool:
 
 def _stream(spark: SparkSession, args: Namespace) -> bool:
     """Keep a table current from the archive's new files."""
-    job, sources = _STREAMS[args.job]
-    streams = [source(Archive(spark, args.archive), args.files_per_batch) for source in sources]
-    job(spark, args.target).start(*streams, every=args.every).awaitTermination()
+    (job_type, inputs), archive = _STREAMS[args.job], Archive(spark, args.archive)
+    job, unstreamed = job_type(spark, args.target), archive.unstreamed()
+    rows = {"snapshots": unstreamed.snapshots, "log": unstreamed.raw_log}
+    streams = {"snapshots": archive.stream_snapshots, "log": archive.stream_log}
+    job.absorb(*(rows[name] for name in inputs))
+    job.start(*(streams[name](args.files_per_batch) for name in inputs), every=args.every).awaitTermination()
     return True
 
 
 def _query(spark: SparkSession, args: Namespace) -> bool:
     """Run a named query."""
-    result = QUERIES[args.name](spark, args.data)
+    query = QUERIES[args.name]
+    options = {name: value for name in ("day", "terms") if (value := getattr(args, name))}
+    if unknown := options.keys() - signature(query).parameters.keys():
+        raise SystemExit(f"{args.name} takes no --{min(unknown)}")
+    result = query(spark, WithWarehouse(args.data, args.warehouse) if args.warehouse else args.data, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -129,7 +151,11 @@ def _retry(args: Namespace) -> RetryPolicy:
 
 
 def _replica(spark: SparkSession, args: Namespace) -> Replica:
-    return Replica(Archive(spark, args.replica).files())
+    return Replica(Archive(spark, args.replica).files(), _inventory(spark, args))
+
+
+def _inventory(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    return spark.read.parquet(args.inventory) if args.inventory else None
 
 
 def _parser() -> ArgumentParser:
@@ -143,15 +169,24 @@ def _parser() -> ArgumentParser:
             options.add_argument(f"--{location}", required=True, metavar="PATH", help=_LOCATIONS[location])
         return options
 
-    _add_fetch_options(command("daily", _daily, "lists", "archive", "replica", "warehouse"))
-    _add_fetch_options(command("extract", _extract, "lists", "archive"))
-    command("sync", _sync, "archive", "replica")
+    daily = command("daily", _daily, "lists", "archive", "replica", "warehouse")
+    extraction = command("extract", _extract, "lists", "archive")
+    copy = command("sync", _sync, "archive", "replica")
+    for options in (daily, extraction):
+        _add_fetch_options(options)
+    for options in (daily, copy):
+        options.add_argument("--inventory", metavar="PATH", help="the replica's listing: Parquet with path and md5")
+    for options in (daily, extraction, copy):
+        options.add_argument("--attempts", type=int, default=RetryPolicy.attempts)
+        options.add_argument("--pause", type=float, default=RetryPolicy.pause_seconds, metavar="SECONDS")
 
     refresh = command("refresh", _refresh, "archive", "warehouse")
+    refresh.add_argument("--inventory", metavar="PATH", help="the archive's listing of logs: Parquet with path")
     refresh.add_argument("--full", action="store_true", help="rebuild from the whole archive")
     refresh.add_argument("--gated", action="store_true", help="let a failed check stop the tables built on it")
     refresh.add_argument("--quarantine", action="store_true", help="rebuild, gated, without the rows at fault")
 
+    command("parity", _parity, "archive", "replica", "target")
     command("backfill", _backfill, "archive", "warehouse")
     command("compact", _compact, "archive", "target")
     command("export", _export, "archive", "target")
@@ -163,6 +198,9 @@ def _parser() -> ArgumentParser:
 
     query = command("query", _query, "data")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
+    query.add_argument("--warehouse", metavar="PATH", help="answer from this warehouse if it holds all that is needed")
+    query.add_argument("--day", type=date.fromisoformat, metavar="YYYY-MM-DD", help="the day of postings_as_of")
+    query.add_argument("--terms", nargs="+", metavar="WORD", help="the keywords of posting_search")
     query.add_argument("--output", metavar="PATH", help="write the whole result to this new Parquet folder")
     commands.add_parser("queries", help="List the named queries.")
     return parser
@@ -173,5 +211,3 @@ def _add_fetch_options(options: ArgumentParser) -> None:
     source.add_argument("--url", metavar="TEMPLATE", help="a board's address, with {slug} for its name")
     source.add_argument("--recorded", metavar="PATH", help="a Parquet table of answers to replay")
     options.add_argument("--tasks", type=int, default=HttpBoards.tasks, help="tasks that fetch at the same time")
-    options.add_argument("--attempts", type=int, default=RetryPolicy.attempts)
-    options.add_argument("--pause", type=float, default=RetryPolicy.pause_seconds, metavar="SECONDS")

@@ -59,6 +59,11 @@ def job_role(title: Column | str) -> Column:
     )
 
 
+def is_data_role(title: Column | str = "title") -> Column:
+    """Whether a title names a data role; never null."""
+    return job_role(title).isNotNull()
+
+
 def distinct_names(names: Column | str) -> Column:
     """The distinct non-null items of a list; a null list counts as empty."""
     return F.coalesce(F.array_distinct(F.array_compact(names)), F.array().cast("array<string>"))

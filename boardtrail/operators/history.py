@@ -7,7 +7,7 @@ calendar day, however often a board is read.
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from boardtrail.functions.instants import days_between
+from boardtrail.functions.instants import days_between, week_start
 from boardtrail.operators.lifecycle import successful_reads
 from boardtrail.operators.postings import newest_first
 from boardtrail.operators.relational import first_per_key
@@ -51,6 +51,17 @@ def edited_versions(versions: DataFrame) -> DataFrame:
     return versions.where("version_number > 1 OR valid_to IS NOT NULL")
 
 
+def dated_versions(versions: DataFrame) -> DataFrame:
+    """Each version's title and text, with the days on which it was ``first_seen`` and ``last_seen``."""
+    return versions.select(*LISTING, "title", "content_text", F.col("valid_from").alias("first_seen"), "last_seen")
+
+
+def weekly_versions(versions: DataFrame) -> DataFrame:
+    """``dated_versions`` in which the week of an edit belongs to the newer version alone."""
+    last_seen = F.coalesce(F.date_sub(week_start("valid_to"), 1), "last_seen")
+    return dated_versions(versions.withColumn("last_seen", last_seen)).where("last_seen >= first_seen")
+
+
 def item_changes(versions: DataFrame, items: str) -> DataFrame:
     """One row per ``item`` of the array ``items`` that a version ``added`` or ``removed``, named in ``change``."""
     paired = versions.withColumn("earlier", F.lag(items).over(along("version_number"))).where("version_number > 1")

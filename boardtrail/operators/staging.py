@@ -1,7 +1,7 @@
 """From raw snapshots and log lines to the typed tables of fetches, sightings, bodies and texts.
 
 A *sighting* is one posting as one run saw it on one board. Sightings carry a content hash in place of the
-body, and each body is kept once per hash.
+body, and each body is kept once per hash. Sightings whose hashed fields are equal byte for byte share a *spelling*.
 """
 
 from collections.abc import Collection
@@ -13,6 +13,7 @@ from boardtrail.functions.html import html_to_text
 from boardtrail.functions.instants import parse_instant
 from boardtrail.functions.postings import content_hash, split_locations
 from boardtrail.functions.strings import count_words
+from boardtrail.operators.membership import possibly_among
 
 # The flat name of each job field, and where it lies in an element of ``data.jobs``.
 JOB_FIELDS = {
@@ -77,23 +78,41 @@ def stage_sightings(jobs: DataFrame) -> DataFrame:
     """
     conversions = {"location": split_locations, "updated_at": parse_instant, "first_published": parse_instant}
     converted = {name: convert(name) for name, convert in conversions.items() if name in jobs.columns}
-    return with_content_hash(jobs).withColumns(converted)
+    if set(HASHED_FIELDS).issubset(jobs.columns):
+        jobs = hash_jobs(jobs).drop("content", "departments", "offices", "spelling")
+    return jobs.withColumns(converted)
 
 
-def with_content_hash(jobs: DataFrame) -> DataFrame:
-    """Replace the body and the name lists by ``content_hash``. Rows without all hashed fields stay as they are."""
-    if not set(HASHED_FIELDS).issubset(jobs.columns):
+def hash_jobs(jobs: DataFrame) -> DataFrame:
+    """Add ``content_hash`` and ``spelling`` to ``explode_jobs`` rows, unless they have them already."""
+    if "content_hash" in jobs.columns:
         return jobs
-    return jobs.withColumn("content_hash", content_hash(*HASHED_FIELDS)).drop("content", "departments", "offices")
+    return _with_spelling(jobs).withColumn("content_hash", content_hash(*HASHED_FIELDS))
 
 
-def stage_bodies(jobs: DataFrame) -> DataFrame:
+def outline_jobs(jobs: DataFrame) -> DataFrame:
+    """``hash_jobs`` made narrow: every body that is not null is emptied."""
+    return hash_jobs(jobs).withColumn("content", F.when(F.isnotnull("content"), ""))
+
+
+def stage_bodies(jobs: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """``fold_bodies`` that hashes and shuffles each spelling only on the first date that has it.
+
+    Those dates are found on narrow rows, so ``jobs`` is read twice. ``wanted``, all the hashed rows of some content
+    hashes, takes the place of the first read. Rows for a few other hashes can then appear, and must be left unused.
+    """
+    spelled = _with_spelling(jobs)
+    debuts = (spelled if wanted is None else wanted).groupBy("job_id", "spelling").agg(F.min("dt").alias("dt"))
+    return fold_bodies(possibly_among(spelled, debuts, ["spelling", "dt"]))
+
+
+def fold_bodies(jobs: DataFrame) -> DataFrame:
     """One row per content hash of ``explode_jobs`` rows: its first date, smallest raw body and name lists."""
     return _bodies(jobs, F.min("content"))
 
 
 def first_bodies(jobs: DataFrame) -> DataFrame:
-    """Like ``stage_bodies``, but with the raw body as it was sent on that first date."""
+    """Like ``fold_bodies``, but with the raw body as it was sent on that first date."""
     return _bodies(jobs, F.min(F.struct("dt", "content"))["content"])
 
 
@@ -108,11 +127,19 @@ def with_text(bodies: DataFrame) -> DataFrame:
     )
 
 
+def with_body_digest(bodies: DataFrame) -> DataFrame:
+    """Add ``body_digest``, by which a stored text shows which row of the body table it was made from."""
+    return bodies.withColumn("body_digest", F.xxhash64(*bodies.columns, *map(F.isnull, bodies.columns)))
+
+
+def _with_spelling(jobs: DataFrame) -> DataFrame:
+    shape = [*map(F.isnull, HASHED_FIELDS), F.array_size("departments"), F.array_size("offices")]
+    return jobs if "spelling" in jobs.columns else jobs.withColumn("spelling", F.xxhash64(*HASHED_FIELDS, *shape))
+
+
 def _bodies(jobs: DataFrame, content: Column) -> DataFrame:
-    """Most sightings repeat another byte for byte. Folding those first means hashing once per spelling."""
-    # The filter drops nothing. Without it Spark finds the first aggregation redundant and hashes every row.
-    spellings = jobs.groupBy(*HASHED_FIELDS).agg(F.min("dt").alias("dt"), F.count("*").alias("seen")).where("seen > 0")
-    return spellings.groupBy(content_hash(*HASHED_FIELDS).alias("content_hash")).agg(
+    by_hash = hash_jobs(jobs).groupBy("content_hash")
+    return by_hash.agg(
         F.min("dt").alias("first_seen_dt"),
         content.alias("content"),
         _smallest_name_list("departments"),

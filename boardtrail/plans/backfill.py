@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boardtrail.operators.staging import explode_jobs, job_count, stage_bodies, stage_sightings
+from boardtrail.operators.staging import explode_jobs, hash_jobs, job_count, stage_sightings
 from boardtrail.plans.warehouse import Warehouse
-from boardtrail.session import checkpoint
+from boardtrail.session import checkpoint, materialized
 from boardtrail.sources.tables import distinct_dates
 
 
@@ -23,9 +23,10 @@ def backfill(snapshots: DataFrame, warehouse: Warehouse) -> DataFrame:
     dates = checkpoint(compared.withColumn("reloaded", F.col("archived") > F.col("rows_before")))
 
     jobs = explode_jobs(snapshots.where(F.col("dt").isin(distinct_dates(dates.where("reloaded"), "dt"))))
-    new_bodies = checkpoint(warehouse.bodies.unseen(stage_bodies(jobs), ["content_hash"]))
-    warehouse.bodies.append(new_bodies)
-    warehouse.sightings.replace_dates(stage_sightings(jobs))
+    with materialized(hash_jobs(jobs)) as hashed:
+        new_bodies = checkpoint(warehouse.new_bodies(hashed))
+        warehouse.bodies.append(new_bodies)
+        warehouse.sightings.replace_dates(stage_sightings(hashed))
 
     added = new_bodies.groupBy(F.col("first_seen_dt").alias("dt")).agg(F.count("*").alias("bodies_added"))
     report = dates.join(stored_rows("rows_after"), "dt", "left").join(added, "dt", "left").fillna(0)

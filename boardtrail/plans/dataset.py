@@ -1,10 +1,11 @@
-"""What the named queries read: a folder of raw Parquet tables, and the warehouse in it if there is one."""
+"""What the named queries read: a folder of raw Parquet tables or, if the caller names one, a warehouse."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from boardtrail.operators.history import build_versions, edited_versions
 from boardtrail.operators.lifecycle import flag_closed, last_reads, observation_spans
@@ -12,37 +13,55 @@ from boardtrail.operators.postings import attach_content, attach_lifecycle, late
 from boardtrail.operators.staging import (
     HASHED_FIELDS,
     explode_jobs,
+    fold_bodies,
+    outline_jobs,
     stage_bodies,
     stage_log,
     stage_sightings,
     with_text,
 )
 from boardtrail.plans.warehouse import Warehouse
-from boardtrail.session import with_defaults
+from boardtrail.session import materialize, with_defaults
 from boardtrail.sources.archive import ArchiveTables
 from boardtrail.sources.exports import read_export
 from boardtrail.sources.files import FileTable
 
 _LIFECYCLE_COLUMNS = {"first_seen", "last_seen", "is_closed", "days_observed"}
-_BODY_COLUMNS = {"departments", "offices", "content_text", "content_word_count"}
+_TEXT_COLUMNS = {"content_text", "content_word_count"}
+_BODY_COLUMNS = {"departments", "offices", *_TEXT_COLUMNS}
 
 
-def open_dataset(spark: SparkSession, folder: str) -> Dataset:
-    """The data in ``folder``, taken from its warehouse tables as far as they have been built there."""
-    warehouse = Warehouse(spark, folder)
-    return BuiltDataset(warehouse) if warehouse.postings.exists() else Dataset(spark, folder)
+@dataclass(frozen=True)
+class WithWarehouse:
+    """A folder of ``raw`` tables together with a ``warehouse`` that reports may read in their place."""
+
+    raw: str
+    warehouse: str
+
+
+type DataDir = str | WithWarehouse
+
+
+def open_dataset(spark: SparkSession, data_dir: DataDir) -> Dataset:
+    """The source for a report that needs nothing but what a warehouse holds: the named one, or else the raw tables.
+
+    A warehouse can lag behind the raw tables, and a report that mixed the two would take the gap for closures. One
+    that needs raw snapshots therefore makes a plain ``Dataset`` and takes everything from them.
+    """
+    return BuiltDataset(spark, data_dir) if isinstance(data_dir, WithWarehouse) else Dataset(spark, data_dir)
 
 
 class Dataset:
-    """Answers a question straight from raw tables, for when no warehouse has been built.
+    """Answers a question straight from raw tables.
 
     The views hold the same rows as the warehouse tables. Callers name the columns they want, and pay only
     for the fields and joins behind those.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, data_dir: DataDir, snapshot_table: str = "board_snapshots"):
         self.spark = with_defaults(spark)
-        self.folder = folder
+        self.folder = data_dir.raw if isinstance(data_dir, WithWarehouse) else data_dir
+        self._snapshot_table = snapshot_table
 
     def table(self, name: str) -> DataFrame:
         """A raw table of the folder."""
@@ -51,7 +70,7 @@ class Dataset:
     @cached_property
     def snapshots(self) -> DataFrame:
         """One nested row per board read in a run."""
-        return self.table("board_snapshots")
+        return self.table(self._snapshot_table)
 
     @cached_property
     def raw_log(self) -> DataFrame:
@@ -101,44 +120,66 @@ class Dataset:
     @property
     def versions(self) -> DataFrame:
         """The version history of each posting on each board."""
-        return build_versions(self.sightings("content_hash"))
+        return build_versions(self.sightings(*HASHED_FIELDS))
+
+    @property
+    def version_texts(self) -> DataFrame:
+        """Every version with its text."""
+        return self.with_text(build_versions(self.sightings("content_hash")))
 
     @property
     def edits(self) -> DataFrame:
         """The versions of postings that were edited, each with its text."""
-        return self.with_text(edited_versions(self.versions))
+        return self.with_text(edited_versions(build_versions(self.sightings("content_hash"))))
 
     def jobs(self, *fields: str) -> DataFrame:
-        """One row per sighting with its envelope, id and these raw fields. ``content_hash`` asks for all it covers."""
-        return explode_jobs(self.snapshots, {*fields, *HASHED_FIELDS} if "content_hash" in fields else fields)
+        """One row per sighting with its envelope, id and these raw fields. ``content_hash`` replaces the body."""
+        return self._outlines if "content_hash" in fields else explode_jobs(self.snapshots, fields)
 
     def sightings(self, *columns: str) -> DataFrame:
         """One row per sighting, with its envelope, id and at least these columns of the sightings table."""
         return stage_sightings(self.jobs(*columns))
 
-    def postings(self, *columns: str) -> DataFrame:
+    def postings(self, *columns: str, where: Column | str = "true") -> DataFrame:
         """One row per posting, with its id, its board and these columns of the postings table.
 
-        The latest sighting is picked before it is staged, so only one body per posting is hashed.
+        ``where`` is a condition on the latest sighting. It applies before any body is fetched.
         """
         wants_body = not _BODY_COLUMNS.isdisjoint(columns)
-        jobs = self.jobs(*columns, "content_hash") if wants_body else self.jobs(*columns)
-        postings = stage_sightings(latest_sightings(jobs))
+        jobs = self.jobs("content_hash") if wants_body else self.jobs(*columns)
+        postings = stage_sightings(latest_sightings(jobs)).where(where)
         if not _LIFECYCLE_COLUMNS.isdisjoint(columns):
             postings = attach_lifecycle(postings, self.lifecycle if "is_closed" in columns else self.spans)
-        return (self.with_text(postings) if wants_body else postings).select("job_id", "company_slug", *columns)
+        if not _TEXT_COLUMNS.isdisjoint(columns):
+            postings = self.with_text(postings)
+        elif wants_body:
+            postings = attach_content(postings, fold_bodies(jobs))
+        return postings.select("job_id", "company_slug", *columns)
 
     def with_text(self, rows: DataFrame) -> DataFrame:
-        """Add the name lists and plain text of each row's ``content_hash``. Only those bodies are cleaned."""
-        return with_text(attach_content(rows, self.bodies))
+        """Add the name lists and plain text of each row's ``content_hash``. Only those bodies are moved and cleaned."""
+        rows = materialize(rows)
+        wanted = self._outlines.join(rows, "content_hash", "left_semi")
+        return with_text(attach_content(rows, stage_bodies(self.jobs(*HASHED_FIELDS), wanted)))
+
+    @cached_property
+    def _outlines(self) -> DataFrame:
+        return materialize(outline_jobs(explode_jobs(self.snapshots)))
 
 
 class BuiltDataset(Dataset):
     """The same views read from a warehouse, so that no query hashes or cleans a body again."""
 
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse.spark, warehouse.root)
-        self._warehouse = warehouse
+    def __init__(self, spark: SparkSession, data_dir: WithWarehouse):
+        super().__init__(spark, data_dir)
+        self._warehouse = Warehouse(spark, data_dir.warehouse)
+        if not self._warehouse.postings.exists():
+            raise FileNotFoundError(f"There is no built warehouse at {data_dir.warehouse}")
+
+    def table(self, name: str) -> DataFrame:
+        if name in ("board_snapshots", "run_log"):
+            raise ValueError(f"A report that reads a warehouse must not also read the raw {name}")
+        return super().table(name)
 
     @property
     def run_log(self) -> DataFrame:
@@ -158,13 +199,15 @@ class BuiltDataset(Dataset):
 
     def jobs(self, *fields: str) -> DataFrame:
         """Stored sightings serve wherever no field is wanted that staging changes or drops."""
-        return self.sightings() if {"title", "content_hash"}.issuperset(fields) else super().jobs(*fields)
+        if not {"title", "content_hash"}.issuperset(fields):
+            raise ValueError(f"A warehouse does not hold {fields} as they were sent")
+        return self.sightings()
 
     def sightings(self, *columns: str) -> DataFrame:
         return self._warehouse.sightings.read()
 
-    def postings(self, *columns: str) -> DataFrame:
-        return self._warehouse.postings.read().select("job_id", "company_slug", *columns)
+    def postings(self, *columns: str, where: Column | str = "true") -> DataFrame:
+        return self._warehouse.postings.read().where(where).select("job_id", "company_slug", *columns)
 
     def with_text(self, rows: DataFrame) -> DataFrame:
         return attach_content(rows, self.texts)

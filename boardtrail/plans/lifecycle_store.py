@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from boardtrail import schemas
 from boardtrail.functions.instants import week_start
 from boardtrail.operators.lifecycle import flag_closed, last_reads, observation_spans
+from boardtrail.operators.membership import mark_possible
 from boardtrail.session import checkpoint, materialized
 from boardtrail.sources.tables import Table
 
@@ -37,7 +38,7 @@ class LifecycleStore:
         """
         self._merge_reads(run_log)
         with materialized(observation_spans(sightings)) as spans:
-            merged = flag_closed(self._widen(spans), self._boards.read().drop("cohort"))
+            merged = flag_closed(self._widen(spans, run_log), self._boards.read().drop("cohort"))
             action = F.when(F.isnull("stored"), "inserted").when(F.col("stored") != F.struct(*_VALUES), "updated")
             changes = checkpoint(merged.withColumn("merge_action", action).where("merge_action IS NOT NULL"))
         self._postings.upsert(changes, ["job_id"])
@@ -47,6 +48,15 @@ class LifecycleStore:
         """The whole table with the ``merge_action`` of a merge's ``changes``, ``unchanged`` for other rows."""
         return self.read().join(changes, "job_id", "left").fillna("unchanged", ["merge_action"])
 
+    def within_reach(self, sightings: DataFrame, run_log: DataFrame) -> DataFrame:
+        """The stored postings that a batch can change: those it lists, and the open ones of the boards it read.
+
+        They are picked in the scan, at the price of a few others, so the rest of the table is never shuffled.
+        """
+        listed = mark_possible(self._postings.read(), sightings, ["job_id"], "is_listed")
+        marked = mark_possible(listed, last_reads(run_log), ["company_slug"], "was_read")
+        return marked.where("is_listed OR (was_read AND NOT is_closed)").drop("is_listed", "was_read")
+
     def _merge_reads(self, run_log: DataFrame) -> None:
         stored = self._boards.read().withColumnRenamed("last_read", "stored_read")
         reads = last_reads(run_log).dropna().join(stored, "company_slug", "left")
@@ -54,11 +64,9 @@ class LifecycleStore:
         changes = advanced.withColumn("cohort", F.coalesce("cohort", week_start("last_read")))
         self._boards.upsert(checkpoint(changes), ["company_slug"])
 
-    def _widen(self, spans: DataFrame) -> DataFrame:
+    def _widen(self, spans: DataFrame, run_log: DataFrame) -> DataFrame:
         """The merged span and ``stored`` values of each posting that is in the batch or could be closed by it."""
-        marked = self._postings.read().join(spans.select("job_id", F.lit(True).alias("in_batch")), "job_id", "left")
-        stored = F.struct(*_VALUES).alias("stored")
-        affected = marked.where("in_batch OR NOT is_closed").select("job_id", "cohort", stored)
+        affected = self.within_reach(spans, run_log).select("job_id", "cohort", F.struct(*_VALUES).alias("stored"))
         return spans.join(affected, "job_id", "full").select(
             "job_id",
             F.least("company_slug", "stored.company_slug").alias("company_slug"),

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardtrail.functions.instants import parse_instant
+from boardtrail.operators.membership import not_among, possibly_among
 from boardtrail.operators.relational import first_per_key
 from boardtrail.operators.staging import explode_jobs
 from boardtrail.plans.warehouse import Build, Warehouse
@@ -60,17 +61,14 @@ def build_with_quarantine(source: RawSource, warehouse: Warehouse) -> Build:
 def _triage(rows: DataFrame, fault: Column, keys: list[str], best_first: Sequence[Column]) -> Triage:
     """Quarantine rows with a ``fault``, and all but the best of the other rows of each key.
 
-    Repeated keys are found from the keys alone, so only their rows, and not all bodies, have to be ranked.
+    The input is read once. Rows are judged by their keys and faults alone, and hardly any but the rejected move.
     """
-    valid = rows.where(fault.isNull())
-    repeated = materialize(valid.groupBy(keys).count().where("count > 1"))
-    marked = rows.withColumn("reason", fault).join(repeated, keys, "left")
-    suspects = materialize(marked.where("reason IS NOT NULL OR count > 1").select(*rows.columns, "reason"))
-
-    contenders = suspects.where("reason IS NULL").drop("reason")
-    winners = first_per_key(contenders, keys, best_first)
-    surplus = contenders.exceptAll(winners).withColumn("reason", F.lit("repeated"))
+    stored = materialize(rows.withColumns({"fault": fault, "row_id": F.monotonically_increasing_id()}))
+    winners = first_per_key(stored.where("fault IS NULL"), keys, best_first)
+    losers = stored.join(winners.select("row_id"), "row_id", "left_anti")
+    rejected = materialize(losers.select("row_id", F.coalesce("fault", F.lit("repeated")).alias("reason")))
+    suspects = possibly_among(stored, rejected, ["row_id"])
     return Triage(
-        kept=winners.unionByName(valid.join(repeated, keys, "left_anti")),
-        quarantined=suspects.where("reason IS NOT NULL").unionByName(surplus),
+        kept=not_among(stored, rejected, ["row_id"]).select(*rows.columns),
+        quarantined=suspects.join(rejected, "row_id").select(*rows.columns, "reason"),
     )

@@ -6,9 +6,9 @@
     stage_job_snapshots -+--------------------+--> job_postings_mart
     stage_run_log -------+-> job_lifecycle ---+
 
-Sightings and bodies are loaded incrementally from their own newest date on. The other four tables are
-small beside the archive and are rebuilt. Every step is safe to repeat, so a refresh that stopped is
-recovered by running it again.
+Sightings and bodies are loaded incrementally from their own newest date on, both from one stored batch, so the
+archive is parsed and hashed once. The other four tables are small beside the archive and are rebuilt, though no
+body is cleaned twice. Every step is safe to repeat, so a refresh that stopped is recovered by running it again.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from functools import cache, partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boardtrail import schemas
 from boardtrail.operators.checks import (
@@ -33,9 +34,18 @@ from boardtrail.operators.checks import (
     run_checks,
 )
 from boardtrail.operators.lifecycle import build_lifecycle
+from boardtrail.operators.membership import among
 from boardtrail.operators.postings import build_postings
-from boardtrail.operators.staging import explode_jobs, stage_bodies, stage_log, stage_sightings, with_text
-from boardtrail.session import concurrently, small_frame, with_defaults
+from boardtrail.operators.staging import (
+    explode_jobs,
+    hash_jobs,
+    stage_bodies,
+    stage_log,
+    stage_sightings,
+    with_body_digest,
+    with_text,
+)
+from boardtrail.session import concurrently, materialized, small_frame, with_defaults
 from boardtrail.sources.archive import Archive, RawSource, from_date
 from boardtrail.sources.tables import Table
 
@@ -164,8 +174,9 @@ class Warehouse:
     def build(self, jobs: DataFrame, raw_log: DataFrame, marks: Marks | None = None, gated: bool = False) -> Build:
         """Write the six tables and the check report from flat jobs and a raw log; in full without ``marks``."""
         stored = cache(lambda table: self.models[table].read())
-        loads = self._loads(jobs, raw_log, marks, stored)
-        build = self._run_gated(loads, stored) if gated else self._run_ungated(loads, stored)
+        with materialized(hash_jobs(jobs)) as hashed:
+            loads = self._loads(hashed, raw_log, marks, stored)
+            build = self._run_gated(loads, stored) if gated else self._run_ungated(loads, stored)
 
         self.check_report.replace(small_frame(self.spark, build.checks, CHECK_REPORT).coalesce(1))
         if failed := sum(not check.passed for check in build.checks):
@@ -189,7 +200,25 @@ class Warehouse:
 
     def load_bodies(self, jobs: DataFrame, since: date | None) -> None:
         """Append the bodies seen from ``since`` on whose hash is not stored. The first stored spelling stays."""
-        self.bodies.append_new_keys(stage_bodies(from_date(jobs, since)), ["content_hash"])
+        self.bodies.append(self.new_bodies(from_date(jobs, since)))
+
+    def new_bodies(self, jobs: DataFrame) -> DataFrame:
+        """The bodies of ``jobs`` whose hash is not stored. Known hashes are ruled out before any body is moved."""
+        if not self.bodies.exists():
+            return stage_bodies(jobs)
+        spellings = hash_jobs(jobs).groupBy("job_id", "spelling").agg(F.min("dt"), F.min("content_hash"))
+        wanted = self.bodies.unseen(spellings.toDF("job_id", "spelling", "dt", "content_hash"), ["content_hash"])
+        return self.bodies.unseen(stage_bodies(jobs, wanted), ["content_hash"])
+
+    def load_texts(self) -> None:
+        """Make the text table that of the stored bodies, keeping its rows if all their bodies are unchanged."""
+        bodies, key = with_body_digest(self.bodies.read()), ["content_hash", "body_digest"]
+        paired = bodies.selectExpr(*key, "1 AS body").join(self.texts.read().selectExpr(*key, "1 AS text"), key, "full")
+        with materialized(paired.where("body IS NULL OR text IS NULL")) as unmatched:
+            if unmatched.where("body IS NULL").isEmpty():
+                self.texts.append(with_text(among(bodies, unmatched, ["content_hash"])))
+            else:
+                self.texts.replace(with_text(bodies))
 
     def _run_gated(self, loads: _Loads, stored: _Reader) -> Build:
         build = Build(written=[], checks=[])
@@ -212,13 +241,14 @@ class Warehouse:
             BODIES: lambda: self.bodies.replace(stage_bodies(jobs)),
             SIGHTINGS: lambda: self.sightings.replace(stage_sightings(jobs)),
             RUN_LOG: lambda: self.run_log.replace(stage_log(raw_log)),
-            TEXTS: lambda: self.texts.replace(with_text(stored(BODIES))),
+            TEXTS: lambda: self.texts.replace(with_text(with_body_digest(stored(BODIES)))),
             LIFECYCLE: lambda: self.lifecycle.replace(build_lifecycle(stored(SIGHTINGS), stored(RUN_LOG))),
             POSTINGS: lambda: self.postings.replace(build_postings(*map(stored, (SIGHTINGS, LIFECYCLE, TEXTS)))),
         }
         if marks:
             loads[BODIES] = lambda: self.load_bodies(jobs, marks.bodies)
             loads[SIGHTINGS] = lambda: self.load_sightings(jobs, marks.sightings)
+            loads[TEXTS] = self.load_texts
         return loads
 
     def _list_damage(self, damaged: DataFrame | None, full: bool) -> None:

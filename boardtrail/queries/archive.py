@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boardtrail.operators.staging import HASHED_FIELDS
 from boardtrail.plans.compaction import compact
-from boardtrail.plans.dataset import Dataset
+from boardtrail.plans.dataset import DataDir, Dataset
+from boardtrail.plans.retry import NO_RETRY
 from boardtrail.plans.sync import Replica, audit_replica, file_manifest, plan_sync, sync
 from boardtrail.reports import archive
 from boardtrail.session import work_folder
@@ -12,46 +13,46 @@ from boardtrail.sources.archive import Archive
 from boardtrail.sources.raw_files import SNAPSHOT_FILE, snapshot_documents
 
 
-def sync_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_archive(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Copy the spooled files that the object store lacks, and return each file's outcome."""
     data = Dataset(spark, data_dir)
     destination = Archive(spark, work_folder(spark, "replica")).files()
-    return sync(data.spool, Replica(destination, data.table("bucket_objects"))).files
+    return sync(data.spool, Replica(destination, data.table("bucket_objects")), NO_RETRY).files.drop("tries")
 
 
-def sync_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_dry_run(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The spooled files that a sync would send, and whether each is missing or changed. Nothing is copied."""
     data = Dataset(spark, data_dir)
     return plan_sync(file_manifest(data.spool), data.table("bucket_objects")).where("due IS NOT NULL")
 
 
-def replica_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def replica_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every archive file checksummed against the object store's listing."""
     data = Dataset(spark, data_dir)
     return audit_replica(data.spool, data.table("bucket_objects"))
 
 
-def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_archive(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Compact the spooled snapshot files into a table, and return what it holds per date."""
     return compact(Dataset(spark, data_dir).spool, work_folder(spark, "compacted"))
 
 
-def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_drift_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Which job fields the spooled snapshots have on each day, and in which JSON types."""
     return archive.schema_drift(snapshot_documents(Dataset(spark, data_dir).spool.contents(SNAPSHOT_FILE)))
 
 
-def late_snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_snapshot_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The snapshots that landed too late for a nightly incremental load, and the postings lost with them."""
     return archive.missed_snapshots(Dataset(spark, data_dir).snapshots)
 
 
-def archive_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_log_reconciliation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The fetches on which the archive and the run log disagree."""
     data = Dataset(spark, data_dir)
     return archive.log_disagreements(data.snapshots, data.run_log)
 
 
-def body_storage_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+def body_storage_savings(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Per board, the storage saved by keeping each body once."""
     return archive.storage_savings(Dataset(spark, data_dir).jobs(*HASHED_FIELDS))

@@ -11,5 +11,5 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
     for module in (collection, archive, warehouse, history, market, texts, skills, predictions)
     for name, function in getmembers(module, isfunction)
-    if "data_dir" in signature(function).parameters
+    if function.__module__ == module.__name__ and "data_dir" in signature(function).parameters
 }

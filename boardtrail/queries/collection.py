@@ -5,8 +5,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from boardtrail.operators.fetches import plan_requests, plan_runs
-from boardtrail.plans.dataset import Dataset
-from boardtrail.plans.extraction import NO_RETRY, RetryPolicy, audit_runs, extract, failed_boards, logged_fetches
+from boardtrail.plans.dataset import DataDir, Dataset
+from boardtrail.plans.extraction import audit_runs, extract, failed_boards, logged_fetches
+from boardtrail.plans.retry import NO_RETRY, RetryPolicy
 from boardtrail.reports import runs
 from boardtrail.session import work_folder
 from boardtrail.sources.archive import Archive
@@ -20,56 +21,56 @@ RECORDED_AT = datetime(2025, 4, 16, 5, tzinfo=UTC)
 IMMEDIATE_RETRY = RetryPolicy(pause_seconds=0)
 
 
-def extract_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_dry_run(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The boards that an extraction would request for each company list. Nothing is fetched."""
     planned = plan_runs(verified_boards(Dataset(spark, data_dir).table("company_lists")), 1, datetime.now(UTC))
     return plan_requests(planned).select("list_id", "slug")
 
 
-def extract_boards(spark: SparkSession, data_dir: str, started_at: datetime = RECORDED_AT) -> DataFrame:
+def extract_boards(spark: SparkSession, data_dir: DataDir, started_at: datetime = RECORDED_AT) -> DataFrame:
     """Extract every company list once, and return the log that the runs wrote."""
     return logged_fetches(_replay(Dataset(spark, data_dir), NO_RETRY, started_at))
 
 
-def extract_with_retries(spark: SparkSession, data_dir: str, started_at: datetime = RECORDED_AT) -> DataFrame:
+def extract_with_retries(spark: SparkSession, data_dir: DataDir, started_at: datetime = RECORDED_AT) -> DataFrame:
     """Extract every list up to three times while most of its boards fail, and return what each attempt archived."""
     archive = _replay(Dataset(spark, data_dir), IMMEDIATE_RETRY, started_at)
     return audit_runs(archive).drop("manifest_status", "log_rows", "is_whole")
 
 
-def extract_failure_report(spark: SparkSession, data_dir: str, started_at: datetime = RECORDED_AT) -> DataFrame:
+def extract_failure_report(spark: SparkSession, data_dir: DataDir, started_at: datetime = RECORDED_AT) -> DataFrame:
     """Extract every company list once, and return its report of the boards that failed and why."""
     archive = _replay(Dataset(spark, data_dir), NO_RETRY, started_at)
     return failed_boards(archive).read().select("list_id", "slug", "error")
 
 
-def run_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_completeness(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Whole runs told from aborted or partly recorded ones."""
     data = Dataset(spark, data_dir)
     return runs.completeness(data.table("run_manifests"), data.raw_log)
 
 
-def run_failure_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_failure_gate(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every past run's outcomes and failed boards, judged by the more-than-half rule."""
     return runs.failure_gate(Dataset(spark, data_dir).raw_log)
 
 
-def board_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def board_health(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How reliably each board can be read, and when it last was."""
     return runs.board_health(Dataset(spark, data_dir).raw_log)
 
 
-def board_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+def board_outages(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The stretches of days in which a board could not be read, so that closures went unseen."""
     return runs.board_outages(Dataset(spark, data_dir).raw_log)
 
 
-def fetch_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_failure_causes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Failed fetches by day and cause, and how many another run made up for."""
     return runs.failure_causes(Dataset(spark, data_dir).raw_log)
 
 
-def company_list_review(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_list_review(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Repeated slugs, mistyped flags and dead boards in the hand-kept lists."""
     data = Dataset(spark, data_dir)
     return runs.list_findings(data.table("company_lists"), data.raw_log)

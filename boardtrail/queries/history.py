@@ -6,91 +6,91 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boardtrail.operators.history import known_days, listing_events
 from boardtrail.operators.lifecycle import seen_from_the_start
-from boardtrail.plans.dataset import open_dataset
+from boardtrail.plans.dataset import DataDir, Dataset, open_dataset
 from boardtrail.queries.outputs import stored
 from boardtrail.reports import boards, closures, edits
 
 
-def posting_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def posting_events(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """A change feed of openings, closures and relistings that ignores days on which a board was not read."""
-    data = open_dataset(spark, data_dir)
+    data = Dataset(spark, data_dir)
     return listing_events(data.jobs(), known_days(data.snapshots, data.run_log))
 
 
-def open_postings_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_postings_daily(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """A gap-free daily count of each board's open, added and removed postings."""
-    data = open_dataset(spark, data_dir)
+    data = Dataset(spark, data_dir)
     return boards.daily_stock(data.jobs(), known_days(data.snapshots, data.run_log))
 
 
-def postings_as_of(spark: SparkSession, data_dir: str, day: date = date(2025, 3, 23)) -> DataFrame:
+def postings_as_of(spark: SparkSession, data_dir: DataDir, day: date = date(2025, 3, 23)) -> DataFrame:
     """The postings as they stood on a past day."""
-    data = open_dataset(spark, data_dir)
+    data = Dataset(spark, data_dir)
     state = closures.state_as_of(data.jobs("title", "absolute_url", "location"), data.run_log, day)
     lifecycle = ("job_id", "company_slug", "first_seen", "last_seen", "is_closed")
     return state.selectExpr(*lifecycle, "title", "absolute_url", "location AS location_name")
 
 
-def posting_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def posting_versions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each posting's version history with validity ranges, written as a table."""
     return stored(open_dataset(spark, data_dir).versions, "posting_versions")
 
 
-def posting_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def posting_field_changes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Which attributes of a posting changed on which day, with old and new values."""
-    return edits.field_changes(open_dataset(spark, data_dir).jobs(*edits.TRACKED_FIELDS))
+    return edits.field_changes(Dataset(spark, data_dir).jobs(*edits.TRACKED_FIELDS))
 
 
-def body_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def body_line_changes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The lines that each edit added to or removed from a posting's text."""
     return edits.line_changes(open_dataset(spark, data_dir).edits)
 
 
-def bulk_touch_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def bulk_touch_days(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Days on which a board moved ``updated_at`` on most postings without changing them."""
     return boards.bulk_touches(open_dataset(spark, data_dir).sightings("content_hash", "updated_at"))
 
 
-def board_size_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+def board_size_drops(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Days on which a board lists far fewer postings than usual: a cut answer or a hiring freeze."""
-    return boards.size_drops(open_dataset(spark, data_dir).snapshots)
+    return boards.size_drops(Dataset(spark, data_dir).snapshots)
 
 
-def board_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def board_alias_groups(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Renamed and sister boards grouped, so that an employer is counted once."""
-    return boards.alias_groups(open_dataset(spark, data_dir).snapshots)
+    return boards.alias_groups(Dataset(spark, data_dir).snapshots)
 
 
-def closure_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def closure_evidence(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The day of each closure and how well it is backed."""
-    data = open_dataset(spark, data_dir)
+    data = Dataset(spark, data_dir)
     return closures.closure_evidence(data.spans, data.snapshots, data.run_log, data.table("run_manifests"))
 
 
-def board_reopen_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def board_reopen_rates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Per board, how often a closed posting came back, which says how far its closures can be trusted."""
     return closures.reopen_rates(posting_events(spark, data_dir))
 
 
-def stale_open_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_open_postings(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Postings that count as open only because their board has not been read lately."""
-    data = open_dataset(spark, data_dir)
+    data = Dataset(spark, data_dir)
     return closures.stale_postings(data.lifecycle, data.snapshots, data.run_log)
 
 
-def time_to_close(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_to_close(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How long closed postings stayed listed, per department."""
     return closures.time_to_close(open_dataset(spark, data_dir).postings("departments", "is_closed", "days_observed"))
 
 
-def posting_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+def posting_survival(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How long data roles and other postings stay open, among those whose start was seen."""
-    data = open_dataset(spark, data_dir)
+    data = Dataset(spark, data_dir)
     postings = data.postings("title", "first_seen", "is_closed", "days_observed")
     return closures.survival_curves(seen_from_the_start(postings, data.snapshots))
 
 
-def repost_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def repost_chains(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Vacancies followed through closures and new ids, to see how long they have really been unfilled."""
     data = open_dataset(spark, data_dir)
     return closures.repost_chains(data.postings("title", "first_seen", "last_seen", "is_closed"))

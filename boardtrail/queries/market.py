@@ -2,48 +2,50 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boardtrail.functions.postings import is_data_role
 from boardtrail.operators.postings import data_roles
-from boardtrail.plans.dataset import open_dataset
+from boardtrail.plans.dataset import DataDir, open_dataset
 from boardtrail.reports import market, places
 
 
-def data_role_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def data_role_postings(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The data engineering and analytics engineering postings, with their state."""
     described = ("title", "location", "first_seen", "last_seen", "is_closed")
     roles = data_roles(open_dataset(spark, data_dir).postings(*described))
     return roles.select("job_id", "job_role", "company_slug", *described)
 
 
-def hiring_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def hiring_rollup(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Open and closed postings by department, by company and overall."""
     return market.hiring_rollup(open_dataset(spark, data_dir).postings("departments", "is_closed", "days_observed"))
 
 
-def location_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_demand(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Postings and open data roles by place as advertised."""
     return market.location_demand(open_dataset(spark, data_dir).postings("title", "location", "is_closed"))
 
 
-def location_office_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_office_mismatch(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Per company, how often the advertised locations differ from the offices."""
     return market.office_mismatch(open_dataset(spark, data_dir).postings("location", "offices"))
 
 
-def unify_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+def unify_locations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every spelling of a location or office, resolved to a city, country or remote region."""
     return places.resolve_places(places.place_mentions(open_dataset(spark, data_dir).postings("location", "offices")))
 
 
-def regional_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_demand(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Postings, open data roles and the share of remote work by resolved country or remote region."""
     return places.regional_demand(open_dataset(spark, data_dir).postings("title", "location", "offices", "is_closed"))
 
 
-def salary_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def salary_ranges(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The salary range of each posting whose text states one."""
     return market.salary_ranges(open_dataset(spark, data_dir).postings("content_text"))
 
 
-def experience_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def experience_demand(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How many years of experience data-role postings ask for."""
-    return market.experience_demand(open_dataset(spark, data_dir).postings("title", "content_text"))
+    roles = open_dataset(spark, data_dir).postings("title", "content_text", where=is_data_role())
+    return market.experience_demand(roles)

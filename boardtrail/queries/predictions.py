@@ -8,58 +8,65 @@ from boardtrail.learning.new_terms import propose_terms
 from boardtrail.learning.roles import classify_roles
 from boardtrail.learning.salaries import estimate_salaries
 from boardtrail.learning.themes import theme_weights
-from boardtrail.plans.dataset import open_dataset
+from boardtrail.operators.history import dated_versions, weekly_versions
+from boardtrail.plans.dataset import DataDir, Dataset, open_dataset
 from boardtrail.queries.outputs import stored
 from boardtrail.queries.skills import skill_demand_weekly
 from boardtrail.reports import sketches
 
 
-def approx_distinct_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_postings(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimated distinct postings per day, per week and overall, from one stored sketch per day."""
     daily = sketches.daily_sketches(open_dataset(spark, data_dir).jobs())
     return sketches.distinct_postings(stored(daily, "daily_sketches"))
 
 
-def approx_posting_age(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_posting_age(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Approximate daily percentiles of how long ago the listed postings were published."""
     return sketches.age_percentiles(open_dataset(spark, data_dir).sightings("first_published"))
 
 
-def approx_frequent_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_titles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The titles that fill the boards most, with approximate counts of posting-days."""
     return sketches.frequent_titles(open_dataset(spark, data_dir).jobs("title"))
 
 
-def role_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def role_classifier(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """A role family for every posting, learnt from the hand labels."""
     data = open_dataset(spark, data_dir)
     postings = data.postings("absolute_url", "title", "departments", "content_text")
     return classify_roles(postings, data.table("role_labels"))
 
 
-def early_closure_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def early_closure_model(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The chance that each posting is gone within two weeks, judged from its first sighting."""
-    data = open_dataset(spark, data_dir)
+    data = Dataset(spark, data_dir)
     return predict_early_closure(data.lifecycle, data.snapshots)
 
 
-def salary_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def salary_estimate(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimated pay in euros for every posting, learnt from those that state it."""
     data = open_dataset(spark, data_dir)
     return estimate_salaries(data.postings("title", "departments", "location", "employment", "content_text"))
 
 
-def skill_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def skill_demand_forecast(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each skill's share forecast for the latest week from the weeks before, beside what it really was."""
     return forecast_last_week(skill_demand_weekly(spark, data_dir))
 
 
-def requirement_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+def requirement_themes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Themes in the duties and requirements of data-role postings, and their weight week by week."""
-    return theme_weights(open_dataset(spark, data_dir).postings("title", "first_seen", "last_seen", "content_text"))
+    return theme_weights(weekly_versions(open_dataset(spark, data_dir).version_texts))
 
 
-def emerging_skill_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def emerging_skill_terms(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Terms that postings use like skills and the catalogue lacks, with how fast each is spreading."""
     data = open_dataset(spark, data_dir)
-    return propose_terms(data.postings("title", "first_seen", "content_text"), data.catalog)
+    return propose_terms(dated_versions(data.version_texts), data.catalog)
+
+
+def partner_skill_terms(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Uncatalogued skills in a partner's archive of other boards, which may see a tool spread earlier."""
+    data = Dataset(spark, data_dir, snapshot_table="partner_snapshots")
+    return propose_terms(dated_versions(data.version_texts), data.catalog)

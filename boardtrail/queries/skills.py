@@ -3,63 +3,63 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardtrail.operators.postings import data_roles
+from boardtrail.functions.postings import is_data_role
 from boardtrail.operators.skills import tag_skills, with_skill_names
-from boardtrail.plans.dataset import Dataset, open_dataset
+from boardtrail.plans.dataset import DataDir, Dataset, open_dataset
 from boardtrail.reports import edits, similarity, skills
 
 
-def posting_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+def posting_skills(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every posting with each catalogued skill that its text mentions."""
     data = open_dataset(spark, data_dir)
     return with_skill_names(_baskets(data).select("job_id", F.explode("skill_ids").alias("skill_id")), data.catalog)
 
 
-def skill_demand_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+def skill_demand_weekly(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Week by week, the share of each data role's postings that mention each skill."""
     data = open_dataset(spark, data_dir)
     uses = skills.weekly_uses(data.jobs("content_hash"))
     return skills.weekly_demand(data.with_text(uses), data.catalog)
 
 
-def rising_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+def rising_skills(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The ten skills per data role whose share grew most from the first week to the last."""
     return skills.rising_skills(skill_demand_weekly(spark, data_dir))
 
 
-def skill_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def skill_pairs(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Which skills are asked for together, and how much more often than by chance."""
     return skills.skill_pairs(_baskets(open_dataset(spark, data_dir)))
 
 
-def skill_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+def skill_bundles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """All sets of skills that data-role postings often ask for together."""
     data = open_dataset(spark, data_dir)
-    return skills.skill_bundles(_baskets(data, data_roles(data.postings("title", "content_text"))))
+    return skills.skill_bundles(_baskets(data, data.postings("content_text", where=is_data_role())))
 
 
-def skill_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+def skill_edits(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How often each skill is added to a live posting or struck out."""
     data = open_dataset(spark, data_dir)
     return edits.skill_changes(data.edits, data.catalog)
 
 
-def skill_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def skill_tree_rollup(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Demand rolled up the catalogue's tree, counting a posting once per group."""
     data = open_dataset(spark, data_dir)
     return skills.tree_rollup(_baskets(data), data.catalog)
 
 
-def company_stacks(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_stacks(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The five skills that each company asks for most."""
     data = open_dataset(spark, data_dir)
     return skills.company_stacks(_baskets(data), data.catalog)
 
 
-def similar_open_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_open_roles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """For each open data role, five at other companies that ask for similar skills."""
     data = open_dataset(spark, data_dir)
-    open_roles = data_roles(data.postings("title", "is_closed", "content_text")).where("NOT is_closed")
+    open_roles = data.postings("is_closed", "content_text", where=is_data_role()).where("NOT is_closed")
     return similarity.similar_postings(_baskets(data, open_roles))
 
 

@@ -5,34 +5,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from boardtrail.functions import html
-from boardtrail.plans.dataset import open_dataset
+from boardtrail.plans.dataset import DataDir, Dataset, open_dataset
 from boardtrail.reports import texts
 from boardtrail.sources.exports import read_export_spread
 
 
-def decode_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_entities(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Real HTML for each distinct doubly escaped body, for consumers that need the markup."""
-    return texts.decoded_markup(open_dataset(spark, data_dir).jobs("content"))
+    return texts.decoded_markup(Dataset(spark, data_dir).jobs("content"))
 
 
-def html_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def html_to_text(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The prose of each web page, by the same rules as for posting bodies."""
     return read_export_spread(spark, data_dir, "pages").select("page_id", html.html_to_text("html").alias("text"))
 
 
-def leftover_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+def leftover_entities(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The HTML entities that survive cleaning, which the decoder might learn."""
     return texts.leftover_entities(open_dataset(spark, data_dir).texts)
 
 
-def stub_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stub_postings(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Postings whose body is missing or too short to say anything."""
     data = open_dataset(spark, data_dir)
     return texts.stubs(data.postings("title", "is_closed", "content_word_count", "content_text"))
 
 
 def posting_search(
-    spark: SparkSession, data_dir: str, terms: Sequence[str] = ("senior", "data", "engineer", "sql", "streams")
+    spark: SparkSession, data_dir: DataDir, terms: Sequence[str] = ("senior", "data", "engineer", "sql", "streams")
 ) -> DataFrame:
     """The open postings that best match some keywords."""
     return texts.search(open_dataset(spark, data_dir).postings("title", "is_closed", "content_text"), terms)

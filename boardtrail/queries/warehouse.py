@@ -4,42 +4,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boardtrail.operators.checks import CHECK_REPORT, list_violations, run_checks
 from boardtrail.operators.postings import latest_sightings
-from boardtrail.operators.staging import JOB_FIELDS, with_text
-from boardtrail.plans.dataset import Dataset
+from boardtrail.operators.staging import JOB_FIELDS, fold_bodies, with_body_digest, with_text
+from boardtrail.plans.dataset import DataDir, Dataset
 from boardtrail.plans.quarantine import build_with_quarantine
 from boardtrail.plans.warehouse import BODIES, CHECKS, POSTINGS, RUN_LOG, SIGHTINGS, Warehouse, refresh_warehouse
 from boardtrail.queries.outputs import stored
-from boardtrail.session import materialize, small_frame, work_folder
+from boardtrail.session import small_frame, work_folder
 from boardtrail.sources.archive import Archive
 from boardtrail.sources.tables import Table
 
 
-def stage_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_run_log(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The run log as a typed table of fetch outcomes."""
     return _written(new_warehouse(spark).run_log, Dataset(spark, data_dir).run_log)
 
 
-def stage_job_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_job_snapshots(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """One narrow row per sighting, with split locations and a content hash in place of the body."""
     return _written(new_warehouse(spark).sightings, Dataset(spark, data_dir).sightings(*JOB_FIELDS)).drop("job_index")
 
 
-def stage_job_content(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_job_content(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each distinct posting body once, however many runs saw it."""
     return _written(new_warehouse(spark).bodies, Dataset(spark, data_dir).bodies)
 
 
-def job_content_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_content_text(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each body as plain text, with character and word counts."""
-    return _written(new_warehouse(spark).texts, with_text(Dataset(spark, data_dir).bodies))
+    texts = with_text(with_body_digest(Dataset(spark, data_dir).bodies))
+    return _written(new_warehouse(spark).texts, texts).drop("body_digest")
 
 
-def job_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_lifecycle(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """When each posting was first and last seen, and whether it has closed."""
     return _written(new_warehouse(spark).lifecycle, Dataset(spark, data_dir).lifecycle)
 
 
-def job_postings_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_postings_mart(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """One row per posting, from a full warehouse build over the archive restored as gzip JSON files."""
     archive, warehouse = Archive(spark, work_folder(spark, "archive")), new_warehouse(spark)
     archive.restore(Dataset(spark, data_dir).archive)
@@ -47,13 +48,13 @@ def job_postings_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.postings.read()
 
 
-def warehouse_gated_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_gated_build(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The state of each table after a build in which a failed check stops the tables built on it."""
     warehouse = new_warehouse(spark)
     return warehouse.summary(warehouse.refresh(Dataset(spark, data_dir).archive, full=True, gated=True))
 
 
-def warehouse_quarantine_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_quarantine_build(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The postings of a gated build that first sets aside the rows which would fail its checks."""
     warehouse = new_warehouse(spark)
     build_with_quarantine(Dataset(spark, data_dir).archive, warehouse)
@@ -61,13 +62,13 @@ def warehouse_quarantine_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.postings.read().select(*warehouse.lifecycle.columns, *described)
 
 
-def quality_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_check_suite(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The number of violations that each of the 22 checks would find, without building the warehouse."""
     results = run_checks(CHECKS, _checked_views(Dataset(spark, data_dir)))
     return stored(small_frame(spark, results, CHECK_REPORT).coalesce(1), "check_report")
 
 
-def quality_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_violations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The runs, boards and job ids behind failed checks of the log and the sightings, to trace the files at fault."""
     checks = [check for check in CHECKS if check.table in (RUN_LOG, SIGHTINGS)]
     return list_violations(checks, _checked_views(Dataset(spark, data_dir)), ["run_id", "company_slug", "job_id"])
@@ -84,6 +85,6 @@ def _written(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def _checked_views(data: Dataset) -> dict[str, DataFrame]:
-    """Several checks read the sightings, so those are hashed once and stored."""
-    sightings = materialize(data.sightings("content_hash").drop("title", "absolute_url"))
-    return {RUN_LOG: data.run_log, SIGHTINGS: sightings, BODIES: data.bodies, POSTINGS: latest_sightings(sightings)}
+    """The checks ask of a body only whether it is null, so one stored pass without the bodies serves them all."""
+    sightings, bodies = data.sightings("content_hash"), fold_bodies(data.jobs("content_hash"))
+    return {RUN_LOG: data.run_log, SIGHTINGS: sightings, BODIES: bodies, POSTINGS: latest_sightings(sightings)}

@@ -16,18 +16,17 @@ from boardtrail.operators.postings import data_roles
 from boardtrail.operators.relational import first_per_key, salted_join, top_per_key
 from boardtrail.operators.sets import co_occurrences
 from boardtrail.operators.skills import tag_skills, with_skill_names
-from boardtrail.operators.staging import with_content_hash
 from boardtrail.session import checkpoint, concurrently
 
 
 def weekly_uses(jobs: DataFrame) -> DataFrame:
-    """Per content hash, its ``uses``: how many data-role postings ended each week with it. Takes raw or staged rows.
+    """Per content hash, its ``uses``: how many data-role postings ended each week with it.
 
     Folding postings into their hashes means that each text is cleaned and searched once.
     """
     dated = jobs.where("job_id IS NOT NULL").withColumn("week_start", week_start("dt"))
     newest_first = [F.desc(name) for name in ("dt", "extracted_at", "run_id", "company_slug", "job_index")]
-    roles = with_content_hash(data_roles(first_per_key(dated, ["job_id", "week_start"], newest_first)))
+    roles = data_roles(first_per_key(dated, ["job_id", "week_start"], newest_first))
     counted = roles.groupBy("content_hash", "week_start", "job_role").agg(F.count("*").alias("weight"))
     use = F.struct("week_start", "job_role", "weight")
     return counted.groupBy("content_hash").agg(F.sort_array(F.collect_list(use)).alias("uses"))

@@ -39,7 +39,7 @@ SIGHTINGS = (
 BODIES = "content_hash string, first_seen_dt date, content string, departments array<string>, offices array<string>"
 TEXTS = (
     "content_hash string, first_seen_dt date, departments array<string>, offices array<string>, "
-    "content_text string, content_char_count bigint, content_word_count bigint"
+    "content_text string, content_char_count bigint, content_word_count bigint, body_digest bigint"
 )
 LIFECYCLE = "job_id bigint, company_slug string, first_seen date, last_seen date, is_closed boolean"
 POSTINGS = (

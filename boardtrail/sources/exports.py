@@ -9,6 +9,7 @@ ROW_GROUP_BYTES = 128 << 20
 
 EXPORTS = {
     "board_snapshots": schemas.LANDED_SNAPSHOT,
+    "partner_snapshots": schemas.LANDED_SNAPSHOT,
     "run_log": schemas.LOG_LINE,
     "run_manifests": schemas.MANIFEST,
     "company_lists": "list_id bigint, list_json string",

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from boardtrail.operators.membership import not_among
 from boardtrail.session import small_frame
 from boardtrail.sources import folders
 
@@ -83,7 +84,7 @@ class Table:
         A key has to keep its partition for life. ``changes`` is read several times, so checkpoint it.
         """
         if dates := distinct_dates(changes, self.by_date):
-            untouched = self.read(dates).join(changes.select(*keys), list(keys), "left_anti")
+            untouched = not_among(self.read(dates), changes, keys)
             self.replace_dates(untouched.unionByName(changes.select(*self.columns)))
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:

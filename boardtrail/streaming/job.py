@@ -7,7 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from boardtrail.session import with_defaults
+from boardtrail.session import materialized, with_defaults
 from boardtrail.sources.tables import Table
 
 
@@ -40,6 +40,12 @@ class StreamJob(ABC):
         """Process everything that has arrived, then return."""
         self.start(*streams).awaitTermination()
 
+    def absorb(self, *rows: DataFrame) -> None:
+        """Fold in rows that no stream delivers, given like the streams. Do so only while the job is stopped."""
+        with materialized(self.events(*rows)) as events:
+            if not events.isEmpty():
+                self.apply(events)
+
     def table(self, name: str, schema: str, by_date: str | None = None) -> Table:
         """A table in the job's folder."""
         return Table(self.spark, f"{self.root}/{name}", schema, by_date)

@@ -14,7 +14,7 @@ from boardtrail.streaming.job import StreamJob
 
 DELIVERY_MINUTES = 30
 
-_FETCH = ["run_id", "company_slug"]
+_FETCH = ["run_date", "run_id", "company_slug"]
 _TIMES = ("logged_at", "landed_at")
 
 
@@ -64,16 +64,20 @@ class SnapshotDelivery(StreamJob):
 
     @cached_property
     def deliveries(self) -> Table:
-        """Every fetch heard of from either side, kept in the partition of the day it was first ``noted_on``."""
+        """Every fetch heard of from either side, by the UTC date of its run's start, which both sides name.
+
+        A batch reads only the dates of its own runs, however late it comes.
+        """
         fetch = "run_id string, company_slug string, logged_at timestamp, landed_at timestamp"
-        return self.table("deliveries", f"{fetch}, state string, noted_on date", by_date="noted_on")
+        return self.table("deliveries", f"{fetch}, state string, run_date date", by_date="run_date")
 
     def events(self, snapshots: DataFrame, raw_log: DataFrame) -> DataFrame:
         claims = raw_log.where(was_read() & F.isnotnull("slug")).withColumn("logged_at", parse_instant("logged_at"))
+        dated = claims.withColumn("run_date", utc_date(F.coalesce(parse_instant("extracted_at"), "logged_at")))
         return union_drifting(
-            claims.selectExpr("run_id", "slug AS company_slug", "logged_at"),
-            snapshots.selectExpr("run_id", "company AS company_slug", "landed_at"),
-        )
+            dated.selectExpr("run_date", "run_id", "slug AS company_slug", "logged_at"),
+            snapshots.selectExpr("dt AS run_date", "run_id", "company AS company_slug", "landed_at"),
+        ).where("run_date IS NOT NULL")
 
     def apply(self, batch: DataFrame) -> None:
         earliest = batch.groupBy(_FETCH).agg(*(F.min(name).alias(name) for name in _TIMES))
@@ -82,11 +86,11 @@ class SnapshotDelivery(StreamJob):
 
     def result(self) -> DataFrame:
         """The findings: successful fetches whose snapshot is ``missing`` or came ``late``."""
-        return self.deliveries.read().where(F.col("state").isin("missing", "late")).drop("noted_on")
+        return self.deliveries.read().where(F.col("state").isin("missing", "late")).drop("run_date")
 
     def _changes(self, news: DataFrame) -> DataFrame:
-        known = self.deliveries.read().join(news, _FETCH, "left_semi")
-        paired = news.join(known.select(*_FETCH, "noted_on", F.struct(*_TIMES).alias("stored")), _FETCH, "left")
+        known = self.deliveries.read(distinct_dates(news, "run_date"))
+        paired = news.join(known.select(*_FETCH, F.struct(*_TIMES).alias("stored")), _FETCH, "left")
         merged = paired.withColumns({name: F.least(name, f"stored.{name}") for name in _TIMES})
         state = (
             F.when(F.isnull("logged_at"), "unclaimed")
@@ -94,5 +98,4 @@ class SnapshotDelivery(StreamJob):
             .when(F.unix_micros("landed_at") - F.unix_micros("logged_at") > DELIVERY_MINUTES * 60_000_000, "late")
             .otherwise("on_time")
         )
-        noted = merged.withColumns({"state": state, "noted_on": F.coalesce("noted_on", utc_date(F.least(*_TIMES)))})
-        return noted.where(F.isnotnull("noted_on") & ~F.equal_null("stored", F.struct(*_TIMES)))
+        return merged.withColumn("state", state).where(~F.equal_null("stored", F.struct(*_TIMES)))

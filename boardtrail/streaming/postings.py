@@ -7,9 +7,17 @@ from pyspark.sql import functions as F
 
 from boardtrail import schemas
 from boardtrail.functions.postings import normalized_body
+from boardtrail.operators.membership import possibly_among
 from boardtrail.operators.postings import data_roles
 from boardtrail.operators.relational import first_per_key, union_drifting
-from boardtrail.operators.staging import HASHED_FIELDS, explode_jobs, first_bodies, stage_log, stage_sightings
+from boardtrail.operators.staging import (
+    HASHED_FIELDS,
+    explode_jobs,
+    first_bodies,
+    hash_jobs,
+    stage_log,
+    stage_sightings,
+)
 from boardtrail.plans.lifecycle_store import LifecycleStore
 from boardtrail.session import materialized
 from boardtrail.sources.tables import Table, distinct_dates
@@ -44,10 +52,14 @@ class BodyStream(StreamJob):
         return self.table("bodies", schemas.BODIES)
 
     def events(self, snapshots: DataFrame) -> DataFrame:
-        return explode_jobs(snapshots, HASHED_FIELDS).select("dt", *HASHED_FIELDS)
+        hashed = hash_jobs(explode_jobs(snapshots, HASHED_FIELDS))
+        return hashed.select("content_hash", "dt", "content", "departments", "offices")
 
     def apply(self, batch: DataFrame) -> None:
-        self.bodies.append_new_keys(first_bodies(batch), ["content_hash"])
+        key = ["content_hash"]
+        with materialized(batch) as hashed:
+            unseen = self.bodies.unseen(hashed.select(key), key)
+            self.bodies.append_new_keys(first_bodies(possibly_among(hashed, unseen, key)), key)
 
     def result(self) -> DataFrame:
         """The bodies, each with ``normalized_md5``: a checksum that is the same whichever spelling came first."""

@@ -41,6 +41,7 @@ _LAYOUTS = {
     "skill_catalog": {"skill_id": _INTEGER, "skill_name": _TEXT, "parent_id": _INTEGER, "terms": pa.list_(_TEXT)},
     "pages": {"page_id": _INTEGER, "html": _TEXT},
 }
+_LAYOUTS["partner_snapshots"] = _LAYOUTS["board_snapshots"]
 
 
 def day(number: int) -> date:

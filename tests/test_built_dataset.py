@@ -5,11 +5,12 @@ import shutil
 import pytest
 
 from boardtrail.plans.compaction import export_archive
-from boardtrail.plans.dataset import Dataset
-from boardtrail.plans.warehouse import refresh_warehouse
+from boardtrail.plans.dataset import Dataset, WithWarehouse, open_dataset
+from boardtrail.plans.warehouse import Warehouse, refresh_warehouse
+from boardtrail.queries import history
 from boardtrail.queries.skills import skill_demand_weekly
-from boardtrail.sources.archive import Archive
-from tests.support import assert_same_rows, stated
+from boardtrail.sources.archive import Archive, ArchiveTables
+from tests.support import assert_same_rows, frame, job, log_line, snapshot, stated, tuples, write_tables
 
 REPORTS = [
     "board_size_drops",
@@ -33,7 +34,7 @@ def built_dir(spark, awkward_dir, tmp_path_factory):
     export_archive(archive, folder)
     refresh_warehouse(spark, archive.root, folder)
     shutil.copy(f"{awkward_dir}/skill_catalog.parquet", folder)
-    return folder
+    return WithWarehouse(raw=folder, warehouse=folder)
 
 
 @pytest.mark.parametrize("name", REPORTS)
@@ -43,3 +44,24 @@ def test_report_matches_its_statement(result_of, built_dir, awkward_dir, name):
 
 def test_stored_tables_spare_a_report_the_raw_snapshots(spark, built_dir):
     assert not [file for file in skill_demand_weekly(spark, built_dir).inputFiles() if "board_snapshots" in file]
+
+
+def test_a_report_cannot_mix_a_warehouse_with_raw_snapshots(spark, built_dir):
+    with pytest.raises(ValueError, match="must not also read"):
+        open_dataset(spark, built_dir).table("board_snapshots")
+
+
+@pytest.mark.parametrize("loaded_days", [(1, 2), (1, 3)], ids=["a day behind", "a late file missed"])
+def test_a_lagging_warehouse_closes_nothing(spark, tmp_path, loaded_days):
+    def tables(days):
+        return {
+            "board_snapshots": [snapshot(number, "acme", [job(1)]) for number in days],
+            "run_log": [log_line(number, "acme") for number in days],
+        }
+
+    folder = write_tables(tmp_path, **tables([1, 2, 3]))
+    Warehouse(spark, folder).refresh(ArchiveTables(*(frame(spark, *table) for table in tables(loaded_days).items())))
+    for source in (folder, WithWarehouse(folder, folder)):
+        assert tuples(history.posting_events(spark, source), "event") == [("opened",)]
+        assert tuples(history.open_postings_daily(spark, source), "open_postings") == [(1,)] * 3
+        assert history.board_reopen_rates(spark, source).where("closures > 0").isEmpty()

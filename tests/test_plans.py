@@ -3,14 +3,18 @@
 import re
 from contextlib import redirect_stdout
 from io import StringIO
+from threading import Lock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from boardtrail.operators.postings import attach_content
 from boardtrail.plans.dataset import Dataset
+from boardtrail.plans.warehouse import Warehouse
 from boardtrail.queries.catalog import QUERIES
-from tests.support import configured
+from boardtrail.sources.archive import Archive
+from tests.support import configured, frame, job, snapshot
 
 WITHOUT_BODIES = [
     "archive_log_reconciliation",
@@ -24,6 +28,15 @@ WITHOUT_BODIES = [
     "postings_as_of",
 ]
 WITH_TEXT = ["body_line_changes", "company_stacks", "experience_demand", "salary_ranges", "stub_postings"]
+# A second scan fetches the few bodies whose text is needed.
+BODY_SCANS = {
+    "hiring_rollup": 1,
+    "quality_check_suite": 1,
+    "skill_demand_weekly": 2,
+    "stage_job_content": 2,
+    "time_to_close": 1,
+    "warehouse_quarantine_build": 1,
+}
 
 
 def plan_nodes(result) -> list[str]:
@@ -33,6 +46,20 @@ def plan_nodes(result) -> list[str]:
     return re.split(r"\n\(\d+\) ", printed.getvalue())[1:]
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan nodes of everything that is written as Parquet during a test."""
+    nodes, write, one_at_a_time = [], DataFrameWriter.parquet, Lock()
+
+    def record_and_write(writer, *args, **options):
+        with one_at_a_time:
+            nodes.extend(plan_nodes(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return nodes
+
+
 def nodes_with(nodes: list[str], text: str) -> list[str]:
     return [node.split()[0] for node in nodes if text in node]
 
@@ -57,10 +84,22 @@ def test_text_is_cleaned_once_and_no_filter_hashes(spark, sample_dir, name):
     assert_distributed(nodes)
 
 
-def test_copies_of_a_body_are_folded_before_they_are_hashed(spark, sample_dir):
-    nodes = plan_nodes(Dataset(spark, sample_dir).bodies.select("content_hash", "content"))
-    hashing = next(place for place, node in enumerate(nodes) if "md5(" in node)
-    assert "Exchange" in nodes_with(nodes[:hashing], "hashpartitioning")
+@pytest.mark.parametrize(("name", "body_scans"), BODY_SCANS.items())
+def test_bodies_are_neither_ranked_nor_a_shuffle_key(spark, awkward_dir, written_plans, name, body_scans):
+    nodes = plan_nodes(QUERIES[name](spark, awkward_dir)) + written_plans
+    assert len([node for node in nodes if "board_snapshots" in node and "content:string" in node]) == body_scans
+    assert not {"Window", "WindowGroupLimit"} & set(nodes_with(nodes, " content#"))
+    assert not re.search(r"hashpartitioning\([^\n]*\bcontent#", "".join(nodes))
+
+
+def test_a_refresh_parses_and_hashes_the_archive_once(spark, tmp_path, written_plans):
+    archive, warehouse = Archive(spark, str(tmp_path / "archive")), Warehouse(spark, str(tmp_path / "warehouse"))
+    for number in (1, 2):
+        archive.add_snapshots(frame(spark, "board_snapshots", [snapshot(number, "acme", [job(1), job(number + 1)])]))
+        written_plans.clear()
+        warehouse.refresh(archive)
+        assert len(nodes_with(written_plans, "Scan json")) == len(nodes_with(written_plans, "md5(")) == 1
+        assert not re.search(r"hashpartitioning\([^\n]*\bcontent#", "".join(written_plans))
 
 
 def test_the_latest_sighting_is_picked_before_the_shuffle_too(spark, sample_dir):

@@ -1,11 +1,13 @@
 """Streams end in the batch result, whatever the batching, repeats, replays and restarts."""
 
 import hashlib
+import json
 import re
 from pathlib import Path
 
 import pytest
 
+from boardtrail.cli import main
 from boardtrail.sources.archive import Archive, ArchiveTables
 from boardtrail.sources.exports import stream_export
 from boardtrail.streaming.monitoring import FetchHealth, SnapshotDelivery
@@ -112,6 +114,29 @@ def test_a_snapshot_replaces_the_finding_that_it_is_missing(spark, tmp_path):
     assert findings == [("first", "late"), ("lost", "missing"), ("slow", "late")]
 
 
+def test_a_batch_of_deliveries_opens_no_other_day(spark, tmp_path):
+    # Made-up rubbish under another date, which would break any reader that opened it.
+    write_files(tmp_path, {f"deliveries/run_date={day(1)}/part-0.parquet": b"rubbish"})
+    delivery = SnapshotDelivery(spark, str(tmp_path))
+    deliver(delivery, board_snapshots=[snapshot(2, "acme", [])], run_log=[log_line(2, "acme")])
+    assert tuples(delivery.deliveries.read([day(2)]), "state") == [("on_time",)]
+
+
+def test_a_batch_reaches_only_its_own_postings_and_the_open_ones_of_its_boards(spark, tmp_path):
+    stream = LifecycleStream(spark, str(tmp_path))
+    boards = [snapshot(1, "read", [job(1)]), snapshot(2, "read", [job(2)]), snapshot(2, "other", [job(3), job(4)])]
+    deliver(stream, board_snapshots=boards, run_log=[log_line(2, "read")])
+    snapshots, log = [snapshot(3, "other", [job(3)])], [log_line(3, "read")]
+    batch = stream.events(frame(spark, SNAPSHOTS, snapshots), frame(spark, LOG, log))
+    assert tuples(stream.store.within_reach(batch, batch), "job_id") == [(2,), (3,)]
+
+
+def test_the_command_also_takes_logs_that_file_streams_pass_over(spark, tmp_path):
+    write_files(tmp_path, {f"runs/{name}.jsonl": json.dumps(log_line(1, name)).encode() for name in ("_x", ".x", "x")})
+    assert main(["stream", "fetch-health", f"--archive={tmp_path}", f"--target={tmp_path}/health"], spark) == 0
+    assert tuples(FetchHealth(spark, f"{tmp_path}/health").result(), "attempts") == [(3,)]
+
+
 def test_an_archive_streams_late_files_of_both_layouts(spark, tmp_path):
     archive, lifecycle = Archive(spark, str(tmp_path / "the archive")), LifecycleStream(spark, str(tmp_path / "job"))
 

@@ -4,12 +4,15 @@ import json
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from boardtrail.operators.staging import explode_jobs
 from boardtrail.plans.backfill import backfill
 from boardtrail.plans.dataset import Dataset
+from boardtrail.plans.parity import replica_parity
 from boardtrail.plans.quarantine import build_with_quarantine, triage_jobs, triage_log
-from boardtrail.plans.warehouse import BODIES, Warehouse
+from boardtrail.plans.warehouse import BODIES, TEXTS, Warehouse
+from boardtrail.session import materialize
 from boardtrail.sources.archive import Archive
 from tests.support import (
     assert_same_rows,
@@ -153,3 +156,26 @@ def test_a_mistyped_archive_path_leaves_the_warehouse_alone(spark, warehouse, tm
     with pytest.raises(FileNotFoundError):
         warehouse.refresh(Archive(spark, str(tmp_path / "mistyped")))
     assert warehouse.row_counts() == before
+
+
+def test_a_text_is_cleaned_again_only_if_its_body_has_changed(archive, warehouse, tmp_path):
+    files = list(tmp_path.glob(f"warehouse/{TEXTS}/*.parquet"))
+    warehouse.load_texts()
+    assert all(file.exists() for file in files) and warehouse.texts.read().count() == 2
+
+    warehouse.bodies.replace(materialize(warehouse.bodies.read().withColumn("content", F.lit("Rebuilt"))))
+    warehouse.load_texts()
+    assert tuples(warehouse.texts.read(), "content_text") == [("Rebuilt",)] * 2
+
+
+def test_a_replica_is_compared_posting_by_posting(spark, archive, two_days, tmp_path):
+    replica = Archive(spark, str(shutil.copytree(two_days / "archive", tmp_path / "replica")))
+    add(archive, snapshot(3, "acme", [job(1, location="Graz"), job(3)]), snapshot(3, "both", [job(5)]))
+    add(replica, snapshot(3, "extra", [job(4)]), snapshot(3, "both", [job(5)]))
+    assert tuples(replica_parity(archive, replica, str(tmp_path / "parity"))) == [
+        (1, "differs", ["days_observed", "last_seen", "location"], False, False),
+        (2, "differs", ["is_closed"], True, False),
+        (3, "local_only", [], False, None),
+        (4, "replica_only", [], None, False),
+        (5, "same", [], False, False),
+    ]
