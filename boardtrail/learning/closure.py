@@ -46,7 +46,7 @@ def predict_early_closure(lifecycle: DataFrame, snapshots: DataFrame) -> DataFra
     base_rate = examples.training.agg(F.avg(F.col("label").cast("double"))).first()[0]
     if base_rate is not None and 0 < base_rate < 1:
         model = LogisticRegression(regParam=0.003, maxIter=25, standardization=False)
-        scored = examples.predict(model, F.col("label").cast("double"), min_examples=5)
+        scored = examples.predict(model, F.col("label").cast("double"))
         probability = vector_to_array(F.col("probability"))[1]
     else:
         scored, probability = examples.rows, F.lit(0.5 if base_rate is None else base_rate)

@@ -5,14 +5,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardtrail.functions.postings import distinct_names
 from boardtrail.session import materialize
 
-VOCABULARY_SIZE = 1 << 15
+# Tokens are hashed, so every one counts however many there are. A model gets this many weights for each, which keeps
+# collisions rare, up to a size that tasks can still add up quickly.
+_WEIGHTS_PER_TOKEN = 32
+_MOST_WEIGHTS = 1 << 23
 
 
 def is_holdout() -> Column:
@@ -40,18 +43,6 @@ def emphasized(tokens: Column, times: int) -> Column:
     return F.flatten(F.array_repeat(tokens, times))
 
 
-def vocabulary(documents: DataFrame, min_documents: int) -> list[str]:
-    """The most widespread ``tokens`` of those in ``min_documents`` documents, ``VOCABULARY_SIZE`` at most."""
-    counts = documents.select(F.explode(F.array_distinct("tokens")).alias("token")).groupBy("token").count()
-    eligible = counts.where(F.col("count") >= min_documents).orderBy(F.desc("count"), "token")
-    return [row.token for row in eligible.take(VOCABULARY_SIZE)]
-
-
-def vectorizer(tokens: list[str]) -> CountVectorizerModel:
-    """Counts ``tokens`` into ``features``. Without any vocabulary the one feature is always zero."""
-    return CountVectorizerModel.from_vocabulary(tokens or [""], inputCol="tokens", outputCol="features")
-
-
 @dataclass(frozen=True)
 class Examples:
     """All ``rows`` to predict for, and the ``training`` rows among them: those with a target, outside the holdout."""
@@ -66,8 +57,10 @@ class Examples:
         rows = materialize(described.select("job_id", target, "is_holdout", "tokens"))
         return cls(rows, rows.where(F.isnotnull(target) & ~F.col("is_holdout")))
 
-    def predict(self, estimator: Estimator, target: Column, min_examples: int = 2) -> DataFrame:
-        """Fit ``estimator`` to ``target`` on tokens seen in ``min_examples`` training rows, and score all rows."""
-        features = vectorizer(vocabulary(self.training, min_examples))
+    def predict(self, estimator: Estimator, target: Column, classes: int = 1) -> DataFrame:
+        """Fit ``estimator``, which keeps a set of weights for each of ``classes``, to ``target`` and score all rows."""
+        tokens = self.training.select(F.explode("tokens")).distinct().count()
+        width = min((tokens + 100) * max(_WEIGHTS_PER_TOKEN // classes, 2), _MOST_WEIGHTS // classes)
+        features = HashingTF(numFeatures=width, inputCol="tokens", outputCol="features")
         model = estimator.setLabelCol("target").fit(features.transform(self.training).withColumn("target", target))
         return model.transform(features.transform(self.rows))

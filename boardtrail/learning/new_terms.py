@@ -11,92 +11,128 @@ There are three kinds of evidence, strongest first:
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boardtrail.functions.postings import job_role
-from boardtrail.learning.bullets import bullet_words, distinctive_words, phrases_of, work_bullets
+from boardtrail.learning.sentences import Sentences
 from boardtrail.operators.relational import salted_join
 from boardtrail.operators.skills import skill_terms, tag_skills
 from boardtrail.session import materialize
 
-MAX_WORDS = 3
 EVIDENCE = ["used like a skill", "spelled like a product", "typical of data roles"]
 
-_TOKEN = r"\.?[\p{L}\p{Nd}](?:[\p{L}\p{Nd}.-]*[\p{L}\p{Nd}])?[+#]*|[,:;()]"
+# What ends a name wherever it stands: the end of the sentence, punctuation, and "and" or "or" in four languages.
+DELIMITERS = ["$", ",", ":", ";", "(", ")", "and", "or", "und", "oder", "et", "ou", "a", "nebo"]
+
+_TOKEN = r"\.?[\p{L}\p{Nd}](?:[\p{L}\p{Nd}./_-]*[\p{L}\p{Nd}])?[+#]*|[,:;()]"
+_CAPITALISED = r"\A\.?[\p{Lu}\p{Nd}]"
 _PRODUCT_NAME = r"\A\p{L}[\p{Ll}\p{Nd}]*\p{Lu}[\p{L}\p{Nd}]*\z"
 
 
-def propose_terms(postings: DataFrame, catalog: DataFrame, recent_days: int = 14, min_companies: int = 2) -> DataFrame:
+def propose_terms(versions: DataFrame, catalog: DataFrame, recent_days: int = 14, min_companies: int = 2) -> DataFrame:
     """One row per uncatalogued ``term`` that several companies use, with the evidence for it and its trend.
 
-    Shares are of the postings first seen in the last ``recent_days`` and before. ``growth_score`` is the
-    z-score of their difference, and a term ``is_emerging`` from a score of 2.
+    ``versions`` has a row for each text that a posting had, from ``first_seen`` to ``last_seen``, so a term that is
+    edited in dates from the edit. Shares are of the days that postings were listed, in the last ``recent_days`` and
+    before. ``growth_score`` is the z-score of their difference, and a term ``is_emerging`` from a score of 2.
     """
-    bullets = F.array_distinct(work_bullets("content_text")).alias("bullets")
-    is_data_role = job_role("title").isNotNull().alias("is_data_role")
-    postings = materialize(postings.select("job_id", "company_slug", "first_seen", is_data_role, bullets))
-    jargon = distinctive_words(postings.withColumn("words", bullet_words("bullets")))
-    uses = postings.withColumn("line", F.explode("bullets")).withColumn("line_id", F.md5("line"))
-    lines = uses.groupBy("line_id", "line").agg(F.bool_or("is_data_role").alias("is_data_role"))
-    candidates = _candidates(lines, catalog, jargon)
-
-    last_day = postings.agg(F.max("first_seen")).first()[0]
-    is_recent = F.datediff(F.lit(last_day), "first_seen") < recent_days
-    recent, earlier = postings.agg(F.count_if(is_recent), F.count_if(~is_recent)).first()
-
-    mentions = salted_join(uses.drop("line"), candidates, ["line_id"], spread_by="job_id", how="inner")
-    per_posting = mentions.groupBy("term", "job_id", "company_slug", "first_seen").agg(F.min("kind").alias("kind"))
-    terms = per_posting.groupBy("term").agg(
-        F.get(F.lit(EVIDENCE), F.min("kind")).alias("evidence"),
-        F.count("*").alias("postings"),
-        F.count_distinct("company_slug").alias("companies"),
-        F.min("first_seen").alias("first_seen"),
-        F.try_divide(F.count_if(~is_recent), F.lit(earlier)).alias("earlier_share"),
-        F.try_divide(F.count_if(is_recent), F.lit(recent)).alias("recent_share"),
+    sentences = Sentences.of(versions)
+    last_day = F.lit(sentences.texts.agg(F.max("last_seen")).first()[0])
+    listed = F.datediff("last_seen", "first_seen") + 1
+    recent = F.greatest(F.least(listed, recent_days - F.datediff(last_day, "last_seen")), F.lit(0))
+    days = {"earlier": listed - recent, "recent": recent}
+    sizes = sentences.texts.agg(
+        *(F.sum(own).alias(f"{period}_days") for period, own in days.items()),
+        *(F.count_distinct(F.when(own > 0, F.col("job_id"))).alias(period) for period, own in days.items()),
+    ).first()
+
+    mentions = sentences.mentions(_candidates(sentences, catalog))
+    per_text = mentions.groupBy("term", "text_id", "job_id", "company_slug", "first_seen", "last_seen")
+    shares = {period: F.try_divide(F.sum(own), F.lit(sizes[f"{period}_days"])) for period, own in days.items()}
+    terms = (
+        per_text.agg(F.min("kind").alias("kind"))
+        .groupBy("term")
+        .agg(
+            F.get(F.lit(EVIDENCE), F.min("kind")).alias("evidence"),
+            F.count_distinct("job_id").alias("postings"),
+            F.count_distinct("company_slug").alias("companies"),
+            F.min("first_seen").alias("first_seen"),
+            *(share.alias(f"{period}_share") for period, share in shares.items()),
+        )
     )
-    pooled = F.col("postings") / max(recent + earlier, 1)
-    noise = F.sqrt(pooled * (1 - pooled) * (1 / max(recent, 1) + 1 / max(earlier, 1)))
+    before, lately = max(sizes.earlier, 1), max(sizes.recent, 1)
+    pooled = (F.col("earlier_share") * before + F.col("recent_share") * lately) / (before + lately)
+    noise = F.sqrt(pooled * (1 - pooled) * (1 / before + 1 / lately))
     scored = terms.withColumn("growth_score", F.try_divide(F.col("recent_share") - F.col("earlier_share"), noise))
     widespread = scored.where(F.col("companies") >= min_companies)
     return widespread.withColumn("is_emerging", F.zeroifnull("growth_score") >= 2)
 
 
-def _candidates(lines: DataFrame, catalog: DataFrame, jargon: list[str]) -> DataFrame:
-    """``line_id``, ``term`` and ``kind`` of evidence of each candidate that contains no catalogued term."""
+def _candidates(sentences: Sentences, catalog: DataFrame) -> DataFrame:
+    """``sentence_id``, ``term`` and ``kind`` of evidence of each candidate.
+
+    A name in a skill's slot is new unless the catalogue has all of it. On weaker evidence a candidate must neither
+    contain a catalogued term nor be a word of one, as the "DB" of "Acme DB" is.
+    """
     known = skill_terms(catalog).select("term", F.lit(True).alias("is_known")).distinct()
-    phrases = materialize(salted_join(_phrases(lines), known, ["term"], spread_by="line_id"))
-
-    # A slot is a skill's if several catalogued terms, and at least a fifth of its one-word fillers, stand in it.
-    fillers = phrases.where(~F.col("term").contains(" ")).select("slot", "term", "is_known").distinct()
-    slots = fillers.groupBy("slot").agg(F.count("is_known").alias("known"), F.count("*").alias("all"))
-    skill_slots = slots.where("known >= 3 AND known * 5 >= all").select("slot", F.lit(True).alias("in_slot"))
-
-    placed = salted_join(phrases.where(F.isnull("is_known")), skill_slots, ["slot"], spread_by="line_id")
-    by_slot = placed.where("in_slot").selectExpr("line_id", "term", "0 AS kind")
-    by_spelling = placed.where("is_product_name").selectExpr("line_id", "term", "1 AS kind")
-    role_phrases = phrases_of(bullet_words("line"), jargon)
-    by_role = lines.where("is_data_role").select("line_id", F.explode(role_phrases), F.lit(2))
-    # The "DB" of a catalogued "Acme DB" is no new term, unless it stands in a skill's slot by itself.
-    known_words = known.select(F.explode(F.split("term", "[ .]")).alias("term"))
-    proposed = materialize(by_slot.unionByName(by_spelling.union(by_role).join(known_words, "term", "left_anti")))
+    tokens = F.concat(F.lit(["^", "^"]), F.regexp_extract_all("sentence", F.lit(_TOKEN), 0), F.lit(["$"]))
+    tokenized = sentences.distinct.select("sentence_id", "texts", tokens.alias("tokens"))
+    by_slot = _in_skill_slots(tokenized, known).withColumn("kind", F.lit(0))
 
-    tagged = tag_skills(proposed.select("term", F.col("term").alias("content_text")).distinct(), catalog, ["term"])
-    return proposed.join(tagged.where(F.size("skill_ids") == 0), "term", "left_semi")
+    product_names = F.transform(F.filter("tokens", lambda token: token.rlike(_PRODUCT_NAME)), lambda one: F.lower(one))
+    by_spelling = tokenized.select("sentence_id", F.explode(product_names).alias("term"), F.lit(1).alias("kind"))
+    weaker = materialize(by_spelling.union(sentences.role_phrases().withColumn("kind", F.lit(2))))
+    known_words = known.select(F.explode(F.split("term", "[ .]")).alias("term"))
+    unknown = weaker.select("term").distinct().join(known_words, "term", "left_anti")
+    tagged = tag_skills(unknown.withColumn("content_text", F.col("term")), catalog, ["term"])
+    new = tagged.where(F.size("skill_ids") == 0).select("term")
+    return by_slot.unionByName(salted_join(weaker, new, ["term"], spread_by="sentence_id", how="inner"))
 
 
-def _phrases(lines: DataFrame) -> DataFrame:
-    """Every run of up to ``MAX_WORDS`` words of each line, with its ``slot``: two tokens before it and one after."""
-    padded = F.concat(F.lit(["^", "^"]), F.regexp_extract_all("line", F.lit(_TOKEN), 0), F.lit(["$"]))
-    starts = lines.withColumn("tokens", padded).withColumn("start", F.explode(F.sequence(F.lit(3), F.size("tokens"))))
-    spans = starts.withColumn("length", F.explode(F.lit(list(range(1, MAX_WORDS + 1)))))
+def _in_skill_slots(tokenized: DataFrame, known: DataFrame) -> DataFrame:
+    """The uncatalogued phrases, of any length, that stand where catalogued terms do.
 
-    def tokens(start: Column, length: Column | int) -> Column:
-        return F.array_join(F.slice("tokens", start, length), " ")
+    A slot is an ``opener`` and a ``closer``. A phrase runs from an opener to the first delimiter, or to a token that
+    closes several catalogued terms after that opener. The slot is a skill's if several catalogued terms fill it, and
+    do so in at least a fifth of its uses.
+    """
 
-    start, length = F.col("start"), F.col("length")
-    phrases = spans.where(start + length <= F.size("tokens")).select(
-        "line_id",
-        F.lower(tokens(start, length)).alias("term"),
-        F.lower(F.concat_ws(" _ ", tokens(start - 2, 2), tokens(start + length, 1))).alias("slot"),
-        tokens(start, length).rlike(_PRODUCT_NAME).alias("is_product_name"),
+    def with_known(phrases: DataFrame) -> DataFrame:
+        return salted_join(phrases, known, ["term"], spread_by="sentence_id")
+
+    def token(offset: Column | int) -> Column:
+        return F.element_at("tokens", F.col("start") + offset)
+
+    def closer(offset: Column | int) -> Column:
+        return F.when(token(offset).isin(DELIMITERS), "$").otherwise(token(offset))
+
+    # Two tokens make an opener. Before a capital a delimiter is enough, which reaches the items of an enumeration.
+    long_opener = F.when(F.col("start") > 3, F.lower(F.concat_ws(" ", token(-2), token(-1))))
+    short_opener = F.when(token(-1).isin("^", *DELIMITERS) & token(0).rlike(_CAPITALISED), token(-1))
+    openers = F.array_compact(F.array(long_opener, short_opener))
+    starts = tokenized.withColumn("start", F.explode(F.sequence(F.lit(3), F.size("tokens"))))
+    opened = starts.where(token(0).rlike(r"\A\.?\p{L}") & ~token(0).isin(DELIMITERS)).select(
+        "sentence_id",
+        "start",
+        F.explode(openers).alias("opener"),
+        F.lower(token(0)).alias("term"),
+        closer(1).alias("closer"),
+    )
+    seen = with_known(opened).where(F.col("is_known") & ~F.col("closer").rlike(_CAPITALISED))
+    closings = seen.groupBy("opener", "closer").agg(F.count_distinct("term").alias("terms")).where("terms >= 3")
+    closers = closings.groupBy("opener").agg(F.collect_set("closer").alias("closers"))
+
+    begun = salted_join(opened.drop("term", "closer"), closers, ["opener"], spread_by="sentence_id", how="inner")
+    rest = F.slice("tokens", F.col("start"), F.size("tokens"))
+    ends = F.transform(rest, lambda one: one.isin(DELIMITERS) | F.array_contains("closers", one))
+    spans = begun.join(tokenized, "sentence_id").withColumn("length", F.array_position(ends, True).cast("int") - 1)
+    name = F.slice("tokens", F.col("start"), F.col("length"))
+    is_plausible = F.col("opener").contains(" ") | F.forall(name, lambda one: one.rlike(_CAPITALISED))
+    filled = {"term": F.lower(F.array_join(name, " ")), "closer": closer(F.col("length"))}
+    phrases = spans.where(is_plausible).withColumns(filled).select("sentence_id", "texts", "opener", *filled)
+    phrases = materialize(with_known(phrases))
+
+    slots = phrases.groupBy("opener", "closer").agg(
+        F.count_distinct(F.when(F.col("is_known"), F.col("term"))).alias("known_terms"),
+        (F.sum(F.when(F.col("is_known"), F.col("texts"))) / F.sum("texts")).alias("known_share"),
     )
-    is_one_name = F.col("term").rlike(r"\A\.?\p{L}[^,:;()]*\z") & ~F.col("term").rlike(r"(?:\A| )(?:and|or)(?: |\z)")
-    return phrases.where(is_one_name)
+    skill_slots = slots.where("known_terms >= 3 AND known_share >= 0.2")
+    placed = salted_join(phrases.where("is_known IS NULL"), skill_slots, ["opener", "closer"], "sentence_id", "inner")
+    return placed.select("sentence_id", "term")

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from boardtrail.learning.features import Examples, emphasized, items, words
 from boardtrail.operators.relational import splittable_join
 
-MAX_FAMILIES = 1_000
-
 
 def agreed_labels(labels: DataFrame) -> DataFrame:
     """The ``label`` of each URL whose non-null hand labels all name the same family."""
@@ -25,14 +23,12 @@ def classify_roles(postings: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = splittable_join(postings, agreed_labels(labels), ["absolute_url"])
     headline = emphasized(F.concat(words("title", "title"), items("department", "departments")), times=3)
     examples = Examples.of(labelled, "label", headline, words("text", "content_text"))
-    families = sorted(row.label for row in examples.training.select("label").distinct().take(MAX_FAMILIES + 1))
-    if len(families) > MAX_FAMILIES:
-        raise ValueError(f"The labels name more than {MAX_FAMILIES} role families")
+    families = sorted(row.label for row in examples.training.select("label").distinct().collect())
 
     if len(families) > 1:
         names = F.lit(families)
         model = LogisticRegression(family="multinomial", regParam=0.01, maxIter=25, standardization=False)
-        scored = examples.predict(model, F.array_position(names, F.col("label")) - 1)
+        scored = examples.predict(model, F.array_position(names, F.col("label")) - 1, len(families))
         family = F.get(names, F.col("prediction").cast("int"))
         confidence = F.array_max(vector_to_array(F.col("probability")))
     else:

@@ -20,7 +20,7 @@ def estimate_salaries(postings: DataFrame) -> DataFrame:
         "stated_eur",
         words("title", "title"),
         items("department", "departments"),
-        words("place", F.get("location", 0)),
+        words("place", F.array_join("location", ";")),
         category("employment", "employment"),
         category("company", "company_slug"),
     )
@@ -30,6 +30,6 @@ def estimate_salaries(postings: DataFrame) -> DataFrame:
     if lowest == highest:
         scored = examples.rows.withColumn("prediction", F.lit(lowest).cast("double"))
     else:
-        scored = examples.predict(LinearRegression(regParam=0.0003, standardization=False), log_pay)
+        scored = examples.predict(LinearRegression(regParam=0.0003, standardization=False, solver="l-bfgs"), log_pay)
     estimate = F.exp(F.greatest(F.lit(lowest), F.least("prediction", F.lit(highest))))
     return scored.select("job_id", "stated_eur", "is_holdout", estimate.alias("estimated_eur"))

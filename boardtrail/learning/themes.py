@@ -1,54 +1,112 @@
 """Recurring themes in the duties and requirements of data-role postings.
 
-Most words in a posting are the wording of job advertisements in general, and would drown any theme or
-make each language one. The other postings serve as a background: only words that data roles use clearly
-more often are kept. Neighbouring kept words form phrases, and latent Dirichlet allocation groups those.
+A theme is a set of phrases that postings use together more often than chance would have it. Themes start from common
+phrases that avoid each other. Every other phrase then moves to the theme that it keeps most company with, in full
+passes, until the modularity of the grouping stops rising. Nothing is random and all sums are of whole numbers, so the
+result does not depend on the machine or on the partitioning.
 """
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardtrail.functions.instants import week_start
-from boardtrail.functions.postings import job_role
-from boardtrail.learning.bullets import bullet_words, distinctive_words, phrases_of, work_bullets
-from boardtrail.learning.features import vectorizer, vocabulary
+from boardtrail.learning.sentences import Sentences
+from boardtrail.operators.relational import first_per_key, salted_join, top_per_key
 from boardtrail.session import materialize, small_frame
 
-_STEPS = 20
-_MIN_BATCH = 5_000
 _THEMES = "week_start date, theme_id int, top_terms string, postings bigint, weight double"
+_WHOLE = 1_000_000
+_LEAST_GAIN = 1e-3
+_FORMULA_SHARE = 0.9
 
 
-def theme_weights(postings: DataFrame, themes: int = 6, terms_shown: int = 8, seed: int = 7) -> DataFrame:
+def theme_weights(texts: DataFrame, themes: int = 6, terms_shown: int = 8) -> DataFrame:
     """Per week and theme: its ``top_terms``, the listed data roles that it dominates, and its mean ``weight``.
 
-    A week's weights add up to 1. A posting counts in every week from its first sighting to its last.
+    ``texts`` has a ``title`` and a ``content_text`` that count in every week from ``first_seen`` to ``last_seen``. A
+    week's weights add up to 1. There are fewer than ``themes`` themes if no further phrase avoids all earlier seeds.
     """
-    words = bullet_words(work_bullets("content_text")).alias("words")
-    is_data_role = job_role("title").isNotNull().alias("is_data_role")
-    texts = materialize(postings.select("first_seen", "last_seen", is_data_role, words))
-
-    phrased = texts.where("is_data_role").withColumn("tokens", phrases_of("words", distinctive_words(texts)))
-    documents = materialize(phrased.drop("words")).where(F.size("tokens") > 0)
-    terms = vocabulary(documents, min_documents=2)
-    if not terms:
-        return small_frame(postings.sparkSession, [], _THEMES)
-
-    # Online LDA learns in mini-batches. These steps amount to at least two passes over all postings.
-    counted = vectorizer(terms).transform(documents)
-    batch_share = min(1.0, max(2 / _STEPS, _MIN_BATCH / documents.count()))
-    model = LDA(k=themes, maxIter=_STEPS, learningOffset=2.0, subsamplingRate=batch_share, seed=seed).fit(counted)
-    described = model.describeTopics(terms_shown).orderBy("topic").collect()
-    labels = F.lit([", ".join(terms[index] for index in topic.termIndices) for topic in described])
+    spark, sentences = texts.sparkSession, Sentences.of(texts)
+    by_text = sentences.mentions(sentences.role_phrases()).groupBy("text_id", "first_seen", "last_seen")
+    baskets = _without_formulas(materialize(by_text.agg(F.collect_set("term").alias("terms"))))
+    uses = baskets.select("text_id", "first_seen", "last_seen", F.explode("terms").alias("term"))
+    seeds = _seeds(baskets, themes)
+    if not seeds:
+        return small_frame(spark, [], _THEMES)
+    themed = materialize(_with_themes(uses, _group_terms(uses, seeds), len(seeds)).where("theme_id IS NOT NULL"))
+
+    counted = themed.groupBy("theme_id", "term").count()
+    shown = top_per_key(counted, ["theme_id"], [F.desc("count"), F.asc("term")], terms_shown, "place")
+    rows = sorted(shown.select("place", "theme_id", "term").collect())
+    labels = F.lit([", ".join(row.term for row in rows if row.theme_id == theme) for theme in range(len(seeds))])
 
     weeks = F.sequence(week_start("first_seen"), week_start("last_seen"), F.expr("INTERVAL 7 DAYS"))
+    share = F.expr(f"terms * {_WHOLE} DIV aggregate(mix, 0L, (total, part) -> total + part)")
     return (
-        model.transform(counted)
-        .select(vector_to_array(F.col("topicDistribution")).alias("mix"), weeks.alias("weeks"))
-        .select("mix", F.explode_outer("weeks").alias("week_start"))
-        .select("*", F.posexplode_outer("mix").alias("theme_id", "weight"))
+        themed.drop("term", "theme_id")
+        .distinct()
+        .select("mix", F.explode(weeks).alias("week_start"))
+        .select("*", F.posexplode("mix").alias("theme_id", "terms"))
         .groupBy("week_start", "theme_id", F.get(labels, F.col("theme_id")).alias("top_terms"))
-        .agg(F.count_if(F.col("weight") == F.array_max("mix")).alias("postings"), F.avg("weight").alias("weight"))
+        .agg(
+            F.count_if(F.col("terms") == F.array_max("mix")).alias("postings"),
+            (F.sum(share) / F.count("*") / _WHOLE).alias("weight"),
+        )
     )
+
+
+def _without_formulas(baskets: DataFrame) -> DataFrame:
+    """A term in nearly every text, such as a heading, tells no themes apart. One text's length bounds their number."""
+    counts = baskets.select(F.explode("terms").alias("term")).groupBy("term").count()
+    formulas = counts.where(F.col("count") > _FORMULA_SHARE * baskets.count()).agg(F.collect_list("term")).first()[0]
+    return baskets.withColumn("terms", F.array_except("terms", F.lit(formulas).cast("array<string>")))
+
+
+def _seeds(baskets: DataFrame, themes: int) -> list[str]:
+    """The commonest term, then one after another the term that most avoids the nearest seed so far."""
+    total, seeds = baskets.count(), {}
+    by_term = baskets.select("terms", F.explode("terms").alias("term")).groupBy("term")
+    while len(seeds) < themes:
+        texts = F.count("*")
+        gaps = [texts * (own / total) - F.count_if(F.array_contains("terms", seed)) for seed, own in seeds.items()]
+        scored = by_term.agg(texts.alias("texts"), F.array_min(F.array(texts, *gaps)).alias("gap"))
+        best = scored.where("gap > 0").orderBy(F.desc("gap"), "term").first()
+        if best is None:
+            break
+        seeds[best.term] = best.texts
+    return list(seeds)
+
+
+def _group_terms(uses: DataFrame, seeds: list[str]) -> DataFrame:
+    """The ``theme_id`` of each term that postings connect with a seed.
+
+    A term's ``links`` to a theme are the times that it stands beside another term of that theme. Its ``gain`` is how
+    many more those are than if terms met at random.
+    """
+    moved = small_frame(uses.sparkSession, enumerate(seeds), "theme_id int, term string")
+    best, reached, modularity = moved, 0, 0
+    while True:
+        beside = _with_themes(uses, moved, len(seeds)).select("*", F.posexplode("mix").alias("to", "terms"))
+        is_own = F.col("to").eqNullSafe(F.col("theme_id"))
+        others = F.sum(F.col("terms") - is_own.cast("int")).alias("links")
+        links = beside.groupBy("term", "theme_id", "to").agg(others)
+        links = materialize(links.withColumn("degree", F.sum("links").over(Window.partitionBy("term"))))
+        inner = [F.sum(F.when(is_own, F.col(name)).otherwise(0)).alias(name) for name in ("links", "degree")]
+        sizes = F.sum("links").alias("volume"), F.count_if(is_own).alias("members")
+        themes = sorted(links.groupBy("to").agg(*sizes, *inner).collect())
+        total, members = sum(theme.volume for theme in themes) or 1, sum(theme.members for theme in themes)
+        quality = sum(theme.links - theme.degree * theme.volume / total for theme in themes) / total
+        if members <= reached and quality < modularity + _LEAST_GAIN:
+            return best
+        best, reached, modularity = moved, members, quality
+
+        gain = F.col("links") - F.col("degree") * F.get(F.lit([theme.volume / total for theme in themes]), F.col("to"))
+        allowed = links.where(F.when(F.col("term").isin(seeds), is_own).otherwise(is_own | (F.col("links") > 0)))
+        moved = first_per_key(allowed, ["term"], [gain.desc(), F.asc("to")]).selectExpr("`to` AS theme_id", "term")
+
+
+def _with_themes(uses: DataFrame, grouping: DataFrame, themes: int) -> DataFrame:
+    """Add each term's ``theme_id``, and its text's ``mix``: how many terms of each theme that has."""
+    labelled = salted_join(uses, grouping, ["term"], spread_by="text_id")
+    counts = [F.count_if(F.col("theme_id") == theme).over(Window.partitionBy("text_id")) for theme in range(themes)]
+    return labelled.withColumn("mix", F.array(*counts))

@@ -14,11 +14,12 @@ from boardtrail.learning.new_terms import propose_terms
 from boardtrail.learning.roles import classify_roles
 from boardtrail.learning.salaries import estimate_salaries
 from boardtrail.learning.themes import theme_weights
+from boardtrail.operators.history import dated_versions
 from boardtrail.operators.lifecycle import build_lifecycle
 from boardtrail.operators.staging import explode_jobs, stage_log
 from boardtrail.plans.dataset import Dataset
 from boardtrail.queries import predictions
-from tests.support import day, frame, job, log_line, records, snapshot, sql, stated, tuples
+from tests.support import day, frame, job, log_line, records, snapshot, sql, stated, tuples, write_tables
 
 POSTING = "job_id bigint, title string, content_text string"
 
@@ -68,6 +69,14 @@ def test_roles_come_from_training_labels_only(spark, labels, expected):
     assert [family for _, family in tuples(result, "job_id", "predicted_family")] == expected
 
 
+def test_a_rare_word_counts_among_very_many(spark):
+    filler = " ".join(f"w{number}" for number in range(41_000))
+    rows = [(1, None, filler), (2, None, filler), (3, None, "aardvark"), (4, None, "zyzzyva"), (5, None, "zyzzyva")]
+    labels = [{"absolute_url": str(key), "role_family": "rare" if key == 4 else "usual"} for key in range(1, 5)]
+    result = classify_roles(postings(spark, [*rows, (10, None, "aardvark")]), frame(spark, "role_labels", labels))
+    assert tuples(result.where("is_holdout"), "job_id", "predicted_family") == [(10, "usual"), (5, "rare")]
+
+
 def test_early_closure_labels(spark, awkward_dir):
     spans = "SELECT company, min(dt) AS first, max(dt) AS last FROM board_snapshots GROUP BY company"
     starts = sql(awkward_dir, spans).to_pylist()
@@ -118,6 +127,15 @@ def test_held_out_salaries_do_not_enter_the_estimate(spark, text, estimate):
     assert tuples(result.where("is_holdout"), "stated_eur") == [(900_500,)]
 
 
+def test_every_location_counts_in_whatever_order(spark):
+    places = {1: ["Oslo"], 2: ["Graz"], 5: ["Oslo", "Graz"], 10: ["Graz", "Oslo"]}
+    pay = {1: "€90k-€90k", 2: "€40k-€40k"}
+    locations = spark.createDataFrame(list(places.items()), "job_id bigint, location array<string>")
+    rows = postings(spark, [(key, "a", pay.get(key)) for key in places]).drop("location").join(locations, "job_id")
+    estimates = dict(tuples(estimate_salaries(rows.withColumn("company_slug", F.lit("a"))), "job_id", "estimated_eur"))
+    assert estimates[2] < estimates[5] == estimates[10] < estimates[1]
+
+
 def test_forecast_rows(spark, awkward_dir):
     demand = stated(awkward_dir, "skill_demand_weekly")
     shares = {(row["job_role"], row["skill_id"], row["week_start"]): row["share"] for row in demand}
@@ -148,7 +166,8 @@ def test_a_forecast_follows_the_trend_and_ignores_the_held_out_week(spark):
     assert 0.4 < forecast(0.01) == forecast(0.99) <= 0.5
 
 
-def test_planted_themes_are_found_and_followed(spark):
+@pytest.mark.parametrize("partitions", [1, 4, 8])
+def test_planted_themes_are_found_and_followed(spark, partitions):
     topics = [
         {"kafka", "flink", "event streams", "brokers"},
         {"charts", "metrics", "slides", "reports"},
@@ -162,12 +181,25 @@ def test_planted_themes_are_found_and_followed(spark):
         rows.append(("Gardener", week, week, "- Work with roses and hedges"))
     rows += [("Data Engineer", day(1), day(9), None), (None, day(1), day(9), "No bullets")]
     schema = "title string, first_seen date, last_seen date, content_text string"
-    weights = records(theme_weights(spark.createDataFrame(rows, schema), themes=3, terms_shown=4))
+    texts = spark.createDataFrame(rows, schema).repartition(partitions)
+    weights = records(theme_weights(texts, themes=3, terms_shown=4))
     assert {frozenset(row["top_terms"].split(", ")) for row in weights} == set(map(frozenset, topics))
     streaming = {row["week_start"]: row["weight"] for row in weights if "kafka" in row["top_terms"]}
     assert streaming[day(1)] < 0.2 < 0.7 < streaming[day(8)]
 
 
+def test_an_edit_moves_the_themes_only_from_its_week_on(spark, tmp_path):
+    def board(number, edited):
+        duties = ["We use charts with slides.", "You will • tune kafka • tune flink"]
+        roles = [job(key, content=duties[key >= 20 - edited]) for key in range(40)]
+        clerks = [job(key, "Clerk", content="We will use, tune with you.") for key in range(40, 80)]
+        return snapshot(number, "acme", roles + clerks)
+
+    folder = write_tables(tmp_path, board_snapshots=[board(1, 0), board(8, 0), board(10, 10), board(15, 10)])
+    weights = predictions.requirement_themes(spark, folder).where("top_terms = 'flink, kafka'")
+    assert sorted(tuples(weights, "week_start", "weight")) == [(day(1), 0.5), (day(8), 0.75), (day(15), 0.75)]
+
+
 def test_theme_weights_add_up_each_week(spark, sample_dir):
     weeks = predictions.requirement_themes(spark, sample_dir).groupBy("week_start").agg(F.sum("weight"))
     assert [total for _, total in tuples(weeks)] == pytest.approx([1] * 6)
@@ -179,7 +211,7 @@ def test_skills_held_out_of_the_catalogue_are_proposed(spark, sample_dir):
     common = [row for row in records(data.catalog) if mentions.count(row["skill_id"]) >= 20]
     hidden = [row for row in common if " " not in row["skill_name"]][::5]
     catalog = data.catalog.where(~F.col("skill_id").isin([row["skill_id"] for row in hidden]))
-    proposals = records(propose_terms(data.postings("title", "first_seen", "content_text"), catalog))
+    proposals = records(propose_terms(dated_versions(data.version_texts), catalog))
 
     proposed = {row["term"] for row in proposals if row["evidence"] == "used like a skill"}
     spellings = [{term.lower() for term in row["terms"]} for row in hidden]
@@ -194,7 +226,7 @@ def test_only_a_spreading_term_is_emerging(spark):
     rows = [(number, str(number), seen, text.format(tool)) for number, (seen, tool) in enumerate(old + new)]
     texts = spark.createDataFrame(rows, "job_id bigint, company_slug string, first_seen date, content_text string")
     catalog = frame(spark, "skill_catalog", [{"skill_id": 1, "terms": ["alpha", "beta", "gamma"]}])
-    proposals = propose_terms(texts.withColumn("title", F.lit("Clerk")), catalog)
+    proposals = propose_terms(texts.withColumns({"title": F.lit("Clerk"), "last_seen": F.col("first_seen")}), catalog)
     assert tuples(proposals, "term", "is_emerging") == [("fresh tool", True), ("steady", False)]
 
 
@@ -203,5 +235,32 @@ def test_a_duty_that_only_data_roles_have_is_proposed(spark):
     rows = [(number, str(number), day(1), *posting) for number, posting in enumerate([*texts.items()] * 8)]
     schema = "job_id bigint, company_slug string, first_seen date, title string, content_text string"
     catalog = frame(spark, "skill_catalog", [{"skill_id": 1, "terms": ["Acme DB"]}])
-    proposals = tuples(propose_terms(spark.createDataFrame(rows, schema), catalog), "term", "evidence", "postings")
+    texts = spark.createDataFrame(rows, schema).withColumn("last_seen", F.col("first_seen"))
+    proposals = tuples(propose_terms(texts, catalog), "term", "evidence", "postings")
     assert proposals == [("event streams", "typical of data roles", 8)]
+
+
+def test_terms_are_found_in_prose_and_in_any_list(spark):
+    texts = [f"- Experience with {tool}" for tool in ("Alpha", "Beta", "Gamma")] + [
+        "We are small. You bring experience with Quill. Apply now.",
+        "Needs • Experience with Alpha Relay • Patience",
+        "What you offer\n\n- Experience with Very Long Tool Name Indeed, or none",
+    ]
+    rows = [(number, str(number), "Clerk", day(1), day(1), text) for number, text in enumerate(texts * 2)]
+    schema = "job_id bigint, company_slug string, title string, first_seen date, last_seen date, content_text string"
+    catalog = frame(spark, "skill_catalog", [{"skill_id": 1, "terms": ["alpha", "beta", "gamma"]}])
+    proposals = tuples(propose_terms(spark.createDataFrame(rows, schema), catalog), "term")
+    assert proposals == [("alpha relay",), ("quill",), ("very long tool name indeed",)]
+
+
+def test_a_tool_that_is_edited_into_live_postings_dates_from_the_edit(spark, tmp_path):
+    def board(number, key, more=""):
+        content = f"<li>Experience with {['Alpha', 'Beta', 'Gamma'][key % 3]}</li>{more}"
+        return snapshot(number, f"board-{key}", [job(key, content=content)])
+
+    boards = [board(1, key) for key in range(30)] + [board(30, key, "<li>Experience with Fresh") for key in range(60)]
+    catalog = [{"skill_id": 1, "terms": ["alpha", "beta", "gamma"]}]
+    folder = write_tables(tmp_path, board_snapshots=boards, skill_catalog=catalog)
+    terms = predictions.emerging_skill_terms(spark, folder)
+    trend = tuples(terms, "term", "first_seen", "earlier_share", "recent_share", "is_emerging")
+    assert trend == [("fresh", day(30), 0, 1, True)]
