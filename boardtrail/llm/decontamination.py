@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from boardtrail.llm import latent
 from boardtrail.llm.latent import PASSAGE_WORDS, LatentSpace, Passages
-from boardtrail.llm.tasks import Batches, arrow_schema, broadcast_if_few, doc_id, sample_ids, slabs, whole_text
+from boardtrail.llm.tasks import Batches, arrow_schema, broadcast_if_few, doc_id, slabs, whole_text
 from boardtrail.llm.words import Words
 from boardtrail.session import materialize, small_frame
 
@@ -50,38 +50,36 @@ def find_leaks(
     benchmark: DataFrame,
     rule: LeakRule = LeakRule(),
     rank: int = 256,
-    background_documents: int = 1000,
     block_bytes: int = 2 << 20,
     seed: int = 0,
 ) -> DataFrame:
     """One row for each document and ``benchmark`` item that it gives away, with the evidence.
 
     ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer``. An item without an answer is read as a completion
-    task whose answer is its last four words. Term weights come from all documents. The latent space is fitted on all
-    items and, with no more weight than those, on up to ``background_documents`` documents. Items are sent to the
-    tasks in blocks of about ``block_bytes`` of text, at one scan of the corpus per block.
+    task whose answer is its last four words. Term weights come from all documents. The latent space is fitted, over
+    the benchmark's terms, on all passages of both tables; the corpus as a whole weighs no more than the benchmark,
+    so that it cannot crowd the items out. Items are sent to the tasks in blocks of about ``block_bytes`` of text, at
+    one scan of the corpus per block.
 
     Case and punctuation are ignored. Null and empty texts, on either side, match nothing, and neither do items of
     fewer than ``rule.words`` words. Long texts are searched to their end. Each row is judged by itself, whether its
     id is null or repeated; of several passages that qualify, the one with the highest cosine is reported. If either
     table is empty, so is the result.
     """
-    spark, texts = docs.sparkSession, docs.select(doc_id(), whole_text())
+    texts = docs.select(doc_id(), whole_text())
     answer = whole_text("answer" if "answer" in benchmark.columns else F.lit("")).alias("answer")
     items = materialize(benchmark.select(F.col("item_id").cast("long"), whole_text(), answer).distinct())
-    vocabulary = np.flatnonzero(latent.document_frequencies(items)[0])
-    if not len(vocabulary):
-        return small_frame(spark, [], _LEAKS)
-
-    chosen = texts.join(sample_ids(texts, "doc_id", background_documents, seed), "doc_id", "left_semi")
-    background = materialize(chosen.repartition(spark.sparkContext.defaultParallelism))
-    item_bytes = _text_bytes(items)
-    weighted = items.select("text", F.lit(1.0).alias("weight")).union(
-        background.select("text", F.lit(item_bytes / max(item_bytes, _text_bytes(background))))
-    )
-    space = latent.fit_latent_space(weighted, latent.inverse_document_frequencies(texts), vocabulary, rank, seed)
+    item_counts, _ = latent.document_frequencies(items)
+    if not item_counts.any():
+        return small_frame(docs.sparkSession, [], _LEAKS)
+
+    counts, documents = latent.document_frequencies(texts)
+    background = texts.select("text", F.lit(item_counts.sum() / max(item_counts.sum(), counts.sum())).alias("weight"))
+    weighted = background.union(items.select("text", F.lit(1.0)))
+    idf = latent.inverse_document_frequencies(counts, documents)
+    space = latent.fit_latent_space(weighted, idf, np.flatnonzero(item_counts), rank, seed)
 
-    blocks, found = math.ceil(item_bytes / block_bytes), []
+    blocks, found = math.ceil(items.agg(F.sum(F.octet_length("text"))).first()[0] / block_bytes), []
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         search = _Search(own.sort_by("item_id"), space, rule, arrow_schema(_LEAKS))
@@ -166,7 +164,3 @@ class _Search:
         if words < rule.words or overlap < (rule.overlap_with_answer if has_answer else rule.overlap):
             return None
         return {"overlap": overlap, "has_answer": has_answer}
-
-
-def _text_bytes(frame: DataFrame) -> int:
-    return frame.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -1,7 +1,8 @@
 """Latent semantic analysis of short overlapping passages.
 
-The singular vectors come from the randomised range finder of Halko, Martinsson and Tropp, "Finding Structure with
-Randomness" (2011). Tasks multiply their own passages; only matrices of terms by rank are added up.
+The singular vectors come from one pass over all passages, by the randomised range finder and the Nyström method in
+Halko, Martinsson and Tropp, "Finding Structure with Randomness" (2011). Tasks multiply their own passages; only
+matrices of terms by rank are added up.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ TERMS = 1 << 17
 
 _STRIDE = PASSAGE_WORDS // 2
 _OVERSAMPLING = 16
-_STEP = 256
+_SCATTERED_PASSAGES = 96
 
 
 @dataclass(frozen=True)
@@ -60,9 +61,9 @@ class Passages:
         first = self.first[passage]
         return self.hashes[max(begin, first - margin) : min(end, first + PASSAGE_WORDS + margin)]
 
-    def steps(self) -> list[slice]:
+    def steps(self, size: int = 256) -> list[slice]:
         """The passages in runs short enough for their dense vectors to stay in cache."""
-        return [slice(first, first + _STEP) for first in range(0, len(self.terms), _STEP)]
+        return [slice(first, first + size) for first in range(0, len(self.terms), size)]
 
 
 @dataclass(frozen=True)
@@ -108,9 +109,8 @@ def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     return totals[:TERMS], int(totals[TERMS])
 
 
-def inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
-    """A positive weight for each term, from all rows of ``texts``, and 0 for the blank."""
-    counts, documents = document_frequencies(texts)
+def inverse_document_frequencies(counts: np.ndarray, documents: int) -> np.ndarray:
+    """From ``document_frequencies``, a positive weight for each term, and 0 for the blank."""
     return np.append(np.log1p((documents + 1) / (counts + 1)), 0).astype(np.float32)
 
 
@@ -127,10 +127,11 @@ def fit_latent_space(texts: DataFrame, idf: np.ndarray, vocabulary: np.ndarray,
         return LatentSpace(idf, rows, loadings.astype(np.float32))
 
     width = min(rank + _OVERSAMPLING, len(vocabulary))
-    sketch = _gram_product(texts, along(np.random.default_rng(seed).standard_normal((len(vocabulary), width))))
-    basis = np.linalg.qr(sketch).Q
-    rotation = np.linalg.svd(basis.T @ _gram_product(texts, along(basis)), hermitian=True).U
-    return along(basis @ rotation[:, :rank])
+    probes = np.linalg.qr(np.random.default_rng(seed).standard_normal((len(vocabulary), width))).Q
+    sketch = _gram_product(texts, along(probes))
+    basis, factor = np.linalg.qr(sketch)
+    core = factor @ np.linalg.pinv(probes.T @ sketch, rcond=1e-6, hermitian=True) @ factor.T
+    return along(basis @ np.linalg.svd(core, hermitian=True).U[:, :rank])
 
 
 def _gram_product(texts: DataFrame, space: LatentSpace) -> np.ndarray:
@@ -141,7 +142,7 @@ def _gram_product(texts: DataFrame, space: LatentSpace) -> np.ndarray:
         for slab in slabs(batches):
             passages = Passages.of(slab["text"])
             scales = slab["weight"].to_numpy()[passages.text] / space.norms(passages.terms)
-            for step in passages.steps():
+            for step in passages.steps(_SCATTERED_PASSAGES):
                 terms = passages.terms[step]
                 used, places = np.unique(space.rows[terms], return_inverse=True)
                 transposed = np.zeros((len(used), len(terms)), np.float32)

@@ -89,7 +89,8 @@ def matrix_of(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def summed(frame: DataFrame, partial: Callable[[Batches], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
     """The sum over all partitions of the array of fixed ``shape`` that ``partial`` makes of each.
 
-    The arrays are cut into stripes that are added up after a shuffle, so only the total is collected.
+    There are a few arrays per core, however large the table. They are cut into stripes that are added up after a
+    shuffle, so only the total is collected.
     """
     total = np.zeros(int(np.prod(shape)))
     firsts = range(0, len(total), _SUMMED_VALUES)
@@ -107,7 +108,8 @@ def summed(frame: DataFrame, partial: Callable[[Batches], np.ndarray], shape: tu
         yield {"first": list(sums), "values": [values.tobytes() for values in sums.values()]}
 
     layout = "first bigint, values binary"
-    for first, values in map_batches(map_batches(frame, cut, layout).repartition("first"), add, layout).collect():
+    stripes = map_batches(frame.coalesce(8 * frame.sparkSession.sparkContext.defaultParallelism), cut, layout)
+    for first, values in map_batches(stripes.repartition("first"), add, layout).collect():
         total[first : first + _SUMMED_VALUES] = np.frombuffer(values)
     return total.reshape(shape)
 

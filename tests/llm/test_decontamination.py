@@ -64,7 +64,8 @@ def test_the_latent_space_holds_nearly_as_much_as_the_exact_one(spark):
     topics = [prose(random, 25).split() for _ in range(6)]
     texts = [" ".join(random.sample(topics[n % 6], 20)) + " " + prose(random, 2) for n in range(200)]
     docs = documents(spark, list(enumerate(texts))).withColumn("weight", F.lit(1.0))
-    idf, terms = latent.inverse_document_frequencies(docs), latent.Passages.of(pa.array(texts)).terms
+    idf = latent.inverse_document_frequencies(*latent.document_frequencies(docs))
+    terms = latent.Passages.of(pa.array(texts)).terms
     vocabulary = np.unique(terms)[:-1]
     space = latent.fit_latent_space(docs, idf, vocabulary, rank=6, seed=0)
     matrix = (terms[:, :, None] == vocabulary).any(axis=1) * idf[vocabulary] / space.norms(terms)[:, None]
