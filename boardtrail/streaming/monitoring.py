@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from boardtrail.functions.instants import parse_instant, utc_date, utc_hour
 from boardtrail.functions.runs import has_failed, passes_gate, was_read
+from boardtrail.operators.membership import possibly_among
 from boardtrail.operators.relational import union_drifting
 from boardtrail.session import materialized
 from boardtrail.sources.tables import Table, distinct_dates
@@ -14,7 +15,7 @@ from boardtrail.streaming.job import StreamJob
 
 DELIVERY_MINUTES = 30
 
-_FETCH = ["run_date", "run_id", "company_slug"]
+_FETCH = ["run_id", "company_slug"]
 _TIMES = ("logged_at", "landed_at")
 
 
@@ -64,13 +65,15 @@ class SnapshotDelivery(StreamJob):
 
     @cached_property
     def deliveries(self) -> Table:
-        """Every fetch heard of from either side, by the UTC date of its run's start, which both sides name.
-
-        A batch reads only the dates of its own runs, however late it comes.
-        """
+        """Every fetch heard of from either side, under its run's date. A batch reads only its own runs' dates."""
         fetch = "run_id string, company_slug string, logged_at timestamp, landed_at timestamp"
         return self.table("deliveries", f"{fetch}, state string, run_date date", by_date="run_date")
 
+    @cached_property
+    def runs(self) -> Table:
+        """The date with which each run was first heard of. It holds even if later records of the run name another."""
+        return self.table("runs", "run_id string, run_date date")
+
     def events(self, snapshots: DataFrame, raw_log: DataFrame) -> DataFrame:
         claims = raw_log.where(was_read() & F.isnotnull("slug")).withColumn("logged_at", parse_instant("logged_at"))
         dated = claims.withColumn("run_date", utc_date(F.coalesce(parse_instant("extracted_at"), "logged_at")))
@@ -80,9 +83,12 @@ class SnapshotDelivery(StreamJob):
         ).where("run_date IS NOT NULL")
 
     def apply(self, batch: DataFrame) -> None:
-        earliest = batch.groupBy(_FETCH).agg(*(F.min(name).alias(name) for name in _TIMES))
-        with materialized(earliest) as news, materialized(self._changes(news)) as changes:
-            self.deliveries.upsert(changes, _FETCH)
+        earliest = batch.groupBy(_FETCH).agg(*(F.min(name).alias(name) for name in ("run_date", *_TIMES)))
+        with materialized(earliest) as news:
+            self.runs.append_new_keys(news.groupBy("run_id").agg(F.min("run_date").alias("run_date")), ["run_id"])
+            dated = news.drop("run_date").join(possibly_among(self.runs.read(), news, ["run_id"]), "run_id")
+            with materialized(self._changes(dated)) as changes:
+                self.deliveries.upsert(changes, _FETCH)
 
     def result(self) -> DataFrame:
         """The findings: successful fetches whose snapshot is ``missing`` or came ``late``."""

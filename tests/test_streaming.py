@@ -122,6 +122,13 @@ def test_a_batch_of_deliveries_opens_no_other_day(spark, tmp_path):
     assert tuples(delivery.deliveries.read([day(2)]), "state") == [("on_time",)]
 
 
+def test_a_snapshot_finds_its_claim_although_they_name_different_days(spark, tmp_path):
+    delivery = SnapshotDelivery(spark, str(tmp_path))
+    deliver(delivery, board_snapshots=[], run_log=[log_line(2, "acme")])
+    deliver(delivery, board_snapshots=[snapshot(1, "acme", [], run="run-2")], run_log=[])
+    assert tuples(delivery.deliveries.read(), "state") == [("on_time",)]
+
+
 def test_a_batch_reaches_only_its_own_postings_and_the_open_ones_of_its_boards(spark, tmp_path):
     stream = LifecycleStream(spark, str(tmp_path))
     boards = [snapshot(1, "read", [job(1)]), snapshot(2, "read", [job(2)]), snapshot(2, "other", [job(3), job(4)])]
