@@ -229,7 +229,9 @@ def _draw_counts(random: np.random.Generator, slots: int, owed: np.ndarray) -> n
 
 def _fill_slots(placed: DataFrame, slots: DataFrame, block_words: int) -> DataFrame:
     spanned = F.expr(f"sequence(start DIV {block_words}, (start + size - 1) DIV {block_words})")
-    met = placed.where("size > 0").withColumn("block", F.explode(spanned)).join(slots, ["source_index", "block"])
+    by_block = placed.where("size > 0").withColumn("block", F.explode(spanned))
+    # Spark judges the slots by the few stripes that they are drawn from, and would broadcast them at any size.
+    met = by_block.join(slots.hint("merge"), ["source_index", "block"])
     block_start = F.col("block") * block_words
     begin = F.greatest("start", block_start)
     end = F.least(F.col("start") + F.col("size"), block_start + F.col("block_size"))
