@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from boardtrail.session import small_frame
 from boardtrail.sources import folders
 from boardtrail.sources.file_io import DIGEST, Store
 
@@ -61,7 +60,9 @@ class Folder:
         if isinstance(self.branches, DataFrame):
             branches = _spread(self.branches.select("path").where(path_matches(pattern)))
         else:
-            branches = small_frame(self.spark, [(branch,) for branch in self.branches()], "path string")
+            # Spark would take a local table's few bytes for the size of all that is found below it, and broadcast that.
+            names = [(branch,) for branch in self.branches()]
+            branches = self.spark.sparkContext.parallelize(names, max(len(names), 1)).toDF("path string")
         listed = self._visit(branches, "path string", lambda store, branch: ((path,) for path in store.walk(branch)))
         return listed.where(path_matches(pattern))
 
