@@ -133,8 +133,10 @@ def with_body_digest(bodies: DataFrame) -> DataFrame:
 
 
 def _with_spelling(jobs: DataFrame) -> DataFrame:
+    """Spark's hash skips nulls and runs lists together, so each field is hashed alone and its shape is added."""
     shape = [*map(F.isnull, HASHED_FIELDS), F.array_size("departments"), F.array_size("offices")]
-    return jobs if "spelling" in jobs.columns else jobs.withColumn("spelling", F.xxhash64(*HASHED_FIELDS, *shape))
+    spelling = F.xxhash64(*map(F.xxhash64, HASHED_FIELDS), *shape)
+    return jobs if "spelling" in jobs.columns else jobs.withColumn("spelling", spelling)
 
 
 def _bodies(jobs: DataFrame, content: Column) -> DataFrame:
