@@ -88,15 +88,8 @@ def fit_language_identifier(
     """
     rows = labelled.where("lang IS NOT NULL AND text != ''")
     rows = rows.select(F.col("lang").cast("string"), F.xxhash64("text").alias("draw"), whole_text())
-    drawn = top_per_key(rows.select("lang", "draw").distinct(), ["lang"], [F.col("draw")], texts_per_language, "place")
-    last_draws = drawn.groupBy("lang").agg(F.max("draw"))
-    summary = sorted(last_draws.join(rows.groupBy("lang").count(), "lang").collect())
-    limits = small_frame(
-        labelled.sparkSession,
-        ((lang, speaker, last) for speaker, (lang, last, _) in enumerate(summary)),
-        "lang string, speaker int, last_draw bigint",
-    )
-    sample = rows.join(F.broadcast(limits), "lang").where("draw <= last_draw").select("speaker", "text").distinct()
+    sizes = dict(sorted(rows.groupBy("lang").agg(F.count_distinct("draw")).collect()))
+    sample = _sample(rows, sizes, texts_per_language)
 
     layout = "speaker int, order int, key bigint, count double"
     partial = map_batches(sample, lambda batches: _count_features(batches, longest_gram), layout)
@@ -111,8 +104,8 @@ def fit_language_identifier(
     gains = np.log(seen / totals * largest[orders] / _UNSEEN_COUNT).astype(np.float32)
     by_key = np.lexsort((speakers, keys.view(np.uint64)))
     return LanguageIdentifier(
-        languages=[lang for lang, _, _ in summary],
-        log_priors=np.log([documents for _, _, documents in summary]),
+        languages=list(sizes),
+        log_priors=np.log(list(sizes.values())),
         keys=keys.view(np.uint64)[by_key],
         speakers=speakers[by_key],
         gains=gains[by_key],
@@ -120,6 +113,23 @@ def fit_language_identifier(
     )
 
 
+def _sample(rows: DataFrame, sizes: dict[str, int], wanted: int) -> DataFrame:
+    """The ``wanted`` texts with the smallest ``draw`` of each language, which is numbered as ``speaker``.
+
+    Draws are uniform, so a language's size tells below which of them a few times that many lie. Only those are ranked.
+    """
+
+    def up_to(last_draws: list[int]) -> DataFrame:
+        limits = zip(sizes, range(len(sizes)), last_draws, strict=True)
+        by_language = small_frame(rows.sparkSession, limits, "lang string, speaker int, last_draw bigint")
+        return rows.join(F.broadcast(by_language), "lang").where("draw <= last_draw")
+
+    generous = up_to([(2**64 - 1) * min(size, 2 * wanted + 50) // size - 2**63 for size in sizes.values()])
+    last_draw = F.array_max(F.slice(F.sort_array(F.collect_set("draw")), 1, wanted))
+    exact = up_to([last for _, last in sorted(generous.groupBy("speaker").agg(last_draw).collect())])
+    return exact.select("speaker", "text").distinct()
+
+
 def _count_features(batches: Batches, longest_gram: int) -> Iterator[Columns]:
     for slab in slabs(batches, _SLAB_BYTES):
         for speaker in pc.unique(slab["speaker"]).to_pylist():

@@ -39,7 +39,7 @@ def test_texts_without_letters_are_undetermined(spark, model):
 
 def test_unknown_letters_give_the_commonest_language(spark, model):
     assert model.languages == ["aa", "bb", "cc"]
-    assert guesses(spark, model, ["日本語"]) == [("bb", pytest.approx(0.5))]
+    assert guesses(spark, model, ["日本語"]) == [("bb", pytest.approx(41 / 81))]
 
 
 def test_a_tie_goes_to_the_first_language(spark):
