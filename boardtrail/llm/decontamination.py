@@ -1,8 +1,8 @@
 """Finding benchmark items in a corpus, word for word or reworded.
 
 Every passage of every document is compared with the benchmark's passages by cosine in a latent space. A close pair
-is then checked on the words themselves: by their longest common subsequence, and by whether the item's answer is
-there too. The corpus is read where it lies and never shuffled.
+is then checked on the words themselves: by their longest common subsequence, by whether the item's answer is there
+too, and for an unbroken quotation of a part of the item. The corpus is read where it lies and never shuffled.
 """
 
 from __future__ import annotations
@@ -23,7 +23,10 @@ from boardtrail.llm.tasks import Batches, arrow_schema, broadcast_if_few, doc_id
 from boardtrail.llm.words import Words
 from boardtrail.session import materialize, small_frame
 
-_LEAKS = "doc_id bigint, item_id bigint, near_word bigint, cosine double, overlap double, has_answer boolean"
+_LEAKS = (
+    "doc_id bigint, item_id bigint, near_word bigint, cosine double, overlap double, has_answer boolean,"
+    " is_quoted boolean"
+)
 _COMPLETION_WORDS = 4
 _ITEM_MARGIN = PASSAGE_WORDS // 2
 _DOCUMENT_MARGIN = PASSAGE_WORDS + _ITEM_MARGIN
@@ -37,12 +40,17 @@ class LeakRule:
     the document repeats in order; it is the smaller of the shares by count and by weight, so that common words alone
     prove nothing. It must reach ``overlap``, or ``overlap_with_answer`` if the item's answer stands nearby, and span
     ``words`` words.
+
+    A smaller part is enough if it is quoted: ``quoted_words`` words in a row, whose mean weight is at least
+    ``quoted_rarity`` times the item's. Wording that an item shares with much of the corpus weighs less than that.
     """
 
     cosine: float = 0.25
     overlap: float = 0.6
     overlap_with_answer: float = 0.4
     words: int = 6
+    quoted_words: int = 13
+    quoted_rarity: float = 0.5
 
 
 def find_leaks(
@@ -115,6 +123,16 @@ def common_subsequence(item: np.ndarray, region: np.ndarray, weights: np.ndarray
     return float(best[-1])
 
 
+def common_run(item: np.ndarray, region: np.ndarray, weights: np.ndarray, words: int) -> float:
+    """The greatest total weight of ``words`` adjacent words of ``item`` that ``region`` has unbroken, or else 0."""
+    begins = item[:, None] == region
+    if bytes([True]) * words not in begins.any(axis=1).tobytes():
+        return 0.0
+    for _ in range(words - 1):
+        begins = begins[:-1, :-1] & begins[1:, 1:]
+    return float(np.convolve(weights, np.ones(words), "valid")[begins.any(axis=1)].max(initial=0))
+
+
 class _Search:
     """One block of benchmark items, ready to be held against documents in a task."""
 
@@ -155,12 +173,15 @@ class _Search:
     def _evidence(self, region: np.ndarray, target: int) -> dict | None:
         rule, item = self.rule, self.items.around(target, _ITEM_MARGIN)
         weights = self.space.weights(item).astype(np.float64)
+        quotation = common_run(item, region, weights, rule.quoted_words)
+        is_quoted = quotation > 0 and quotation >= rule.quoted_rarity * rule.quoted_words * float(weights.mean())
         in_any_order = weights[(item[:, None] == region).any(axis=1)].sum() / weights.sum()
-        if in_any_order < min(rule.overlap, rule.overlap_with_answer):
+        if not is_quoted and in_any_order < min(rule.overlap, rule.overlap_with_answer):
             return None
         words = common_subsequence(item, region, np.ones(len(item)))
         overlap = min(words / len(item), common_subsequence(item, region, weights) / weights.sum())
         has_answer = self.answers[self.items.text[target]].tobytes() in region.tobytes()
-        if words < rule.words or overlap < (rule.overlap_with_answer if has_answer else rule.overlap):
+        is_repeated = words >= rule.words and overlap >= (rule.overlap_with_answer if has_answer else rule.overlap)
+        if not (is_repeated or is_quoted):
             return None
-        return {"overlap": overlap, "has_answer": has_answer}
+        return {"overlap": overlap, "has_answer": has_answer, "is_quoted": is_quoted}

@@ -11,7 +11,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from boardtrail.llm import latent, queries
-from boardtrail.llm.decontamination import common_subsequence, drop_contaminated, find_leaks, flag_contaminated
+from boardtrail.llm.decontamination import (
+    common_run,
+    common_subsequence,
+    drop_contaminated,
+    find_leaks,
+    flag_contaminated,
+)
 from tests.llm.corpus import documents, odd_texts, prose
 from tests.support import records, tuples
 
@@ -54,6 +60,17 @@ def test_copies_and_rewordings_are_found(planted, options):
     assert kept.columns == docs.columns and kept.count() == len(flags) - 8
 
 
+def test_a_quoted_part_is_found_unless_much_of_the_corpus_has_it(spark):
+    random = Random(5)
+    instruction = "read the following text with care and then choose the one answer that fits it best"
+    items = [[f"w{random.randrange(10**6)}" for _ in range(56)] for _ in range(3)]
+    quotations = [items[0][:28], items[1][20:33], items[2][20:32]]
+    texts = [" ".join(quotation) for quotation in quotations] + [instruction] * 60
+    docs = documents(spark, [(n, f"{prose(random, 40)} {text} {prose(random, 40)}") for n, text in enumerate(texts)])
+    benchmark = documents(spark, [(n, " ".join([instruction, *item]), None) for n, item in enumerate(items)], ITEMS)
+    assert sorted(tuples(find_leaks(docs, benchmark), "doc_id", "item_id", "is_quoted")) == [(0, 0, True), (1, 1, True)]
+
+
 def test_empty_tables(planted):
     docs, benchmark = planted
     assert not records(find_leaks(docs.limit(0), benchmark)) and not records(find_leaks(docs, benchmark.limit(0)))
@@ -85,6 +102,14 @@ def test_common_subsequence_matches_the_recurrence(item, region):
     assert common_subsequence(np.array(item), np.array(region), np.array(item)) == best(len(item), len(region))
 
 
+@given(st.lists(st.integers(1, 3), max_size=9), st.lists(st.integers(1, 3), max_size=9), st.integers(1, 4))
+@settings(deadline=None)
+def test_common_run_matches_a_substring_search(item, region, words):
+    runs = [item[first : first + words] for first in range(len(item) - words + 1)]
+    expected = max((sum(run) for run in runs if bytes(run) in bytes(region)), default=0)
+    assert common_run(np.array(item), np.array(region), np.array(item), words) == expected
+
+
 def test_the_sample_is_flagged_where_it_holds_an_item(spark, sample_dir):
     def plain(table, key):
         texts = tuples(queries.read_table(spark, sample_dir, table), key, "text")
