@@ -47,9 +47,12 @@ def trained_quality_classifier(docs: DataFrame, data_dir: str) -> QualityClassif
     return fit_quality_classifier(docs, labels.where(fold(QUALITY_FOLDS) != 0))
 
 
-def stored_token_digests(docs: DataFrame) -> DataFrame:
-    """Write ``docs`` to a new token store, read it back, and give each document's place, length and checksum."""
-    store = TokenStore(docs.sparkSession, work_folder(docs.sparkSession, "tokens"))
+def stored_token_digests(docs: DataFrame, destination: str | None = None) -> DataFrame:
+    """Write ``docs`` to a new token store, read it back, and give each document's place, length and checksum.
+
+    The store is made at ``destination``, or else in the shared folder.
+    """
+    store = TokenStore(docs.sparkSession, destination or work_folder(docs.sparkSession, "tokens"))
     store.write(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0)
     return store.read().selectExpr("doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32")
 

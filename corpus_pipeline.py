@@ -2,8 +2,12 @@
 
 Each stage takes what the one before it kept. All but the last return the columns of ``documents`` and ignore any
 others. What a stage does with nulls, repeated rows and empty input is stated at the operator that it calls.
+
+Run it with ``spark-submit corpus_pipeline.py TABLES DESTINATION``.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +15,8 @@ from boardtrail.llm import queries
 from boardtrail.llm.decontamination import drop_contaminated, find_leaks
 from boardtrail.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from boardtrail.llm.mixing import mix_sources
-from boardtrail.session import materialize, with_defaults
+from boardtrail.session import build_session, materialize, with_defaults
+from boardtrail.sources import folders
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -40,9 +45,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixed.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, destination: str | None = None) -> DataFrame:
     """Write the token files, and return each document's place, length and checksum as read back from them."""
-    return queries.stored_token_digests(_documents(spark, docs))
+    return queries.stored_token_digests(_documents(spark, docs), destination)
 
 
 STAGES = [
@@ -54,14 +59,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result as Parquet before the next one reads it."""
+def run(spark: SparkSession, sf_dir: str, destination: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, storing each result as Parquet before the next one reads it.
+
+    The token store is made at ``destination``, which must not exist, or else in the shared folder.
+    """
+    if destination and folders.exists(spark, destination):
+        raise FileExistsError(destination)
     docs = queries.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        options = {"destination": destination} if stage is encode else {}
+        docs = materialize(stage(spark, docs, sf_dir, **options))
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line and say how much it wrote."""
+    parser = ArgumentParser(description="Turn raw documents into a token store.")
+    parser.add_argument("tables", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("destination", help="a new folder for the token store")
+    arguments = parser.parse_args()
+    written = run(build_session("corpus-pipeline"), arguments.tables, arguments.destination)
+    documents, tokens = written.agg(F.count("*"), F.sum("n_tokens")).first()
+    print(f"Wrote {documents} documents and {tokens or 0} tokens to {arguments.destination}")
+
+
 def _documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     with_defaults(spark)
     return docs.select(COLUMNS)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,10 +1,12 @@
 """The corpus pipeline, stage by stage."""
 
 from random import Random
+from zlib import crc32
 
 import pytest
 
 import corpus_pipeline
+from boardtrail.llm.token_store import TokenStore
 from boardtrail.session import materialize, small_frame
 from tests.llm.corpus import documents, odd_texts, prose, words
 from tests.support import records
@@ -50,6 +52,18 @@ def test_every_stage_takes_effect(spark, planted):
     assert [row["start"] for row in stored] == [0, *(row["start"] + row["n_tokens"] for row in stored[:-1])]
 
 
+def test_a_taken_destination_is_refused_before_any_table_is_read(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, str(tmp_path / "no tables"), str(tmp_path))
+
+
+def test_the_token_store_is_left_at_the_destination(spark, tmp_path):
+    docs, destination = documents(spark, [(7, "a few words", "en", "web", 11)], COLUMNS), str(tmp_path / "tokens")
+    [digest] = records(corpus_pipeline.encode(spark, docs, str(tmp_path), destination))
+    [stored] = records(TokenStore(spark, destination).read())
+    assert (stored["doc_id"], crc32(stored["ids"])) == (7, digest["ids_crc32"])
+
+
 def test_an_empty_corpus(spark, planted):
     docs, folder = planted
     docs.limit(0).write.parquet(f"{folder}/documents.parquet")
