@@ -3,9 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from boardtrail import schemas
-from boardtrail.sources import folders
-
-ROW_GROUP_BYTES = 128 << 20
 
 EXPORTS = {
     "board_snapshots": schemas.LANDED_SNAPSHOT,
@@ -32,14 +29,3 @@ def stream_export(spark: SparkSession, folder: str, name: str, files_per_batch:
     reader = spark.readStream.schema(EXPORTS[name])
     paced = reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
     return paced.parquet(f"{folder}/{name}.parquet")
-
-
-def read_export_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Like ``read_export``, for costly work on each row.
-
-    One task reads a whole row group, so a table with less than one per core is dealt out to all cores.
-    A larger table keeps them busy as it is and is not shuffled.
-    """
-    table, cores = read_export(spark, folder, name), spark.sparkContext.defaultParallelism
-    is_small = folders.size_bytes(spark, f"{folder}/{name}.parquet") < cores * ROW_GROUP_BYTES
-    return table.repartition(cores) if is_small else table

@@ -102,6 +102,10 @@ def test_a_refresh_parses_and_hashes_the_archive_once(spark, tmp_path, written_p
         assert not re.search(r"hashpartitioning\([^\n]*\bcontent#", "".join(written_plans))
 
 
+def test_pages_are_cleaned_where_they_are_read(spark, sample_dir):
+    assert not nodes_with(plan_nodes(QUERIES["html_to_text"](spark, sample_dir)), "Exchange")
+
+
 def test_the_latest_sighting_is_picked_before_the_shuffle_too(spark, sample_dir):
     assert "WindowGroupLimit" in nodes_with(plan_nodes(Dataset(spark, sample_dir).postings("title")), "Partial")
 
