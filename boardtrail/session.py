@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from boardtrail.sources.folders import qualified, staging_folder
+from boardtrail.sources.folders import qualified, scratch_folder, staging_folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -86,8 +86,12 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: readers can skip columns, and joins are planned on its true size."""
-    return _through_parquet(frame, work_folder(frame.sparkSession, "materialized"))
+    """Like ``checkpoint``, but as Parquet: readers can skip columns, and joins are planned on its true size.
+
+    The files are removed when the application exits.
+    """
+    folder = scratch_folder(frame.sparkSession, shared_folder(frame.sparkSession))
+    return _through_parquet(frame, f"{folder}/rows")
 
 
 @contextmanager

@@ -22,12 +22,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def size_bytes(spark: SparkSession, path: str) -> int:
-    """The stored size of a file, or of everything in a folder."""
-    file_system, location = _resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder of few entries, such as one per date. Empty if it is missing."""
     file_system, location = _resolve(spark, folder)
@@ -55,6 +49,15 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def scratch_folder(spark: SparkSession, parent: str) -> str:
+    """A new folder inside ``parent`` that lasts until the application exits."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new folder inside ``parent`` that readers skip. It lasts for the ``with`` block."""

@@ -1,5 +1,7 @@
 """The shared folder, session defaults and side-by-side steps."""
 
+import subprocess
+import sys
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -34,6 +36,19 @@ def test_a_scoped_result_is_removed_after_its_block(spark):
     assert not file.exists()
 
 
+def test_an_application_removes_its_intermediate_results_and_nothing_else(tmp_path):
+    (tmp_path / "other.parquet").touch()
+    settings = {"spark.master": "local[1]", CHECKPOINT_DIR: str(tmp_path)}
+    program = (
+        "from boardtrail.session import build_session, materialize;"
+        f"print(materialize(build_session(settings={settings}).range(3)).inputFiles())"
+    )
+    # The JVM inherits the pipes, so reading them to their end also waits for its exit.
+    ended = subprocess.run([sys.executable, "-c", program], cwd=Path(__file__).parents[1], capture_output=True)
+    assert ended.returncode == 0 and str(tmp_path) in ended.stdout.decode()
+    assert list(tmp_path.rglob("*.parquet")) == [tmp_path / "other.parquet"]
+
+
 def test_defaults_give_way_to_the_callers_settings(spark):
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "1g"}):
         assert with_defaults(spark).conf.get("spark.sql.files.maxPartitionBytes") == "1g"
