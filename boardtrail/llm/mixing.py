@@ -17,7 +17,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boardtrail.llm.arrays import owners, ranges, scramble
-from boardtrail.llm.tasks import Batches, Columns, columns_of, doc_id, map_batches, map_text, slabs, whole_text
+from boardtrail.llm.tasks import (
+    Batches,
+    Columns,
+    broadcast_if_few,
+    columns_of,
+    doc_id,
+    map_batches,
+    map_text,
+    slabs,
+    whole_text,
+)
 from boardtrail.llm.words import Words
 from boardtrail.session import materialize, small_frame
 
@@ -117,7 +127,8 @@ def mix_sources(
         ),
         "source string, source_index int, source_size bigint, target double, lanes bigint",
     )
-    placed = materialize(_lay_out(sized.join(F.broadcast(plan), F.col("key.source").eqNullSafe(plan.source)), seed))
+    planned = sized.join(broadcast_if_few(plan), F.col("key.source").eqNullSafe(plan.source))
+    placed = materialize(_lay_out(planned, seed))
     slots = _draw_slots(spark, sizes, np.rint(targets).astype(np.int64), block_words, shard_blocks, seed)
     return Mix(docs, placed, _fill_slots(placed, slots, block_words))
 
