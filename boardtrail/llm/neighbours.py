@@ -49,7 +49,10 @@ class PartitionIndex:
         return self._search(_usable(queries), neighbours).select("query_id", "rank", "vec_id", "score")
 
     def _search(self, queries: DataFrame, neighbours: int) -> DataFrame:
-        """Parts and queries are both dealt into blocks, so a task is bounded however crowded a part is."""
+        """A part's rows and its visitors are both dealt into blocks, so a task is bounded however crowded a part is.
+
+        A row is sent once per block of its own part's visitors, and not at all if no query visits that part.
+        """
         router, sizes, dimensions, probes = self.router, self.sizes, self.dimensions, self.probes
         schema = arrow_schema(_MATCHES)
 
@@ -63,16 +66,12 @@ class PartitionIndex:
             found = _nearest_in_tile(asking, stored.sort_by("vec_id"), dimensions, neighbours) if len(stored) else ()
             return pa.Table.from_batches([pa.record_batch(some, schema=schema) for some in found], schema)
 
-        query_blocks = max(1, math.ceil(queries.count() / self.block_rows))
-        row_blocks = F.lit(np.maximum(-(-sizes // self.block_rows), 1).tolist())[F.col("part")]
-        stored = self.rows.withColumn("row_block", F.pmod(F.hash("vec_id"), row_blocks))
-        stored = stored.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
-        asking = (
-            map_batches(queries, route, "vec_id bigint, embedding array<double>, parts array<int>")
-            .select("vec_id", "embedding", F.explode("parts").alias("part"))
-            .withColumn("row_block", F.explode(F.sequence(F.lit(0), row_blocks - 1)))
-            .withColumn("query_block", F.pmod(F.hash("vec_id"), F.lit(query_blocks)))
-        )
+        routed = materialize(map_batches(queries, route, "vec_id bigint, embedding array<double>, parts array<int>"))
+        visits = routed.select("vec_id", "embedding", F.explode("parts").alias("part"))
+        row_blocks = -(-sizes // self.block_rows)
+        query_blocks = -(-_part_sizes(visits, router.parts) // self.block_rows)
+        stored = _copied(_dealt(self.rows, "row_block", row_blocks), "query_block", query_blocks)
+        asking = _copied(_dealt(visits, "query_block", query_blocks), "row_block", row_blocks)
         matches = asking.groupBy(*_TILE).cogroup(stored.groupBy(*_TILE)).applyInArrow(rank_tile, _MATCHES)
         return top_per_key(matches, ["query_id"], [F.desc("score"), F.col("vec_id")], neighbours, "rank")
 
@@ -106,8 +105,7 @@ def build_index(
             yield columns_of(batch) | {"part": router.ranking(_matrix(batch["embedding"], dimensions))[:, 0]}
 
     rows = materialize(map_batches(usable, assign, "vec_id bigint, embedding array<double>, part int"))
-    counts = dict(rows.groupBy("part").count().collect())
-    sizes = np.array([counts.get(part, 0) for part in range(router.parts)])
+    sizes = _part_sizes(rows, router.parts)
     exhaustive = PartitionIndex(rows, router, sizes, dimensions, block_rows, probes=router.parts)
     trials = materialize(usable.orderBy(F.xxhash64("vec_id", F.lit(seed + 1))).limit(trial_queries))
     return _calibrated(exhaustive, trials, neighbours, recall)
@@ -124,6 +122,22 @@ def _calibrated(exhaustive: PartitionIndex, trials: DataFrame, neighbours: int,
     return replace(exhaustive, probes=enough + 1, recall=float(recalls[enough]))
 
 
+def _part_sizes(rows: DataFrame, parts: int) -> np.ndarray:
+    counts = dict(rows.groupBy("part").count().collect())
+    return np.array([counts.get(part, 0) for part in range(parts)])
+
+
+def _dealt(rows: DataFrame, name: str, blocks: np.ndarray) -> DataFrame:
+    """Each row with one of its part's ``blocks``."""
+    return rows.withColumn(name, F.pmod(F.hash("vec_id"), F.lit(np.maximum(blocks, 1).tolist())[F.col("part")]))
+
+
+def _copied(rows: DataFrame, name: str, blocks: np.ndarray) -> DataFrame:
+    """Each row once for every one of its part's ``blocks``, of which there may be none."""
+    count = F.lit(blocks.tolist())[F.col("part")]
+    return rows.where(count > 0).withColumn(name, F.explode(F.sequence(F.lit(0), count - 1)))
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)

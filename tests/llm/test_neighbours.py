@@ -1,9 +1,11 @@
 """Nearest neighbours against brute force."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from boardtrail.llm import queries
 from boardtrail.llm.neighbours import build_index
@@ -43,6 +45,18 @@ def test_clustered_vectors_need_few_probes(spark):
     assert len(found) == len(true) and len(found & true) >= 0.9 * len(true)
 
 
+def test_a_search_leaves_alone_the_parts_that_no_query_visits(spark):
+    vectors = dict(enumerate(clusters(800).tolist()))
+    table = documents(spark, vectors.items(), COLUMNS)
+    index = build_index(table, parts=8, block_rows=30)
+    visited = index.router.ranking(np.array([vectors[0]]))[0, : index.probes].tolist()
+    tripwire = F.when(F.col("part").isin(visited), F.col("embedding")).otherwise(F.raise_error("Moved needlessly"))
+    guarded, query = replace(index, rows=index.rows.withColumn("embedding", tripwire)), table.where("vec_id = 0")
+    assert len(visited) < 8
+    assert tuples(guarded.search(query, 5)) == sorted(brute_force(vectors, [0], 5), key=repr)
+    assert not records(guarded.search(query.limit(0), 5))
+
+
 def test_odd_vectors_and_ties(spark):
     sound = {n: [1.0, 2.0] for n in range(30)} | {30: [3.0, 0.0], 31: [-1.0, -1.0], 32: [0.1, 9.0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
