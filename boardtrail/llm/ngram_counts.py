@@ -3,6 +3,9 @@
 Documents are stored once as chunks of token hashes. Each chunk sends its distinct n-grams, with their local counts,
 to the ranges of hash values that own them. A range adds up what it gets and answers each chunk in the order it was
 asked, so answers carry no keys. However common an n-gram is, a chunk sends it once.
+
+The larger the corpus, the more ranges there are and the fewer n-grams a chunk has for each. Questions and answers are
+therefore coded by the column, and a task's work follows its number of n-grams however thinly they are spread.
 """
 
 from __future__ import annotations
@@ -23,7 +26,8 @@ from pyspark.sql import functions as F
 
 from boardtrail.llm.arrays import GOLDEN, bounds_of, run_bounds, tally
 from boardtrail.llm.tasks import Batches, Columns, arrow_schema, doc_id, map_batches, slabs, whole_text
-from boardtrail.llm.words import Words, ngram_hashes
+from boardtrail.llm.varints import from_varints, to_varints
+from boardtrail.llm.words import Words, ngram_hashes, preceding
 from boardtrail.session import materialize
 
 _END_TOKEN = GOLDEN
@@ -144,26 +148,26 @@ def _exchange(chunks: DataFrame, order: int, ranges: int) -> DataFrame:
         for chunk in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
             keys, counts = tally(ngram_hashes(*_tokens(chunk), order))
             owner = (keys >> 32) * np.uint64(ranges) >> 32
-            firsts = run_bounds(owner)[:-1]
-            yield {name: pa.repeat(chunk[name][0], len(firsts)) for name in ("chunk", "part")} | {
-                "range": owner[firsts],
-                "keys": [_pack(np.diff(own, prepend=np.uint64(0))) for own in np.split(keys, firsts[1:])],
-                "counts": [_pack(own) for own in np.split(counts, firsts[1:])],
+            bounds = run_bounds(owner)
+            yield {name: pa.repeat(chunk[name][0], len(bounds) - 1) for name in ("chunk", "part")} | {
+                "range": owner[bounds[:-1]],
+                "keys": to_varints(keys - preceding(keys, bounds, 0), bounds),
+                "counts": to_varints(counts, bounds),
             }
 
     def answer(questions: pa.Table) -> pa.Table:
-        asked = [np.cumsum(_unpack(steps), dtype=np.uint64) for steps in questions["keys"].to_pylist()]
-        counts = np.concatenate([_unpack(own) for own in questions["counts"].to_pylist()])
-        parts, lengths = questions["part"].to_numpy(), np.array([len(keys) for keys in asked])
-        _, kinds = np.unique(np.concatenate(asked), return_inverse=True)
+        (steps, bounds), (counts, _) = from_varints(questions["keys"]), from_varints(questions["counts"])
+        parts, lengths, walked = questions["part"].to_numpy(), np.diff(bounds), np.cumsum(steps)
+        _, kinds = np.unique(walked - np.repeat((walked - steps)[bounds[:-1]], lengths), return_inverse=True)
         trained = np.bincount(kinds, counts * np.repeat(parts != Part.UNSEEN, lengths)).astype(np.int64)
         retained = np.bincount(kinds, counts * np.repeat(parts == Part.RETAINED, lengths)).astype(np.int64)
-        by_chunk = list(zip(parts, np.split(kinds, bounds_of(lengths)[1:-1]), strict=True))
+        is_deleted = parts == Part.DELETED
+        for_deleted = to_varints(retained[kinds[np.repeat(is_deleted, lengths)]], bounds_of(lengths * is_deleted))
         replies = {
-            "order": np.full(len(asked), order),
-            "trained": [_pack(trained[own]) for _, own in by_chunk],
-            "retained": [_pack(retained[own]) if part == Part.DELETED else None for part, own in by_chunk],
-            "types": [np.count_nonzero(trained)] + [0] * (len(asked) - 1),
+            "order": np.full(len(parts), order),
+            "trained": to_varints(trained[kinds], bounds),
+            "retained": pc.if_else(is_deleted, for_deleted, None),
+            "types": np.count_nonzero(trained) * (np.arange(len(parts)) == 0),
         }
         return pa.table({name: questions[name] for name in ("range", "chunk")} | replies, schema)
 
@@ -179,9 +183,9 @@ def _map_chunks(
     def apply(chunk: pa.Table, replies: pa.Table) -> pa.Table:
         (tokens, bounds), counts = _tokens(chunk), []
         for length in range(1, order + 1):
-            own = replies.filter(pc.equal(replies["order"], length)).sort_by("range")[source].to_pylist()
+            own, _ = from_varints(replies.filter(pc.equal(replies["order"], length)).sort_by("range")[source])
             _, kinds = np.unique(ngram_hashes(tokens, bounds, length), return_inverse=True)
-            counts.append(np.concatenate([_unpack(reply) for reply in own], dtype=np.float64)[kinds])
+            counts.append(own.astype(np.float64)[kinds])
         return pa.table(work(Chunk(chunk["part"][0].as_py(), chunk["doc_ids"][0].values, bounds, counts)), schema)
 
     replies = answers.select("chunk", "order", "range", source)

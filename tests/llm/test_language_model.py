@@ -55,6 +55,13 @@ def test_scores_match_plain_python(spark, order):
     assert_same_rows(records(model.scores().drop("perplexity")), list(expected))
 
 
+def test_scores_hold_when_a_chunk_has_few_ngrams_for_each_range(spark):
+    random = Random(6)
+    rows = [(number, prose(random, 20)) for number in range(24)]
+    model = fit_interpolated_model(documents(spark, rows), F.col("doc_id") % 4 != 0, chunk_tokens=2)
+    assert_same_rows(records(model.scores().drop("perplexity")), list(plain_scores(rows, 3, model.weights.tolist())))
+
+
 def test_expectation_maximisation_recovers_each_buckets_weights():
     first, second = 2 * COUNT_CLASSES + 1, 2 * COUNT_CLASSES + 5
     tokens = np.array([1, 3, 6, 7, 2, 1]) * 10**6
