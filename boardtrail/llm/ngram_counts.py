@@ -5,7 +5,8 @@ to the ranges of hash values that own them. A range adds up what it gets and ans
 asked, so answers carry no keys. However common an n-gram is, a chunk sends it once.
 
 The larger the corpus, the more ranges there are and the fewer n-grams a chunk has for each. Questions and answers are
-therefore coded by the column, and a task's work follows its number of n-grams however thinly they are spread.
+therefore coded by the column, and a task's work follows its number of n-grams however thinly they are spread. Hashes
+hardly compress, and are sent as they are.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from boardtrail.llm.arrays import GOLDEN, bounds_of, run_bounds, tally
 from boardtrail.llm.tasks import Batches, Columns, arrow_schema, doc_id, map_batches, slabs, whole_text
 from boardtrail.llm.varints import from_varints, to_varints
-from boardtrail.llm.words import Words, ngram_hashes, preceding
+from boardtrail.llm.words import Words, cut_bytes, flat_bytes, ngram_hashes
 from boardtrail.session import materialize
 
 _END_TOKEN = GOLDEN
@@ -151,14 +152,15 @@ def _exchange(chunks: DataFrame, order: int, ranges: int) -> DataFrame:
             bounds = run_bounds(owner)
             yield {name: pa.repeat(chunk[name][0], len(bounds) - 1) for name in ("chunk", "part")} | {
                 "range": owner[bounds[:-1]],
-                "keys": to_varints(keys - preceding(keys, bounds, 0), bounds),
+                "keys": cut_bytes(keys, bounds * keys.itemsize),
                 "counts": to_varints(counts, bounds),
             }
 
     def answer(questions: pa.Table) -> pa.Table:
-        (steps, bounds), (counts, _) = from_varints(questions["keys"]), from_varints(questions["counts"])
-        parts, lengths, walked = questions["part"].to_numpy(), np.diff(bounds), np.cumsum(steps)
-        _, kinds = np.unique(walked - np.repeat((walked - steps)[bounds[:-1]], lengths), return_inverse=True)
+        keys, _ = flat_bytes(questions["keys"].combine_chunks())
+        counts, bounds = from_varints(questions["counts"])
+        parts, lengths = questions["part"].to_numpy(), np.diff(bounds)
+        _, kinds = np.unique(keys.view(np.uint64), return_inverse=True)
         trained = np.bincount(kinds, counts * np.repeat(parts != Part.UNSEEN, lengths)).astype(np.int64)
         retained = np.bincount(kinds, counts * np.repeat(parts == Part.RETAINED, lengths)).astype(np.int64)
         is_deleted = parts == Part.DELETED

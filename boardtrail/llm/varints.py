@@ -12,22 +12,20 @@ from boardtrail.llm.words import cut_bytes, flat_bytes
 
 _BITS = 7
 _MORE = 1 << _BITS
-_WIDTH_STEPS = np.array([1 << bits for bits in range(_BITS, 64, _BITS)], np.uint64)
 
 
 def to_varints(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One binary value for each run of ``values`` between ``bounds``."""
     rest = values.astype(np.uint64)
-    offsets = bounds_of(np.searchsorted(_WIDTH_STEPS, rest, "right") + 1)
-    data, places = np.empty(offsets[-1], np.uint8), offsets[:-1].copy()
+    widths = np.ones(len(rest), np.uint8)
+    for bits in range(_BITS, int(rest.max(initial=0)).bit_length(), _BITS):
+        widths += rest >= 1 << bits
+    offsets = bounds_of(widths)
+    data, places = np.empty(offsets[-1], np.uint8), offsets[:-1]
     while len(rest):
-        data[places] = rest.astype(np.uint8) | _MORE
-        rest >>= _BITS
-        places += 1
-        if not rest.all():
-            unfinished = np.flatnonzero(rest)
-            rest, places = rest[unfinished], places[unfinished]
-    data[offsets[1:] - 1] ^= _MORE
+        goes_on = rest >= _MORE
+        data[places] = rest.astype(np.uint8) | goes_on * np.uint8(_MORE)
+        rest, places = rest.compress(goes_on) >> _BITS, places.compress(goes_on) + 1
     return cut_bytes(data, offsets[bounds])
 
 
@@ -35,9 +33,8 @@ def from_varints(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     """The inverse of ``to_varints``: all the values, as unsigned 64-bit integers, and the bounds of each list."""
     data, offsets = flat_bytes(lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists)
     lasts = np.flatnonzero(data < _MORE)
-    values, widths, digits = data[lasts].astype(np.uint64), np.diff(lasts, prepend=-1), data % _MORE
+    values, widths = data[lasts].astype(np.uint64), np.diff(lasts, prepend=-1)
     for back in range(1, widths.max(initial=0)):
-        is_longer = widths > back
-        values <<= is_longer * np.uint8(_BITS)
-        values |= digits[lasts - back] * is_longer
+        longer = np.flatnonzero(widths > back)
+        values[longer] = values[longer] << _BITS | data[lasts[longer] - back] - _MORE
     return values, np.searchsorted(lasts, offsets)
