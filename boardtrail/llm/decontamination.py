@@ -1,13 +1,15 @@
 """Finding benchmark items in a corpus, word for word or reworded.
 
-Every passage of every document is compared with the benchmark's passages by cosine in a latent space. A close pair
-is then checked on the words themselves: by their longest common subsequence, by whether the item's answer is there
-too, and for an unbroken quotation of a part of the item. The corpus is read where it lies and never shuffled.
+Every passage of every document is compared with the benchmark's passages by cosine in a latent space, and by hashed
+runs of words. A pair that is close or shares a run is then checked on the words themselves: by their longest common
+subsequence, by whether the item's answer is there too, and for an unbroken quotation of a part of the item. The
+corpus is read where it lies and never shuffled.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -18,9 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardtrail.llm import latent
+from boardtrail.llm.arrays import owners, ranges, run_bounds
 from boardtrail.llm.latent import PASSAGE_WORDS, LatentSpace, Passages
 from boardtrail.llm.tasks import Batches, arrow_schema, broadcast_if_few, doc_id, slabs, whole_text
-from boardtrail.llm.words import Words
+from boardtrail.llm.words import Words, ngram_hashes
 from boardtrail.session import materialize, small_frame
 
 _LEAKS = (
@@ -30,16 +33,19 @@ _LEAKS = (
 _COMPLETION_WORDS = 4
 _ITEM_MARGIN = PASSAGE_WORDS // 2
 _DOCUMENT_MARGIN = PASSAGE_WORDS + _ITEM_MARGIN
+_SLOTS_PER_RUN = 16
 
 
 @dataclass(frozen=True)
 class LeakRule:
     """When a passage of a document gives an item away.
 
-    ``cosine`` makes a pair a candidate. Their overlap is the share of the item, or of 64 words of a longer one, that
-    the document repeats in order; it is the smaller of the shares by count and by weight, so that common words alone
-    prove nothing. It must reach ``overlap``, or ``overlap_with_answer`` if the item's answer stands nearby, and span
-    ``words`` words.
+    ``cosine`` makes a pair a candidate. So does a shared run of ``quoted_words`` words, or the whole of a shorter item,
+    whatever the cosine: the more documents hold an item, the less a copy weighs against the words around it.
+
+    A candidate's overlap is the share of the item, or of 64 words of a longer one, that the document repeats in order;
+    it is the smaller of the shares by count and by weight, so that common words alone prove nothing. It must reach
+    ``overlap``, or ``overlap_with_answer`` if the item's answer stands nearby, and span ``words`` words.
 
     A smaller part is enough if it is quoted: ``quoted_words`` words in a row, whose mean weight is at least
     ``quoted_rarity`` times the item's. Wording that an item shares with much of the corpus weighs less than that.
@@ -133,6 +139,43 @@ def common_run(item: np.ndarray, region: np.ndarray, weights: np.ndarray, words:
     return float(np.convolve(weights, np.ones(words), "valid")[begins.any(axis=1)].max(initial=0))
 
 
+def _hashed_runs(passages: Passages, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every run of ``words`` words of a text, once for each passage in which it ends, and that passage."""
+    first = np.maximum(passages.first, passages.bounds[passages.text] + words - 1)
+    end = np.minimum(passages.first + PASSAGE_WORDS, passages.bounds[passages.text + 1])
+    counts = np.maximum(end - first, 0)
+    return ngram_hashes(passages.hashes, passages.bounds, words)[ranges(first, counts)], owners(counts)
+
+
+class _RunIndex:
+    """The passages of the ``chosen`` items by their runs of ``words`` words.
+
+    The run with ``hashes[r]`` ends in the passages ``targets[bounds[r]:bounds[r + 1]]``.
+    """
+
+    def __init__(self, items: Passages, chosen: np.ndarray, words: int):
+        hashes, targets = _hashed_runs(items, words)
+        own = np.flatnonzero(chosen[items.text[targets]])
+        own = own[np.argsort(hashes[own])]
+        self.words, self.targets, self.bounds = words, targets[own], run_bounds(hashes[own])
+        self.hashes = hashes[own[self.bounds[:-1]]]
+        # Nearly all runs of a corpus are in no item. Their low bits tell most of them apart without a search.
+        self.is_taken = np.zeros(1 << (_SLOTS_PER_RUN * len(self.hashes)).bit_length(), bool)
+        self.is_taken[self._slots(self.hashes)] = True
+
+    def matches(self, passages: Passages) -> Iterator[tuple[int, np.ndarray]]:
+        """For each run that ``passages`` share with the items, its passage and the items' passages."""
+        hashes, rows = _hashed_runs(passages, self.words)
+        likely = np.flatnonzero(self.is_taken[self._slots(hashes)])
+        runs = np.searchsorted(self.hashes, hashes[likely])
+        is_shared = self.hashes.take(runs, mode="clip") == hashes[likely]
+        for row, run in zip(rows[likely[is_shared]].tolist(), runs[is_shared].tolist(), strict=True):
+            yield row, self.targets[self.bounds[run] : self.bounds[run + 1]]
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes.view(np.int64) & (len(self.is_taken) - 1)
+
+
 class _Search:
     """One block of benchmark items, ready to be held against documents in a task."""
 
@@ -150,6 +193,9 @@ class _Search:
         # Dividing by the share of a passage that the space retains keeps a copy's cosine at 1 whatever the rank.
         vectors = space.project(self.items.terms)
         self.targets = (vectors / np.maximum((vectors**2).sum(axis=1, keepdims=True), 1e-12)).T.copy()
+        lengths = np.minimum(np.diff(self.items.bounds), rule.quoted_words)
+        sought = np.unique(lengths[lengths >= max(min(rule.words, rule.quoted_words), 1)])
+        self.indexes = [_RunIndex(self.items, lengths == words, words) for words in sought.tolist()]
 
     def leaks(self, batches: Batches) -> Batches:
         for slab in slabs(batches):
@@ -164,9 +210,16 @@ class _Search:
             yield pa.RecordBatch.from_pylist(list(confirmed.values()), self.schema)
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[float, int, int]]:
+        shared = defaultdict(list)
+        for index in self.indexes:
+            for passage, targets in index.matches(passages):
+                shared[passage].append(targets)
         for step in passages.steps():
             cosines = self.space.project(passages.terms[step]) @ self.targets
-            close = np.flatnonzero(cosines >= self.rule.cosine)
+            is_candidate = cosines >= self.rule.cosine
+            for passage in shared.keys() & range(step.start, step.stop):
+                is_candidate[passage - step.start, np.concatenate(shared[passage])] = True
+            close = np.flatnonzero(is_candidate)
             rows, targets = np.divmod(close, max(cosines.shape[1], 1))
             yield from zip(cosines.take(close).tolist(), (rows + step.start).tolist(), targets.tolist(), strict=True)
 

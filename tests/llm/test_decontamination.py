@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from boardtrail.llm import latent, queries
 from boardtrail.llm.decontamination import (
+    LeakRule,
     common_run,
     common_subsequence,
     drop_contaminated,
@@ -71,6 +72,37 @@ def test_a_quoted_part_is_found_unless_much_of_the_corpus_has_it(spark):
     assert sorted(tuples(find_leaks(docs, benchmark), "doc_id", "item_id", "is_quoted")) == [(0, 0, True), (1, 1, True)]
 
 
+@pytest.mark.parametrize("length", [8, 15])
+def test_an_item_is_found_though_a_third_of_the_corpus_has_it(spark, length):
+    random = Random(6)
+
+    # The words are made up for the test: each is so rare that it outweighs those of the item.
+    def rare(count):
+        return [f"w{random.randrange(10**6)}" for _ in range(count)]
+
+    item = rare(length)
+    texts = [rare(30 + n % 32) + (rare(length) if n % 3 else item) + rare(40) for n in range(600)]
+    docs = documents(spark, [(n, " ".join(text)) for n, text in enumerate(texts)])
+    leaks = find_leaks(docs, documents(spark, [(0, " ".join(item), None), (1, " ".join(rare(40)), None)], ITEMS))
+    assert sorted(tuples(leaks, "doc_id", "item_id", "overlap")) == [(n, 0, 1.0) for n in range(0, 600, 3)]
+    assert sorted(tuples(drop_contaminated(docs, leaks), "doc_id")) == [(n,) for n in range(600) if n % 3]
+
+
+def test_copies_and_quotations_are_found_anywhere_whatever_their_cosine(spark):
+    random = Random(7)
+    # The items are made up for the test, and each has its length for an id.
+    items = {length: [f"w{length}x{n}" for n in range(length)] for length in [*range(5, 16), 32, 33, 100]}
+    parts = [(length, item, length >= 6) for length, item in items.items()]
+    parts += [(100, items[100][first : first + words], words == 13) for first in range(88) for words in (12, 13)]
+    cases = [(*part, before, after) for part in parts for before in (0, 15, 31, 70) for after in (0, 50)]
+    texts = [" ".join([prose(random, before), *part, prose(random, after)]) for _, part, _, before, after in cases]
+    benchmark = [(sign * length, " ".join(item), None) for length, item in items.items() for sign in (1, -1)]
+    docs, unreachable = documents(spark, list(enumerate(texts))), LeakRule(cosine=np.inf)
+    leaks = find_leaks(docs, documents(spark, benchmark, ITEMS), unreachable)
+    expected = [(n, sign * item) for n, (item, _, is_leak, *_) in enumerate(cases) if is_leak for sign in (-1, 1)]
+    assert sorted(tuples(leaks, "doc_id", "item_id")) == expected
+
+
 def test_empty_tables(planted):
     docs, benchmark = planted
     assert not records(find_leaks(docs.limit(0), benchmark)) and not records(find_leaks(docs, benchmark.limit(0)))
