@@ -5,15 +5,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer, HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardtrail.functions.postings import distinct_names
 from boardtrail.session import materialize
 
-# Tokens are hashed, so every one counts however many there are. A model gets this many weights for each, which keeps
-# collisions rare, up to a size that tasks can still add up quickly.
+# Tokens are hashed, so every one counts however many there are. There is room for this many weights for each, which
+# keeps collisions rare, up to a size that tasks can still add up quickly.
 _WEIGHTS_PER_TOKEN = 32
 _MOST_WEIGHTS = 1 << 23
 
@@ -58,9 +58,28 @@ class Examples:
         return cls(rows, rows.where(F.isnotnull(target) & ~F.col("is_holdout")))
 
     def predict(self, estimator: Estimator, target: Column, classes: int = 1) -> DataFrame:
-        """Fit ``estimator``, which keeps a set of weights for each of ``classes``, to ``target`` and score all rows."""
+        """Fit ``estimator``, which keeps a set of weights for each of ``classes``, to ``target`` and score all rows.
+
+        Every step of the fit moves all weights, so only the buckets that hold a training token get any. The weights
+        of the others would stay zero.
+        """
         tokens = self.training.select(F.explode("tokens")).distinct().count()
         width = min((tokens + 100) * max(_WEIGHTS_PER_TOKEN // classes, 2), _MOST_WEIGHTS // classes)
-        features = HashingTF(numFeatures=width, inputCol="tokens", outputCol="features")
-        model = estimator.setLabelCol("target").fit(features.transform(self.training).withColumn("target", target))
-        return model.transform(features.transform(self.rows))
+        training, rows = _with_buckets(self.training, width), _with_buckets(self.rows, width)
+        if tokens:
+            features = CountVectorizer(vocabSize=width, inputCol="buckets", outputCol="features").fit(training)
+        else:
+            # An estimator needs one feature, even if it is always zero.
+            features = HashingTF(numFeatures=1, inputCol="buckets", outputCol="features")
+        model = estimator.setLabelCol("target").fit(features.transform(training).withColumn("target", target))
+        return model.transform(features.transform(rows)).drop("buckets")
+
+
+def _with_buckets(rows: DataFrame, width: int) -> DataFrame:
+    """Add ``buckets``, which names for each of a row's tokens the one of ``width`` buckets that it is hashed to."""
+    hashed = HashingTF(numFeatures=width, inputCol="tokens", outputCol="buckets").transform(rows)
+    counts = F.unwrap_udt("buckets")
+    repeated = F.zip_with(
+        counts["indices"], counts["values"], lambda at, times: F.array_repeat(at.cast("string"), times.cast("int"))
+    )
+    return hashed.withColumn("buckets", F.flatten(repeated))

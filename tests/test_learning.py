@@ -6,9 +6,13 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.ml import Predictor
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from boardtrail.learning.closure import predict_early_closure
+from boardtrail.learning.features import Examples
 from boardtrail.learning.forecast import forecast_last_week
 from boardtrail.learning.new_terms import propose_terms
 from boardtrail.learning.roles import classify_roles
@@ -39,6 +43,30 @@ def held_out(rows, target):
     return [row for row in rows if row["is_holdout"] and row[target] is not None]
 
 
+@pytest.fixture
+def fitted(monkeypatch):
+    """The models that are fitted during a test."""
+    models, fit = [], Predictor.fit
+
+    def fit_and_record(estimator, rows):
+        models.append(fit(estimator, rows))
+        return models[-1]
+
+    monkeypatch.setattr(Predictor, "fit", fit_and_record)
+    return models
+
+
+def test_dropping_unused_weights_changes_no_estimate(spark, fitted):
+    rows = [(1, 3.0, "a a b"), (2, 1.0, "b c"), (3, 2.0, "c"), (4, 5.0, "a"), (5, 9.0, "a unseen"), (6, None, "new")]
+    examples = Examples.of(spark.createDataFrame(rows, ["job_id", "pay", "text"]), "pay", F.split("text", " "))
+    ridge = LinearRegression(regParam=0.1, standardization=False, solver="l-bfgs", labelCol="pay")
+    hashing = HashingTF(numFeatures=4096, inputCol="tokens", outputCol="features")
+    expected = ridge.fit(hashing.transform(examples.training)).transform(hashing.transform(examples.rows))
+    found = dict(tuples(examples.predict(ridge, F.col("pay")), "job_id", "prediction"))
+    assert found == pytest.approx(dict(tuples(expected, "job_id", "prediction")), rel=1e-9)
+    assert [model.numFeatures for model in fitted] == [4096, 3]
+
+
 def test_role_accuracy(spark, sample_dir):
     rows = records(predictions.role_classifier(spark, sample_dir))
     families = defaultdict(set)
