@@ -1,13 +1,17 @@
 """Readers and reports over raw files agree with a file-by-file reading in plain Python."""
 
+import gzip
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from boardtrail.plans.compaction import compact
 from boardtrail.queries.archive import compact_archive, schema_drift_report
 from boardtrail.sources import raw_files
 from boardtrail.sources.archive import Archive
+from boardtrail.sources.file_io import Store
 from boardtrail.sources.files import FileTable
 from tests import spool
 from tests.support import assert_same_rows, day, frame, records, snapshot, snapshot_file, tuples, write_files
@@ -94,3 +98,26 @@ def test_a_long_log_is_found_by_an_inventory_and_read_in_blocks(spark, tmp_path)
     inventory = frame(spark, "bucket_objects", [{"path": "runs/long.jsonl"}, {"path": "runs/gone.jsonl"}])
     lines = tuples(Archive(spark, str(tmp_path), inventory).log_lines(), "slug", "job_count")
     assert sorted(lines) == [("é" * 40, number) for number in range(30_000)]
+
+
+def test_a_batch_of_files_is_unpacked_in_small_parts():
+    texts = [f"{number:03}" * 100_000 for number in range(41)]
+    # The damaged contents are made up for the test.
+    contents = [*(gzip.compress(text.encode()) for text in texts), b"no gzip", b"", None]
+    parts = list(raw_files._gunzip.func(iter([pa.array(contents)])))
+    assert [text for part in parts for text in part.to_pylist()] == [*texts, None, None, None]
+    assert max(part.nbytes for part in parts) < 2_000_000
+
+
+def test_a_large_folder_is_walked_without_holding_its_names(tmp_path):
+    paths = [f"day/board/{number}.json.gz" for number in range(5000)]
+    write_files(tmp_path, dict.fromkeys(paths, b""))
+    store = Store(f"file:{tmp_path}")
+    assert sorted(store.walk("day")) == sorted(["day", "day/board", *paths])
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in store.walk("day")) == 5002
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 200_000
