@@ -97,6 +97,15 @@ def test_roles_come_from_training_labels_only(spark, labels, expected):
     assert [family for _, family in tuples(result, "job_id", "predicted_family")] == expected
 
 
+@pytest.mark.parametrize(("titles", "features"), [(["SQL", "Big deals", "Unseen"], 3), ([None, None, "Unseen"], 1)])
+def test_role_weights_are_kept_only_for_training_words(spark, fitted, titles, features):
+    rows = [(job_id, title, None) for job_id, title in zip((1, 2, 5), titles, strict=True)]
+    labels = [{"absolute_url": "1", "role_family": "data"}, {"absolute_url": "2", "role_family": "sales"}]
+    result = records(classify_roles(postings(spark, rows), frame(spark, "role_labels", labels)))
+    assert [row["predicted_family"] in ("data", "sales") for row in result] == [True] * 3
+    assert [model.numFeatures for model in fitted] == [features]
+
+
 def test_a_rare_word_counts_among_very_many(spark):
     filler = " ".join(f"w{number}" for number in range(41_000))
     rows = [(1, None, filler), (2, None, filler), (3, None, "aardvark"), (4, None, "zyzzyva"), (5, None, "zyzzyva")]
