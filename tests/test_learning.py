@@ -138,6 +138,17 @@ def test_early_closure_ranks_held_out_postings(spark, large_dir):
     assert np.mean(np.sign(closed[:, None] - stayed)) / 2 + 0.5 >= 0.65
 
 
+def test_closure_weights_are_kept_only_for_training_tokens(spark, fitted):
+    jobs = [job(1, title="Lasting"), job(2, title="Fleeting"), job(5, title="Unseen")]
+    history = [snapshot(1, "acme", []), snapshot(2, "acme", jobs), snapshot(30, "acme", jobs[:1])]
+    snapshots = frame(spark, "board_snapshots", history)
+    lifecycle = build_lifecycle(explode_jobs(snapshots), stage_log(frame(spark, "run_log", [log_line(30, "acme")])))
+    chances = dict(tuples(predict_early_closure(lifecycle, snapshots), "job_id", "probability"))
+    assert chances[1] < chances[5] < chances[2]
+    titles, shared_tokens = 2, 7
+    assert [model.numFeatures for model in fitted] == [titles + shared_tokens]
+
+
 def test_early_closure_does_not_see_later_sightings(spark):
     first = [job(job_id, title="Same") for job_id in range(20)]
     survivors = [job(job_id, title="Survivor") for job_id in range(10)]
