@@ -2,6 +2,7 @@
 
 import json
 import shutil
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from boardtrail.plans.parity import replica_parity
 from boardtrail.plans.quarantine import build_with_quarantine, triage_jobs, triage_log
 from boardtrail.plans.warehouse import BODIES, TEXTS, Warehouse
 from boardtrail.session import materialize
-from boardtrail.sources.archive import Archive
+from boardtrail.sources.archive import Archive, ArchiveTables
 from tests.support import (
     assert_same_rows,
     day,
@@ -58,6 +59,25 @@ def contents(warehouse):
     return {name: tuples(table.read().drop("built_at")) for name, table in warehouse.models.items()}
 
 
+def stages_run_by(spark, step) -> int:
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        step()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    return sum(len(tracker.getJobInfo(number).stageIds) for number in tracker.getJobIdsForGroup(group))
+
+
+def test_an_archive_is_restored_without_a_shuffle(spark, tmp_path):
+    history = [snapshot(number, board, [job(number)]) for board in ("acme", "other") for number in (1, 2, 3)]
+    tables = ArchiveTables(frame(spark, "board_snapshots", history), frame(spark, "run_log", [log_line(1, "acme")]))
+    archive = Archive(spark, str(tmp_path))
+    assert stages_run_by(spark, lambda: archive.restore(tables)) == 2
+    assert tuples(archive.snapshots().drop("landed_at")) == tuples(tables.snapshots.drop("landed_at"))
+
+
 def test_a_repeated_refresh_changes_nothing(archive, warehouse):
     before = contents(warehouse)
     warehouse.refresh(archive)
