@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from boardtrail.operators.postings import attach_content
+from boardtrail.operators.lifecycle import observation_spans
+from boardtrail.operators.postings import attach_content, build_postings, on_latest_days
+from boardtrail.operators.staging import explode_jobs, fold_bodies, stage_sightings
 from boardtrail.plans.dataset import Dataset
 from boardtrail.plans.warehouse import Warehouse
 from boardtrail.queries.catalog import QUERIES
 from boardtrail.sources.archive import Archive
-from tests.support import configured, frame, job, snapshot
+from tests.support import configured, day, frame, job, snapshot, tuples
 
 WITHOUT_BODIES = [
     "archive_log_reconciliation",
@@ -110,6 +112,16 @@ def test_the_latest_sighting_is_picked_before_the_shuffle_too(spark, sample_dir)
     assert "WindowGroupLimit" in nodes_with(plan_nodes(Dataset(spark, sample_dir).postings("title")), "Partial")
 
 
+def test_postings_rank_only_the_sightings_of_their_latest_days(spark):
+    history = [snapshot(number, "acme", [job(1, title=f"Day {number}"), job(None)]) for number in range(1, 9)]
+    jobs = explode_jobs(frame(spark, "board_snapshots", [*history, snapshot(9, "sister", [job(1), job(2)])]))
+    sightings = stage_sightings(jobs)
+    assert tuples(on_latest_days(sightings), "job_id", "dt") == [(1, day(8)), (2, day(9))]
+    postings = build_postings(sightings, observation_spans(sightings), fold_bodies(jobs))
+    assert tuples(postings, "job_id", "title") == [(1, "Day 8"), (2, "Data Engineer")]
+    assert "Filter" in nodes_with(plan_nodes(postings), "_bits")
+
+
 def test_a_hash_that_most_postings_share_is_split_across_tasks(spark):
     postings = spark.range(200_000, numPartitions=8).selectExpr("id", "string(if(id % 3 > 0, 0, id)) AS content_hash")
     bodies = postings.groupBy("content_hash").agg(F.min("id").alias("content"))
