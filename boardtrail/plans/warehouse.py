@@ -174,7 +174,7 @@ class Warehouse:
     def build(self, jobs: DataFrame, raw_log: DataFrame, marks: Marks | None = None, gated: bool = False) -> Build:
         """Write the six tables and the check report from flat jobs and a raw log; in full without ``marks``."""
         stored = cache(lambda table: self.models[table].read())
-        with materialized(hash_jobs(jobs)) as hashed:
+        with materialized(hash_jobs(jobs), repetitive=True) as hashed:
             loads = self._loads(hashed, raw_log, marks, stored)
             build = self._run_gated(loads, stored) if gated else self._run_ungated(loads, stored)
 

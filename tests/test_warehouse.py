@@ -3,8 +3,11 @@
 import json
 import shutil
 import uuid
+from pathlib import Path
+from random import Random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from boardtrail.operators.staging import explode_jobs
@@ -99,6 +102,34 @@ def test_a_refresh_loads_from_the_mark_on_and_touches_nothing_earlier(archive, w
     assert len(kept) >= 2 and all(file.exists() for file in kept)
 
 
+@pytest.fixture
+def long_lived(spark):
+    """An archive in which 3 MB of bodies are seen on each of five days. The bodies are noise made up for the test."""
+    jobs = [job(number, content=Random(number).randbytes(5000).hex()) for number in range(300)]
+    boards = {"acme": jobs[:10], "acme-group": jobs}
+    history = [snapshot(number, *board) for number in range(1, 6) for board in boards.items()]
+    return ArchiveTables(frame(spark, "board_snapshots", history).coalesce(1), frame(spark, "run_log", []))
+
+
+@pytest.fixture
+def written_sizes(monkeypatch):
+    """The bytes of each Parquet table that is written during a test, intermediate ones included."""
+    sizes, write = [], DataFrameWriter.parquet
+
+    def write_and_measure(writer, path, **options):
+        write(writer, path, **options)
+        sizes.append(sum(file.stat().st_size for file in Path(path.removeprefix("file:")).rglob("*.parquet")))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_measure)
+    return sizes
+
+
+def test_a_build_does_not_write_a_body_for_every_sighting(spark, tmp_path, long_lived, written_sizes):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.refresh(long_lived, full=True)
+    assert warehouse.postings.read().count() == 300 and max(written_sizes) < 4_000_000
+
+
 def test_a_late_file_waits_for_a_backfill(spark, archive, warehouse, tmp_path):
     add(archive, snapshot(1, "late", [job(7)]))
     warehouse.refresh(archive)
