@@ -63,7 +63,7 @@ def _triage(rows: DataFrame, fault: Column, keys: list[str], best_first: Sequenc
 
     The input is read once. Rows are judged by their keys and faults alone, and hardly any but the rejected move.
     """
-    stored = materialize(rows.withColumns({"fault": fault, "row_id": F.monotonically_increasing_id()}))
+    stored = materialize(rows.withColumns({"fault": fault, "row_id": F.monotonically_increasing_id()}), repetitive=True)
     winners = first_per_key(stored.where("fault IS NULL"), keys, best_first)
     losers = stored.join(winners.select("row_id"), "row_id", "left_anti")
     rejected = materialize(losers.select("row_id", F.coalesce("fault", F.lit("repeated")).alias("reason")))

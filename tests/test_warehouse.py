@@ -202,6 +202,11 @@ def test_a_quarantine_lets_a_gated_build_of_dirty_data_pass(spark, archive, ware
     assert reasons == [("missing content",), ("missing job_id",), ("repeated",)]
 
 
+def test_a_quarantine_does_not_write_a_body_for_every_sighting(long_lived, written_sizes):
+    triage = triage_jobs(explode_jobs(long_lived.snapshots))
+    assert triage.kept.count() == 1550 and max(written_sizes) < 4_000_000
+
+
 def test_a_mistyped_archive_path_leaves_the_warehouse_alone(spark, warehouse, tmp_path):
     before = warehouse.row_counts()
     with pytest.raises(FileNotFoundError):
