@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cache, partial
 from itertools import pairwise
@@ -127,7 +127,7 @@ class Warehouse:
         self.spark = with_defaults(spark)
         self.root = root
         self.run_log = self.table(RUN_LOG, schemas.RUN_LOG)
-        self.sightings = self.table(SIGHTINGS, schemas.SIGHTINGS, by_date="dt")
+        self.sightings = replace(self.table(SIGHTINGS, schemas.SIGHTINGS, by_date="dt"), gathers_dates=False)
         self.bodies = self.table(BODIES, schemas.BODIES)
         self.texts = self.table(TEXTS, schemas.TEXTS)
         self.lifecycle = self.table(LIFECYCLE, schemas.LIFECYCLE)

@@ -177,6 +177,12 @@ def test_a_failed_check_stops_only_what_is_built_on_it(archive, warehouse):
     assert tuples(warehouse.check_report.read().where("NOT passed")) == [(BODIES, "not_null", "content", 1, False)]
 
 
+def test_sightings_are_loaded_without_a_shuffle(spark, warehouse):
+    jobs = explode_jobs(frame(spark, "board_snapshots", [snapshot(number, "acme", [job(7)]) for number in (2, 3)]))
+    assert stages_run_by(spark, lambda: warehouse.load_sightings(jobs, since=day(2))) == 1
+    assert tuples(warehouse.sightings.read(), "dt", "job_id") == [(day(1), 1), (day(2), 7), (day(3), 7)]
+
+
 def test_a_file_that_lands_during_a_stopped_refresh_gets_its_body(archive, warehouse):
     add(archive, snapshot(4, "acme", [job(4)]))
     warehouse.load_bodies(explode_jobs(archive.snapshots()), warehouse.marks().bodies)
