@@ -1,5 +1,7 @@
 """Streams of snapshots into sightings, bodies, lifecycle and alerts."""
 
+from collections.abc import Sequence
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from boardtrail import schemas
 from boardtrail.functions.postings import normalized_body
-from boardtrail.operators.membership import possibly_among
+from boardtrail.operators.membership import mark_possible, possibly_among
 from boardtrail.operators.postings import data_roles
 from boardtrail.operators.relational import first_per_key, union_drifting
 from boardtrail.operators.staging import (
@@ -23,6 +25,8 @@ from boardtrail.session import materialized
 from boardtrail.sources.tables import Table, distinct_dates
 from boardtrail.streaming.job import StreamJob
 
+_SNAPSHOT_KEY = ["run_id", "company_slug"]
+
 
 class SightingStream(StreamJob):
     """Stages each distinct snapshot once, however late it or a copy of it arrives."""
@@ -37,12 +41,23 @@ class SightingStream(StreamJob):
     def apply(self, batch: DataFrame) -> None:
         # A batch may hold only part of a date, so dates are added to and not replaced. Copies of a snapshot
         # share its date, so only the batch's own dates are searched for them.
-        with materialized(batch.distinct()) as rows:
-            self.sightings.append_new_keys(rows, ["run_id", "company_slug", "job_index"], distinct_dates(rows, "dt"))
+        with materialized(batch, repetitive=True) as rows:
+            dates = distinct_dates(rows, "dt")
+            with materialized(self._copied(rows, dates)) as copied:
+                marked = mark_possible(rows, copied, _SNAPSHOT_KEY, "is_suspect")
+                suspects = marked.where("is_suspect").distinct()
+                cleared = self.sightings.unseen(suspects, [*_SNAPSHOT_KEY, "job_index"], dates)
+                self.sightings.append(marked.where("NOT is_suspect").unionByName(cleared))
 
     def result(self) -> DataFrame:
         return self.sightings.read()
 
+    def _copied(self, rows: DataFrame, dates: Sequence[date]) -> DataFrame:
+        """The snapshots that come twice in ``rows`` or are stored already. Only their sightings need comparing."""
+        arrived = rows.where("job_index = 1").select(_SNAPSHOT_KEY)
+        stored = self.sightings.read(dates).select(_SNAPSHOT_KEY).distinct()
+        return arrived.union(stored).groupBy(_SNAPSHOT_KEY).count().where("count > 1")
+
 
 class BodyStream(StreamJob):
     """Stores each content hash with the body of its earliest sighting in the first batch that has it."""

@@ -10,6 +10,7 @@ import pytest
 from boardtrail.cli import main
 from boardtrail.sources.archive import Archive, ArchiveTables
 from boardtrail.sources.exports import stream_export
+from boardtrail.sources.tables import Table
 from boardtrail.streaming.monitoring import FetchHealth, SnapshotDelivery
 from boardtrail.streaming.postings import BodyStream, DataRoleAlerts, LifecycleStream, SightingStream
 from tests.awkward import awkward_tables
@@ -65,6 +66,21 @@ def test_each_snapshot_is_staged_once(spark, tmp_path, awkward_dir):
     assert tuples(sightings, *columns) == sorted(expected, key=repr)
 
 
+def test_only_copied_snapshots_are_compared_with_stored_sightings(spark, tmp_path, monkeypatch):
+    stream_job, compared, unseen = SightingStream(spark, str(tmp_path)), [], Table.unseen
+    stored, twice, fresh = (snapshot(1, board, [job(1), job(1)]) for board in ("stored", "twice", "fresh"))
+    deliver(stream_job, board_snapshots=[stored])
+
+    def record_and_compare(table, rows, *args):
+        compared.extend(tuples(rows, "company_slug", "job_index"))
+        return unseen(table, rows, *args)
+
+    monkeypatch.setattr(Table, "unseen", record_and_compare)
+    deliver(stream_job, board_snapshots=[stored, twice, fresh, twice])
+    assert compared == [("stored", 1), ("stored", 2), ("twice", 1), ("twice", 2)]
+    assert tuples(stream_job.result(), "company_slug", "job_index") == [("fresh", 1), ("fresh", 2), *compared]
+
+
 def test_each_body_is_stored_once(spark, tmp_path, awkward_dir):
     bodies = records(replay_awkwardly(BodyStream(spark, str(tmp_path)), SNAPSHOTS))
     sightings = stated(awkward_dir, "hashed_jobs")
