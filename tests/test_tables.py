@@ -1,5 +1,6 @@
 """The ways of loading a table."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from boardtrail.session import checkpoint
@@ -47,3 +48,10 @@ def test_files_that_a_killed_append_left_uncommitted_stay_out(table, rows):
     rows((1, 1, "a")).write.partitionBy("dt").parquet(f"{table.path}/_temporary/0/task_202501010000_0001_m_000000")
     table.append_new_keys(rows((1, 1, "a")), ["key"])
     assert tuples(table.read(), "key") == [(1,)]
+
+
+@pytest.mark.parametrize("load", ["replace", "replace_dates", "append"])
+def test_every_load_compresses_with_zstandard(table, rows, tmp_path, load):
+    getattr(table, load)(rows((1, 1, "a")))
+    footers = [pq.read_metadata(file) for file in tmp_path.rglob("*.parquet")]
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
