@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardtrail.functions.postings import distinct_names
+from boardtrail.learning.sharded import predict_sharded
 from boardtrail.session import materialize
 
 # Tokens are hashed, so every one counts however many there are. There is room for this many weights for each, which
 # keeps collisions rare, up to a size that tasks can still add up quickly.
 _WEIGHTS_PER_TOKEN = 32
 _MOST_WEIGHTS = 1 << 23
+# An estimator gathers a gradient of all its weights at each step. A model with more is fitted in shards of this size.
+SHARD_WEIGHTS = 1 << 17
 
 
 def is_holdout() -> Column:
@@ -61,10 +64,16 @@ class Examples:
         """Fit ``estimator``, which keeps a set of weights for each of ``classes``, to ``target`` and score all rows.
 
         Every step of the fit moves all weights, so only the buckets that hold a training token get any. The weights
-        of the others would stay zero.
+        of the others would stay zero. Those of a large model stay on the executors until it is fitted, which changes
+        the scores by rounding only.
         """
         tokens = self.training.select(F.explode("tokens")).distinct().count()
         width = min((tokens + 100) * max(_WEIGHTS_PER_TOKEN // classes, 2), _MOST_WEIGHTS // classes)
+        shards = -(-min(tokens, width) * classes // SHARD_WEIGHTS)
+        if shards > 1:
+            hashing = HashingTF(numFeatures=width, inputCol="tokens", outputCol="features")
+            training = hashing.transform(self.training).withColumn("target", target)
+            return predict_sharded(estimator, training, hashing.transform(self.rows), width, classes, shards)
         training, rows = _with_buckets(self.training, width), _with_buckets(self.rows, width)
         if tokens:
             features = CountVectorizer(vocabSize=width, inputCol="buckets", outputCol="features").fit(training)

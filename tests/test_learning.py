@@ -7,11 +7,13 @@ from random import Random
 import numpy as np
 import pytest
 from pyspark.ml import Predictor
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from boardtrail.learning.closure import predict_early_closure
+from boardtrail.learning.descent import Point, minimize
 from boardtrail.learning.features import Examples
 from boardtrail.learning.forecast import forecast_last_week
 from boardtrail.learning.new_terms import propose_terms
@@ -67,6 +69,47 @@ def test_dropping_unused_weights_changes_no_estimate(spark, fitted):
     assert [model.numFeatures for model in fitted] == [4096, 3]
 
 
+@pytest.mark.parametrize(
+    ("kind", "options", "targets", "classes"),
+    [
+        (LogisticRegression, {"family": "multinomial"}, 3, 3),
+        (LogisticRegression, {}, 2, 1),
+        (LinearRegression, {"solver": "l-bfgs"}, 9, 1),
+    ],
+)
+def test_sharding_a_model_changes_no_score(spark, fitted, monkeypatch, kind, options, targets, classes):
+    random = Random(3)
+    texts = [["always", *(f"w{random.randrange(60)}" for _ in range(number % 9))] for number in range(120)]
+    rows = [(number, float(random.randrange(targets)), text) for number, text in enumerate(texts)]
+    given = spark.createDataFrame([*rows, (121, None, []), (122, None, ["unseen"])], ["job_id", "goal", "text"])
+    examples = Examples.of(given, "goal", F.col("text"))
+
+    def scores():
+        estimator = kind(regParam=0.01, maxIter=15, standardization=False, **options)
+        scored = examples.predict(estimator, F.col("goal"), classes).orderBy("job_id").collect()
+        return np.array([[row.prediction, *row.asDict().get("probability", [])] for row in scored])
+
+    expected = scores()
+    monkeypatch.setattr("boardtrail.learning.features.SHARD_WEIGHTS", 25)
+    assert scores() == pytest.approx(expected, rel=1e-9)
+    assert len(fitted) == 1
+
+
+@pytest.mark.parametrize("start", [(-1.2, 1.0), (40.0, -30.0)])
+def test_the_descent_follows_a_curved_valley(start):
+    def point(place, step=None, basis=None):
+        x, y = place
+        gradient = np.array([2 * (x - 1) - 400 * x * (y - x**2), 200 * (y - x**2)])
+        vectors = np.array([gradient] if step is None else [gradient, step, gradient - basis[0], *basis[1:19]])
+        return Point((place, vectors), (x - 1) ** 2 + 100 * (y - x**2) ** 2, vectors @ vectors.T)
+
+    def move(origin, coefficients):
+        place, basis = origin.shards[0], origin.shards[1][: len(coefficients)]
+        return point(place + coefficients @ basis, coefficients @ basis, basis)
+
+    assert minimize(point(np.array(start)), move, steps=500, tolerance=0).shards[0] == pytest.approx([1, 1])
+
+
 def test_role_accuracy(spark, sample_dir):
     rows = records(predictions.role_classifier(spark, sample_dir))
     families = defaultdict(set)
@@ -114,6 +157,15 @@ def test_a_rare_word_counts_among_very_many(spark):
     assert tuples(result.where("is_holdout"), "job_id", "predicted_family") == [(10, "usual"), (5, "rare")]
 
 
+def test_the_weights_of_a_large_vocabulary_are_not_gathered_at_each_step(spark, fitted):
+    filler = " ".join(f"w{number}" for number in range(70_000))
+    rows = [(1, None, filler), (2, None, "aardvark"), (3, None, "zyzzyva"), (4, None, None), (5, None, "zyzzyva")]
+    labels = [{"absolute_url": str(key), "role_family": "rare" if key == 3 else "usual"} for key in range(1, 5)]
+    result = classify_roles(postings(spark, [*rows, (10, None, "aardvark")]), frame(spark, "role_labels", labels))
+    assert tuples(result.where("is_holdout"), "job_id", "predicted_family") == [(10, "usual"), (5, "rare")]
+    assert not fitted
+
+
 def test_early_closure_labels(spark, awkward_dir):
     spans = "SELECT company, min(dt) AS first, max(dt) AS last FROM board_snapshots GROUP BY company"
     starts = sql(awkward_dir, spans).to_pylist()
