@@ -9,14 +9,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from boardtrail.operators.lifecycle import observation_spans
+from boardtrail.operators.lifecycle import build_lifecycle, observation_spans, seen_from_the_start
 from boardtrail.operators.postings import attach_content, build_postings, on_latest_days
-from boardtrail.operators.staging import explode_jobs, fold_bodies, stage_sightings
+from boardtrail.operators.staging import explode_jobs, fold_bodies, stage_log, stage_sightings
 from boardtrail.plans.dataset import Dataset
 from boardtrail.plans.warehouse import Warehouse
 from boardtrail.queries.catalog import QUERIES
 from boardtrail.sources.archive import Archive
-from tests.support import configured, day, frame, job, snapshot, tuples
+from tests.support import configured, day, frame, job, log_line, snapshot, tuples
 
 WITHOUT_BODIES = [
     "archive_log_reconciliation",
@@ -122,6 +122,15 @@ def test_postings_rank_only_the_sightings_of_their_latest_days(spark):
     assert "Filter" in nodes_with(plan_nodes(postings), "_bits")
 
 
+def test_salted_boards_are_never_broadcast(spark):
+    history = [snapshot(1, "acme", [job(1)]), snapshot(2, "acme", [job(2), job(3)]), snapshot(3, "acme", [job(3)])]
+    snapshots = frame(spark, "board_snapshots", history)
+    lifecycle = build_lifecycle(explode_jobs(snapshots), stage_log(frame(spark, "run_log", [log_line(3, "acme")])))
+    followed = seen_from_the_start(lifecycle, snapshots)
+    assert {row.job_id: row.is_closed for row in followed.collect()} == {2: True, 3: False}
+    assert not nodes_with(plan_nodes(followed), "BroadcastExchange")
+
+
 def test_a_hash_that_most_postings_share_is_split_across_tasks(spark):
     postings = spark.range(200_000, numPartitions=8).selectExpr("id", "string(if(id % 3 > 0, 0, id)) AS content_hash")
     bodies = postings.groupBy("content_hash").agg(F.min("id").alias("content"))
